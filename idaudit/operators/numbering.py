@@ -35,14 +35,18 @@ def collapse_copies(df: DataFrame, count_col: str = "_copies") -> DataFrame:
 
 
 def number_keys(keys: DataFrame, order_cols: Sequence[str], count_col: str,
-                first_col: str = "first_serial") -> DataFrame:
+                first_col: str = "first_serial", restart_col: str | None = None) -> DataFrame:
     """Add ``first_col``: 1 + total ``count_col`` of all rows before this one.
 
     ``keys`` must hold distinct rows; ties in ``order_cols`` are broken by
-    the remaining columns so the result is deterministic.
+    the remaining columns so the result is deterministic.  With
+    ``restart_col`` numbering starts again at 1 for each of its values (the
+    column leads the order, and the offset of each value is subtracted
+    through a broadcast table with one row per value).
     """
-    rest = [c for c in keys.columns if c not in order_cols and c != count_col]
-    order = _order_exprs(list(order_cols) + rest)
+    lead = [restart_col] if restart_col else []
+    rest = [c for c in keys.columns if c not in order_cols and c != count_col and c not in lead]
+    order = _order_exprs(lead + list(order_cols) + rest)
     ranged = keys.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
     ranged = reliable_checkpoint(ranged)
 
@@ -54,9 +58,15 @@ def number_keys(keys: DataFrame, order_cols: Sequence[str], count_col: str,
     offsets = (ranged.groupBy("_pid").agg(F.sum(count_col).alias("_in_part"))
                .withColumn("_offset", F.coalesce(F.sum("_in_part").over(earlier), F.lit(0)))
                .select("_pid", "_offset"))
-    return (local.join(F.broadcast(offsets), "_pid")
-            .withColumn(first_col, (F.col("_offset") + F.col("_before") + 1).cast("bigint"))
-            .drop("_pid", "_offset", "_before"))
+    out = (local.join(F.broadcast(offsets), "_pid")
+           .withColumn(first_col, (F.col("_offset") + F.col("_before") + 1).cast("bigint"))
+           .drop("_pid", "_offset", "_before"))
+    if restart_col:
+        # One row per restart value (a handful of ID types), so a broadcast is safe.
+        starts = out.groupBy(restart_col).agg((F.min(first_col) - 1).alias("_start"))
+        out = (out.join(F.broadcast(starts), restart_col)
+               .withColumn(first_col, (F.col(first_col) - F.col("_start")).cast("bigint")).drop("_start"))
+    return out
 
 
 def expand_copies(df: DataFrame, count_col: str, first_col: str, serial_col: str,

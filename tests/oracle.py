@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -30,8 +31,11 @@ def _norm(v, digits):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime):
+        v = pd.Timestamp(v)
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     return v
 
 
