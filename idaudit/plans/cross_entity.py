@@ -252,15 +252,24 @@ def write_private_report(spark: SparkSession, folder: str, out_dir: str, id_type
 # The registry maps five BVN entities; the SQL below spells that mapping out so
 # the jobs above can be checked against an independent engine.
 
-BVN_RECORDS_SQL = """
-with records as (
+_BVN_SOURCES_SQL = """
   select 'asset-management' as entity, 1 as entity_rank, 'asset-management' as report_entity,
          cust_aid as customer_id, customer_bvn as raw, line_no from asset_customers
   union all select 'trustees-digital', 2, 'trustees', platformuserid, bvn, line_no from trustees_digital
   union all select 'trustees-traditional', 3, 'trustees', cust_aid, customer_bvn, line_no from trustees_traditional
   union all select 'registrars', 4, 'registrars', acctno, bvn, line_no from registrar_holders
   union all select 'securities', 5, 'securities', cust_aid, customer_bvn, line_no from securities_customers
-),
+"""
+
+_NIN_SOURCES_SQL = """
+  select 'asset-management' as entity, 1 as entity_rank, 'asset-management' as report_entity,
+         cust_aid as customer_id, id_number as raw, line_no from asset_customers
+  union all select 'securities', 5, 'securities', cust_aid, id_number, line_no from securities_customers
+  union all select 'insurance', 6, 'insurance', customer_id, nin, line_no from insurance_individual
+"""
+
+_RECORDS_SQL = """
+with records as ({sources}),
 normalized as (
   select *, regexp_replace(replace(trim(raw), ' ', ''), '\\.0$', '') as id_value from records
 ),
@@ -280,6 +289,9 @@ per_id as (
 )
 """
 
+BVN_RECORDS_SQL = _RECORDS_SQL.format(sources=_BVN_SOURCES_SQL)
+NIN_RECORDS_SQL = _RECORDS_SQL.format(sources=_NIN_SOURCES_SQL)
+
 PRESENT_IDS_SQL = BVN_RECORDS_SQL + """
 select entity, customer_id, id_value, line_no from present
 """
@@ -310,7 +322,7 @@ select n.id_value, n.customer_id, n.entity, n.serial_no, p.occurrences > 1 as du
 from numbered n join per_id p using (id_value)
 """
 
-PII_BVN_DETAIL_SQL = BVN_RECORDS_SQL + """
+_PII_DETAIL_SQL = """
 select n.serial_no, n.customer_id, n.report_entity as entity, p.occurrences > 1 as duplicated,
        case when p.occurrences > 1 then p.first_serial end as duplicated_serial_no,
        case when n.serial_no = p.first_serial then p.merged_count end as entity_count,
@@ -318,6 +330,9 @@ select n.serial_no, n.customer_id, n.report_entity as entity, p.occurrences > 1
 from numbered n join per_id p using (id_value)
 """
 
+PII_BVN_DETAIL_SQL = BVN_RECORDS_SQL + _PII_DETAIL_SQL
+PII_NIN_DETAIL_SQL = NIN_RECORDS_SQL + _PII_DETAIL_SQL
+
 ENTITY_SETS_SQL = """,
 names as (select distinct entity as name from present),
 ranked as (select name, row_number() over (order by name) - 1 as bit from names),
