@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idaudit.functions.combos import bit_of, check_names, mask_label
-from idaudit.operators.numbering import collapse_copies, expand_copies, number_keys
+from idaudit.operators.numbering import collapse_copies, expand_copies, has_hot_keys, number_keys
 
 RECORD_ORDER = ("entity_rank", "line_no")
 
@@ -21,6 +21,11 @@ def numbered_record_keys(present: DataFrame, order_cols: Sequence[str] = RECORD_
     return number_keys(collapse_copies(present, "_copies"), order_cols, "_copies", "_first")
 
 
+def expand_flagged(keys: DataFrame, flagged: DataFrame) -> DataFrame:
+    """``expand_records`` of ``flagged``, split only if ``keys`` holds a hot copy group."""
+    return expand_records(flagged, split_hot=has_hot_keys(keys, "_copies"))
+
+
 def per_id_stats(keys: DataFrame, names: Sequence[str] | None = None,
                  entity_col: str = "entity") -> DataFrame:
     """Per ID: ``occurrences`` (records, copies included), ``first_serial``, and
@@ -42,9 +47,13 @@ def flag_duplicates(keys: DataFrame, names: Sequence[str] | None = None,
     return keys.join(per_id_stats(keys, names, entity_col), "id_value")
 
 
-def expand_records(flagged: DataFrame) -> DataFrame:
-    """One row per record with ``serial_no``, ``duplicated``, ``duplicated_serial_no``."""
-    return (expand_copies(flagged, "_copies", "_first", "serial_no")
+def expand_records(flagged: DataFrame, split_hot: bool = True) -> DataFrame:
+    """One row per record with ``serial_no``, ``duplicated``, ``duplicated_serial_no``.
+
+    ``split_hot=False`` (no key with more copies than a chunk) keeps the
+    expansion to a single branch.
+    """
+    return (expand_copies(flagged, "_copies", "_first", "serial_no", split_hot=split_hot)
             .withColumn("duplicated", F.col("occurrences") > 1)
             .withColumn("duplicated_serial_no",
                         F.when(F.col("occurrences") > 1, F.col("first_serial")).cast("bigint")))

@@ -69,12 +69,24 @@ def number_keys(keys: DataFrame, order_cols: Sequence[str], count_col: str,
     return out
 
 
+def has_hot_keys(keys: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) -> bool:
+    """True when some key has more than ``chunk`` copies (a scan of the key table only)."""
+    return bool(keys.filter(F.col(count_col) > chunk).select(count_col).limit(1).count())
+
+
 def expand_copies(df: DataFrame, count_col: str, first_col: str, serial_col: str,
-                  chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """One row per copy with ``serial_col = first_col + copy index``."""
+                  chunk: int = DEFAULT_CHUNK, split_hot: bool = True) -> DataFrame:
+    """One row per copy with ``serial_col = first_col + copy index``.
+
+    With ``split_hot`` keys of more than ``chunk`` copies are expanded in
+    chunks spread over tasks; pass ``False`` when ``has_hot_keys`` found
+    none, so the plan has a single branch.
+    """
     n = F.col(count_col)
-    small = (df.filter(n <= chunk)
-             .withColumn("_i", F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1))))
+    small = df.withColumn("_i", F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1)))
+    if not split_hot:
+        return (small.withColumn(serial_col, (F.col(first_col) + F.col("_i")).cast("bigint")).drop("_i"))
+    small = small.filter(n <= chunk)
     big = (df.filter(n > chunk)
            .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk).cast("bigint"))))
            .repartition(F.col(first_col), F.col("_chunk"))
@@ -90,4 +102,5 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], serial_col: str = "ser
                 chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Every row of ``df`` with a serial number 1..N following ``order_cols``."""
     keys = number_keys(collapse_copies(df, "_copies"), order_cols, "_copies", "_first")
-    return expand_copies(keys, "_copies", "_first", serial_col, chunk).drop("_copies", "_first")
+    return expand_copies(keys, "_copies", "_first", serial_col, chunk,
+                         split_hot=has_hot_keys(keys, "_copies", chunk)).drop("_copies", "_first")

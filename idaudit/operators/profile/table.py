@@ -55,9 +55,16 @@ def distinct(df: DataFrame) -> DataFrame:
 
 
 def distinct_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates for every column in one aggregation."""
-    wide = df.agg(*[F.approx_count_distinct(q(c), rsd).alias(f"d{i}") for i, c in enumerate(df.columns)])
-    return stack_row(wide, df.columns, {"distinct_estimate": lambda i, _c: F.col(f"d{i}").cast("bigint")})
+    """HyperLogLog++ distinct estimates for every column.
+
+    The columns are stacked first, so each column keeps one sketch in an
+    ordinary grouped aggregation rather than one very wide row of sketches.
+    """
+    long = long_form(df, df.columns, lambda n: _text_value(df, n))
+    est = long.groupBy("column").agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("distinct_estimate"))
+    base = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column string")
+    return (base.join(est, "column", "left")
+            .select("column", F.coalesce("distinct_estimate", F.lit(0)).cast("bigint").alias("distinct_estimate")))
 
 
 def top_values(df: DataFrame, names: Sequence[str], k: int = TOP_VALUES) -> DataFrame:

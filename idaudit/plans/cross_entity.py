@@ -63,6 +63,12 @@ class IdTables:
         names = self.merged_names if merged_after else self.names
         return dup.flag_duplicates(self.keys(merged_after), names)
 
+    def records_expanded(self, merged_after: bool = False) -> DataFrame:
+        """One row per present record: numbered, flagged, with the ID's entity mask."""
+        names = self.merged_names if merged_after else self.names
+        keys = self.keys(merged_after)
+        return dup.expand_flagged(keys, dup.flag_duplicates(keys, names))
+
 
 # -- record listings --------------------------------------------------------
 
@@ -128,14 +134,14 @@ def venn_region_report(spark: SparkSession, folder: str, id_type: str = BVN) ->
 def comparison_table(spark: SparkSession, folder: str, id_type: str = BVN) -> DataFrame:
     """One row per present record with its serial and duplicate flags (raw entity names)."""
     t = IdTables(spark, folder, id_type)
-    return (dup.expand_records(t.numbered())
+    return (t.records_expanded()
             .select("customer_id", "id_value", "entity", "serial_no", "duplicated", "duplicated_serial_no"))
 
 
 def detail_by_id(spark: SparkSession, folder: str, id_type: str = BVN) -> DataFrame:
     """Comparison rows with the entity count and names of each record's ID."""
     t = IdTables(spark, folder, id_type)
-    return (dup.expand_records(t.numbered())
+    return (t.records_expanded()
             .select("id_value", "customer_id", "entity", "serial_no", "duplicated", "duplicated_serial_no",
                     *dup.entity_columns(t.names)))
 
@@ -146,7 +152,7 @@ def detail_by_serial(spark: SparkSession, folder: str, id_type: str = BVN) -> Da
     Entity count and names appear only on the first record of each ID.
     """
     t = IdTables(spark, folder, id_type)
-    return (dup.expand_records(t.numbered(merged_after=True))
+    return (t.records_expanded(merged_after=True)
             .select("serial_no", "customer_id", "entity", "duplicated", "duplicated_serial_no",
                     *dup.entity_columns(t.merged_names, only_first=True)))
 
@@ -190,8 +196,7 @@ def write_cross_entity_report(spark: SparkSession, folder: str, out_dir: str, id
     owners; use ``write_private_report`` for anything shared.
     """
     t = IdTables(spark, folder, id_type)
-    flagged = t.numbered()
-    expanded = dup.expand_records(flagged)
+    expanded = t.records_expanded()
     comparison = expanded.select("customer_id", "id_value", "entity", "serial_no", "duplicated",
                                  "duplicated_serial_no")
     write_table(comparison, os.path.join(out_dir, f"{id_type.lower()}_comparison"))
@@ -236,7 +241,7 @@ def write_private_report(spark: SparkSession, folder: str, out_dir: str, id_type
                  row["records"], row["distinct_ids"], row["entities"])
     keys = t.keys(merged_after=True)
     per_id = dup.per_id_stats(keys, t.merged_names)
-    detail = (dup.expand_records(keys.join(per_id, "id_value"))
+    detail = (dup.expand_flagged(keys, keys.join(per_id, "id_value"))
               .select("serial_no", "customer_id", "entity", "duplicated", "duplicated_serial_no",
                       *dup.entity_columns(t.merged_names, only_first=True)))
     tables = quality_tables(t)

@@ -126,7 +126,7 @@ def hashed_records(spark: SparkSession, folder: str) -> DataFrame:
 def hashed_cross_entity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Comparison table of the hashed files: serial, hash, entity, duplicate flags."""
     keys = dup.numbered_record_keys(hashed_records(spark, folder), ("entity", "line_no"))
-    return (dup.expand_records(dup.flag_duplicates(keys))
+    return (dup.expand_flagged(keys, dup.flag_duplicates(keys))
             .select("serial_no", "id_value", "entity", "duplicated", "duplicated_serial_no"))
 
 
@@ -134,7 +134,7 @@ def write_hashed_cross_entity_report(spark: SparkSession, folder: str, out_dir:
     records = hashed_records(spark, folder)
     names = set_names(records, "entity")
     keys = dup.numbered_record_keys(records, ("entity", "line_no"))
-    expanded = dup.expand_records(dup.flag_duplicates(keys, names))
+    expanded = dup.expand_flagged(keys, dup.flag_duplicates(keys, names))
     write_table(expanded.select("serial_no", "id_value", "entity", "duplicated", "duplicated_serial_no"),
                 os.path.join(out_dir, "comparison"))
     empty_missing = spark.createDataFrame([], "id_value string, entity string, reason string")

@@ -127,7 +127,7 @@ def multi_id_detail(spark: SparkSession, folder: str) -> DataFrame:
     per_id = _typed_masks(keys, names)
     flagged = keys.join(per_id, ["id_type", "id_value"])
     first = F.col("serial_no") == F.col("first_serial")
-    return (dup.expand_records(flagged)
+    return (dup.expand_flagged(keys, flagged)
             .select("id_type", "serial_no", "customer_id", "entity", "duplicated", "duplicated_serial_no",
                     F.when(first, F.bit_count("mask").cast("bigint")).alias("entity_count"),
                     F.when(first, _label(names)).alias("entities")))
