@@ -47,14 +47,16 @@ def filter_select(df: DataFrame, picks: Mapping[str, Sequence[str] | None] | Non
     ``nullable`` must equal exactly; ``relationships`` is ``'has'``,
     ``'none'`` or ``None``.  A null never passes a test.
     """
+    # Only conjunctions: a test on a null yields null, which drops the row like
+    # false does, and the plain form lets Parquet skip row groups.
     cond = F.lit(True)
     for col, values in (picks or {}).items():
         if values:
-            cond = cond & F.coalesce(F.col(col).isin(*values), F.lit(False))
+            cond = cond & F.col(col).isin(*values)
     if field_pattern:
         cond = cond & search(field_col, field_pattern)
     if nullable:
-        cond = cond & F.coalesce(F.col("nullable") == nullable, F.lit(False))
+        cond = cond & (F.col("nullable") == nullable)
     if relationships == "has":
         cond = cond & F.col(relation_col).isNotNull()
     elif relationships == "none":
@@ -130,6 +132,5 @@ def nullable_melt(df: DataFrame) -> DataFrame:
 
 
 def fields_by_company(df: DataFrame) -> DataFrame:
-    """Total fields per company, summed over its domains."""
-    per_domain = stats_company_domain(df)
-    return per_domain.groupBy("company").agg(F.sum("total_fields").cast("bigint").alias("total_fields"))
+    """Total fields per company, summed over its domains (one aggregation by company)."""
+    return df.groupBy("company").agg(F.count("field_name").cast("bigint").alias("total_fields"))

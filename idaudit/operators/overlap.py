@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from idaudit.functions.combos import (bit_of, check_names, combinations_frame, explode_submasks,
                                       mask_label, mask_size)
 
+__all__ = ["id_masks", "mask_counts", "cross_entity_summary", "unique_ids_per_entity", "superset_counts",
+           "overlap_all_combinations", "venn_regions", "group_regions", "combination_members",
+           "entity_combinations", "capped_combinations", "ids_in_all", "mask_label"]
+
 
 def id_masks(present: DataFrame, names: Sequence[str], entity_col: str = "entity",
              id_col: str = "id_value", extra_aggs: Sequence = ()) -> DataFrame:

@@ -103,6 +103,17 @@ def entity_combinations(spark: SparkSession, folder: str, id_type: str = BVN) ->
     return overlap.entity_combinations(t.masks(), t.names, min_size=2)
 
 
+def entity_combination_members(spark: SparkSession, folder: str, id_type: str = BVN) -> DataFrame:
+    """Long form of ``entity_combinations``: one row per (combination, shared ID).
+
+    Every row is bounded, however many IDs a combination shares, so this is
+    the form to write or join at scale.
+    """
+    t = IdTables(spark, folder, id_type)
+    members = overlap.combination_members(t.masks().select("id_value", "mask"), t.names, min_size=2)
+    return members.select(overlap.mask_label("combo_mask", t.names).alias("combination"), "size", "id_value")
+
+
 def entity_combinations_capped(spark: SparkSession, folder: str, id_type: str = BVN,
                                cap: int = COMBINATION_SERIAL_CAP) -> DataFrame:
     """Per combination of report entities: full shared-ID count, first serials of the
@@ -360,6 +371,12 @@ select c.label as entities, c.size as quantity,
 from combos c
 """
 
+ENTITY_COMBINATION_MEMBERS_SQL = BVN_RECORDS_SQL + ENTITY_SETS_SQL + """
+select c.label as combination, c.size, i.id_value
+from combos c join id_mask i on i.mask & c.combo_mask = c.combo_mask
+where c.size >= 2
+"""
+
 ENTITY_COMBINATIONS_SQL = BVN_RECORDS_SQL + ENTITY_SETS_SQL + """
 select c.label as combination, c.size, count(*) as id_count, list_sort(list(i.id_value)) as ids
 from combos c join id_mask i on i.mask & c.combo_mask = c.combo_mask

@@ -17,6 +17,7 @@ PAIRS = [
     (cross_entity.unique_ids_per_entity, cross_entity.UNIQUE_IDS_PER_ENTITY_SQL),
     (cross_entity.cross_entity_summary, cross_entity.CROSS_ENTITY_SUMMARY_SQL),
     (cross_entity.entity_combinations, cross_entity.ENTITY_COMBINATIONS_SQL),
+    (cross_entity.entity_combination_members, cross_entity.ENTITY_COMBINATION_MEMBERS_SQL),
     (cross_entity.entity_combinations_capped, cross_entity.ENTITY_COMBINATIONS_CAPPED_SQL),
     (cross_entity.overlap_all_combinations, cross_entity.OVERLAP_ALL_COMBINATIONS_SQL),
     (cross_entity.venn_regions, cross_entity.VENN_REGIONS_SQL),
