@@ -7,7 +7,9 @@ checkpoint folder is known before a job cuts lineage with ``checkpoint()``.
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,12 +64,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used where two parts of a plan must see exactly the same rows (for
-    example partition-wise numbering and the offsets computed from it), and
-    so that a lost executor re-reads the written copy instead of re-running a
-    partition-order-dependent computation.
+    Cuts the lineage: every later use (for example partition-wise numbering
+    and the offsets computed from it) sees exactly the same rows, and a lost
+    executor re-reads the written files instead of re-running a
+    partition-order-dependent computation.  One write job; the read-back is
+    columnar, so later steps read only the columns they use.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), "idaudit-tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
