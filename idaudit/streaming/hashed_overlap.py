@@ -1,17 +1,22 @@
 """Keep the all-combinations overlap of hashed ID files current as lines arrive.
 
 Delivered lines ``(file_name, line_no, line, delivered_at)`` land as Parquet
-files in a source folder and are read as a stream.  Every micro-batch:
-
-1. writes its distinct ``(file_name, line)`` members to the member state,
-   in a folder of its own batch id (overwritten when a batch is replayed
-   after a failure, so a restart neither loses nor double counts lines);
-2. rewrites the overlap table from the member state: a file is a set, a
-   line delivered twice or late counts once, because the overlap folds
-   every member into a bit mask with one aggregation.
-
-The stream's own checkpoint records which source files were processed, so
-a stopped job resumes where it left off.
+files in a source folder and are read as a stream.  Two stateful steps keep
+every micro-batch's work proportional to the batch, not to the history:
+
+1. ``applyInPandasWithState`` keyed by line keeps, in the state store, the
+   set of files each line has been seen in.  A batch touching a line emits
+   one change ``(old_set, new_set)`` only when the set grows; repeated or
+   late lines change nothing, so they count once.
+2. ``foreachBatch`` folds the changes into a table of lines per exact file
+   set (at most 2^n rows for n files), written as a new version under the
+   batch id, and rewrites the overlap table from it.  A replayed batch
+   recomputes its version from the previous one, so a restart neither loses
+   nor double counts lines.
+
+The stream's checkpoint stores the source progress and the state store, so
+a stopped job resumes where it left off.  For large states set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
 """
 
 from __future__ import annotations
@@ -19,53 +24,129 @@ from __future__ import annotations
 import logging
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from idaudit.plans.hashed import set_names, set_overlaps
+from idaudit.functions.combos import check_names, combinations_frame
+from idaudit.operators.overlap import superset_counts
 from idaudit.sinks.writers import write_table
 
 log = logging.getLogger(__name__)
 
 DELIVERY_SCHEMA = "file_name string, line_no bigint, line string, delivered_at timestamp"
-MEMBERS = "members"
+CHANGE_SCHEMA = "old_set string, new_set string"
+STATE_SCHEMA = "files string"
+REGIONS = "regions"
 OVERLAP = "overlap"
+# Separates file names inside a set value (file names never contain it).
+SET_SEP = "\u0000"
+# A set of files is enumerated into all its combinations, so the file count is bounded.
+MAX_FILES = 20
+
+
+def track_file_sets(key, batches, state):
+    """Per line: add this batch's files to the stored set; emit the change if it grew."""
+    old = state.get[0] if state.exists else ""
+    files = set(old.split(SET_SEP)) if old else set()
+    size = len(files)
+    for pdf in batches:
+        files.update(pdf["file_name"].dropna().tolist())
+    if len(files) != size:
+        new = SET_SEP.join(sorted(files))
+        state.update((new,))
+        yield pd.DataFrame({"old_set": [old or None], "new_set": [new]})
+
+
+def _versions(spark: SparkSession, state_dir: str) -> list[int]:
+    """Batch ids that have a written regions version."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(os.path.join(state_dir, REGIONS))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch_id="):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _regions_path(state_dir: str, batch_id: int) -> str:
+    return os.path.join(state_dir, REGIONS, f"batch_id={batch_id}")
+
+
+def regions_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    """Lines per exact file set as of the last version written before ``batch_id``."""
+    earlier = [v for v in _versions(spark, state_dir) if v < batch_id]
+    if not earlier:
+        return spark.createDataFrame([], "file_set string, lines bigint")
+    return spark.read.parquet(_regions_path(state_dir, earlier[-1]))
+
+
+def fold_changes(changes: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
+    """Apply one batch of set changes to the regions table; write and return the new version."""
+    spark = changes.sparkSession
+    deltas = (changes.select(F.explode(F.array(
+        F.struct(F.col("old_set").alias("file_set"), F.lit(-1).cast("bigint").alias("d")),
+        F.struct(F.col("new_set").alias("file_set"), F.lit(1).cast("bigint").alias("d")))).alias("c"))
+        .select("c.*").filter(F.col("file_set").isNotNull())
+        .groupBy("file_set").agg(F.sum("d").alias("lines")))
+    current = (regions_before(spark, state_dir, batch_id).unionByName(deltas)
+               .groupBy("file_set").agg(F.sum("lines").cast("bigint").alias("lines"))
+               .filter(F.col("lines") > 0))
+    target = _regions_path(state_dir, batch_id)
+    write_table(current.coalesce(1), target)
+    return spark.read.parquet(target)
+
+
+def overlap_from_regions(regions: DataFrame) -> DataFrame:
+    """Every combination of the files seen so far with the lines all of them hold."""
+    spark = regions.sparkSession
+    names = sorted(r.n for r in regions.select(F.explode(F.split("file_set", SET_SEP)).alias("n"))
+                   .distinct().limit(MAX_FILES + 1).collect())
+    names = check_names(names, enumerate_all=True)
+    if not names:
+        return spark.createDataFrame([], "entities string, quantity int, intersections bigint")
+    bits = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(1 << i).cast("bigint"))])
+    masks = regions.select(
+        F.aggregate(F.transform(F.split("file_set", SET_SEP), lambda x: bits[x]), F.lit(0).cast("bigint"),
+                    lambda acc, b: acc.bitwiseOR(b)).alias("mask"),
+        F.col("lines").alias("ids"))
+    sup = superset_counts(masks, len(names))
+    return (combinations_frame(spark, names).join(sup, "combo_mask", "left")
+            .select(F.col("label").alias("entities"), F.col("size").alias("quantity"),
+                    F.coalesce(F.col("ids"), F.lit(0)).cast("bigint").alias("intersections")))
+
+
+def process_changes(changes: DataFrame, batch_id: int, state_dir: str) -> None:
+    """foreachBatch body: fold the batch's changes, then rewrite the overlap table."""
+    regions = fold_changes(changes, batch_id, state_dir)
+    write_table(overlap_from_regions(regions).coalesce(1), os.path.join(state_dir, OVERLAP))
+    log.info("batch %d: overlap table rewritten", batch_id)
 
 
-def _members_path(state_dir: str) -> str:
-    return os.path.join(state_dir, MEMBERS)
-
-
-def overlap_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Overlap of every combination of the files seen so far, from the member state."""
-    members = spark.read.parquet(_members_path(state_dir))
-    return set_overlaps(spark, members, set_names(members))
-
-
-def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Store one micro-batch's members under its batch id, then rewrite the overlap table."""
-    spark = batch.sparkSession
-    members = batch.select("file_name", "line").distinct()
-    write_table(members, os.path.join(_members_path(state_dir), f"batch_id={batch_id}"))
-    overlap = overlap_from_state(spark, state_dir)
-    write_table(overlap, os.path.join(state_dir, OVERLAP))
-    log.info("batch %d: overlap table rewritten", batch_id)
+def file_set_changes(stream: DataFrame) -> DataFrame:
+    """The stateful step: per line, changes of the set of files holding it."""
+    return (stream.select("line", "file_name").groupBy("line")
+            .applyInPandasWithState(track_file_sets, CHANGE_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"))
 
 
 def run_overlap_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
                        files_per_batch: int | None = None, schema: str = DELIVERY_SCHEMA) -> StreamingQuery:
     """Process every file available in ``source_dir`` in micro-batches, then stop.
 
-    Runs with the available-now trigger: restart it later (same folders) to
-    pick up newly delivered files.  Returns the finished query.
+    Runs with the available-now trigger: start it again later with the same
+    folders to take in newly delivered files.  Returns the finished query.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source_dir)
-    query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, state_dir))
+    changes = file_set_changes(reader.parquet(source_dir))
+    query = (changes.writeStream
+             .foreachBatch(lambda df, batch_id: process_changes(df, batch_id, state_dir))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .start())

@@ -4,8 +4,8 @@ import datetime
 import itertools
 import os
 
-from idaudit.streaming.hashed_overlap import (DELIVERY_SCHEMA, current_overlap, process_batch,
-                                              run_overlap_stream)
+from idaudit.streaming.hashed_overlap import (CHANGE_SCHEMA, DELIVERY_SCHEMA, SET_SEP, current_overlap,
+                                              fold_changes, overlap_from_regions, run_overlap_stream)
 
 
 def _deliver(spark, folder, name, rows):
@@ -46,7 +46,15 @@ def test_stream_restart_and_late_lines(spark, scratch):
     got = {r.entities: (r.quantity, r.intersections) for r in current_overlap(spark, state).collect()}
     assert got == _brute(first + late + again)
 
-    # Replaying a batch id (as after a failure mid-batch) changes nothing.
-    process_batch(spark.createDataFrame(again, DELIVERY_SCHEMA), 2, state)
-    got = {r.entities: (r.quantity, r.intersections) for r in current_overlap(spark, state).collect()}
-    assert got == _brute(first + late + again)
+
+
+def test_replayed_batch_is_not_counted_twice(spark, scratch):
+    ab = SET_SEP.join(["a", "b"])
+    first = spark.createDataFrame([(None, "a"), (None, "a"), (None, "b")], CHANGE_SCHEMA)
+    second = spark.createDataFrame([("a", ab), (None, "b")], CHANGE_SCHEMA)
+    fold_changes(first, 0, scratch)
+    once = sorted(tuple(r) for r in fold_changes(second, 1, scratch).collect())
+    again = sorted(tuple(r) for r in fold_changes(second, 1, scratch).collect())
+    assert once == again == sorted([("a", 1), ("b", 2), (ab, 1)])
+    got = {r.entities: r.intersections for r in overlap_from_regions(fold_changes(second, 1, scratch)).collect()}
+    assert got == {"a": 2, "b": 3, "a, b": 1}
