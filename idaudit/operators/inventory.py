@@ -134,3 +134,13 @@ def nullable_melt(df: DataFrame) -> DataFrame:
 def fields_by_company(df: DataFrame) -> DataFrame:
     """Total fields per company, summed over its domains (one aggregation by company)."""
     return df.groupBy("company").agg(F.count("field_name").cast("bigint").alias("total_fields"))
+
+
+def tables_by_company_domain(df: DataFrame) -> DataFrame:
+    """Distinct tables per company and domain (the series behind a grouped bar chart)."""
+    return stats_company_domain(df).select("company", "domain", "tables")
+
+
+def types_by_company_domain(df: DataFrame) -> DataFrame:
+    """Distinct data types per company and domain (the series behind a heat map)."""
+    return stats_company_domain(df).select("company", "domain", "data_types")

@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from idaudit.functions.combos import (bit_of, check_names, combinations_frame, explode_submasks,
                                       mask_label, mask_size)
 
-__all__ = ["id_masks", "mask_counts", "cross_entity_summary", "unique_ids_per_entity", "superset_counts",
-           "overlap_all_combinations", "venn_regions", "group_regions", "combination_members",
-           "entity_combinations", "capped_combinations", "ids_in_all", "mask_label"]
-
 
 def id_masks(present: DataFrame, names: Sequence[str], entity_col: str = "entity",
              id_col: str = "id_value", extra_aggs: Sequence = ()) -> DataFrame:
@@ -161,3 +157,9 @@ def ids_in_all(members: DataFrame, set_col: str, names: Sequence[str], id_col: s
             .groupBy(F.col(id_col).alias("id_value"))
             .agg(F.bit_or(bit_of(set_col, names)).alias("_m"))
             .filter(F.col("_m") == full).select("id_value"))
+
+
+def sorted_combinations(df: DataFrame, count_col: str = "id_count", label_col: str = "combination",
+                        size_col: str = "size") -> DataFrame:
+    """Report order of a combination table: size ascending, count descending, then name."""
+    return df.orderBy(F.col(size_col).asc(), F.col(count_col).desc(), F.col(label_col).asc())

@@ -30,6 +30,11 @@ NIN = "NIN"
 COMBINATION_SERIAL_CAP = 1000
 
 
+def combination_order() -> list:
+    """Report order of combination tables: size ascending, shared IDs descending, then name."""
+    return [F.col("size").asc(), F.col("id_count").desc(), F.col("combination").asc()]
+
+
 class IdTables:
     """Lazy inputs of one ID type: registry, records, present records, entity names."""
 
@@ -220,7 +225,10 @@ def write_cross_entity_report(spark: SparkSession, folder: str, out_dir: str, id
         "detail_by_id": expanded.select("id_value", "customer_id", "entity", "serial_no", "duplicated",
                                         "duplicated_serial_no", *dup.entity_columns(t.names)),
     }
-    return write_report_bundle(spark, tables, os.path.join(out_dir, "report"), large_tables=("detail_by_id",))
+    order = {"cross_entity_summary": ["id_value"], "detail_by_id": ["id_value", "entity", "serial_no"],
+             "entity_combinations": combination_order()}
+    return write_report_bundle(spark, tables, os.path.join(out_dir, "report"), large_tables=("detail_by_id",),
+                               order_by=order)
 
 
 def quality_tables(t: IdTables) -> dict[str, DataFrame]:
@@ -261,7 +269,8 @@ def write_private_report(spark: SparkSession, folder: str, out_dir: str, id_type
     tables["entity_combinations"] = overlap.capped_combinations(per_id, t.merged_names, "first_serial",
                                                                 cap=cap, min_size=2)
     tables["detail"] = detail
-    return write_report_bundle(spark, tables, out_dir, prefix=prefix, large_tables=("detail",))
+    order = {"detail": ["serial_no", "entity"], "entity_combinations": combination_order()}
+    return write_report_bundle(spark, tables, out_dir, prefix=prefix, large_tables=("detail",), order_by=order)
 
 
 # -- reference SQL (DuckDB) over the registry as shipped --------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +37,8 @@ def write_sorted(df: DataFrame, path: str, order_cols, fmt: str = "parquet") ->
 
 def write_report_bundle(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,
                         prefix: str = "", sheet_row_limit: int = SHEET_ROW_LIMIT,
-                        large_tables: tuple[str, ...] | None = None) -> list[dict]:
+                        large_tables: tuple[str, ...] | None = None,
+                        order_by: Mapping[str, Sequence] | None = None) -> list[dict]:
     """Write named result tables as one bundle folder with a manifest.
 
     Every table is written as Parquet under ``root/<prefix><name>``.  A table
@@ -45,12 +46,17 @@ def write_report_bundle(spark: SparkSession, tables: Mapping[str, DataFrame], ro
     exceeds ``sheet_row_limit`` is also exported, from the written copy, as
     CSV under ``root/files/<prefix><name>.csv``.  Row counts come from the
     written files, so no table is computed twice.  ``manifest.json`` lists
-    ``table, rows, route`` for each table.
+    ``table, rows, route`` for each table.  Tables named in ``order_by`` are
+    written in that order (range-partitioned, sorted within each file).
     """
     manifest = []
+    order_by = order_by or {}
     for name, df in tables.items():
         target = os.path.join(root, f"{prefix}{name}")
-        write_table(df, target)
+        if name in order_by:
+            write_sorted(df, target, order_by[name])
+        else:
+            write_table(df, target)
         written = spark.read.parquet(target)
         rows = written.count()
         route = "sheet"

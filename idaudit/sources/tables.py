@@ -84,6 +84,23 @@ def scan_text_lines(spark: SparkSession, path: str, entity: str | None = None) -
     return df
 
 
+def scan_id_lines(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """One-column ID text file as ``(entity, id_value)``: lines trimmed, empty lines dropped."""
+    return (spark.read.text(path)
+            .select(F.lit(entity).alias("entity"), F.regexp_replace("value", r"^\s+|\s+$", "").alias("id_value"))
+            .filter(F.col("id_value") != ""))
+
+
+def scan_id_sets(spark: SparkSession, pattern: str) -> DataFrame:
+    """Every text file matching ``pattern`` as one set: ``(file_name, line)``.
+
+    Lines are kept exactly as stored (an empty line is a member); the file
+    name is the set name.  Repeats collapse when the sets are compared.
+    """
+    return spark.read.text(pattern).select(F.col("_metadata.file_name").alias("file_name"),
+                                           F.col("value").alias("line"))
+
+
 def scan_directory_tables(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[str]:
     """Names of the tables (files or folders ending in ``suffix``) directly inside ``folder``.
 

@@ -294,3 +294,36 @@ def test_report_bundle_routes_large_tables(spark, scratch):
                         {"table": "bvn_detail", "rows": 12, "route": "csv"}]
     assert read_manifest(spark, scratch, "bvn_") == manifest
     assert spark.read.option("header", True).csv(os.path.join(scratch, "files", "bvn_detail.csv")).count() == 12
+
+
+def test_sql_functions_match_dataframe_rules(spark):
+    from idaudit.functions.sql import register_sql_functions
+    names = register_sql_functions(spark)
+    assert {"normalize_id", "is_missing_id", "clean_id", "is_valid_nin", "is_valid_bvn", "is_valid_passport",
+            "is_valid_driverslicense"} <= set(names)
+    # Made-up raw values of each kind.
+    vals = [None, " - ", "22012345678.0", " 22 012345678", "a-1234 5678", "abc-12345-de-1", "N/A"]
+    df = spark.createDataFrame([(v,) for v in vals], "v string")
+    df.createOrReplaceTempView("sql_fn_values")
+    got = spark.sql("select v, normalize_id(v) n, is_missing_id(v) m, clean_id(v, 'passport') c, "
+                    "is_valid_bvn(v) b, is_valid_passport(v) p, is_valid_driverslicense(v) d, is_valid_nin(v) i "
+                    "from sql_fn_values").collect()
+    want = df.select("v", ids.normalize_id("v").alias("n"), ids.is_missing_id("v").alias("m"),
+                     ids.clean_id("v", "passport").alias("c"), ids.is_valid_id("v", "bvn").alias("b"),
+                     ids.is_valid_id("v", "passport").alias("p"), ids.is_valid_id("v", "driverslicense").alias("d"),
+                     ids.is_valid_id("v", "nin").alias("i")).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
+    plan = spark.sql("select is_valid_bvn(v) from sql_fn_values")._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "BatchEvalPython" not in plan
+
+
+def test_text_file_scans(spark, scratch):
+    from idaudit.sources.tables import scan_id_lines, scan_id_sets
+    path = os.path.join(scratch, "asset.bvn")
+    with open(path, "w") as fh:
+        # Made-up ID file: a header, padded values, blank lines and a placeholder.
+        fh.write("BVN\n 22012345678 \n\n-\n22012345679\n   \n")
+    got = [r.id_value for r in scan_id_lines(spark, path, "asset").collect()]
+    assert got == ["BVN", "22012345678", "-", "22012345679"]
+    sets = scan_id_sets(spark, os.path.join(scratch, "*.bvn")).collect()
+    assert {r.file_name for r in sets} == {"asset.bvn"} and len(sets) == 6
