@@ -97,7 +97,8 @@ def variables(df: DataFrame) -> DataFrame:
     carries that description.
     """
     spark = df.sparkSession
-    d = table.distinct(df)
+    counts = table.value_counts(df)
+    d = table.distinct(df, counts)
     descr = spark.createDataFrame(
         [(f.name, f.dataType.simpleString(), (f.metadata or {}).get("description")) for f in df.schema.fields],
         "column string, data_type string, description string")
@@ -108,12 +109,12 @@ def variables(df: DataFrame) -> DataFrame:
     if nums:
         st = numeric.numeric_stats(df, nums).withColumnRenamed("count", "finite_count")
         qs = numeric.quantiles(df, nums)
-        md = numeric.mad(df, nums).drop("median")
+        md = numeric.mad(df, nums, qs.select("column", F.col("q50").alias("median"))).drop("median")
         out = out.join(st, "column", "left").join(qs, "column", "left").join(md, "column", "left")
     strings = columns_of(df, STRING)
     if strings:
         out = out.join(text.text_stats(df, strings), "column", "left")
-        top = table.top_values(df, strings, k=1).select(
+        top = table.top_values(df, strings, k=1, counts=counts).select(
             "column", F.col("value").alias("top_value"), F.col("count").alias("top_count"))
         out = out.join(top, "column", "left")
     dts = columns_of(df, DATETIME)

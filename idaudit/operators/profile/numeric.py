@@ -82,10 +82,16 @@ def quantiles(df: DataFrame, names: Sequence[str]) -> DataFrame:
             .withColumn("iqr", F.col("q75") - F.col("q25")))
 
 
-def mad(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Median and median absolute deviation from it, per column (exact)."""
+def mad(df: DataFrame, names: Sequence[str], medians: DataFrame | None = None) -> DataFrame:
+    """Median and median absolute deviation from it, per column (exact).
+
+    ``medians`` (``column``, ``median``) may come from ``quantiles`` to save
+    one ranking pass.
+    """
     values = finite_long(df, names)
-    medians = exact_quantiles(values, [0.5]).select("column", F.col("value").alias("median"))
+    if medians is None:
+        medians = exact_quantiles(values, [0.5]).select("column", F.col("value").alias("median"))
+    medians = medians.filter(F.col("median").isNotNull())
     # One row per column, so the broadcast is bounded by the column count.
     deviations = (values.join(F.broadcast(medians), "column")
                   .select("column", F.abs(F.col("value") - F.col("median")).alias("value")))

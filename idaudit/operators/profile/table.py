@@ -41,9 +41,13 @@ def value_counts(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame
     return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
-def distinct(df: DataFrame) -> DataFrame:
-    """Per column: non-null count, distinct and unique values with shares, all-unique flag."""
-    per_col = (value_counts(df).groupBy("column")
+def distinct(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Per column: non-null count, distinct and unique values with shares, all-unique flag.
+
+    ``counts`` may be a ``value_counts`` table shared with other statistics.
+    """
+    counts = value_counts(df) if counts is None else counts
+    per_col = (counts.groupBy("column")
                .agg(F.sum("count").cast("bigint").alias("count"), F.count(F.lit(1)).cast("bigint").alias("distinct"),
                     F.count_if(F.col("count") == 1).cast("bigint").alias("unique")))
     base = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column string")
@@ -67,13 +71,14 @@ def distinct_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
             .select("column", F.coalesce("distinct_estimate", F.lit(0)).cast("bigint").alias("distinct_estimate")))
 
 
-def top_values(df: DataFrame, names: Sequence[str], k: int = TOP_VALUES) -> DataFrame:
+def top_values(df: DataFrame, names: Sequence[str], k: int = TOP_VALUES,
+               counts: DataFrame | None = None) -> DataFrame:
     """The ``k`` most frequent values per column (ties by value), with count and share.
 
     The per-column limit is applied before the shuffle to the window, so at
     most ``k`` rows per column and partition move.
     """
-    counts = value_counts(df, names)
+    counts = value_counts(df, names) if counts is None else counts.filter(F.col("column").isin(*names))
     totals = counts.groupBy("column").agg(F.sum("count").alias("_total"))
     w = Window.partitionBy("column").orderBy(F.col("count").desc(), F.col("value").asc())
     top = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
