@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idaudit.functions.combos import bit_of, check_names, mask_label
+from idaudit.operators.skew import HOT_KEY_ROWS, split_hot_join
 from idaudit.operators.numbering import collapse_copies, expand_copies, has_hot_keys, number_keys
 
 RECORD_ORDER = ("entity_rank", "line_no")
@@ -37,14 +38,14 @@ def per_id_stats(keys: DataFrame, names: Sequence[str] | None = None,
 
 
 def flag_duplicates(keys: DataFrame, names: Sequence[str] | None = None,
-                    entity_col: str = "entity") -> DataFrame:
+                    entity_col: str = "entity", hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
     """Attach per-ID statistics (``per_id_stats``) to numbered record keys.
 
-    The per-ID table is joined back on ``id_value``; a hot ID is one row on
-    that side, so adaptive skew handling splits the large side of its
-    partition.
+    IDs on more than ``hot_threshold`` records (placeholders) are joined by
+    broadcast, the rest by a shuffle join, so no hot ID sits in one task.
     """
-    return keys.join(per_id_stats(keys, names, entity_col), "id_value")
+    stats = per_id_stats(keys, names, entity_col)
+    return split_hot_join(keys, stats, ["id_value"], "occurrences", threshold=hot_threshold)
 
 
 def expand_records(flagged: DataFrame, split_hot: bool = True) -> DataFrame:
@@ -77,7 +78,7 @@ def within_table_duplicates(df: DataFrame, table_name: str, bvn_col: str, cust_c
     pairs = (df.filter(F.col(bvn_col).isNotNull())
              .groupBy(F.col(bvn_col).cast("string").alias("bvn"), F.col(cust_col).cast("string").alias("customer_id"))
              .agg(F.count(F.lit(1)).alias("count")))
-    repeated = (pairs.groupBy("bvn").agg(F.sum("count").alias("_rows"))
-                .filter(F.col("_rows") > 1).select("bvn"))
-    return (pairs.join(repeated, "bvn", "left_semi")
+    repeated = (pairs.groupBy("bvn").agg(F.sum("count").alias("_rows"), F.count(F.lit(1)).alias("_pairs"))
+                .filter(F.col("_rows") > 1))
+    return (split_hot_join(pairs, repeated.select("bvn", "_pairs"), ["bvn"], "_pairs", "left_semi")
             .select(F.lit(table_name).alias("table_name"), "bvn", "customer_id", F.col("count").cast("bigint")))

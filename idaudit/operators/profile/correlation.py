@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from idaudit.operators.profile.base import average_rank, finite_value, q, ranked_values
 from idaudit.operators.profile.numeric import pairs
+from idaudit.operators.skew import split_hot_join
 
 
 def _pair_rows(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -53,12 +54,15 @@ def spearman(df: DataFrame, names: Sequence[str]) -> DataFrame:
         F.struct(F.lit("a").alias("side"), F.col("a").alias("value")),
         F.struct(F.lit("b").alias("side"), F.col("b").alias("value")))).alias("_s"))
     long = sides.select(F.concat_ws("\u0000", "_pair", "_s.side").alias("column"), "_s.value")
-    ranks = ranked_values(long).select("column", "value", average_rank().alias("rank"))
-    ra = ranks.select(F.col("column").alias("_ka"), F.col("value").alias("a"), F.col("rank").alias("rank_a"))
-    rb = ranks.select(F.col("column").alias("_kb"), F.col("value").alias("b"), F.col("rank").alias("rank_b"))
+    ranks = ranked_values(long).select("column", "value", "copies", average_rank().alias("rank"))
+    ra = ranks.select(F.col("column").alias("_ka"), F.col("value").alias("a"), F.col("rank").alias("rank_a"),
+                      F.col("copies").alias("_wa"))
+    rb = ranks.select(F.col("column").alias("_kb"), F.col("value").alias("b"), F.col("rank").alias("rank_b"),
+                      F.col("copies").alias("_wb"))
     keyed = rows.withColumn("_ka", F.concat_ws("\u0000", pair_key, F.lit("a"))) \
                 .withColumn("_kb", F.concat_ws("\u0000", pair_key, F.lit("b")))
-    ranked = keyed.join(ra, ["_ka", "a"]).join(rb, ["_kb", "b"])
+    # A value held by very many rows (a common zero) is joined by broadcast.
+    ranked = split_hot_join(split_hot_join(keyed, ra, ["_ka", "a"], "_wa"), rb, ["_kb", "b"], "_wb")
     return _all_pairs(df, names, _corr_by_pair(ranked, "rank_a", "rank_b", "spearman"), "spearman")
 
 

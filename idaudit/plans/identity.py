@@ -199,8 +199,9 @@ def identification_pivot_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of the users that have a value, with the pivoted numbers added."""
     df = read_table(spark, folder, "trustees_digital")
     pivoted = reshape.first_value_pivot(df, "platformuserid", "identification_type", "identification_number",
-                                        "line_no", IDENTIFICATION_TYPES)
-    return reshape.merge_back(df, pivoted, "platformuserid").select(*df.columns, *IDENTIFICATION_TYPES.values())
+                                        "line_no", IDENTIFICATION_TYPES, with_rows=True)
+    return (reshape.merge_back(df, pivoted, "platformuserid", "_rows")
+            .select(*df.columns, *IDENTIFICATION_TYPES.values()))
 
 
 def write_identification_pivot_merge(spark: SparkSession, folder: str, out_path: str) -> str:

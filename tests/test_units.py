@@ -327,3 +327,14 @@ def test_text_file_scans(spark, scratch):
     assert got == ["BVN", "22012345678", "-", "22012345679"]
     sets = scan_id_sets(spark, os.path.join(scratch, "*.bvn")).collect()
     assert {r.file_name for r in sets} == {"asset.bvn"} and len(sets) == 6
+
+
+def test_split_hot_join_equals_plain_join(spark):
+    from idaudit.operators.skew import split_hot_join
+    big = spark.createDataFrame([("hot", i) for i in range(30)] + [("cold", 1), ("lone", 2), (None, 3)],
+                                "k string, v int")
+    keyed = spark.createDataFrame([("hot", 30, "H"), ("cold", 1, "C"), ("none", 0, "N")], "k string, w bigint, tag string")
+    for how in ("inner", "left_semi"):
+        want = sorted(tuple(r) for r in big.join(keyed, ["k"], how).collect())
+        got = sorted(tuple(r) for r in split_hot_join(big, keyed, ["k"], "w", how, threshold=5).collect())
+        assert got == want
