@@ -9,7 +9,6 @@ different types never meet because every key includes the type.
 from __future__ import annotations
 
 import logging
-import os
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
