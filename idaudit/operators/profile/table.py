@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from idaudit.operators.numbering import collapse_copies, number_keys
 from idaudit.operators.profile.base import is_floating, long_form, q, stack_row
@@ -15,10 +16,16 @@ SAMPLE_ROWS = 10
 
 
 def _text_value(df: DataFrame, name: str):
-    """Exact text of a value for distinct counting (a float zero is written one way)."""
+    """Exact text of a value for distinct counting.
+
+    A float zero is written one way; a timestamp as its epoch microseconds, so
+    two instants never share a local-time text.
+    """
     c = q(name)
     if is_floating(df, name):
         c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    elif isinstance(df.schema[name].dataType, T.TimestampType):
+        c = F.unix_micros(c)
     return c.cast("string")
 
 

@@ -39,7 +39,10 @@ def text_stats(df: DataFrame, names: Sequence[str]) -> DataFrame:
         F.avg("len").alias("mean_length"), F.percentile("len", 0.5).alias("median_length"),
         F.sum("len").cast("bigint").alias("total_chars"),
         *[F.sum(k).cast("bigint").alias(k) for k in CHAR_CLASSES])
-    chars = (long.select("column", F.explode(F.regexp_extract_all("value", F.lit("(?s)."), 0)).alias("ch"))
+    # Each value contributes its distinct characters once; partial aggregation
+    # then keeps one row per character and column before the shuffle.
+    chars = (long.select("column", F.explode(F.array_distinct(
+                 F.regexp_extract_all("value", F.lit("(?s)."), 0))).alias("ch"))
              .distinct().groupBy("column").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_chars")))
     base = df.sparkSession.createDataFrame([(n,) for n in names], "column string")
     return (base.join(stats, "column", "left").join(chars, "column", "left")

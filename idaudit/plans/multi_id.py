@@ -19,6 +19,7 @@ from idaudit.functions.ids import is_missing_id, normalize_id
 from idaudit.operators import duplicates as dup
 from idaudit.operators import reshape
 from idaudit.operators.numbering import collapse_copies, number_keys
+from idaudit.operators.skew import split_hot_join
 from idaudit.plans.identity import IDENTIFICATION_TYPES
 from idaudit.sinks.writers import write_report_bundle
 from idaudit.sources.registry import EntitySource, load_registry, missing_records
@@ -124,7 +125,7 @@ def multi_id_detail(spark: SparkSession, folder: str) -> DataFrame:
     keys = number_keys(collapse_copies(present, "_copies"), ["entity_rank", "line_no", "customer_id"],
                            "_copies", "_first", restart_col="id_type")
     per_id = _typed_masks(keys, names)
-    flagged = keys.join(per_id, ["id_type", "id_value"])
+    flagged = split_hot_join(keys, per_id, ["id_type", "id_value"], "occurrences")
     first = F.col("serial_no") == F.col("first_serial")
     return (dup.expand_flagged(keys, flagged)
             .select("id_type", "serial_no", "customer_id", "entity", "duplicated", "duplicated_serial_no",
