@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idaudit.functions.ids import is_missing_id
 from idaudit.operators import duplicates as dup
 from idaudit.operators import overlap, quality
 from idaudit.sinks.writers import write_report_bundle, write_table
@@ -139,6 +140,22 @@ def venn_regions(spark: SparkSession, folder: str, id_type: str = BVN) -> DataFr
     return overlap.venn_regions(t.masks(), t.names)
 
 
+def venn_regions_merged(spark: SparkSession, folder: str, id_type: str = BVN) -> DataFrame:
+    """Exclusive regions over the report entities (both trustees entities as one)."""
+    t = IdTables(spark, folder, id_type)
+    return overlap.venn_regions(t.masks(merged=True), t.merged_names)
+
+
+def missing_ids_per_entity(spark: SparkSession, folder: str, id_type: str = BVN) -> DataFrame:
+    """Per entity: records, records without an ID, and their share (2 decimals, half-even)."""
+    t = IdTables(spark, folder, id_type)
+    per = t.records.groupBy("entity").agg(F.count(F.lit(1)).alias("records"),
+                                          F.count_if(is_missing_id("raw")).cast("bigint").alias("missing"))
+    return per.withColumn("missing_percent",
+                          F.when(F.col("records") > 0, F.bround(F.col("missing") * 100.0 / F.col("records"), 2))
+                          .cast("double"))
+
+
 def venn_region_report(spark: SparkSession, folder: str, id_type: str = BVN) -> DataFrame:
     """Exclusive region counts inside every two- and three-entity group."""
     t = IdTables(spark, folder, id_type)
@@ -407,6 +424,26 @@ where g.size in (2, 3)
 group by g.label, g.size, r.label
 """
 
+VENN_REGIONS_MERGED_SQL = BVN_RECORDS_SQL + """,
+names as (select distinct report_entity as name from present),
+ranked as (select name, row_number() over (order by name) - 1 as bit from names),
+id_mask as (
+  select p.id_value, bit_or(1::bigint << r.bit) as mask
+  from (select distinct report_entity, id_value from present) p join ranked r on r.name = p.report_entity
+  group by p.id_value
+)
+select (select string_agg(name, ', ' order by name) from ranked where (mask >> bit) & 1 = 1) as entities,
+       (select count(*) from ranked where (mask >> bit) & 1 = 1)::int as size, count(*) as id_count
+from id_mask group by mask
+"""
+
+MISSING_IDS_PER_ENTITY_SQL = BVN_RECORDS_SQL + """
+select entity, count(*) as records, count(*) filter (where raw is null or id_value in ('', '-')) as missing,
+       round_even(100.0 * count(*) filter (where raw is null or id_value in ('', '-')) / count(*), 2)::double
+         as missing_percent
+from normalized group by entity
+"""
+
 MERGE_TRUSTEES_AUDIT_SQL = BVN_RECORDS_SQL + """
 select 'before' as stage, count(*) as records, count(distinct id_value) as distinct_ids,
        count(distinct entity) as entities from present
