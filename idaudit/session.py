@@ -44,8 +44,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder, setting one only when none is set.
 
     On a cluster the folder comes from ``spark.checkpoint.dir`` (a shared file
-    system).  Only a session that names none, such as a local test session,
-    gets a fresh private folder of its own.
+    system) and must be set: executors cannot read a folder on the driver's
+    disk.  Only a local session that names none (tests, a laptop) gets a
+    fresh private folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +59,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="idaudit-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

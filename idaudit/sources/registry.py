@@ -1,7 +1,7 @@
 """The entity registry: which table and columns hold each entity's IDs.
 
 The registry is a small configuration table (one row per entity and ID
-type).  It is the only thing read onto the driver, because it decides which
+type).  It is read onto the driver because it decides which
 tables to scan; its size is checked before it is collected.
 """
 
