@@ -49,7 +49,7 @@ def typed_records(spark: SparkSession, folder: str, id_types: list[str] | None =
 
     def build(table: str, sources: list[EntitySource]):
         def make():
-            df = read_table(spark, folder, table)
+            df = read_table(spark, folder, table, infer_types=False)
             require_columns(df, {c for s in sources for c in (s.customer_id_column, s.id_value_column)} | {"line_no"},
                             f"table {table}")
             items = F.array(*[F.struct(
@@ -57,7 +57,8 @@ def typed_records(spark: SparkSession, folder: str, id_types: list[str] | None =
                 F.lit(s.entity_rank).alias("entity_rank"), F.lit(s.report_entity).alias("report_entity"),
                 F.col(s.customer_id_column).cast("string").alias("customer_id"),
                 F.col(s.id_value_column).cast("string").alias("raw")) for s in sources])
-            return df.select(F.explode(items).alias("_r"), "line_no").select("_r.*", "line_no")
+            return (df.select(F.explode(items).alias("_r"), F.col("line_no").cast("bigint").alias("line_no"))
+                    .select("_r.*", "line_no"))
         return make
 
     return tolerant_union((t, build(t, ss)) for t, ss in sorted(by_table.items()))

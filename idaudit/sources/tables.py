@@ -13,18 +13,36 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 
-def table_path(folder: str, name: str) -> str:
-    """Location of table ``name`` in ``folder``: ``<name>.parquet`` unless a path is given."""
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def table_path(folder: str, name: str, spark: SparkSession | None = None) -> str:
+    """Location of table ``name`` in ``folder``.
+
+    A name with a suffix or a slash is used as given; otherwise
+    ``<name>.parquet``, or ``<name>.csv`` when only that exists.
+    """
     if name.endswith((".parquet", ".csv")) or "/" in name:
         return name if "/" in name else os.path.join(folder, name)
-    return os.path.join(folder, f"{name}.parquet")
+    parquet = os.path.join(folder, f"{name}.parquet")
+    if spark is not None and not _exists(spark, parquet) and _exists(spark, os.path.join(folder, f"{name}.csv")):
+        return os.path.join(folder, f"{name}.csv")
+    return parquet
+
 
+def read_table(spark: SparkSession, folder: str, name: str, infer_types: bool = True) -> DataFrame:
+    """Read one table lazily.
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table lazily; CSV files are read with a header and inferred types."""
-    path = table_path(folder, name)
+    CSV files are read with a header; empty fields are null.  With
+    ``infer_types=False`` every CSV column stays text, which ID columns need:
+    inference would turn '22012345678' into a number and drop leading zeros.
+    """
+    path = table_path(folder, name, spark)
     if path.endswith(".csv"):
-        return spark.read.csv(path, header=True, inferSchema=True, nullValue="")
+        return spark.read.csv(path, header=True, inferSchema=infer_types, nullValue="")
     return spark.read.parquet(path)
 
 
@@ -43,13 +61,13 @@ def scan_entity_columns(spark: SparkSession, folder: str, table: str, id_col: st
     ``entity`` and any ``extra`` columns.  The schema check happens here, at
     analysis time, so a bad mapping fails before any job runs.
     """
-    df = read_table(spark, folder, table)
+    df = read_table(spark, folder, table, infer_types=False)
     require_columns(df, [id_col, value_col, *extra], f"table {table}")
     return df.select(
         F.lit(entity).alias("entity"),
         F.col(id_col).cast("string").alias("customer_id"),
         F.col(value_col).cast("string").alias("raw"),
-        *[F.col(c) for c in extra],
+        *[F.col(c).cast("bigint") if c == "line_no" else F.col(c) for c in extra],
     )
 
 

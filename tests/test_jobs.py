@@ -81,3 +81,16 @@ def test_profile_report_hashes_sensitive_columns(spark, small, scratch):
     assert described["acctno"] is None
     batch = profile.batch_profile_tables(spark, small)
     assert batch.select("table_name").distinct().count() == len(identity.entity_tables(spark, small))
+
+
+def test_csv_sources_keep_ids_as_text(spark, small, scratch):
+    """The same registry and entity tables delivered as CSV give the same report."""
+    import pandas as pd
+    import pyarrow.parquet as pq
+    for name in ("entity_sources", "asset_customers", "trustees_digital", "trustees_traditional",
+                 "registrar_holders", "securities_customers"):
+        pq.read_table(os.path.join(small, f"{name}.parquet")).to_pandas().to_csv(
+            os.path.join(scratch, f"{name}.csv"), index=False)
+    from_csv = sorted(tuple(r) for r in cross_entity.comparison_table(spark, scratch).collect())
+    from_parquet = sorted(tuple(r) for r in cross_entity.comparison_table(spark, small).collect())
+    assert from_csv == from_parquet
