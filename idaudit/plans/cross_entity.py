@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idaudit.functions.ids import is_missing_id
+from idaudit.functions.ids import is_missing_id, normalize_id
 from idaudit.operators import duplicates as dup
 from idaudit.operators import overlap, quality
 from idaudit.sinks.writers import write_report_bundle, write_table
@@ -156,6 +156,34 @@ def missing_ids_per_entity(spark: SparkSession, folder: str, id_type: str = BVN)
                           .cast("double"))
 
 
+# Placeholder BVN that stands in for an unknown value in some exports.
+PLACEHOLDER_BVN = "22222222222"
+
+
+def bvn_format_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entity, how raw BVNs are spelled: the shapes normalisation has to handle.
+
+    Each record falls in exactly one ``shape``, tested in this order:
+    missing (null, empty, '-'), placeholder, scientific (E notation),
+    float_suffix ('.0'), spaced (blanks inside or around), wrong_prefix
+    (11 digits not starting 22), wrong_length (digits, not 11), other
+    (non-digits), ok.
+    """
+    t = IdTables(spark, folder, BVN)
+    raw = F.col("raw")
+    v = normalize_id("raw")
+    shape = (F.when(is_missing_id("raw"), "missing")
+             .when(v == PLACEHOLDER_BVN, "placeholder")
+             .when(raw.rlike("[eE][+-]?[0-9]+"), "scientific")
+             .when(raw.rlike(r"\.0\s*$"), "float_suffix")
+             .when(raw.contains(" "), "spaced")
+             .when(v.rlike("^[0-9]{11}$") & ~v.startswith("22"), "wrong_prefix")
+             .when(v.rlike("^[0-9]+$") & (F.length(v) != 11), "wrong_length")
+             .when(~v.rlike("^[0-9]+$"), "other")
+             .otherwise("ok"))
+    return (t.records.groupBy("entity", shape.alias("shape")).agg(F.count(F.lit(1)).alias("records")))
+
+
 def venn_region_report(spark: SparkSession, folder: str, id_type: str = BVN) -> DataFrame:
     """Exclusive region counts inside every two- and three-entity group."""
     t = IdTables(spark, folder, id_type)
@@ -424,6 +452,20 @@ where g.size in (2, 3)
 group by g.label, g.size, r.label
 """
 
+BVN_FORMAT_ISSUES_SQL = BVN_RECORDS_SQL + """
+select entity, case
+    when raw is null or id_value in ('', '-') then 'missing'
+    when id_value = '22222222222' then 'placeholder'
+    when regexp_matches(raw, '[eE][+-]?[0-9]+') then 'scientific'
+    when regexp_matches(raw, '\\.0\\s*$') then 'float_suffix'
+    when contains(raw, ' ') then 'spaced'
+    when regexp_full_match(id_value, '[0-9]{11}') and not starts_with(id_value, '22') then 'wrong_prefix'
+    when regexp_full_match(id_value, '[0-9]+') and length(id_value) <> 11 then 'wrong_length'
+    when not regexp_full_match(id_value, '[0-9]+') then 'other'
+    else 'ok' end as shape, count(*) as records
+from normalized group by 1, 2
+"""
+
 VENN_REGIONS_MERGED_SQL = BVN_RECORDS_SQL + """,
 names as (select distinct report_entity as name from present),
 ranked as (select name, row_number() over (order by name) - 1 as bit from names),

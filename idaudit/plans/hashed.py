@@ -114,6 +114,29 @@ def ids_in_all_of_combination(spark: SparkSession, folder: str, files: list[str]
     return overlap.ids_in_all(hashed_files(spark, folder), "file_name", files or NAMED_COMBINATION, "line")
 
 
+# A delivered line is a well-formed hash when, trimmed, it is 128 hex digits.
+HASH_PATTERN = r"^[0-9A-Fa-f]{128}$"
+
+
+def hashed_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered hash file: lines, blank lines, malformed lines, upper-case hashes,
+    lines with surrounding white space, and hashes repeated inside the file."""
+    df = hashed_files(spark, folder)
+    trimmed = strip_ws("line")
+    per_line = df.select("file_name", "line", trimmed.alias("t"))
+    counts = per_line.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("t") == "").cast("bigint").alias("blank_lines"),
+        F.count_if((F.col("t") != "") & ~F.col("t").rlike(HASH_PATTERN)).cast("bigint").alias("malformed_lines"),
+        F.count_if(F.col("t").rlike("[A-F]")).cast("bigint").alias("upper_case_lines"),
+        F.count_if((F.col("t") != F.col("line")) & (F.col("t") != "")).cast("bigint").alias("padded_lines"))
+    repeats = (per_line.filter(F.col("t") != "").groupBy("file_name", F.lower("t").alias("h"))
+               .agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy("file_name").agg(F.sum(F.col("_n") - 1).cast("bigint").alias("repeated_lines")))
+    return (counts.join(repeats, "file_name", "left")
+            .withColumn("repeated_lines", F.coalesce("repeated_lines", F.lit(0)).cast("bigint")))
+
+
 def hashed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered lines as ID records: entity = file name before the first '.',
     ``id_value`` = line without surrounding white space; empty lines dropped."""
@@ -207,6 +230,22 @@ with names as (select unnest(['asset-management.cleaned.hashed', 'registrars.cle
                               'securities.cleaned.hashed', 'trustees.cleaned.hashed']) as name),
 """ + _SET_OVERLAP_SQL
 
+HASHED_FILE_QUALITY_SQL = """
+with l as (select file_name, line, regexp_replace(line, '^\s+|\s+$', '', 'g') as t from hashed_id_files),
+counts as (
+  select file_name, count(*) as lines, count(*) filter (where t = '') as blank_lines,
+         count(*) filter (where t <> '' and not regexp_full_match(t, '[0-9A-Fa-f]{128}')) as malformed_lines,
+         count(*) filter (where regexp_matches(t, '[A-F]')) as upper_case_lines,
+         count(*) filter (where t <> line and t <> '') as padded_lines
+  from l group by file_name
+),
+reps as (
+  select file_name, sum(n - 1)::bigint as repeated_lines
+  from (select file_name, lower(t) as h, count(*) as n from l where t <> '' group by 1, 2) group by file_name
+)
+select c.*, coalesce(r.repeated_lines, 0)::bigint as repeated_lines from counts c left join reps r using (file_name)
+"""
+
 IDS_IN_ALL_OF_COMBINATION_SQL = """
 select line as id_value from hashed_id_files where file_name = 'asset-management.cleaned.hashed'
 intersect
