@@ -231,7 +231,7 @@ with names as (select unnest(['asset-management.cleaned.hashed', 'registrars.cle
 """ + _SET_OVERLAP_SQL
 
 HASHED_FILE_QUALITY_SQL = """
-with l as (select file_name, line, regexp_replace(line, '^\s+|\s+$', '', 'g') as t from hashed_id_files),
+with l as (select file_name, line, regexp_replace(line, '^\\s+|\\s+$', '', 'g') as t from hashed_id_files),
 counts as (
   select file_name, count(*) as lines, count(*) filter (where t = '') as blank_lines,
          count(*) filter (where t <> '' and not regexp_full_match(t, '[0-9A-Fa-f]{128}')) as malformed_lines,
