@@ -29,6 +29,10 @@ def main(argv=None) -> None:
     job("within-table-duplicates", "BVNs repeated inside each entity table", "folder", "out")
     job("hash-id-lines", "extract 11-digit IDs from text lines, hash them, overlap the parties", "folder", "out")
     job("hashed-report", "duplicate and overlap report of delivered hash files", "folder", "out")
+    job("hashed-overlaps", "overlap of every discovered hash file and of the fixed four", "folder", "out")
+    job("hash-id-files", "hash the IDs of raw ID text files (paths or a glob)", "paths", "out")
+    r = job("venn-regions", "region counts behind two- and three-entity Venn diagrams", "folder", "out")
+    r.add_argument("--id-type", default="BVN")
     job("pivot-identification", "merge first ID numbers back onto digital trustees rows", "folder", "out")
     job("inventory-export", "filtered catalogue rows as CSV", "folder", "out")
     job("inventory-explorer", "every explorer table of the catalogue", "folder", "out")
@@ -57,6 +61,12 @@ def main(argv=None) -> None:
         hashed.write_hashed_overlap_from_raw_lines(spark, a.folder, a.out)
     elif a.job == "hashed-report":
         hashed.write_hashed_cross_entity_report(spark, a.folder, a.out)
+    elif a.job == "hashed-overlaps":
+        hashed.write_hashed_overlaps(spark, a.folder, a.out)
+    elif a.job == "hash-id-files":
+        hashed.extract_and_hash_files(spark, a.paths.split(","), a.out)
+    elif a.job == "venn-regions":
+        cross_entity.write_venn_region_report(spark, a.folder, a.out, a.id_type)
     elif a.job == "pivot-identification":
         identity.write_identification_pivot_merge(spark, a.folder, a.out)
     elif a.job == "inventory-export":

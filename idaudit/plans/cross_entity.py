@@ -140,6 +140,12 @@ def venn_regions(spark: SparkSession, folder: str, id_type: str = BVN) -> DataFr
     return overlap.venn_regions(t.masks(), t.names)
 
 
+def write_venn_region_report(spark: SparkSession, folder: str, out_path: str, id_type: str = BVN) -> str:
+    """Write the region table behind the two- and three-entity Venn diagrams as CSV."""
+    return write_table(venn_region_report(spark, folder, id_type).orderBy("group_size", "group_entities",
+                                                                        "region_entities"), out_path, "csv")
+
+
 def venn_regions_merged(spark: SparkSession, folder: str, id_type: str = BVN) -> DataFrame:
     """Exclusive regions over the report entities (both trustees entities as one)."""
     t = IdTables(spark, folder, id_type)

@@ -76,6 +76,18 @@ def write_hashed_files(hashed: DataFrame, out_dir: str) -> str:
     return out_dir
 
 
+def extract_and_hash_files(spark: SparkSession, paths: str | list[str], out_dir: str) -> DataFrame:
+    """Hash the IDs of raw ID text files (one party's files, given as paths or a glob).
+
+    Writes one hashed output per input file and returns the written hashes
+    (``file_name``, ``hash``).
+    """
+    lines = spark.read.text(paths).select(F.col("_metadata.file_name").alias("file_name"),
+                                          F.col("value").alias("line"))
+    target = write_hashed_files(extract_and_hash(lines, keep=("file_name",)), out_dir)
+    return spark.read.parquet(target)
+
+
 def hashed_overlap_from_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Overlap of the parties' hashed tokens for every combination of files, zeros kept."""
     hashed = extract_and_hash_id_lines(spark, folder)
@@ -109,6 +121,14 @@ def hashed_overlap_up_to_four(spark: SparkSession, folder: str) -> DataFrame:
     return set_overlaps(spark, hashed_files(spark, folder), FOUR_FILES)
 
 
+def write_hashed_overlaps(spark: SparkSession, folder: str, out_dir: str) -> None:
+    """Write the overlap of every discovered hashed file, and of the fixed four, as CSV tables."""
+    write_table(hashed_overlap_analysis(spark, folder).orderBy("quantity", "entities"),
+                os.path.join(out_dir, "overlap_analysis.csv"), "csv")
+    write_table(hashed_overlap_up_to_four(spark, folder).orderBy("quantity", "entities"),
+                os.path.join(out_dir, "overlap_up_to_four.csv"), "csv")
+
+
 def ids_in_all_of_combination(spark: SparkSession, folder: str, files: list[str] | None = None) -> DataFrame:
     """Members present in every file of one named combination."""
     return overlap.ids_in_all(hashed_files(spark, folder), "file_name", files or NAMED_COMBINATION, "line")

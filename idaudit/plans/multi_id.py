@@ -144,8 +144,11 @@ def write_multi_id_report(spark: SparkSession, folder: str, out_dir: str) -> lis
             "comparison": detail.filter(F.col("id_type") == t).drop("id_type"),
             "missing": missing_records(records.filter(F.col("id_type") == t), t).drop("id_value"),
         }
-        manifest += write_report_bundle(spark, tables, out_dir, prefix=f"{t.lower()}_",
-                                        large_tables=("comparison",))
+        written = write_report_bundle(spark, tables, out_dir, prefix=f"{t.lower()}_",
+                                      large_tables=("comparison",))
+        if written[0]["rows"] == 0:
+            log.warning("ID type %s has no present records", t)
+        manifest += written
     return manifest
 
 

@@ -94,3 +94,23 @@ def test_csv_sources_keep_ids_as_text(spark, small, scratch):
     from_csv = sorted(tuple(r) for r in cross_entity.comparison_table(spark, scratch).collect())
     from_parquet = sorted(tuple(r) for r in cross_entity.comparison_table(spark, small).collect())
     assert from_csv == from_parquet
+
+
+def test_hash_raw_id_files_and_overlap_writers(spark, small, scratch):
+    import hashlib
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    # Made-up raw ID files of two parties.
+    with open(os.path.join(src, "a.bvn"), "w") as fh:
+        fh.write("BVN\n22012345678\nref 22012345679 and 22012345678.0\n-\n")
+    with open(os.path.join(src, "b.bvn"), "w") as fh:
+        fh.write("22012345678\nacct22012345670x\n")
+    got = sorted(tuple(r) for r in hashed.extract_and_hash_files(spark, os.path.join(src, "*.bvn"),
+                                                                  os.path.join(scratch, "out")).collect())
+    h = lambda t: hashlib.sha512(t.encode()).hexdigest()
+    assert got == sorted([(h("22012345678"), "a.bvn"), (h("22012345679"), "a.bvn"), (h("22012345678"), "a.bvn"),
+                          (h("22012345678"), "b.bvn")])
+    hashed.write_hashed_overlaps(spark, small, os.path.join(scratch, "overlaps"))
+    assert spark.read.option("header", True).csv(os.path.join(scratch, "overlaps", "overlap_up_to_four.csv")).count() == 15
+    path = cross_entity.write_venn_region_report(spark, small, os.path.join(scratch, "venn.csv"))
+    assert spark.read.option("header", True).csv(path).count() == cross_entity.venn_region_report(spark, small).count()

@@ -338,3 +338,17 @@ def test_split_hot_join_equals_plain_join(spark):
         want = sorted(tuple(r) for r in big.join(keyed, ["k"], how).collect())
         got = sorted(tuple(r) for r in split_hot_join(big, keyed, ["k"], "w", how, threshold=5).collect())
         assert got == want
+
+
+def test_empty_tables(spark):
+    empty = spark.createDataFrame([], "rank int, line_no bigint, v string")
+    assert number_rows(empty, ["rank", "line_no"]).count() == 0
+    e = spark.createDataFrame([], "line_no bigint, a double, s string")
+    assert numeric.quantiles(e, ["a"]).first().q50 is None
+    assert numeric.mad(e, ["a"]).first().mad is None
+    assert tuple(table.monotonic(e, ["a"]).first())[1:] == (True, True, True, True)
+    assert [r["count"] for r in table.distinct(e).collect()] == [0, 0, 0]
+    assert table.overview(e).first().rows == 0
+    assert numeric.histogram(e, ["a"]).count() == 0
+    masks = overlap.id_masks(spark.createDataFrame([], "entity string, id_value string"), ["a", "b"])
+    assert {r.intersections for r in overlap.overlap_all_combinations(spark, masks, ["a", "b"]).collect()} == {0}
