@@ -185,15 +185,20 @@ def batch_profile_tables(spark: SparkSession, folder: str, tables: list[str] | N
 
 
 def write_batch_profiles(spark: SparkSession, folder: str, out_dir: str) -> list[str]:
-    """One variables table per table found in ``folder``."""
+    """One variables table per Parquet or CSV table found under ``folder`` (recursively).
+
+    A table that cannot be profiled is logged and skipped; the others go on.
+    """
     written = []
-    for t in scan_directory_tables(spark, folder):
-        target = os.path.join(out_dir, f"{t}_profile_variables")
+    for path in scan_directory_tables(spark, folder):
+        label = os.path.basename(path.rstrip("/")).split(".")[0]
+        target = os.path.join(out_dir, f"{label}_profile_variables")
         try:
-            write_table(table_profile_report(spark, folder, t), target)
+            parent, name = os.path.split(path.rstrip("/"))
+            write_table(table_profile_report(spark, parent, name), target)
             written.append(target)
         except Exception as exc:
-            log.error("profiling %s failed: %s", t, exc)
+            log.error("profiling %s failed: %s", path, exc)
     return written
 
 

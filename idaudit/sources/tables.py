@@ -119,18 +119,28 @@ def scan_id_sets(spark: SparkSession, pattern: str) -> DataFrame:
                                            F.col("value").alias("line"))
 
 
-def scan_directory_tables(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[str]:
-    """Names of the tables (files or folders ending in ``suffix``) directly inside ``folder``.
+def scan_directory_tables(spark: SparkSession, folder: str, suffixes: tuple[str, ...] = (".parquet", ".csv"),
+                          recursive: bool = True) -> list[str]:
+    """Paths of the tables (files or Parquet folders ending in a suffix) under ``folder``.
 
     Only the directory listing happens on the driver; each table is then read
-    lazily by name.
+    lazily.  Hidden and underscore-prefixed entries are skipped; a Parquet
+    folder is one table and is not descended into.
     """
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.endswith(suffix) and not name.startswith(("_", ".")):
-            names.append(name[: -len(suffix)])
-    return sorted(names)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+
+    def walk(path):
+        fs = path.getFileSystem(conf)
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if name.endswith(suffixes):
+                found.append(status.getPath().toString())
+            elif status.isDirectory() and recursive:
+                walk(status.getPath())
+
+    walk(jvm.org.apache.hadoop.fs.Path(folder))
+    return sorted(found)

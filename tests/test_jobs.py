@@ -114,3 +114,15 @@ def test_hash_raw_id_files_and_overlap_writers(spark, small, scratch):
     assert spark.read.option("header", True).csv(os.path.join(scratch, "overlaps", "overlap_up_to_four.csv")).count() == 15
     path = cross_entity.write_venn_region_report(spark, small, os.path.join(scratch, "venn.csv"))
     assert spark.read.option("header", True).csv(path).count() == cross_entity.venn_region_report(spark, small).count()
+
+
+def test_batch_profile_walks_folders(spark, small, scratch):
+    import pyarrow.parquet as pq
+    nested = os.path.join(scratch, "exports", "2024")
+    os.makedirs(nested)
+    pq.read_table(os.path.join(small, "holder_types.parquet")).to_pandas().to_csv(
+        os.path.join(nested, "holder_types.csv"), index=False)
+    pq.write_table(pq.read_table(os.path.join(small, "region.parquet")), os.path.join(scratch, "exports", "region.parquet"))
+    written = profile.write_batch_profiles(spark, os.path.join(scratch, "exports"), os.path.join(scratch, "out"))
+    assert sorted(os.path.basename(w) for w in written) == ["holder_types_profile_variables", "region_profile_variables"]
+    assert spark.read.parquet(written[0]).count() == 2
