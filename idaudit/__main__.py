@@ -1,4 +1,4 @@
-"""Command line: ``python -m idaudit <job> ...``; every job writes its tables under ``--out``."""
+"""Command line: ``python -m idaudit <job> <input> <output>``; every job writes its tables under the output path."""
 
 from __future__ import annotations
 
