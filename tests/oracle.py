@@ -39,10 +39,17 @@ def _norm(v, digits):
     return v
 
 
+def _is_missing(v) -> bool:
+    if v is None:
+        return True
+    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
+        return False
+    return bool(pd.isna(v))
+
+
 def rows_of(df: pd.DataFrame, digits: int = 6) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and not hasattr(v, "tolist") and pd.isna(v)) else v, digits) for v in rec))
+    """Rows as normalised tuples (nulls as None, floats rounded), in a stable order."""
+    out = [tuple(None if _is_missing(v) else _norm(v, digits) for v in rec) for rec in df.itertuples(index=False)]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
