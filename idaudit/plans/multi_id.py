@@ -23,7 +23,7 @@ from idaudit.operators.skew import split_hot_join
 from idaudit.plans.identity import IDENTIFICATION_TYPES
 from idaudit.sinks.writers import write_report_bundle
 from idaudit.sources.registry import EntitySource, load_registry, missing_records
-from idaudit.sources.tables import read_table, require_columns, tolerant_union
+from idaudit.sources.tables import read_table, require_columns, tolerant_union, with_file_position
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +50,11 @@ def typed_records(spark: SparkSession, folder: str, id_types: list[str] | None =
     def build(table: str, sources: list[EntitySource]):
         def make():
             df = read_table(spark, folder, table, infer_types=False)
-            require_columns(df, {c for s in sources for c in (s.customer_id_column, s.id_value_column)} | {"line_no"},
-                            f"table {table}")
+            mapped = sorted({c for s in sources for c in (s.customer_id_column, s.id_value_column)})
+            if "line_no" not in df.columns:
+                require_columns(df, mapped, f"table {table}")
+                df = with_file_position(df.select(*mapped))
+            require_columns(df, [*mapped, "line_no"], f"table {table}")
             items = F.array(*[F.struct(
                 F.lit(s.id_type).alias("id_type"), F.lit(s.entity).alias("entity"),
                 F.lit(s.entity_rank).alias("entity_rank"), F.lit(s.report_entity).alias("report_entity"),

@@ -53,15 +53,36 @@ def require_columns(df: DataFrame, required: Iterable[str], what: str = "table")
         raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+POSITION_COL = "line_no"
+
+
+def with_file_position(df: DataFrame, position_col: str = POSITION_COL) -> DataFrame:
+    """Add the 1-based position of each row in file order (for exports without line numbers).
+
+    File order is: file path, then the split's start offset, then the row's
+    place inside its split.  Those three are numbered with the distributed
+    numbering, so no task holds the whole table.
+    """
+    from idaudit.operators.numbering import number_rows
+
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.file_block_start").alias("_block"),
+                       F.monotonically_increasing_id().alias("_seq"))
+    return number_rows(placed, ["_file", "_block", "_seq"], position_col).drop("_file", "_block", "_seq")
+
+
 def scan_entity_columns(spark: SparkSession, folder: str, table: str, id_col: str,
-                        value_col: str, entity: str, extra: Sequence[str] = ("line_no",)) -> DataFrame:
+                        value_col: str, entity: str, extra: Sequence[str] = (POSITION_COL,)) -> DataFrame:
     """Read only the mapped customer and ID columns of one entity table.
 
     The result has ``customer_id``, ``raw`` (the ID as stored), the literal
     ``entity`` and any ``extra`` columns.  The schema check happens here, at
-    analysis time, so a bad mapping fails before any job runs.
+    analysis time, so a bad mapping fails before any job runs.  An export
+    without ``line_no`` gets its file-order position instead.
     """
     df = read_table(spark, folder, table, infer_types=False)
+    if POSITION_COL in extra and POSITION_COL not in df.columns:
+        df = with_file_position(df.select(id_col, value_col))
     require_columns(df, [id_col, value_col, *extra], f"table {table}")
     return df.select(
         F.lit(entity).alias("entity"),

@@ -126,3 +126,18 @@ def test_batch_profile_walks_folders(spark, small, scratch):
     written = profile.write_batch_profiles(spark, os.path.join(scratch, "exports"), os.path.join(scratch, "out"))
     assert sorted(os.path.basename(w) for w in written) == ["holder_types_profile_variables", "region_profile_variables"]
     assert spark.read.parquet(written[0]).count() == 2
+
+
+def test_exports_without_line_numbers_use_file_order(spark, small, scratch):
+    """CSV exports without line_no are numbered in file order."""
+    import pyarrow.parquet as pq
+    for name in ("entity_sources", "asset_customers", "trustees_digital", "trustees_traditional",
+                 "registrar_holders", "securities_customers"):
+        pdf = pq.read_table(os.path.join(small, f"{name}.parquet")).to_pandas()
+        if "line_no" in pdf.columns:
+            pdf = pdf.sort_values("line_no", kind="stable").drop(columns=["line_no"])
+        pdf.to_csv(os.path.join(scratch, f"{name}.csv"), index=False)
+    cols = ["customer_id", "id_value", "entity", "serial_no", "duplicated", "duplicated_serial_no"]
+    from_csv = sorted(tuple(r) for r in cross_entity.comparison_table(spark, scratch).select(*cols).collect())
+    from_parquet = sorted(tuple(r) for r in cross_entity.comparison_table(spark, small).select(*cols).collect())
+    assert from_csv == from_parquet
