@@ -1,0 +1 @@
+"""Result sinks: tables, CSV exports and report bundles."""
