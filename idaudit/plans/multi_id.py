@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idaudit.functions.combos import check_names, explode_submasks, mask_size
-from idaudit.functions.ids import is_missing_id, normalize_id
+from idaudit.functions.ids import is_missing_id, is_valid_id, normalize_id
 from idaudit.operators import duplicates as dup
 from idaudit.operators import reshape
 from idaudit.operators.numbering import collapse_copies, number_keys
@@ -155,6 +155,37 @@ def write_multi_id_report(spark: SparkSession, folder: str, out_dir: str) -> lis
     return manifest
 
 
+# Registry ID types and the validity rule each one is checked with.
+VALIDITY_TYPE = {"BVN": "bvn", "NIN": "nin", "PASSPORT": "passport", "DRIVERS_LICENSE": "driverslicense"}
+
+
+def id_format_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ID type and entity, how raw IDs are spelled, ending in valid or invalid.
+
+    Each record falls in the first matching ``shape``: missing (null, empty,
+    '-'), scientific (E notation), float_suffix ('.0'), spaced (blanks),
+    dashed ('-' inside), lower_case (lower-case letters), then valid or
+    invalid by the type's pattern after cleaning.
+    """
+    registry = load_registry(spark, folder)
+    types = sorted({s.id_type for s in registry if s.id_type in VALIDITY_TYPE})
+    records = typed_records(spark, folder, types, registry)
+    raw = F.col("raw")
+    valid = None
+    for t in types:
+        check = is_valid_id("raw", VALIDITY_TYPE[t])
+        valid = F.when(F.col("id_type") == t, check) if valid is None else valid.when(F.col("id_type") == t, check)
+    shape = (F.when(is_missing_id("raw"), "missing")
+             .when(raw.rlike("[0-9][eE][+-]?[0-9]+"), "scientific")
+             .when(raw.rlike(r"\.0\s*$"), "float_suffix")
+             .when(raw.contains(" "), "spaced")
+             .when(raw.contains("-"), "dashed")
+             .when(raw.rlike("[a-z]"), "lower_case")
+             .when(valid, "valid")
+             .otherwise("invalid"))
+    return records.groupBy("id_type", "entity", shape.alias("shape")).agg(F.count(F.lit(1)).alias("records"))
+
+
 def multi_id_overlap_all_types(spark: SparkSession, folder: str) -> DataFrame:
     """For every ID type in the registry: shared-ID counts of every combination of its
     report entities, zeros kept."""
@@ -258,3 +289,37 @@ select c.id_type,
        (select count(*) from id_mask i where i.id_type = c.id_type and i.mask & c.combo_mask = c.combo_mask) as intersections
 from combos c
 """
+
+ID_FORMAT_ISSUES_SQL = """
+with records as (
+  select 'BVN' as id_type, 'asset-management' as entity, customer_bvn as raw from asset_customers
+  union all select 'BVN', 'trustees-digital', bvn from trustees_digital
+  union all select 'BVN', 'trustees-traditional', customer_bvn from trustees_traditional
+  union all select 'BVN', 'registrars', bvn from registrar_holders
+  union all select 'BVN', 'securities', customer_bvn from securities_customers
+  union all select 'NIN', 'asset-management', id_number from asset_customers
+  union all select 'NIN', 'securities', id_number from securities_customers
+  union all select 'NIN', 'insurance', nin from insurance_individual
+  union all select 'PASSPORT', 'insurance', passport_number from insurance_individual
+  union all select 'DRIVERS_LICENSE', 'insurance', driver_licence from insurance_individual
+),
+cleaned as (
+  select *, regexp_replace(replace(trim(raw), ' ', ''), '\\.0$', '') as id_value,
+         upper(replace(trim(coalesce(raw, '')), ' ', '')) as c1 from records
+)
+select id_type, entity, case
+    when raw is null or id_value in ('', '-') then 'missing'
+    when regexp_matches(raw, '[0-9][eE][+-]?[0-9]+') then 'scientific'
+    when regexp_matches(raw, '\\.0\\s*$') then 'float_suffix'
+    when contains(raw, ' ') then 'spaced'
+    when contains(raw, '-') then 'dashed'
+    when regexp_matches(raw, '[a-z]') then 'lower_case'
+    when id_type = 'BVN' and regexp_full_match(c1, '22\\d{9}(\\.0)?') then 'valid'
+    when id_type = 'NIN' and regexp_full_match(c1, '\\d{11}(\\.0)?') then 'valid'
+    when id_type = 'PASSPORT' and regexp_full_match(regexp_replace(c1, '[^A-Z0-9]', '', 'g'), '[A-Z]\\d{8}')
+      then 'valid'
+    when id_type = 'DRIVERS_LICENSE'
+      and regexp_full_match(regexp_replace(c1, '[^A-Z0-9]', '', 'g'), '[A-Z]{3}\\d{5}[A-Z]{2}\\d{1,2}') then 'valid'
+    else 'invalid' end as shape, count(*) as records
+from cleaned group by 1, 2, 3
+"""
