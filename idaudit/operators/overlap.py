@@ -106,6 +106,25 @@ def combination_members(masks: DataFrame, names: Sequence[str], min_size: int =
             .filter((F.col("size") >= min_size) & (F.col("size") <= max_size)))
 
 
+def combination_counts(masks: DataFrame, names: Sequence[str], min_size: int = 2,
+                       max_size: int | None = None) -> DataFrame:
+    """Combinations with at least one shared ID and their count, from the exact-set table."""
+    n = len(check_names(names))
+    max_size = n if max_size is None else max_size
+    return (superset_counts(mask_counts(masks), n)
+            .withColumn("size", mask_size("combo_mask"))
+            .filter((F.col("size") >= min_size) & (F.col("size") <= max_size) & (F.col("ids") > 0))
+            .select(mask_label("combo_mask", names).alias("combination"), "size",
+                    F.col("ids").cast("bigint").alias("id_count")))
+
+
+def combination_member_rows(masks: DataFrame, names: Sequence[str], min_size: int = 2,
+                            max_size: int | None = None) -> DataFrame:
+    """The shared IDs of each combination as rows: ``combination``, ``size``, ``id_value``."""
+    return (combination_members(masks.select("id_value", "mask"), names, min_size, max_size)
+            .select(mask_label("combo_mask", names).alias("combination"), "size", "id_value"))
+
+
 def entity_combinations(masks: DataFrame, names: Sequence[str], min_size: int = 2,
                         max_size: int | None = None) -> DataFrame:
     """Every combination with at least one shared ID, with the sorted ID list.

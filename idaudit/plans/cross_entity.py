@@ -116,8 +116,7 @@ def entity_combination_members(spark: SparkSession, folder: str, id_type: str =
     the form to write or join at scale.
     """
     t = IdTables(spark, folder, id_type)
-    members = overlap.combination_members(t.masks().select("id_value", "mask"), t.names, min_size=2)
-    return members.select(overlap.mask_label("combo_mask", t.names).alias("combination"), "size", "id_value")
+    return overlap.combination_member_rows(t.masks(), t.names, min_size=2)
 
 
 def entity_combinations_capped(spark: SparkSession, folder: str, id_type: str = BVN,
@@ -260,7 +259,8 @@ def write_cross_entity_report(spark: SparkSession, folder: str, out_dir: str, id
     """Plain report: comparison and missing tables, then the overlap bundle.
 
     The plain report lists raw IDs, as the parties running it are the data
-    owners; use ``write_private_report`` for anything shared.
+    owners; use ``write_private_report`` for anything shared.  The IDs of each
+    combination are written one per row, so no row grows with the data.
     """
     t = IdTables(spark, folder, id_type)
     expanded = t.records_expanded()
@@ -272,12 +272,13 @@ def write_cross_entity_report(spark: SparkSession, folder: str, out_dir: str, id
     tables = {
         "unique_ids_per_entity": overlap.unique_ids_per_entity(t.present),
         "cross_entity_summary": overlap.cross_entity_summary(masks, t.names),
-        "entity_combinations": overlap.entity_combinations(masks, t.names, min_size=2),
+        "entity_combinations": overlap.combination_counts(masks, t.names, min_size=2),
+        "entity_combination_members": overlap.combination_member_rows(masks, t.names, min_size=2),
         "detail_by_id": expanded.select("id_value", "customer_id", "entity", "serial_no", "duplicated",
                                         "duplicated_serial_no", *dup.entity_columns(t.names)),
     }
     order = {"cross_entity_summary": ["id_value"], "detail_by_id": ["id_value", "entity", "serial_no"],
-             "entity_combinations": combination_order()}
+             "entity_combinations": combination_order(), "entity_combination_members": ["combination", "id_value"]}
     return write_report_bundle(spark, tables, os.path.join(out_dir, "report"), large_tables=("detail_by_id",),
                                order_by=order)
 

@@ -186,7 +186,8 @@ def write_hashed_cross_entity_report(spark: SparkSession, folder: str, out_dir:
     tables = {
         "unique_ids_per_entity": overlap.unique_ids_per_entity(records),
         "cross_entity_summary": overlap.cross_entity_summary(masks, names),
-        "entity_combinations": overlap.entity_combinations(masks, names, min_size=2),
+        "entity_combinations": overlap.combination_counts(masks, names, min_size=2),
+        "entity_combination_members": overlap.combination_member_rows(masks, names, min_size=2),
         "detail_by_id": expanded.select("id_value", "entity", "serial_no", "duplicated", "duplicated_serial_no",
                                         *dup.entity_columns(names)),
     }

@@ -11,7 +11,10 @@ from idaudit.sinks.writers import read_manifest
 def test_cross_entity_report_bundle(spark, small, scratch):
     manifest = cross_entity.write_cross_entity_report(spark, small, scratch)
     assert [m["table"] for m in manifest] == ["unique_ids_per_entity", "cross_entity_summary",
-                                             "entity_combinations", "detail_by_id"]
+                                             "entity_combinations", "entity_combination_members", "detail_by_id"]
+    counts = spark.read.parquet(os.path.join(scratch, "report", "entity_combinations"))
+    members = spark.read.parquet(os.path.join(scratch, "report", "entity_combination_members"))
+    assert counts.agg(F.sum("id_count")).first()[0] == members.count()
     comparison = spark.read.parquet(os.path.join(scratch, "bvn_comparison"))
     missing = spark.read.parquet(os.path.join(scratch, "missing_bvns"))
     records = cross_entity.IdTables(spark, small).records
