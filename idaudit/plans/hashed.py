@@ -55,14 +55,19 @@ def set_overlaps(spark: SparkSession, members: DataFrame, names: list[str] | Non
 
 # -- raw ID text lines -------------------------------------------------------------------
 
-def extract_and_hash(lines: DataFrame, line_col: str = "line", keep=("file_name", "line_no")) -> DataFrame:
+def extract_and_hash(lines: DataFrame, line_col: str = "line", keep=("file_name", "line_no"),
+                     secret: str | None = None) -> DataFrame:
     """One row per standalone 11-digit token of each line with its SHA-512 hex.
 
     The generator runs in its own projection, the hash in the next (a
-    generator cannot sit inside another expression).
+    generator cannot sit inside another expression).  An unkeyed hash of an
+    11-digit number can be reversed by trying all 10^11 numbers; parties that
+    agree on a ``secret`` hash ``secret + token`` instead, and only their
+    hashes compare with each other.
     """
     tokens = lines.select(*keep, F.explode(id_tokens(line_col)).alias("_token"))
-    return tokens.select(*keep, sha512_hex("_token").alias("hash"))
+    value = F.col("_token") if secret is None else F.concat(F.lit(secret), F.col("_token"))
+    return tokens.select(*keep, sha512_hex(value).alias("hash"))
 
 
 def extract_and_hash_id_lines(spark: SparkSession, folder: str) -> DataFrame:

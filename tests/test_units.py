@@ -352,3 +352,12 @@ def test_empty_tables(spark):
     assert numeric.histogram(e, ["a"]).count() == 0
     masks = overlap.id_masks(spark.createDataFrame([], "entity string, id_value string"), ["a", "b"])
     assert {r.intersections for r in overlap.overlap_all_combinations(spark, masks, ["a", "b"]).collect()} == {0}
+
+
+def test_keyed_hashes(spark):
+    # Made-up line with one ID; the secret is a test value.
+    df = spark.createDataFrame([("f", 1, "id 22012345678 end")], "file_name string, line_no bigint, line string")
+    plain = hashed.extract_and_hash(df).first().hash
+    keyed = hashed.extract_and_hash(df, secret="test-secret").first().hash
+    assert plain == hashlib.sha512(b"22012345678").hexdigest()
+    assert keyed == hashlib.sha512(b"test-secret22012345678").hexdigest()
