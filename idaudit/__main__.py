@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import os
 
 from idaudit.session import build_session
 
@@ -30,7 +31,9 @@ def main(argv=None) -> None:
     job("hash-id-lines", "extract 11-digit IDs from text lines, hash them, overlap the parties", "folder", "out")
     job("hashed-report", "duplicate and overlap report of delivered hash files", "folder", "out")
     job("hashed-overlaps", "overlap of every discovered hash file and of the fixed four", "folder", "out")
-    job("hash-id-files", "hash the IDs of raw ID text files (paths or a glob)", "paths", "out")
+    r = job("hash-id-files", "hash the IDs of raw ID text files (paths or a glob)", "paths", "out")
+    r.add_argument("--secret-env", default=None,
+                   help="name of an environment variable holding the parties' shared secret")
     r = job("venn-regions", "region counts behind two- and three-entity Venn diagrams", "folder", "out")
     r.add_argument("--id-type", default="BVN")
     job("pivot-identification", "merge first ID numbers back onto digital trustees rows", "folder", "out")
@@ -64,7 +67,8 @@ def main(argv=None) -> None:
     elif a.job == "hashed-overlaps":
         hashed.write_hashed_overlaps(spark, a.folder, a.out)
     elif a.job == "hash-id-files":
-        hashed.extract_and_hash_files(spark, a.paths.split(","), a.out)
+        secret = os.environ[a.secret_env] if a.secret_env else None
+        hashed.extract_and_hash_files(spark, a.paths.split(","), a.out, secret)
     elif a.job == "venn-regions":
         cross_entity.write_venn_region_report(spark, a.folder, a.out, a.id_type)
     elif a.job == "pivot-identification":

@@ -81,7 +81,8 @@ def write_hashed_files(hashed: DataFrame, out_dir: str) -> str:
     return out_dir
 
 
-def extract_and_hash_files(spark: SparkSession, paths: str | list[str], out_dir: str) -> DataFrame:
+def extract_and_hash_files(spark: SparkSession, paths: str | list[str], out_dir: str,
+                           secret: str | None = None) -> DataFrame:
     """Hash the IDs of raw ID text files (one party's files, given as paths or a glob).
 
     Writes one hashed output per input file and returns the written hashes
@@ -89,7 +90,7 @@ def extract_and_hash_files(spark: SparkSession, paths: str | list[str], out_dir:
     """
     lines = spark.read.text(paths).select(F.col("_metadata.file_name").alias("file_name"),
                                           F.col("value").alias("line"))
-    target = write_hashed_files(extract_and_hash(lines, keep=("file_name",)), out_dir)
+    target = write_hashed_files(extract_and_hash(lines, keep=("file_name",), secret=secret), out_dir)
     return spark.read.parquet(target)
 
 
