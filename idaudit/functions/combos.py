@@ -41,15 +41,15 @@ def bit_of(name_col, names: Sequence[str]) -> Column:
     return mapping[c]
 
 
-def mask_label_sql(mask_sql: str, names: Sequence[str], sep: str = ", ") -> str:
-    arr = "array(" + ", ".join(_sql_str(n) for n in names) + ")"
-    return (f"array_join(filter({arr}, (x, i) -> (shiftright({mask_sql}, i) & 1) = 1), "
-            f"{_sql_str(sep)})")
+def mask_label(mask_col, names: Sequence[str], sep: str = ", ") -> Column:
+    """Names of the set bits, ascending by bit, joined by ``sep``.
 
-
-def mask_label(mask_col: str, names: Sequence[str], sep: str = ", ") -> Column:
-    """Names of the set bits, ascending by bit, joined by ``sep``."""
-    return F.expr(mask_label_sql(f"`{mask_col}`", names, sep))
+    One ``when`` per bit inside ``concat_ws`` (which skips nulls), so the
+    label is computed inside generated code.
+    """
+    m = F.col(mask_col) if isinstance(mask_col, str) else mask_col
+    return F.concat_ws(sep, *[F.when(F.shiftright(m, i).bitwiseAND(F.lit(1)) == 1, F.lit(n))
+                              for i, n in enumerate(names)])
 
 
 def mask_size(mask_col: str) -> Column:

@@ -14,7 +14,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idaudit.functions.combos import check_names, explode_submasks, mask_size
+from idaudit.functions.combos import check_names, explode_submasks, mask_label, mask_size
 from idaudit.functions.ids import is_missing_id, is_valid_id, normalize_id
 from idaudit.operators import duplicates as dup
 from idaudit.operators import reshape
@@ -108,10 +108,10 @@ def _typed_masks(keys: DataFrame, names: dict[str, list[str]]) -> DataFrame:
 
 
 def _label(names: dict[str, list[str]], mask_col: str = "mask") -> F.Column:
+    """Entity names of a mask, using the name list of the row's ID type."""
     branches = None
     for t, ns in names.items():
-        arr = "array(" + ", ".join("'" + n.replace("'", "\\'") + "'" for n in ns) + ")"
-        expr = F.expr(f"array_join(filter({arr}, (x, i) -> (shiftright(`{mask_col}`, i) & 1) = 1), ', ')")
+        expr = mask_label(mask_col, ns)
         branches = F.when(F.col("id_type") == t, expr) if branches is None else branches.when(F.col("id_type") == t, expr)
     return branches
 
