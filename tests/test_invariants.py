@@ -59,3 +59,15 @@ def test_plans_stay_in_the_jvm_without_pair_explosions(spark, small, job):
     plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, node
+
+
+@pytest.mark.parametrize("job", [cross_entity.comparison_table, cross_entity.pii_nin_detail, multi_id.multi_id_detail,
+                                 hashed.hashed_cross_entity_report, profile.profile_quantiles,
+                                 profile.profile_monotonic], ids=lambda j: j.__name__)
+def test_numbering_moves_only_one_row_per_partition_to_a_single_task(spark, small, job):
+    """A single-partition exchange may only carry per-partition sums or a global aggregate's partials."""
+    lines = job(spark, small)._jdf.queryExecution().executedPlan().toString().split("\n")
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            child = lines[i + 1]
+            assert "HashAggregate(keys=[_pid" in child or "HashAggregate(keys=[]" in child, child
