@@ -189,6 +189,37 @@ def bvn_format_issues(spark: SparkSession, folder: str) -> DataFrame:
     return (t.records.groupBy("entity", shape.alias("shape")).agg(F.count(F.lit(1)).alias("records")))
 
 
+# Full-match pattern of a well-formed BVN after normalisation.
+BVN_PATTERN = r"^22[0-9]{9}$"
+
+
+def bvn_repair_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed BVNs that a known export fault explains, with the repaired value.
+
+    Repairs: ``prefix_99`` (a wrong '99' prefix becomes '22'),
+    ``dropped_first`` (ten digits starting with '2' get their first '2' back),
+    ``scientific`` (E notation written out as an integer; digits lost by the
+    export stay lost).  ``matched`` tells whether the repaired value is a BVN
+    some record holds, which makes the repair credible.
+    """
+    t = IdTables(spark, folder, BVN)
+    v = F.col("id_value")
+    as_number = F.expr("try_cast(try_cast(id_value AS DOUBLE) AS DECIMAL(20, 0))").cast("string")
+    repair = (F.when(v.rlike("^99[0-9]{9}$"), F.lit("prefix_99"))
+              .when(v.rlike("^2[0-9]{9}$"), F.lit("dropped_first"))
+              .when(v.rlike("^[0-9.]+[eE][+]?[0-9]+$"), F.lit("scientific")))
+    repaired = (F.when(repair == "prefix_99", F.concat(F.lit("22"), F.substring(v, 3, 9)))
+                .when(repair == "dropped_first", F.concat(F.lit("2"), v))
+                .when(repair == "scientific", as_number))
+    candidates = (t.present.filter(~v.rlike(BVN_PATTERN))
+                  .select("entity", "customer_id", "id_value", repair.alias("repair"), repaired.alias("repaired_id"))
+                  .filter(F.col("repair").isNotNull()))
+    held = t.present.select(F.col("id_value").alias("repaired_id")).distinct().withColumn("matched", F.lit(True))
+    return (candidates.join(held, "repaired_id", "left")
+            .select("entity", "customer_id", "id_value", "repair", "repaired_id",
+                    F.coalesce("matched", F.lit(False)).alias("matched")))
+
+
 def venn_region_report(spark: SparkSession, folder: str, id_type: str = BVN) -> DataFrame:
     """Exclusive region counts inside every two- and three-entity group."""
     t = IdTables(spark, folder, id_type)
@@ -473,6 +504,26 @@ select entity, case
 from normalized group by 1, 2
 """
 
+BVN_REPAIR_CANDIDATES_SQL = BVN_RECORDS_SQL + """,
+cand as (
+  select entity, customer_id, id_value,
+         case when regexp_full_match(id_value, '99[0-9]{9}') then 'prefix_99'
+              when regexp_full_match(id_value, '2[0-9]{9}') then 'dropped_first'
+              when regexp_full_match(id_value, '[0-9.]+[eE][+]?[0-9]+') then 'scientific' end as repair
+  from present where not regexp_full_match(id_value, '22[0-9]{9}')
+),
+fixed as (
+  select *, case repair when 'prefix_99' then '22' || substr(id_value, 3, 9)
+                        when 'dropped_first' then '2' || id_value
+                        when 'scientific' then cast(cast(try_cast(id_value as double) as decimal(20, 0)) as varchar)
+                        end as repaired_id
+  from cand where repair is not null
+)
+select f.entity, f.customer_id, f.id_value, f.repair, f.repaired_id,
+       f.repaired_id in (select id_value from present) as matched
+from fixed f
+"""
+
 VENN_REGIONS_MERGED_SQL = BVN_RECORDS_SQL + """,
 names as (select distinct report_entity as name from present),
 ranked as (select name, row_number() over (order by name) - 1 as bit from names),

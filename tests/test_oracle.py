@@ -25,6 +25,7 @@ PAIRS = [
     (cross_entity.venn_regions_merged, cross_entity.VENN_REGIONS_MERGED_SQL),
     (cross_entity.missing_ids_per_entity, cross_entity.MISSING_IDS_PER_ENTITY_SQL),
     (cross_entity.bvn_format_issues, cross_entity.BVN_FORMAT_ISSUES_SQL),
+    (cross_entity.bvn_repair_candidates, cross_entity.BVN_REPAIR_CANDIDATES_SQL),
     (hashed.hashed_file_quality, hashed.HASHED_FILE_QUALITY_SQL),
     (cross_entity.detail_by_id, cross_entity.DETAIL_BY_ID_SQL),
     (cross_entity.quality_duplicates_in_entity, cross_entity.QUALITY_DUPLICATES_IN_ENTITY_SQL),
