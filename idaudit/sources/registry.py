@@ -35,12 +35,13 @@ class EntitySource:
 
 
 def load_registry(spark: SparkSession, folder: str, table: str = REGISTRY_TABLE) -> list[EntitySource]:
-    df = read_table(spark, folder, table).dropDuplicates(["entity", "id_type"])
-    rows = df.limit(MAX_REGISTRY_ROWS + 1).collect()
+    rows = read_table(spark, folder, table).limit(MAX_REGISTRY_ROWS + 1).collect()
     if len(rows) > MAX_REGISTRY_ROWS:
         raise ValueError(f"registry {table} has more than {MAX_REGISTRY_ROWS} rows")
+    # Rows repeating an (entity, ID type) pair are copies; keep one of each.
+    unique = {(r["entity"], r["id_type"]): r for r in rows}
     out = [EntitySource(r["entity"], int(r["entity_rank"]), r["source_table"], r["id_type"],
-                        r["customer_id_column"], r["id_value_column"], r["report_entity"]) for r in rows]
+                        r["customer_id_column"], r["id_value_column"], r["report_entity"]) for r in unique.values()]
     return sorted(out, key=lambda s: (s.id_type, s.entity_rank, s.entity))
 
 
