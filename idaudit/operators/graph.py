@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idaudit.functions.ids import strip_ws
+from idaudit.operators.skew import split_hot_join
 
 NODE_ATTRS = ("node_type", "field", "table_name", "entity", "domain", "data_type", "nullable")
 
@@ -42,10 +43,18 @@ def _field_id(company, table, field):
 
 
 def resolved_links(df: DataFrame) -> DataFrame:
-    """Mapped rows joined to the targets of their related names (unresolved names dropped)."""
-    t = targets(df).select("related_name", *[F.col(c).alias(f"t_{c}") for c in
-                                             ("company", "table_name", "domain", "data_type", "nullable", "line_no")])
-    return related_names(df).join(t, "related_name").withColumn("t_field", F.col("related_name"))
+    """Mapped rows joined to the targets of their related names (unresolved names dropped).
+
+    A name that very many rows reference is joined by broadcast (its uses
+    are counted first), so it does not pile up in one shuffle partition.
+    """
+    related = related_names(df)
+    uses = related.groupBy("related_name").agg(F.count(F.lit(1)).alias("_uses"))
+    t = (targets(df).join(uses, "related_name")
+         .select("related_name", "_uses", *[F.col(c).alias(f"t_{c}") for c in
+                                            ("company", "table_name", "domain", "data_type", "nullable", "line_no")]))
+    return (split_hot_join(related, t, ["related_name"], "_uses").drop("_uses")
+            .withColumn("t_field", F.col("related_name")))
 
 
 def graph_nodes(df: DataFrame) -> DataFrame:
