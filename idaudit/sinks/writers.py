@@ -8,6 +8,7 @@ import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -30,9 +31,19 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return write_table(df, path, "csv", mode)
 
 
-def write_sorted(df: DataFrame, path: str, order_cols, fmt: str = "parquet") -> str:
-    """Write a table globally ordered by ``order_cols`` (range-partitioned, sorted per file)."""
-    return write_table(df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols), path, fmt)
+def write_sorted(df: DataFrame, path: str, order_cols, fmt: str = "parquet", partitions: int | None = None) -> str:
+    """Write a table globally ordered by ``order_cols`` (range-partitioned, sorted per file).
+
+    A row id ends the range key, so a large group of rows equal in every
+    sort column (exact copies) is spread over partitions instead of landing
+    in one.  The id only decides where equal rows go, not what is written.
+    ``partitions`` fixes the number of files (else adaptive execution sizes them).
+    """
+    cols = list(order_cols)
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    ranged = (keyed.repartitionByRange(partitions, *cols, F.col("_tie")) if partitions
+              else keyed.repartitionByRange(*cols, F.col("_tie")))
+    return write_table(ranged.sortWithinPartitions(*cols, F.col("_tie")).drop("_tie"), path, fmt)
 
 
 def write_report_bundle(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,

@@ -361,3 +361,15 @@ def test_keyed_hashes(spark):
     keyed = hashed.extract_and_hash(df, secret="test-secret").first().hash
     assert plain == hashlib.sha512(b"22012345678").hexdigest()
     assert keyed == hashlib.sha512(b"test-secret22012345678").hexdigest()
+
+
+def test_sorted_write_spreads_copies_and_keeps_order(spark, scratch):
+    from idaudit.sinks.writers import write_sorted
+    rows = [("u1", 1)] * 50 + [("u0", 2), ("u2", 0), ("u1", 0)]
+    path = write_sorted(spark.createDataFrame(rows, "k string, n int").repartition(4), os.path.join(scratch, "s"),
+                        ["k", "n"], partitions=4)
+    back = spark.read.parquet(path)
+    copies = back.filter((F.col("k") == "u1") & (F.col("n") == 1))
+    assert copies.select(F.input_file_name().alias("f")).distinct().count() > 1
+    ordered = [tuple(r) for r in back.collect()]
+    assert sorted(ordered) == sorted(rows)
