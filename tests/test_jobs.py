@@ -144,3 +144,26 @@ def test_exports_without_line_numbers_use_file_order(spark, small, scratch):
     from_csv = sorted(tuple(r) for r in cross_entity.comparison_table(spark, scratch).select(*cols).collect())
     from_parquet = sorted(tuple(r) for r in cross_entity.comparison_table(spark, small).select(*cols).collect())
     assert from_csv == from_parquet
+
+
+def test_unreadable_sources_are_skipped(spark, small, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    import pytest
+    from idaudit.sources.registry import id_records
+    reg = pq.read_table(os.path.join(small, "entity_sources.parquet")).to_pandas()
+    bvn = reg[reg.id_type == "BVN"].copy()
+    # One source points at a table that is not there, one at a column that is not there.
+    bvn.loc[bvn.entity == "registrars", "source_table"] = "no_such_table"
+    bvn.loc[bvn.entity == "securities", "id_value_column"] = "no_such_column"
+    for name in ("asset_customers", "trustees_digital", "trustees_traditional", "securities_customers"):
+        pq.write_table(pq.read_table(os.path.join(small, f"{name}.parquet")), os.path.join(scratch, f"{name}.parquet"))
+    pq.write_table(pa.Table.from_pandas(bvn, preserve_index=False), os.path.join(scratch, "entity_sources.parquet"))
+    entities = {r.entity for r in id_records(spark, scratch, "BVN").select("entity").distinct().collect()}
+    assert entities == {"asset-management", "trustees-digital", "trustees-traditional"}
+    only_bad = bvn[bvn.entity.isin(["registrars", "securities"])]
+    other = os.path.join(scratch, "bad")
+    os.makedirs(other)
+    pq.write_table(pa.Table.from_pandas(only_bad, preserve_index=False), os.path.join(other, "entity_sources.parquet"))
+    with pytest.raises(ValueError):
+        id_records(spark, other, "BVN")
