@@ -373,3 +373,17 @@ def test_sorted_write_spreads_copies_and_keeps_order(spark, scratch):
     assert copies.select(F.input_file_name().alias("f")).distinct().count() > 1
     ordered = [tuple(r) for r in back.collect()]
     assert sorted(ordered) == sorted(rows)
+
+
+def test_catalogue_text_filters(spark):
+    from idaudit.operators import inventory as inv
+    # Made-up catalogue rows; one name holds regex characters.
+    df = spark.createDataFrame([("Trust (A)", "cust_id", "Yes"), ("Bank", "account_no", "No"),
+                                (None, "customer_name", "yes"), ("trust b", "x", None)],
+                               "company string, field_name string, nullable string")
+    regex = inv.filter_text(df, {"company": "trust", "nullable": "yes"}).collect()
+    assert [r.company for r in regex] == ["Trust (A)"]
+    literal = inv.filter_text(df, {"company": "(a)"}, literal=True).collect()
+    assert [r.company for r in literal] == ["Trust (A)"]
+    picked = inv.filter_select(df, picks={"company": ["Bank", "trust b"]}, field_pattern="ACC")
+    assert [r.company for r in picked.collect()] == ["Bank"]
