@@ -186,6 +186,36 @@ def id_format_issues(spark: SparkSession, folder: str) -> DataFrame:
     return records.groupBy("id_type", "entity", shape.alias("shape")).agg(F.count(F.lit(1)).alias("records"))
 
 
+# Order in which other ID types are tried for a value that fails its own type.
+OTHER_TYPE_ORDER = ["nin", "bvn", "passport", "driverslicense"]
+
+
+def misfiled_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Values that fail their column's ID type but are well formed as another type.
+
+    Per registry ID type and entity, present values invalid for their own
+    type are tested against the other types in the order nin, bvn, passport,
+    driverslicense; the first that fits is ``valid_as``.  A column that
+    mixes document types (for example passports in a NIN column) shows up
+    here.  Columns: ``id_type``, ``entity``, ``valid_as``, ``records``.
+    """
+    registry = load_registry(spark, folder)
+    types = sorted({s.id_type for s in registry if s.id_type in VALIDITY_TYPE})
+    records = typed_records(spark, folder, types, registry).filter(~is_missing_id("raw"))
+    own = None
+    for t in types:
+        check = is_valid_id("raw", VALIDITY_TYPE[t])
+        own = F.when(F.col("id_type") == t, check) if own is None else own.when(F.col("id_type") == t, check)
+    own_rule = F.create_map(*[F.lit(x) for kv in VALIDITY_TYPE.items() for x in kv])[F.col("id_type")]
+    fits = None
+    for other in OTHER_TYPE_ORDER:
+        cond = is_valid_id("raw", other) & (own_rule != F.lit(other))
+        fits = F.when(cond, F.lit(other)) if fits is None else fits.when(cond, F.lit(other))
+    return (records.filter(~own).select("id_type", "entity", fits.alias("valid_as"))
+            .filter(F.col("valid_as").isNotNull())
+            .groupBy("id_type", "entity", "valid_as").agg(F.count(F.lit(1)).alias("records")))
+
+
 def multi_id_overlap_all_types(spark: SparkSession, folder: str) -> DataFrame:
     """For every ID type in the registry: shared-ID counts of every combination of its
     report entities, zeros kept."""
@@ -323,3 +353,40 @@ select id_type, entity, case
     else 'invalid' end as shape, count(*) as records
 from cleaned group by 1, 2, 3
 """
+
+MISFILED_IDS_SQL = """
+with records as (
+  select 'BVN' as id_type, 'asset-management' as entity, customer_bvn as raw from asset_customers
+  union all select 'BVN', 'trustees-digital', bvn from trustees_digital
+  union all select 'BVN', 'trustees-traditional', customer_bvn from trustees_traditional
+  union all select 'BVN', 'registrars', bvn from registrar_holders
+  union all select 'BVN', 'securities', customer_bvn from securities_customers
+  union all select 'NIN', 'asset-management', id_number from asset_customers
+  union all select 'NIN', 'securities', id_number from securities_customers
+  union all select 'NIN', 'insurance', nin from insurance_individual
+  union all select 'PASSPORT', 'insurance', passport_number from insurance_individual
+  union all select 'DRIVERS_LICENSE', 'insurance', driver_licence from insurance_individual
+),
+checked as (
+  select id_type, entity,
+         regexp_full_match(upper(replace(trim(raw), ' ', '')), '\\d{11}(\\.0)?') as nin,
+         regexp_full_match(upper(replace(trim(raw), ' ', '')), '22\\d{9}(\\.0)?') as bvn,
+         regexp_full_match(regexp_replace(upper(replace(trim(raw), ' ', '')), '[^A-Z0-9]', '', 'g'),
+                           '[A-Z]\\d{8}') as passport,
+         regexp_full_match(regexp_replace(upper(replace(trim(raw), ' ', '')), '[^A-Z0-9]', '', 'g'),
+                           '[A-Z]{3}\\d{5}[A-Z]{2}\\d{1,2}') as driverslicense
+  from records
+  where raw is not null and regexp_replace(replace(trim(raw), ' ', ''), '\\.0$', '') not in ('', '-')
+),
+bad as (
+  select *, case
+      when id_type <> 'NIN' and nin then 'nin'
+      when id_type <> 'BVN' and bvn then 'bvn'
+      when id_type <> 'PASSPORT' and passport then 'passport'
+      when id_type <> 'DRIVERS_LICENSE' and driverslicense then 'driverslicense' end as valid_as
+  from checked
+  where not case id_type when 'NIN' then nin when 'BVN' then bvn when 'PASSPORT' then passport
+                         else driverslicense end
+)
+select id_type, entity, valid_as, count(*) as records from bad where valid_as is not null group by 1, 2, 3
+"""

@@ -34,6 +34,7 @@ PAIRS = [
     (multi_id.multi_id_detail, multi_id.MULTI_ID_DETAIL_SQL),
     (multi_id.multi_id_overlap_all_types, multi_id.MULTI_ID_OVERLAP_ALL_TYPES_SQL),
     (multi_id.id_format_issues, multi_id.ID_FORMAT_ISSUES_SQL),
+    (multi_id.misfiled_ids, multi_id.MISFILED_IDS_SQL),
     (identity.clean_ids, identity.CLEAN_IDS_SQL),
     (identity.id_validity_flags, identity.ID_VALIDITY_FLAGS_SQL),
     (identity.national_id_validity_report, identity.NATIONAL_ID_VALIDITY_REPORT_SQL),
