@@ -32,121 +32,147 @@ def _t(spark: SparkSession, folder: str, name: str = DEFAULT_TABLE) -> DataFrame
 
 
 def profile_overview(spark, folder, name=DEFAULT_TABLE):
+    """Rows, columns, missing cells and duplicate rows of the table, with shares."""
     return table.overview(_t(spark, folder, name))
 
 
 def profile_variable_types(spark, folder, name=DEFAULT_TABLE):
+    """Each column as numeric, boolean, datetime, categorical, text or constant."""
     return assemble.variable_types(_t(spark, folder, name))
 
 
 def profile_missing(spark, folder, name=DEFAULT_TABLE):
+    """Per column: rows, nulls and the null share."""
     return table.missing(_t(spark, folder, name))
 
 
 def profile_distinct(spark, folder, name=DEFAULT_TABLE):
+    """Per column: distinct and once-only values with shares, and whether all values are unique."""
     return table.distinct(_t(spark, folder, name))
 
 
 def profile_distinct_approx(spark, folder, name=DEFAULT_TABLE):
+    """Per column: a HyperLogLog estimate of distinct non-null values."""
     return table.distinct_approx(_t(spark, folder, name))
 
 
 def profile_value_counts(spark, folder, name=DEFAULT_TABLE):
+    """The ten most frequent values of each string column with counts and shares."""
     df = _t(spark, folder, name)
     return table.top_values(df, columns_of(df, STRING))
 
 
 def profile_numeric(spark, folder, name=DEFAULT_TABLE):
+    """Per numeric column: extremes, sum, mean, spread, shape, zeros, negatives, infinities."""
     df = _t(spark, folder, name)
     return numeric.numeric_stats(df, columns_of(df, NUMERIC))
 
 
 def profile_quantiles(spark, folder, name=DEFAULT_TABLE):
+    """Per numeric column: exact 5/25/50/75/95 % quantiles and the interquartile range."""
     df = _t(spark, folder, name)
     return numeric.quantiles(df, columns_of(df, NUMERIC))
 
 
 def profile_quantiles_approx(spark, folder, name=DEFAULT_TABLE):
+    """Per numeric column: approximate quantiles in one aggregation."""
     df = _t(spark, folder, name)
     return numeric.quantiles_approx(df, columns_of(df, NUMERIC))
 
 
 def profile_mad(spark, folder, name=DEFAULT_TABLE):
+    """Per numeric column: exact median and median absolute deviation."""
     df = _t(spark, folder, name)
     return numeric.mad(df, columns_of(df, NUMERIC))
 
 
 def profile_histogram(spark, folder, name=DEFAULT_TABLE):
+    """Per numeric column: counts in ten equal-width bins, empty bins kept."""
     df = _t(spark, folder, name)
     return numeric.histogram(df, columns_of(df, NUMERIC))
 
 
 def profile_interactions(spark, folder, name=DEFAULT_TABLE):
+    """Per pair of numeric columns: occupied cells of a 10 x 10 bin grid."""
     df = _t(spark, folder, name)
     return numeric.interactions(df, columns_of(df, NUMERIC))
 
 
 def profile_monotonic(spark, folder, name=DEFAULT_TABLE, order_col=ORDER_COLUMN):
+    """Per numeric or date-time column: whether values rise or fall in row order."""
     df = _t(spark, folder, name)
     return table.monotonic(df, columns_of(df, NUMERIC) + columns_of(df, DATETIME), order_col)
 
 
 def profile_text(spark, folder, name=DEFAULT_TABLE):
+    """Per string column: length statistics and character-class counts."""
     df = _t(spark, folder, name)
     return text.text_stats(df, columns_of(df, STRING))
 
 
 def profile_words(spark, folder, name=DEFAULT_TABLE):
+    """Per string column: occurrences of each lower-cased word."""
     df = _t(spark, folder, name)
     return text.word_counts(df, columns_of(df, STRING))
 
 
 def profile_datetime(spark, folder, name=DEFAULT_TABLE):
+    """Per date or timestamp column: count, earliest, latest and span in seconds."""
     df = _t(spark, folder, name)
     return table.datetime_stats(df, columns_of(df, DATETIME))
 
 
 def profile_boolean(spark, folder, name=DEFAULT_TABLE):
+    """Per boolean column: true, false and null counts."""
     df = _t(spark, folder, name)
     return table.boolean_counts(df, columns_of(df, BOOLEAN))
 
 
 def profile_correlation_pearson(spark, folder, name=DEFAULT_TABLE):
+    """Pearson correlation of every pair of numeric columns over rows where both are finite."""
     df = _t(spark, folder, name)
     return correlation.pearson(df, columns_of(df, NUMERIC))
 
 
 def profile_correlation_spearman(spark, folder, name=DEFAULT_TABLE):
+    """Spearman correlation (average ranks) of every pair of numeric columns."""
     df = _t(spark, folder, name)
     return correlation.spearman(df, columns_of(df, NUMERIC))
 
 
 def profile_cramers_v(spark, folder, name=DEFAULT_TABLE):
+    """Bias-corrected Cramér's V of every pair of categorical string columns."""
     df = _t(spark, folder, name)
     return correlation.cramers_v(df, assemble.categorical_columns(df))
 
 
 def profile_missing_patterns(spark, folder, name=DEFAULT_TABLE):
+    """Rows per pattern of null columns."""
     return table.missing_patterns(_t(spark, folder, name))
 
 
 def profile_nullity_correlation(spark, folder, name=DEFAULT_TABLE):
+    """Correlation of the null indicators of every pair of partly-null columns."""
     return table.nullity_correlation(_t(spark, folder, name))
 
 
 def profile_duplicate_rows(spark, folder, name=DUPLICATES_TABLE):
+    """Rows occurring more than once, with their counts."""
     return table.duplicate_rows(_t(spark, folder, name))
 
 
 def profile_sample(spark, folder, name=DEFAULT_TABLE, order_col=ORDER_COLUMN):
+    """The first and last ten rows in row order."""
     return table.sample(_t(spark, folder, name), order_col)
 
 
 def profile_alerts(spark, folder, name=DEFAULT_TABLE):
+    """Data-quality alerts per column and for the table."""
     return assemble.alerts(_t(spark, folder, name))
 
 
 def profile_variables(spark, folder, name=DEFAULT_TABLE):
+    """One row per variable joining every per-column statistic."""
     return assemble.variables(_t(spark, folder, name))
 
 
