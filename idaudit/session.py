@@ -10,11 +10,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Checkpoint tables that this process has written and not yet deleted.
+_written: list[str] = []
+
 
 def build_session(app_name: str = "idaudit", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -74,8 +79,31 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     executor re-reads the written files instead of re-running a
     partition-order-dependent computation.  One write job; the read-back is
     columnar, so later steps read only the columns they use.
+
+    The returned DataFrame reads the table lazily, so it stays until the
+    application ends and is then deleted.  A job that has written its results
+    deletes its tables at once through ``scratch_tables``.
     """
     spark = df.sparkSession
     path = os.path.join(ensure_checkpoint_dir(spark), "idaudit-tables", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    _written.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the checkpoint tables written inside the block when it ends.
+
+    Results must be written out before the block ends.
+    """
+    before = len(_written)
+    try:
+        yield
+    finally:
+        for path in _written[before:]:
+            hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+            hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+        del _written[before:]
