@@ -15,12 +15,12 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from idaudit.llm.mixing import source_queue
@@ -33,15 +33,19 @@ WINDOW = 2048
 END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
 # Pieces of text whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _MARK = np.zeros(256, bool)
 _MARK[[x for x in range(33, 127) if not chr(x).isalnum() and chr(x) != "'"]] = True
+# Byte-level vocabularies write printable bytes as themselves and the others as the characters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES_AS_TEXT = {x: chr(x) for x in _PRINTABLE} | {
+    x: chr(256 + i) for i, x in enumerate(x for x in range(256) if x not in _PRINTABLE)}
 
 
 class WordEncoder:
-    """Token ids of whole texts, for vocabularies that drop white space and ignore case.
+    """Token ids of whole texts, for byte-level vocabularies that drop white space and ignore case.
 
     Texts are cut where no token can run across: at white space, and between
     an ASCII letter and ASCII punctuation other than an apostrophe.  Each
@@ -52,15 +56,31 @@ class WordEncoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model = self.tokenizer.model
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
         self.places: dict[int, int] = {}
         self.ids, self.starts = array("I"), array("q", [0])
 
-    def encode_slice(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """Ids of each text of a slice of UTF-8 texts."""
+    def encode_piece(self, piece: str) -> list[int]:
+        """Ids of one piece.  A plain word goes straight to the model: normalising and splitting leave it whole."""
+        word = piece.lower()
+        if word.isascii() and word.isalpha():
+            return [t.id for t in self.model.tokenize(word)]
+        if piece.isalpha() and word.isalpha() and len(word) == len(piece) and is_normalized("NFC", piece) and "\u03a3" not in piece:
+            return [t.id for t in self.model.tokenize("".join(map(_BYTES_AS_TEXT.__getitem__, word.encode())))]
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+
+    def encode_slice(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a slice of UTF-8 texts, and where those of each text begin (one more at the end)."""
+        whole = data.tobytes()
+        if any(x in whole for x in self.special):
+            texts = [self.tokenizer.encode(whole[a:b].decode(), add_special_tokens=False).ids
+                     for a, b in zip(offsets[:-1], offsets[1:])]
+            return (np.array([x for ids in texts for x in ids], np.uint32),
+                    np.concatenate([[0], np.cumsum([len(ids) for ids in texts])]))
         if len(self.places) > REMEMBERED:
             self.forget()
         letter, mark = _LETTER[data], _MARK[data]
@@ -69,31 +89,17 @@ class WordEncoder:
         begins, ends = word_spans(data, offsets, cuts)
         distinct, first, which = np.unique(span_hashes(data, begins, ends), return_index=True, return_inverse=True)
         codes = distinct.tolist()
-        new = [i for i, code in enumerate(codes) if code not in self.places]
-        pieces = [data[begins[i]:ends[i]].tobytes().decode() for i in first[new]]
-        for i, found in zip(new, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            self.places[codes[i]] = len(self.places)
-            self.ids.extend(found.ids)
-            self.starts.append(len(self.ids))
+        for code, a, b in zip(codes, begins[first].tolist(), ends[first].tolist()):
+            if code not in self.places:
+                self.places[code] = len(self.places)
+                self.ids.extend(self.encode_piece(whole[a:b].decode()))
+                self.starts.append(len(self.ids))
         at = np.fromiter(map(self.places.__getitem__, codes), np.int64, len(codes))[which]
         starts = np.frombuffer(self.starts, np.int64)
         begin, length = starts[at], starts[at + 1] - starts[at]
         done = np.concatenate([[0], np.cumsum(length)])
-        ids = np.frombuffer(self.ids, np.uint32) if self.ids else np.zeros(0, np.uint32)
-        ids = ids[np.repeat(begin - done[:-1], length) + np.arange(done[-1])]
-        edges = done[np.searchsorted(begins, offsets)]
-        whole = data.tobytes()
-        special = any(x.encode() in whole for x in self.special)
-        for a, b, i, j in zip(offsets[:-1], offsets[1:], edges[:-1], edges[1:]):
-            if special and any(x.encode() in whole[a:b] for x in self.special):
-                yield np.array(self.tokenizer.encode(whole[a:b].decode(), add_special_tokens=False).ids, np.uint32)
-            else:
-                yield ids[i:j]
-
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Ids of each text of an Arrow column; null counts as empty."""
-        for _, data, offsets in text_slices(texts):
-            yield from self.encode_slice(data, offsets)
+        known = np.frombuffer(self.ids, np.uint32) if self.ids else np.zeros(0, np.uint32)
+        return known[np.repeat(begin - done[:-1], length) + np.arange(done[-1])], done[np.searchsorted(begins, offsets)]
 
 
 @lru_cache(maxsize=1)
@@ -103,6 +109,11 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def id_width(vocabulary: str) -> str:
+    """Number format that holds every id of a vocabulary."""
+    return "<u2" if Tokenizer.from_file(vocabulary).get_vocab_size() <= 1 << 16 else "<u4"
+
+
 def tokenised(docs: DataFrame, vocabulary: str, text_col: str = "text", source_col: str = "source",
               id_col: str = "doc_id", seed: int = 11) -> DataFrame:
     """Token ids of every document, written once: ``row, id, queue, place, tokens, ids``.
@@ -110,15 +121,19 @@ def tokenised(docs: DataFrame, vocabulary: str, text_col: str = "text", source_c
     ``ids`` holds 16-bit numbers, or 32-bit ones for a vocabulary that needs
     them, and ends with the end-of-document id.  ``row`` tells repeated rows apart.
     """
-    width = "<u2" if Tokenizer.from_file(vocabulary).get_vocab_size() <= 1 << 16 else "<u4"
+    width = id_width(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [np.append(x, END_OF_DOCUMENT) for x in word_encoder(vocabulary).encode(batch.column("text"))]
-            yield pa.RecordBatch.from_pydict({
-                "id": batch.column("id"), "queue": batch.column("queue"),
-                "tokens": pa.array([len(x) for x in ids], pa.int64()),
-                "ids": pa.array([x.astype(width).tobytes() for x in ids], pa.binary())})
+            for first, data, offsets in text_slices(batch.column("text")):
+                ids, edges = word_encoder(vocabulary).encode_slice(data, offsets)
+                ids = np.insert(ids, edges[1:], END_OF_DOCUMENT).astype(width)
+                edges = edges + np.arange(len(edges))
+                packed = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [
+                    None, pa.py_buffer((edges * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)])
+                rows = batch.slice(first, len(edges) - 1)
+                yield pa.RecordBatch.from_pydict({"id": rows.column("id"), "queue": rows.column("queue"),
+                                                  "tokens": pa.array(np.diff(edges)), "ids": packed})
 
     id_type = docs.schema[id_col].dataType.simpleString()
     encoded = (docs.select(F.col(id_col).alias("id"), source_queue(F.col(source_col)).alias("queue"),
@@ -144,49 +159,54 @@ def stream_offsets(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW, text_col: str = "text",
-         source_col: str = "source", id_col: str = "doc_id") -> DataFrame:
+         source_col: str = "source", id_col: str = "doc_id", with_ids: bool = True) -> DataFrame:
     """Pack all documents into windows of ``window`` tokens.
 
     Returns one row per piece of a document: ``id_col, start`` (its
-    document's tokens before it), ``length, ids`` (token ids),
-    ``doc_tokens``, ``sequence_id`` and ``offset`` (its place in the
-    sequence).  Every token lies in exactly one piece, and all sequences but
-    the last are full.  Null texts are empty: their documents have the
-    end-of-document token alone.  Null sources form a queue of their own, and
-    repeated rows are packed as often as they stand there.
+    document's tokens before it), ``length, ids`` (token ids, unless
+    ``with_ids`` is false), ``ids_crc32`` (checksum of the ids as
+    little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id`` and
+    ``offset`` (its place in the sequence).  Every token lies in exactly one
+    piece, and all sequences but the last are full.  Null texts are empty:
+    their documents have the end-of-document token alone.  Null sources form
+    a queue of their own, and repeated rows are packed as often as they
+    stand there.
     """
     tokens = tokenised(docs, vocabulary, text_col, source_col, id_col)
-    width = "<u2" if Tokenizer.from_file(vocabulary).get_vocab_size() <= 1 << 16 else "<u4"
+    width = np.dtype(id_width(vocabulary))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, start_at, ids in zip(batch.column("id"), batch.column("start_at").to_pylist(), batch.column("ids")):
-                ids = np.frombuffer(ids.as_buffer(), width).astype(np.int32)
-                edges = [0, *range(window - start_at % window, len(ids), window), len(ids)]
-                starts, ends = edges[:-1], edges[1:]
-                yield pa.RecordBatch.from_pydict({
-                    "id": pa.array([doc.as_py()] * len(starts), batch.schema.field("id").type),
-                    "start": pa.array(starts, pa.int64()),
-                    "length": pa.array([b - a for a, b in zip(starts, ends)], pa.int64()),
-                    "ids": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids)),
-                    "doc_tokens": pa.array([len(ids)] * len(starts), pa.int64()),
-                    "sequence_id": pa.array([(start_at + a) // window for a in starts], pa.int64()),
-                    "offset": pa.array([(start_at + a) % window for a in starts], pa.int64())})
+            _, edges, data = batch.column("ids").buffers()
+            edges = np.frombuffer(edges, np.int32)[batch.column("ids").offset:][:len(batch) + 1] // width.itemsize
+            ids = np.frombuffer(data, width, edges[-1]).astype("<u4")
+            begin, end = edges[:-1].astype(np.int64), edges[1:].astype(np.int64)
+            at = batch.column("start_at").to_numpy()
+            pieces = (at + end - begin - 1) // window - at // window + 1
+            row = np.repeat(np.arange(len(batch)), pieces)
+            number = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            sequence = at[row] // window + number
+            starts = np.maximum(sequence * window - at[row], 0)
+            stops = np.minimum((sequence + 1) * window - at[row], (end - begin)[row])
+            cuts = np.append(begin[row] + starts, edges[-1])
+            raw = memoryview(ids).cast("B")
+            yield pa.RecordBatch.from_pydict({
+                "id": batch.column("id").take(pa.array(row)), "start": pa.array(starts), "length": pa.array(stops - starts),
+                **({"ids": pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ids.view(np.int32)))}
+                   if with_ids else {}),
+                "ids_crc32": pa.array([zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())],
+                                      pa.int64()),
+                "doc_tokens": pa.array((end - begin)[row]), "sequence_id": pa.array(sequence),
+                "offset": pa.array((at[row] + starts) % window)})
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return (stream_offsets(tokens, window).join(tokens.select("row", "id", "ids"), "row")
             .select("id", "start_at", "ids")
-            .mapInArrow(cut, f"id {id_type}, start long, length long, ids array<int>, doc_tokens long, "
-                             "sequence_id long, offset long")
+            .mapInArrow(cut, f"id {id_type}, start long, length long, {'ids array<int>, ' if with_ids else ''}"
+                             "ids_crc32 long, doc_tokens long, sequence_id long, offset long")
             .withColumnRenamed("id", id_col))
 
 
-@F.arrow_udf(LongType())
-def ids_crc32(ids: pa.Array) -> pa.Array:
-    """CRC-32 of token ids written as little-endian unsigned 32-bit numbers."""
-    return pa.array([zlib.crc32(np.asarray(x.values).astype("<u4").tobytes()) for x in ids], pa.int64())
-
-
 def packed_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Every document's pieces in the packed sequences, with a checksum in place of their ids.
 
@@ -195,6 +215,4 @@ def packed_documents(spark: SparkSession, folder: str, vocabulary: str | None =
     environment variable ``TOKENIZER_DIR`` names.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return (pack(read_table(spark, folder, "documents"), vocabulary)
-            .select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens",
-                    "sequence_id", "offset"))
+    return pack(read_table(spark, folder, "documents"), vocabulary, with_ids=False)
