@@ -71,7 +71,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
+def reliable_checkpoint(df: DataFrame, files: int | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Cuts the lineage: every later use (for example partition-wise numbering
@@ -83,10 +83,13 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     The returned DataFrame reads the table lazily, so it stays until the
     application ends and is then deleted.  A job that has written its results
     deletes its tables at once through ``scratch_tables``.
+
+    ``files`` limits the number of files, for tables known to be small next to
+    the number of shuffle partitions.
     """
     spark = df.sparkSession
     path = os.path.join(ensure_checkpoint_dir(spark), "idaudit-tables", uuid.uuid4().hex)
-    df.write.option("compression", "zstd").parquet(path)
+    (df.coalesce(files) if files else df).write.option("compression", "zstd").parquet(path)
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
     _written.append(path)
