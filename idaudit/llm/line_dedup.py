@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from idaudit.session import reliable_checkpoint
 from idaudit.sources.tables import read_table
 
 WINDOW_CHARS = 20
@@ -58,8 +59,10 @@ def repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
                    window_chars: int = WINDOW_CHARS) -> DataFrame:
     """Places of the lines that repeat an earlier run: ``id, version, gone``, one row per text that has any."""
     marks = fingerprints(text_lines(docs, text_col, id_col), window_chars)
-    first = (marks.groupBy("code").agg(F.min(F.struct("id", "version", "n", "before", "after")).alias("first"),
-                                       F.count(F.lit(1)).alias("times")).filter("times > 1").drop("times"))
+    # Written out so that the join can split a line that very many texts have.
+    first = reliable_checkpoint(
+        marks.groupBy("code").agg(F.min(F.struct("id", "version", "n", "before", "after")).alias("first"),
+                                  F.count(F.lit(1)).alias("times")).filter("times > 1").drop("times"))
     later = (marks.join(first, "code")
              .filter("not (id <=> first.id and version = first.version and n = first.n)"))
     places = F.concat(F.array("at"), F.expr("slice(before, 1, run_before).at"), F.expr("slice(after, 1, run_after).at"))
@@ -83,14 +86,16 @@ def without_repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str
     # One flag per line up to the last deleted one, so that each line is looked up by its place.
     flags = F.expr("""flatten(transform(gone, (at, i) ->
         concat(array_repeat(false, at - if(i = 0, 0, gone[i - 1] + 1)), array(true))))""")
-    gone = gone.select(F.col("id").alias("_id"), F.col("version").alias("_version"), flags.alias("_flags"),
-                       F.size("gone").alias("_removed"))
-    kept = F.array_join(F.filter(F.split(text_col, "\n"),
-                                 lambda line, i: ~F.coalesce(F.get(F.col("_flags"), i), F.lit(False))), "\n")
-    return (docs.withColumn("_text_version", F.xxhash64(text_col))
-            .join(gone, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_version") == F.col("_version")), "left")
-            .withColumn(text_col, F.when(F.col("_flags").isNull(), F.col(text_col)).otherwise(kept))
-            .select(*docs.columns, F.coalesce("_removed", F.lit(0)).alias("lines_removed")))
+    gone = gone.select("id", "version", flags.alias("flags"), F.size("gone").alias("removed"))
+    # The row travels as one column, so that its column names can't clash.
+    whole = docs.select(F.struct("*").alias("doc"), F.xxhash64(text_col).alias("text_version"))
+    text = F.col("doc")[text_col]
+    kept = F.array_join(F.filter(F.split(text, "\n"),
+                                 lambda line, i: ~F.coalesce(F.get(F.col("flags"), i), F.lit(False))), "\n")
+    return (whole.join(gone, F.col("doc")[id_col].eqNullSafe(F.col("id")) & (F.col("text_version") == F.col("version")), "left")
+            .select(*[F.when(F.col("flags").isNull(), text).otherwise(kept).alias(c) if c == text_col
+                      else F.col("doc")[c].alias(c) for c in docs.columns],
+                    F.coalesce("removed", F.lit(0)).alias("lines_removed")))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
