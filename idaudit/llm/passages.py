@@ -191,8 +191,10 @@ def repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str = "do
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
     seeds = texts.mapInArrow(_seeds, f"id {id_type}, at int, seed long")
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("source"), F.max("id").alias("last"))
-             .filter("last <> source.id").drop("last"))
+    # Written out so that the join can split a seed that very many texts have.
+    first = reliable_checkpoint(
+        seeds.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("source"), F.max("id").alias("last"))
+        .filter("last <> source.id").drop("last"))
     matches = (seeds.join(first, "seed").filter("id <> source.id")
                .groupBy("id", F.col("source.id").alias("source_id"))
                .agg(F.collect_list(F.struct("at", F.col("source.at").alias("source_at"))).alias("matches"),
