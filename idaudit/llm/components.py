@@ -8,29 +8,29 @@ from pyspark.sql import functions as F
 from idaudit.session import reliable_checkpoint
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, files: int | None = None) -> DataFrame:
     """Group the nodes of ``links`` (``a, b``): ``node, root``, the root being the smallest node of its group.
 
     Every round hangs the neighbours of each node on the smallest of them,
     first the larger ones and then the smaller ones, until each group is a
     star.  Minima are combined before the shuffle, and a node with very many
     links is on the side of the join that can be split.  Nodes without a link
-    don't appear.
+    don't appear.  ``files`` limits the files of each round's table.
     """
     links = reliable_checkpoint(links.filter("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), files)
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         hung = both.join(least, "a").filter("b > a or b = least")
         large = hung.select(F.when(F.col("b") > F.col("a"), F.col("b")).otherwise(F.col("a")).alias("a"),
-                            F.col("least").alias("b")).filter("a > b").distinct()
+                            F.col("least").alias("b")).filter("a > b")
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a")
         links = reliable_checkpoint(
             small.select("b", "least").filter("b <> least").toDF("a", "b")
-            .unionByName(small.select("a", "least").toDF("a", "b")).distinct())
+            .unionByName(small.select("a", "least").toDF("a", "b")).distinct(), files)
         now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             break

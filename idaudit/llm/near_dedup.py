@@ -33,6 +33,8 @@ HASHES = 128
 LOW_BITS = 4
 # Estimates this far under the limit are discarded: about five standard errors.
 MARGIN = 16
+# Documents for each file of the tables written on the way.
+ROWS_PER_FILE = 250_000
 
 _rng = np.random.default_rng(97)
 _FACTORS = _rng.integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,8 +81,10 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def may_link(a: str, b: str) -> Column:
-    """Whether two texts (``size, bits``) may reach the least similarity.
+    """Whether two texts (``size, common, bits``) may reach the least similarity.
 
+    They share no more than the shingles that each has in ``common`` with any
+    other text, which leaves apart most texts with several changes.
     Equal low bits are counted by number operations.  Of minima that
     differ, one in 2^LOW_BITS has equal low bits, which the estimate allows for.
     """
@@ -90,7 +94,7 @@ def may_link(a: str, b: str) -> Column:
         f"bit_count((x | shiftrightunsigned(x, 1) | shiftrightunsigned(x, 2) | shiftrightunsigned(x, 3)) & {ones}L)"
         .replace("x", f"({a}.bits[{i}] ^ {b}.bits[{i}])") for i in range(HASHES * LOW_BITS // 64))
     chance = 2.0**-LOW_BITS
-    return F.expr(f"least({a}.size, {b}.size) * 100 >= greatest({a}.size, {b}.size) * {SIMILARITY}"
+    return F.expr(f"least({a}.common, {b}.common) * {100 + SIMILARITY} >= ({a}.size + {b}.size) * {SIMILARITY}"
                   f" and (1 - ({different}) / {HASHES}D - {chance}) / {1 - chance} * 100 >= {SIMILARITY - MARGIN}")
 
 
@@ -119,21 +123,22 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     signed = reliable_checkpoint(
         texts.mapInArrow(_signatures, f"id {id_type}, size long, digest binary, bits array<long>, bands array<long>")
         .withColumn("node", F.monotonically_increasing_id()))
+    files = signed.count() // ROWS_PER_FILE + 8
     # Equal sets are one node, whatever the number of copies.
     classes = reliable_checkpoint(signed.filter("size > 0").groupBy("digest")
-                                  .agg(F.min("node").alias("node"), F.min("id").alias("least_id")))
+                                  .agg(F.min("node").alias("node"), F.min("id").alias("least_id")), files)
     placed = (signed.filter("size > 0").join(classes.select("node"), "node", "left_semi")
               .select("node", F.posexplode("bands").alias("band", "key"))
               .select("node", F.xxhash64("band", "key").alias("bucket")))
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    members = reliable_checkpoint(placed.join(shared, "bucket"))
+    members = reliable_checkpoint(placed.join(shared, "bucket"), files)
 
     near = signed.join(members.select("node").distinct(), "node", "left_semi")
     wanted = near.select(F.col("id").alias("_id")).distinct()
     sets = (texts.join(wanted.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("_id")), "left_semi")
             .select("text").mapInArrow(_full_sets, "digest binary, shingles array<long>")
             .join(near.select("digest", "node", "size", "bits"), "digest").dropDuplicates(["node"]).drop("digest"))
-    sets = reliable_checkpoint(sets)
+    sets = reliable_checkpoint(sets, 4 * files)
     # Shingles that no other text has count against every link of their text.
     lonely = (sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
               .agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).filter("n = 1")
@@ -141,25 +146,26 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     able = (sets.select("node", "size", "bits").join(lonely, "node", "left")
             .withColumn("lonely", F.coalesce("lonely", F.lit(0)))
             .filter(F.expr(f"100 * (size - lonely) >= {SIMILARITY} * size"))
-            .select("node", F.struct(F.expr("lonely / size").alias("apart"), "node", "size", "bits").alias("it")))
-    members = reliable_checkpoint(members.join(able, "node").select("bucket", "it"))
+            .select("node", F.struct(F.expr("lonely / size").alias("apart"), "node", "size",
+                                     F.expr("size - lonely").alias("common"), "bits").alias("it")))
+    members = reliable_checkpoint(members.join(able, "node").select("bucket", "it"), files)
 
     centres = members.groupBy("bucket").agg(F.min("it").alias("centre"))
     central = (members.join(centres, "bucket").filter("it.node <> centre.node").filter(may_link("it", "centre"))
                .select(F.col("it.node").alias("a"), F.col("centre.node").alias("b")).distinct())
-    links = reliable_checkpoint(confirmed(central, sets))
-    roots = connected_components(links)
+    links = reliable_checkpoint(confirmed(central, sets), files)
+    roots = connected_components(links, files)
     rooted = (members.join(roots.select(F.col("node").alias("_node"), "root"), F.col("it.node") == F.col("_node"), "left")
               .select("bucket", "it", F.coalesce("root", "it.node").alias("root")))
     main = rooted.groupBy("bucket").agg(F.min(F.struct("it", "root"))["root"].alias("main"))
-    rooted = reliable_checkpoint(rooted.join(main, "bucket").withColumn("outside", F.expr("root <> main")))
+    rooted = reliable_checkpoint(rooted.join(main, "bucket").withColumn("outside", F.expr("root <> main")), files)
     outside = rooted.filter("outside").select("bucket", F.col("it").alias("other"), F.col("root").alias("other_root"))
     rest = (rooted.join(outside, "bucket")
             .filter("root <> other_root and (not outside or it.node < other.node)").filter(may_link("it", "other"))
             .select(F.col("it.node").alias("a"), F.col("other.node").alias("b")).distinct())
-    more = reliable_checkpoint(confirmed(rest, sets))
+    more = reliable_checkpoint(confirmed(rest, sets), files)
     if not more.isEmpty():
-        roots = connected_components(links.unionByName(more))
+        roots = connected_components(links.unionByName(more), files)
 
     grouped = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.groupBy("root").agg(F.min("least_id").alias("component_id"))
