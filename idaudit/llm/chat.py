@@ -44,7 +44,7 @@ def reply_branches(messages: DataFrame, best: int = 1) -> DataFrame:
     Each round joins the jumps from a message to an ancestor with themselves,
     which doubles their reach, so a tree of depth n takes about log2(n)
     rounds.  The same jumps then lead from the chosen leaves to all messages
-    above them.
+    above them.  All these tables grow with the messages, so none is broadcast.
     """
     known = messages.select(F.col("message").alias("parent"), F.lit(True).alias("known"))
     jumps = reliable_checkpoint(
@@ -58,7 +58,7 @@ def reply_branches(messages: DataFrame, best: int = 1) -> DataFrame:
         above = here.select(F.col("message").alias("to"), F.col("to").alias("next"), F.col("total").alias("more"),
                             F.col("steps").alias("further"), F.col("top").alias("higher"))
         reach.append(reliable_checkpoint(
-            here.join(above, "to", "left").select(
+            here.join(above.hint("merge"), "to", "left").select(
                 "message", F.col("next").alias("to"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
                 (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps"),
                 F.coalesce("higher", "top").alias("top"))))
@@ -69,10 +69,10 @@ def reply_branches(messages: DataFrame, best: int = 1) -> DataFrame:
     path = leaves.select(F.col("message").alias("branch"), "rank", "message", F.col("steps").alias("depth"))
     for i in range(len(reach) - 2, -1, -1):
         step = reach[i].filter("to is not null").select("message", "to")
-        higher = path.join(step, "message").select("branch", "rank", F.col("to").alias("message"),
+        higher = path.join(step.hint("merge"), "message").select("branch", "rank", F.col("to").alias("message"),
                                                    (F.col("depth") - 2**i).alias("depth"))
         path = path.unionByName(higher)
-    return messages.join(path, "message")
+    return messages.join(path.hint("merge"), "message")
 
 
 def format_turns(turns: DataFrame, key: str) -> DataFrame:
