@@ -105,10 +105,12 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float =
 def mixed_rows(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the mix takes it (see ``mixture``)."""
     often = (mixture(docs, id_col=id_col, **options).filter("passes > 0")
-             .groupBy(F.col(id_col).alias("_id")).agg(F.max("passes").alias("_passes")))
-    return (docs.join(often.hint("shuffle_hash"), docs[id_col].eqNullSafe(often["_id"]))
-            .withColumn("_pass", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_passes"))))
-            .select(*[docs[c] for c in docs.columns]))
+             .groupBy(F.col(id_col).alias("id")).agg(F.max("passes").alias("passes")))
+    # The row travels as one column, so that its column names can't clash.
+    return (docs.select(F.struct("*").alias("doc"))
+            .join(often.hint("shuffle_hash"), F.col("doc")[id_col].eqNullSafe(F.col("id")))
+            .select("doc", F.explode(F.sequence(F.lit(1).cast("long"), F.col("passes"))))
+            .select("doc.*"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
