@@ -24,7 +24,7 @@ VALID_ID_PATTERNS = {
 ALPHANUMERIC_ID_TYPES = ("passport", "driverslicense")
 
 # A standalone 11-digit token: no word character directly before or after.
-ID_TOKEN_PATTERN = r"(?<![0-9A-Za-z_])[0-9]{11}(?![0-9A-Za-z_])"
+ID_TOKEN_PATTERN = r"(?<![\p{L}\p{N}_])[0-9]{11}(?![\p{L}\p{N}_])"
 
 
 def _col(c) -> Column:
