@@ -116,7 +116,7 @@ def write_validity_report(spark: SparkSession, path: str, out_dir: str) -> DataF
     """Check one table file: write it with ``<column>_valid`` flags and its validity table."""
     folder, name = os.path.split(path)
     label = name.split(".")[0]
-    df = read_table(spark, folder, name)
+    df = read_table(spark, folder, name, infer_types=False)
     flagged, _ = add_validity_flags(df)
     write_table(flagged, os.path.join(out_dir, f"{label}_validated"))
     summary = validity_summary(df, label)
@@ -130,7 +130,7 @@ def within_table_bvn_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """BVNs on more than one row of the same table, per (BVN, customer) pair."""
     frames = []
     for table in entity_tables(spark, folder):
-        df = read_table(spark, folder, table)
+        df = read_table(spark, folder, table, infer_types=False)
         cust, bvn = pick_column(df.columns, "cust"), pick_column(df.columns, "bvn")
         if cust is None or bvn is None:
             log.warning("skipping %s: no customer or BVN column", table)
