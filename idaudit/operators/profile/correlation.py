@@ -82,7 +82,8 @@ def cramers_v(df: DataFrame, names: Sequence[str]) -> DataFrame:
              .filter(F.col("x").isNotNull() & F.col("y").isNotNull())
              .groupBy("column_a", "column_b", "x", "y").agg(F.count(F.lit(1)).alias("o")))
     pair = Window.partitionBy("column_a", "column_b")
-    with_margins = (cells
+    # As doubles, since products of two counts outgrow 64 bits on large tables.
+    with_margins = (cells.withColumn("o", F.col("o").cast("double"))
                     .withColumn("n", F.sum("o").over(pair))
                     .withColumn("rx", F.sum("o").over(Window.partitionBy("column_a", "column_b", "x")))
                     .withColumn("cy", F.sum("o").over(Window.partitionBy("column_a", "column_b", "y"))))
