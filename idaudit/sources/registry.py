@@ -19,8 +19,6 @@ from idaudit.sources.tables import read_table, scan_entity_columns, tolerant_uni
 log = logging.getLogger(__name__)
 
 REGISTRY_TABLE = "entity_sources"
-# A registry is configuration; anything larger is a mistake, not data to collect.
-MAX_REGISTRY_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -35,9 +33,7 @@ class EntitySource:
 
 
 def load_registry(spark: SparkSession, folder: str, table: str = REGISTRY_TABLE) -> list[EntitySource]:
-    rows = read_table(spark, folder, table).limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"registry {table} has more than {MAX_REGISTRY_ROWS} rows")
+    rows = read_table(spark, folder, table).collect()
     # Rows repeating an (entity, ID type) pair are copies; keep one of each.
     unique = {(r["entity"], r["id_type"]): r for r in rows}
     out = [EntitySource(r["entity"], int(r["entity_rank"]), r["source_table"], r["id_type"],
