@@ -74,9 +74,17 @@ def extract_and_hash_id_lines(spark: SparkSession, folder: str) -> DataFrame:
     return extract_and_hash(read_table(spark, folder, "id_text_lines"))
 
 
+# Tasks among which the hashes of one input file are dealt.
+WRITERS_PER_FILE = 64
+
+
 def write_hashed_files(hashed: DataFrame, out_dir: str) -> str:
-    """One hashed output per input file: a folder per ``file_name`` holding its hashes."""
-    (hashed.select("file_name", "hash").repartition("file_name").write.mode("overwrite")
+    """One hashed output per input file: a folder per ``file_name`` holding its hashes.
+
+    Up to ``WRITERS_PER_FILE`` tasks share the hashes of one file.
+    """
+    writer = F.pmod(F.xxhash64("hash"), F.lit(WRITERS_PER_FILE))
+    (hashed.select("file_name", "hash").repartition("file_name", writer).write.mode("overwrite")
      .partitionBy("file_name").parquet(out_dir))
     return out_dir
 
