@@ -66,12 +66,14 @@ def reply_branches(messages: DataFrame, best: int = 1) -> DataFrame:
               .withColumn("rank", F.row_number().over(Window.partitionBy("top").orderBy(
                   F.desc(F.col("total") / (F.col("steps") + 1)), "message")))
               .filter(F.col("rank") <= best))
-    path = leaves.select(F.col("message").alias("branch"), "rank", "message", F.col("steps").alias("depth"))
+    path = reliable_checkpoint(
+        leaves.select(F.col("message").alias("branch"), "rank", "message", F.col("steps").alias("depth")))
     for i in range(len(reach) - 2, -1, -1):
         step = reach[i].filter("to is not null").select("message", "to")
         higher = path.join(step.hint("merge"), "message").select("branch", "rank", F.col("to").alias("message"),
                                                    (F.col("depth") - 2**i).alias("depth"))
-        path = path.unionByName(higher)
+        # Each step uses the path twice, so it is written to keep the plan small.
+        path = reliable_checkpoint(path.unionByName(higher))
     return messages.join(path.hint("merge"), "message")
 
 
