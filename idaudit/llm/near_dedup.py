@@ -33,6 +33,8 @@ HASHES = 128
 LOW_BITS = 4
 # Estimates this far under the limit are discarded: about five standard errors.
 MARGIN = 16
+# Bits of the parity sketch, which tells texts of up to a few thousand words apart.
+PARITY_BITS = 1024
 # Documents for each file of the tables written on the way.
 ROWS_PER_FILE = 250_000
 
@@ -72,19 +74,30 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "bits": pa.array(bits, pa.list_(pa.int64())), "bands": pa.array(bands, pa.list_(pa.int64()))})
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each of ``PARITY_BITS`` classes of shingles: whether the set has an odd number of them.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(shingle_sets(batch.column("text")))
         yield pa.RecordBatch.from_pydict({
             "digest": pa.array([hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets], pa.binary()),
-            "shingles": pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))})
+            "shingles": pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())),
+            "parity": pa.array([parity(x) for x in sets], pa.list_(pa.int64()))})
 
 
 def may_link(a: str, b: str) -> Column:
-    """Whether two texts (``size, common, bits``) may reach the least similarity.
+    """Whether two texts (``size, common, parity, bits``) may reach the least similarity.
 
     They share no more than the shingles that each has in ``common`` with any
-    other text, which leaves apart most texts with several changes.
+    other text, and differ in no fewer than their parities do.  Both bounds
+    are exact and leave apart most texts with several changes.
     Equal low bits are counted by number operations.  Of minima that
     differ, one in 2^LOW_BITS has equal low bits, which the estimate allows for.
     """
@@ -93,8 +106,10 @@ def may_link(a: str, b: str) -> Column:
     different = " + ".join(
         f"bit_count((x | shiftrightunsigned(x, 1) | shiftrightunsigned(x, 2) | shiftrightunsigned(x, 3)) & {ones}L)"
         .replace("x", f"({a}.bits[{i}] ^ {b}.bits[{i}])") for i in range(HASHES * LOW_BITS // 64))
+    apart = " + ".join(f"bit_count({a}.parity[{i}] ^ {b}.parity[{i}])" for i in range(PARITY_BITS // 64))
     chance = 2.0**-LOW_BITS
     return F.expr(f"least({a}.common, {b}.common) * {100 + SIMILARITY} >= ({a}.size + {b}.size) * {SIMILARITY}"
+                  f" and ({apart}) * {100 + SIMILARITY} <= ({a}.size + {b}.size) * {100 - SIMILARITY}"
                   f" and (1 - ({different}) / {HASHES}D - {chance}) / {1 - chance} * 100 >= {SIMILARITY - MARGIN}")
 
 
@@ -136,18 +151,18 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     near = signed.join(members.select("node").distinct(), "node", "left_semi")
     wanted = near.select(F.col("id").alias("_id")).distinct()
     sets = (texts.join(wanted.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("_id")), "left_semi")
-            .select("text").mapInArrow(_full_sets, "digest binary, shingles array<long>")
+            .select("text").mapInArrow(_full_sets, "digest binary, shingles array<long>, parity array<long>")
             .join(near.select("digest", "node", "size", "bits"), "digest").dropDuplicates(["node"]).drop("digest"))
     sets = reliable_checkpoint(sets, 4 * files)
     # Shingles that no other text has count against every link of their text.
     lonely = (sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
               .agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).filter("n = 1")
               .groupBy("node").agg(F.count(F.lit(1)).alias("lonely")))
-    able = (sets.select("node", "size", "bits").join(lonely, "node", "left")
+    able = (sets.select("node", "size", "parity", "bits").join(lonely, "node", "left")
             .withColumn("lonely", F.coalesce("lonely", F.lit(0)))
             .filter(F.expr(f"100 * (size - lonely) >= {SIMILARITY} * size"))
             .select("node", F.struct(F.expr("lonely / size").alias("apart"), "node", "size",
-                                     F.expr("size - lonely").alias("common"), "bits").alias("it")))
+                                     F.expr("size - lonely").alias("common"), "parity", "bits").alias("it")))
     members = reliable_checkpoint(members.join(able, "node").select("bucket", "it"), files)
 
     centres = members.groupBy("bucket").agg(F.min("it").alias("centre"))
