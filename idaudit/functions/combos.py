@@ -16,21 +16,18 @@ from pyspark.sql import functions as F
 
 # Largest number of names a mask can hold (bits of a BIGINT, sign bit unused).
 MAX_MASK_NAMES = 62
-# Largest number of names for which every combination is listed (2^n rows).
-MAX_ENUMERATED_NAMES = 20
 
 
 def _sql_str(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def check_names(names: Sequence[str], enumerate_all: bool = False) -> list[str]:
+def check_names(names: Sequence[str]) -> list[str]:
     names = list(names)
     if len(set(names)) != len(names):
         raise ValueError(f"names must be distinct: {names}")
-    limit = MAX_ENUMERATED_NAMES if enumerate_all else MAX_MASK_NAMES
-    if len(names) > limit:
-        raise ValueError(f"{len(names)} names exceed the limit of {limit} for this operation")
+    if len(names) > MAX_MASK_NAMES:
+        raise ValueError(f"{len(names)} names don't fit a mask of {MAX_MASK_NAMES} bits")
     return names
 
 
@@ -56,25 +53,22 @@ def mask_size(mask_col: str) -> Column:
     return F.bit_count(F.col(mask_col)).cast("int")
 
 
-def submasks_sql(mask_sql: str, n: int) -> str:
-    """SQL for the array of all non-empty sub-masks of a mask over ``n`` bits.
+def submasks_sql(mask_sql: str, n: int, max_size: int | None = None) -> str:
+    """SQL for the array of all non-empty sub-masks of a mask over ``n`` bits, of at most ``max_size`` bits.
 
-    Sub-mask ``j`` (1 .. 2^k - 1, k = set bits) deposits the bits of ``j``
-    onto the set positions of the mask, so the array has exactly 2^k - 1
-    elements and no candidate is generated only to be filtered away.
+    Starting from the empty one, each set bit of the mask is added to every
+    sub-mask that still has room, so none is made only to be filtered away.
     """
-    pos = f"filter(sequence(0, {n - 1}), i -> (shiftright({mask_sql}, i) & 1) = 1)"
-    return (
-        f"if({mask_sql} = 0, cast(array() as array<bigint>), "
-        f"transform(sequence(1L, shiftleft(1L, size({pos})) - 1L), j -> "
-        f"aggregate(sequence(0, size({pos}) - 1), 0L, "
-        f"(acc, t) -> acc | shiftleft(shiftright(j, t) & 1L, element_at({pos}, t + 1)))))"
-    )
+    bits = f"filter(sequence(0, {n - 1}), i -> (shiftright({mask_sql}, i) & 1) = 1)"
+    return (f"filter(aggregate({bits}, array(0L), (found, i) -> concat(found, transform("
+            f"filter(found, m -> bit_count(m) < {n if max_size is None else max_size}), m -> m | shiftleft(1L, i)))), "
+            f"m -> m <> 0)")
 
 
-def explode_submasks(df: DataFrame, mask_col: str, n: int, out_col: str = "combo_mask") -> DataFrame:
-    """One row per (row, non-empty sub-mask of its mask); at most 2^n - 1 per row."""
-    return df.withColumn(out_col, F.explode(F.expr(submasks_sql(f"`{mask_col}`", n))))
+def explode_submasks(df: DataFrame, mask_col: str, n: int, out_col: str = "combo_mask",
+                     max_size: int | None = None) -> DataFrame:
+    """One row per (row, non-empty sub-mask of its mask of at most ``max_size`` bits)."""
+    return df.withColumn(out_col, F.explode(F.expr(submasks_sql(f"`{mask_col}`", n, max_size))))
 
 
 def combinations_frame(spark: SparkSession, names: Sequence[str], min_size: int = 1,
@@ -82,12 +76,12 @@ def combinations_frame(spark: SparkSession, names: Sequence[str], min_size: int
     """Every combination of ``min_size``..``max_size`` names as a small DataFrame.
 
     Columns: ``combo_mask``, ``size``, ``label`` (names ascending joined by
-    ', ').  Generated by ``spark.range`` from the name list only.
+    ', ').  The number of rows follows ``max_size``: 325 for pairs of 25
+    names, but 2^25 - 1 without a limit.
     """
-    names = check_names(names, enumerate_all=True)
-    n = len(names)
-    max_size = n if max_size is None else max_size
-    return (spark.range(1, 1 << n if n else 1).select(F.col("id").alias(mask_col))
+    names = check_names(names)
+    every = spark.range(1).select((F.col("id") + F.lit((1 << len(names)) - 1)).alias("_all"))
+    return (explode_submasks(every, "_all", len(names), mask_col, max_size).drop("_all")
             .withColumn("size", mask_size(mask_col))
-            .filter((F.col("size") >= min_size) & (F.col("size") <= max_size))
+            .filter(F.col("size") >= min_size)
             .withColumn("label", mask_label(mask_col, names)))

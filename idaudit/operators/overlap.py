@@ -9,6 +9,7 @@ table of occurring masks, which has at most ``2^n`` rows for ``n`` entities.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,13 +43,14 @@ def unique_ids_per_entity(present: DataFrame, entity_col: str = "entity") -> Dat
             .groupBy("entity").agg(F.count(F.lit(1)).alias("unique_ids")))
 
 
-def superset_counts(counts: DataFrame, n: int) -> DataFrame:
+def superset_counts(counts: DataFrame, n: int, max_size: int | None = None) -> DataFrame:
     """IDs held by all entities of each combination (``combo_mask``, ``ids``).
 
-    Each exact set contributes to every one of its sub-combinations; the
-    input has at most 2^n rows, so the expansion is bounded by 3^n.
+    Each exact set contributes to every one of its sub-combinations
+    of at most ``max_size`` entities.  The input has at most 2^n rows, so the
+    expansion is bounded by 3^n.
     """
-    return (explode_submasks(counts, "mask", n)
+    return (explode_submasks(counts, "mask", n, max_size=max_size)
             .groupBy("combo_mask").agg(F.sum("ids").cast("bigint").alias("ids")))
 
 
@@ -58,8 +60,8 @@ def overlap_all_combinations(spark: SparkSession, masks: DataFrame, names: Seque
 
     Columns: ``entities``, ``quantity``, ``intersections``.
     """
-    names = check_names(names, enumerate_all=True)
-    sup = superset_counts(mask_counts(masks), len(names))
+    names = check_names(names)
+    sup = superset_counts(mask_counts(masks), len(names), max_size)
     combos = combinations_frame(spark, names, min_size, max_size)
     return (combos.join(sup, "combo_mask", "left")
             .select(F.col("label").alias("entities"), F.col("size").alias("quantity"),
@@ -80,8 +82,8 @@ def group_regions(masks: DataFrame, names: Sequence[str], sizes: Sequence[int] =
     (region 0) are dropped.  The fixed list of group masks is attached to each
     exact-set row, so no join is needed.
     """
-    names = check_names(names, enumerate_all=True)
-    groups = [m for m in range(1, 1 << len(names)) if bin(m).count("1") in set(sizes)]
+    names = check_names(names)
+    groups = [sum(1 << i for i in group) for size in sizes for group in combinations(range(len(names)), size)]
     counts = mask_counts(masks)
     return (counts.withColumn("group_mask", F.explode(F.array(*[F.lit(g).cast("bigint") for g in groups])))
             .withColumn("region_mask", F.col("mask").bitwiseAND(F.col("group_mask")))
@@ -101,7 +103,7 @@ def combination_members(masks: DataFrame, names: Sequence[str], min_size: int =
     """
     n = len(check_names(names))
     max_size = n if max_size is None else max_size
-    return (explode_submasks(masks, "mask", n)
+    return (explode_submasks(masks, "mask", n, max_size=max_size)
             .withColumn("size", mask_size("combo_mask"))
             .filter((F.col("size") >= min_size) & (F.col("size") <= max_size)))
 
@@ -111,7 +113,7 @@ def combination_counts(masks: DataFrame, names: Sequence[str], min_size: int = 2
     """Combinations with at least one shared ID and their count, from the exact-set table."""
     n = len(check_names(names))
     max_size = n if max_size is None else max_size
-    return (superset_counts(mask_counts(masks), n)
+    return (superset_counts(mask_counts(masks), n, max_size)
             .withColumn("size", mask_size("combo_mask"))
             .filter((F.col("size") >= min_size) & (F.col("size") <= max_size) & (F.col("ids") > 0))
             .select(mask_label("combo_mask", names).alias("combination"), "size",
@@ -151,7 +153,7 @@ def capped_combinations(masks: DataFrame, names: Sequence[str], value_col: str,
     """
     n = len(check_names(names))
     max_size = n if max_size is None else max_size
-    counts = (superset_counts(mask_counts(masks), n)
+    counts = (superset_counts(mask_counts(masks), n, max_size)
               .withColumn("size", mask_size("combo_mask"))
               .filter((F.col("size") >= min_size) & (F.col("size") <= max_size) & (F.col("ids") > 0)))
     by_id = Window.partitionBy("mask").orderBy("id_value")

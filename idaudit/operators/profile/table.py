@@ -185,15 +185,18 @@ def monotonic(df: DataFrame, names: Sequence[str], order_col: str = "line_no") -
     numbering, copies collapsed), then every value meets its predecessor
     through an equi-join on (column, serial - 1); no single-task window.
     """
-    def as_double(n):
+    def comparable(n):
+        # Whole numbers and times are compared as such: above 2^53, neighbours are equal as doubles.
         c = q(n)
         kind = df.schema[n].dataType.typeName()
         if kind in ("date", "timestamp", "timestamp_ntz"):
-            return F.unix_micros(c.cast("timestamp")).cast("double")
-        c = c.cast("double")
-        return F.when(~F.isnan(c), c)
+            c = F.unix_micros(c.cast("timestamp"))
+        elif kind not in ("byte", "short", "integer", "long"):
+            c = c.cast("double")
+            return F.when(c.isNotNull() & ~F.isnan(c), F.struct(F.lit(0).cast("long").alias("whole"), c.alias("real")))
+        return F.when(c.isNotNull(), F.struct(c.cast("long").alias("whole"), F.lit(0.0).alias("real")))
 
-    long = (long_form(df, names, as_double, keep=[order_col]).filter(F.col("value").isNotNull())
+    long = (long_form(df, names, comparable, keep=[order_col]).filter(F.col("value").isNotNull())
             .select("column", F.col(order_col).alias("_pos"), "value"))
     keys = number_keys(collapse_copies(long, "_copies"), ["_pos"], "_copies", "_first", restart_col="column")
     # Copies of one line carry equal values; the last copy follows the first.

@@ -46,29 +46,17 @@ def merge_back(source: DataFrame, pivoted: DataFrame, key: str, weight_col: str
     return split_hot_join(source, pivoted, [key], weight_col).drop(weight_col)
 
 
-# Most distinct column values a crosstab accepts (the same bound Spark puts on pivots).
-MAX_CROSSTAB_COLUMNS = 10_000
-
-
 def crosstab_zero_filled(df: DataFrame, row_col: str, col_col: str, count_name: str = "count") -> DataFrame:
     """Counts for every pair of distinct non-null row and column values, zeros included.
 
-    Like a pivot: the distinct column values (checked against
-    ``MAX_CROSSTAB_COLUMNS``) become one conditional count each in a single
-    aggregation by row value, which is then stacked back to long form.
+    Only pairs that occur are counted; the others come from the distinct
+    values, which are the grid's own edges.
     """
-    present = df.filter(F.col(row_col).isNotNull() & F.col(col_col).isNotNull())
-    values = [r[0] for r in present.select(col_col).distinct().limit(MAX_CROSSTAB_COLUMNS + 1).collect()]
-    if len(values) > MAX_CROSSTAB_COLUMNS:
-        raise ValueError(f"{col_col} has more than {MAX_CROSSTAB_COLUMNS} distinct values")
-    values.sort()
-    if not values:
-        return present.select(row_col, col_col, F.lit(0).cast("bigint").alias(count_name)).limit(0)
-    wide = present.groupBy(row_col).agg(*[F.count_if(F.col(col_col) == F.lit(v)).alias(f"_c{i}")
-                                          for i, v in enumerate(values)])
-    return wide.select(row_col, F.explode(F.array(*[
-        F.struct(F.lit(v).alias(col_col), F.col(f"_c{i}").cast("bigint").alias(count_name))
-        for i, v in enumerate(values)])).alias("_x")).select(row_col, f"_x.{col_col}", f"_x.{count_name}")
+    counts = df.groupBy(row_col, col_col).agg(F.count(F.lit(1)).alias(count_name))
+    columns = df.agg(F.collect_set(col_col)).scalar()
+    grid = (df.filter(F.col(row_col).isNotNull()).select(row_col).distinct().withColumn("_columns", columns)
+            .select(row_col, F.explode("_columns").alias(col_col)))
+    return grid.join(counts, [row_col, col_col], "left").na.fill(0, [count_name])
 
 
 def melt(df: DataFrame, ids: Sequence[str], values: Mapping[str, str], var_name: str, value_name: str) -> DataFrame:

@@ -198,19 +198,18 @@ def bvn_repair_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
     Repairs: ``prefix_99`` (a wrong '99' prefix becomes '22'),
     ``dropped_first`` (ten digits starting with '2' get their first '2' back),
-    ``scientific`` (E notation written out as an integer; digits lost by the
-    export stay lost).  ``matched`` tells whether the repaired value is a BVN
+    ``scientific`` (E notation that still has all eleven digits; with fewer,
+    many BVNs would fit).  ``matched`` tells whether the repaired value is a BVN
     some record holds, which makes the repair credible.
     """
     t = IdTables(spark, folder, BVN)
     v = F.col("id_value")
-    as_number = F.expr("try_cast(try_cast(id_value AS DOUBLE) AS DECIMAL(20, 0))").cast("string")
     repair = (F.when(v.rlike("^99[0-9]{9}$"), F.lit("prefix_99"))
               .when(v.rlike("^2[0-9]{9}$"), F.lit("dropped_first"))
-              .when(v.rlike("^[0-9.]+[eE][+]?[0-9]+$"), F.lit("scientific")))
+              .when(v.rlike("^[0-9][.][0-9]{10}[eE][+]?10$"), F.lit("scientific")))
     repaired = (F.when(repair == "prefix_99", F.concat(F.lit("22"), F.substring(v, 3, 9)))
                 .when(repair == "dropped_first", F.concat(F.lit("2"), v))
-                .when(repair == "scientific", as_number))
+                .when(repair == "scientific", F.concat(F.substring(v, 1, 1), F.substring(v, 3, 10))))
     candidates = (t.present.filter(~v.rlike(BVN_PATTERN))
                   .select("entity", "customer_id", "id_value", repair.alias("repair"), repaired.alias("repaired_id"))
                   .filter(F.col("repair").isNotNull()))
@@ -509,13 +508,13 @@ cand as (
   select entity, customer_id, id_value,
          case when regexp_full_match(id_value, '99[0-9]{9}') then 'prefix_99'
               when regexp_full_match(id_value, '2[0-9]{9}') then 'dropped_first'
-              when regexp_full_match(id_value, '[0-9.]+[eE][+]?[0-9]+') then 'scientific' end as repair
+              when regexp_full_match(id_value, '[0-9][.][0-9]{10}[eE][+]?10') then 'scientific' end as repair
   from present where not regexp_full_match(id_value, '22[0-9]{9}')
 ),
 fixed as (
   select *, case repair when 'prefix_99' then '22' || substr(id_value, 3, 9)
                         when 'dropped_first' then '2' || id_value
-                        when 'scientific' then cast(cast(try_cast(id_value as double) as decimal(20, 0)) as varchar)
+                        when 'scientific' then substr(id_value, 1, 1) || substr(id_value, 3, 10)
                         end as repaired_id
   from cand where repair is not null
 )

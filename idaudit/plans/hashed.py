@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idaudit.functions.combos import check_names
+from idaudit.functions.combos import MAX_MASK_NAMES, check_names
 from idaudit.functions.ids import id_tokens, sha512_hex, strip_ws
 from idaudit.operators import duplicates as dup
 from idaudit.operators import overlap
@@ -28,16 +28,11 @@ FOUR_FILES = ["asset-management.cleaned.hashed", "registrars.cleaned.hashed",
 # The named combination of ``ids_in_all_of_combination``.
 NAMED_COMBINATION = ["asset-management.cleaned.hashed", "securities.cleaned.hashed", "trustees.cleaned.hashed"]
 HASHED_SUFFIX = "cleaned.hashed"
-# Most distinct set names that are read onto the driver to enumerate combinations.
-MAX_SET_NAMES = 20
 
 
 def set_names(members: DataFrame, set_col: str = "file_name") -> list[str]:
-    """Distinct set names, ascending (bounded: every combination is enumerated)."""
-    names = [r[0] for r in members.select(set_col).distinct().limit(MAX_SET_NAMES + 1).collect()]
-    if len(names) > MAX_SET_NAMES:
-        raise ValueError(f"more than {MAX_SET_NAMES} sets: the combinations cannot be enumerated")
-    return sorted(names)
+    """Distinct set names, ascending (as many as a mask can tell apart)."""
+    return check_names(sorted(r[0] for r in members.select(set_col).distinct().limit(MAX_MASK_NAMES + 1).collect()))
 
 
 def set_overlaps(spark: SparkSession, members: DataFrame, names: list[str] | None = None,

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from idaudit.functions.combos import check_names, combinations_frame
+from idaudit.functions.combos import MAX_MASK_NAMES, check_names, combinations_frame
 from idaudit.operators.overlap import superset_counts
 from idaudit.sinks.writers import write_table
 
@@ -42,8 +42,6 @@ REGIONS = "regions"
 OVERLAP = "overlap"
 # Separates file names inside a set value (file names never contain it).
 SET_SEP = "\u0000"
-# A set of files is enumerated into all its combinations, so the file count is bounded.
-MAX_FILES = 20
 
 
 def track_file_sets(key, batches, state):
@@ -102,12 +100,12 @@ def fold_changes(changes: DataFrame, batch_id: int, state_dir: str) -> DataFrame
     return spark.read.parquet(target)
 
 
-def overlap_from_regions(regions: DataFrame) -> DataFrame:
-    """Every combination of the files seen so far with the lines all of them hold."""
+def overlap_from_regions(regions: DataFrame, max_size: int | None = None) -> DataFrame:
+    """Every combination of up to ``max_size`` files seen so far with the lines all of them hold."""
     spark = regions.sparkSession
     names = sorted(r.n for r in regions.select(F.explode(F.split("file_set", SET_SEP)).alias("n"))
-                   .distinct().limit(MAX_FILES + 1).collect())
-    names = check_names(names, enumerate_all=True)
+                   .distinct().limit(MAX_MASK_NAMES + 1).collect())
+    names = check_names(names)
     if not names:
         return spark.createDataFrame([], "entities string, quantity int, intersections bigint")
     bits = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(1 << i).cast("bigint"))])
@@ -115,16 +113,16 @@ def overlap_from_regions(regions: DataFrame) -> DataFrame:
         F.aggregate(F.transform(F.split("file_set", SET_SEP), lambda x: bits[x]), F.lit(0).cast("bigint"),
                     lambda acc, b: acc.bitwiseOR(b)).alias("mask"),
         F.col("lines").alias("ids"))
-    sup = superset_counts(masks, len(names))
-    return (combinations_frame(spark, names).join(sup, "combo_mask", "left")
+    sup = superset_counts(masks, len(names), max_size)
+    return (combinations_frame(spark, names, max_size=max_size).join(sup, "combo_mask", "left")
             .select(F.col("label").alias("entities"), F.col("size").alias("quantity"),
                     F.coalesce(F.col("ids"), F.lit(0)).cast("bigint").alias("intersections")))
 
 
-def process_changes(changes: DataFrame, batch_id: int, state_dir: str) -> None:
+def process_changes(changes: DataFrame, batch_id: int, state_dir: str, max_size: int | None = None) -> None:
     """foreachBatch body: fold the batch's changes, then rewrite the overlap table."""
     regions = fold_changes(changes, batch_id, state_dir)
-    write_table(overlap_from_regions(regions).coalesce(1), os.path.join(state_dir, OVERLAP))
+    write_table(overlap_from_regions(regions, max_size).coalesce(1), os.path.join(state_dir, OVERLAP))
     log.info("batch %d: overlap table rewritten", batch_id)
 
 
@@ -135,18 +133,20 @@ def file_set_changes(stream: DataFrame) -> DataFrame:
 
 
 def run_overlap_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
-                       files_per_batch: int | None = None, schema: str = DELIVERY_SCHEMA) -> StreamingQuery:
+                       files_per_batch: int | None = None, schema: str = DELIVERY_SCHEMA,
+                       max_size: int | None = None) -> StreamingQuery:
     """Process every file available in ``source_dir`` in micro-batches, then stop.
 
     Runs with the available-now trigger: start it again later with the same
     folders to take in newly delivered files.  Returns the finished query.
+    With many parties, ``max_size`` keeps the table to combinations of that many.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     changes = file_set_changes(reader.parquet(source_dir))
     query = (changes.writeStream
-             .foreachBatch(lambda df, batch_id: process_changes(df, batch_id, state_dir))
+             .foreachBatch(lambda df, batch_id: process_changes(df, batch_id, state_dir, max_size))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .start())

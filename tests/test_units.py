@@ -387,3 +387,28 @@ def test_catalogue_text_filters(spark):
     assert [r.company for r in literal] == ["Trust (A)"]
     picked = inv.filter_select(df, picks={"company": ["Bank", "trust b"]}, field_pattern="ACC")
     assert [r.company for r in picked.collect()] == ["Bank"]
+
+
+def test_pairs_of_many_sets(spark):
+    names = [f"f{i:02}" for i in range(25)]
+    df = spark.createDataFrame([(n, "everywhere") for n in names] + [("f03", "two"), ("f20", "two")], "entity string, id_value string")
+    got = {r.entities: r.intersections for r in overlap.overlap_all_combinations(
+        spark, overlap.id_masks(df, names), names, max_size=2).collect()}
+    assert len(got) == 25 + 300
+    assert (got["f03, f20"], got["f03"], got["f00, f01"]) == (2, 2, 1)
+
+
+def test_crosstab_keeps_rows_without_any_column_value(spark):
+    df = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", None), (None, "y")], "r string, c string")
+    got = sorted(tuple(r) for r in reshape.crosstab_zero_filled(df, "r", "c", "n").collect())
+    assert got == [("a", "x", 2), ("a", "y", 0), ("b", "x", 0), ("b", "y", 0)]
+
+
+def test_monotonic_tells_large_whole_numbers_apart(spark):
+    df = spark.createDataFrame([(1, 2**53 + 1), (2, 2**53)], "line_no long, v long")
+    assert tuple(table.monotonic(df, ["v"]).first()) == ("v", False, False, True, True)
+
+
+def test_id_tokens_do_not_touch_letters_of_any_script(spark):
+    df = spark.createDataFrame([("é22012345678",), ("(22012345679)",)], "line string")
+    assert [r.t for r in df.select(F.explode(ids.id_tokens("line")).alias("t")).collect()] == ["22012345679"]
