@@ -3,6 +3,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from idaudit.llm.fingerprints import edited_fingerprints, fingerprint, likeness
 from idaudit.llm.language_id import predict_languages
 from idaudit.llm.line_dedup import without_repeated_lines
 from idaudit.llm.mixing import mixed_rows, mixture
-from idaudit.llm.near_dedup import near_duplicates
+from idaudit.llm.near_dedup import near_duplicates, parity
 from idaudit.llm.passages import chains, repeated_passages
 
 # Extra columns take names that the operators use themselves.
@@ -166,3 +167,12 @@ def test_languages_of_held_out_documents(spark, data_root):
     got = predict_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").filter("held_out and lang is not null")
     right, n = got.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double")), F.count("*")).first()
     assert n > 200 and right > 0.97
+
+
+def test_parities_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(5)
+    for shared, own in ((0, 1), (40, 3), (3000, 500), (0, 5000)):
+        sets = rng.integers(0, 2**63, shared + 2 * own, dtype=np.uint64)
+        a, b = sets[:shared + own], np.concatenate([sets[:shared], sets[shared + own:]])
+        differing = sum(int(x).bit_count() for x in (parity(a) ^ parity(b)).view(np.uint64))
+        assert differing <= 2 * own
