@@ -10,6 +10,8 @@ read back exactly.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,37 +43,45 @@ def reply_branches(messages: DataFrame, best: int = 1) -> DataFrame:
     0, ties go to the smaller leaf, and a reply whose parent is missing
     begins a tree of its own.
 
-    Each round joins the jumps from a message to an ancestor with themselves,
-    which doubles their reach, so a tree of depth n takes about log2(n)
-    rounds.  The same jumps then lead from the chosen leaves to all messages
-    above them.  All these tables grow with the messages, so none is broadcast.
+    A message has a place only on a path from a root, so replies that go
+    round in a circle are left out.
+
+    Each round joins the jumps from a message to an ancestor with the jumps
+    from there, which doubles their reach, so a tree of depth n takes about
+    log2(n) rounds.  A message that has reached its root takes no part in
+    later rounds, so one very deep tree costs the others nothing.  The same
+    jumps then lead from the chosen leaves to all messages above them.  All
+    these tables grow with the messages, so none is broadcast.
     """
     known = messages.select(F.col("message").alias("parent"), F.lit(True).alias("known"))
     jumps = reliable_checkpoint(
         messages.select("message", "parent", F.coalesce("score", F.lit(0)).cast("double").alias("total"))
         .join(known, "parent", "left")
         .select("message", F.when(F.col("known"), F.col("parent")).alias("to"), "total",
-                F.when(F.col("known"), 1).otherwise(0).alias("steps"), F.col("message").alias("top")))
-    reach = [jumps]
-    while not reach[-1].filter("to is not null").isEmpty():
-        here = reach[-1]
-        above = here.select(F.col("message").alias("to"), F.col("to").alias("next"), F.col("total").alias("more"),
-                            F.col("steps").alias("further"), F.col("top").alias("higher"))
-        reach.append(reliable_checkpoint(
-            here.join(above.hint("merge"), "to", "left").select(
-                "message", F.col("next").alias("to"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps"),
-                F.coalesce("higher", "top").alias("top"))))
-    leaves = (reach[-1].join(jumps.select(F.col("to").alias("message")), "message", "left_anti")
+                F.lit(1).alias("length"), F.col("message").alias("top")))
+    rounds = math.ceil(math.log2(max(jumps.count(), 1))) + 1
+    climbing, arrived = [jumps.filter("to is not null")], jumps.filter("to is null")
+    while len(climbing) <= rounds and not climbing[-1].isEmpty():
+        here = climbing[-1]
+        above = arrived.unionByName(here).select(
+            F.col("message").alias("to"), F.col("to").alias("next"), F.col("total").alias("more"),
+            F.col("length").alias("further"), F.col("top").alias("higher"))
+        jumped = reliable_checkpoint(
+            here.join(above.hint("merge"), "to").select(
+                "message", F.col("next").alias("to"), (F.col("total") + F.col("more")).alias("total"),
+                (F.col("length") + F.col("further")).alias("length"), F.col("higher").alias("top")))
+        climbing.append(jumped.filter("to is not null"))
+        arrived = arrived.unionByName(jumped.filter("to is null"))
+    leaves = (arrived.join(climbing[0].select(F.col("to").alias("message")), "message", "left_anti")
               .withColumn("rank", F.row_number().over(Window.partitionBy("top").orderBy(
-                  F.desc(F.col("total") / (F.col("steps") + 1)), "message")))
+                  F.desc(F.col("total") / F.col("length")), "message")))
               .filter(F.col("rank") <= best))
     path = reliable_checkpoint(
-        leaves.select(F.col("message").alias("branch"), "rank", "message", F.col("steps").alias("depth")))
-    for i in range(len(reach) - 2, -1, -1):
-        step = reach[i].filter("to is not null").select("message", "to")
-        higher = path.join(step.hint("merge"), "message").select("branch", "rank", F.col("to").alias("message"),
-                                                   (F.col("depth") - 2**i).alias("depth"))
+        leaves.select(F.col("message").alias("branch"), "rank", "message", (F.col("length") - 1).alias("depth")))
+    for i in range(len(climbing) - 2, -1, -1):
+        step = climbing[i].select("message", "to")
+        higher = path.join(step.hint("merge"), "message").select(
+            "branch", "rank", F.col("to").alias("message"), (F.col("depth") - 2**i).alias("depth"))
         # Each step uses the path twice, so it is written to keep the plan small.
         path = reliable_checkpoint(path.unionByName(higher))
     return messages.join(path.hint("merge"), "message")

@@ -34,6 +34,12 @@ def test_best_branch_of_a_tree(spark):
     assert paths == {(1, 4): [1, 3, 4], (2, 6): [1, 3, 5, 6], (1, 9): [9]}
 
 
+def test_deep_trees_and_circles_of_replies(spark):
+    rows = [(i, i - 1 if i else None, 0.0) for i in range(70)] + [(100, 101, 1.0), (101, 100, 1.0), (102, 101, 1.0)]
+    got = reply_branches(spark.createDataFrame(rows, "message long, parent long, score double")).collect()
+    assert sorted((r.depth, r.message, r.branch) for r in got) == [(i, i, 69) for i in range(70)]
+
+
 # Made-up texts full of pieces of control strings.
 PIECES = st.lists(st.sampled_from(["<|", "|>", "turn", "text", "end", "</s>", "<s>", "[INST]", "[/INST]", "\\", "$1", "\n",
                                    "<", "[", "é", " "]), max_size=12).map("".join)
