@@ -69,16 +69,23 @@ def scaled(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt(np.maximum(vectors.sum(axis=1, keepdims=True, dtype=np.float32), 1))
 
 
-def fit_weights(vectors: np.ndarray, labels: np.ndarray) -> LanguageModel:
-    """Fit one-versus-rest kernel ridge regressions on the first landmarks of each language."""
+def fit_weights(bits: np.ndarray, labels: np.ndarray) -> LanguageModel:
+    """Fit one-versus-rest kernel ridge regressions on the first landmarks of each language.
+
+    ``bits`` holds presence vectors, eight places to a byte.  They are widened
+    in blocks, so that only the landmarks are held as numbers.
+    """
+    def vectors(packed: np.ndarray) -> np.ndarray:
+        return scaled(np.unpackbits(packed, axis=1).astype(np.float32))
+
     languages = sorted(set(labels))
-    texts = scaled(vectors.astype(np.float32))
     marks = np.concatenate([np.flatnonzero(labels == x)[:LANDMARKS_PER_LANGUAGE] for x in languages])
-    landmarks = texts[marks]
-    values, axes = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
+    landmarks = vectors(bits[marks])
+    kernel = np.concatenate([vectors(bits[i:i + _ROWS]) @ landmarks.T for i in range(0, len(bits), _ROWS)])
+    values, axes = np.linalg.eigh(kernel[marks].astype(np.float64))
     solid = values > 1e-6 * values.max()
     root = axes[:, solid] / np.sqrt(values[solid])
-    features = (texts @ landmarks.T).astype(np.float64) @ root
+    features = kernel.astype(np.float64) @ root
     wanted = (labels[:, None] == np.array(languages)).astype(np.float64)
     fitted = np.linalg.solve(features.T @ features + RIDGE * np.eye(features.shape[1]), features.T @ wanted)
     return LanguageModel(languages, (landmarks.T @ (root @ fitted)).astype(np.float32))
@@ -119,7 +126,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_
     if rows.empty:
         return LanguageModel([], np.zeros((DIMENSIONS, 0), np.float32))
     bits = np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(len(rows), -1)
-    return fit_weights(np.unpackbits(bits, axis=1), rows["lang"].to_numpy(str))
+    return fit_weights(bits, rows["lang"].to_numpy(str))
 
 
 def predicted_language(model: LanguageModel, text: Column) -> Column:
