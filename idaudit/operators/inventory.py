@@ -144,3 +144,17 @@ def tables_by_company_domain(df: DataFrame) -> DataFrame:
 def types_by_company_domain(df: DataFrame) -> DataFrame:
     """Distinct data types per company and domain (the series behind a heat map)."""
     return stats_company_domain(df).select("company", "domain", "data_types")
+
+
+def type_conflicts(df: DataFrame) -> DataFrame:
+    """Each data type of the fields that have several: ``field_name, data_type, fields, companies, tables``.
+
+    Types are compared without case and outer spaces.  Rows without a field
+    name or a type are left out.
+    """
+    per_type = (df.filter("field_name is not null and data_type is not null")
+                .groupBy("field_name", F.lower(F.trim("data_type")).alias("data_type"))
+                .agg(F.count(F.lit(1)).alias("fields"), F.count_distinct("company").alias("companies"),
+                     F.count_distinct(F.struct("company", "table_name")).alias("tables")))
+    several = per_type.groupBy("field_name").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("field_name")
+    return per_type.join(several, "field_name", "left_semi")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idaudit.functions import ids
@@ -338,3 +338,56 @@ select table_name, column_name, id_type from (values
   ('insurance_individual', 'passport_number', 'passport'),
   ('insurance_individual', 'driver_licence', 'driverslicense')) t(table_name, column_name, id_type)
 """
+
+
+# Columns that hold a person's BVN and NIN side by side.
+PAIRED_IDS = {"asset_customers": ("customer_bvn", "id_number"), "securities_customers": ("customer_bvn", "id_number"),
+              "trustees_traditional": ("customer_bvn", "id_number"),
+              "trustees_digital": ("bvn", "identification_number")}
+
+
+def identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """BVNs recorded with several NINs, and NINs recorded with several BVNs.
+
+    Only well-formed pairs count; a digit repeated throughout is a
+    placeholder.  Returns ``bvn, nin, nins_of_bvn, bvns_of_nin, records``.
+    """
+    def plain(column: str) -> Column:
+        return F.regexp_replace(F.regexp_replace(F.col(column).cast("string"), "[ -]", ""), r"\.0\z", "")
+
+    found = None
+    for table, (bvn, nin) in PAIRED_IDS.items():
+        rows = read_table(spark, folder, table, infer_types=False).select(plain(bvn).alias("bvn"), plain(nin).alias("nin"))
+        found = rows if found is None else found.unionByName(rows)
+    pairs = (found.filter(F.col("bvn").rlike(r"\A(?!(.)\1*\z)22[0-9]{9}\z")
+                          & F.col("nin").rlike(r"\A(?!(.)\1*\z)[0-9]{11}\z"))
+             .groupBy("bvn", "nin").agg(F.count(F.lit(1)).alias("records")))
+    of_bvn = pairs.groupBy("bvn").agg(F.count(F.lit(1)).alias("nins_of_bvn"))
+    of_nin = pairs.groupBy("nin").agg(F.count(F.lit(1)).alias("bvns_of_nin"))
+    return (pairs.join(of_bvn, "bvn").join(of_nin, "nin").filter("nins_of_bvn > 1 or bvns_of_nin > 1")
+            .select("bvn", "nin", "nins_of_bvn", "bvns_of_nin", "records"))
+
+
+IDENTITY_CONFLICTS_SQL = """
+with found as (
+  select customer_bvn as b, id_number as n from asset_customers
+  union all select customer_bvn, id_number from securities_customers
+  union all select customer_bvn, id_number from trustees_traditional
+  union all select bvn, identification_number from trustees_digital
+),
+plain as (
+  select regexp_replace(replace(replace(b, ' ', ''), '-', ''), '\\.0$', '') as bvn,
+         regexp_replace(replace(replace(n, ' ', ''), '-', ''), '\\.0$', '') as nin from found
+),
+pairs as (
+  select bvn, nin, count(*) as records from plain
+  where regexp_full_match(bvn, '22[0-9]{9}') and regexp_full_match(nin, '[0-9]{11}')
+    and bvn <> repeat(bvn[1], 11) and nin <> repeat(nin[1], 11)
+  group by bvn, nin
+),
+counted as (
+  select bvn, nin, count(*) over (partition by bvn) as nins_of_bvn, count(*) over (partition by nin) as bvns_of_nin,
+         records from pairs
+)
+select * from counted where nins_of_bvn > 1 or bvns_of_nin > 1
+"""

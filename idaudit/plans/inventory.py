@@ -87,6 +87,19 @@ def fields_by_company(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.fields_by_company(catalogue(spark, folder))
 
 
+def tables_by_company_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.tables_by_company_domain(catalogue(spark, folder))
+
+
+def types_by_company_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.types_by_company_domain(catalogue(spark, folder))
+
+
+def inventory_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Field names that the catalogue defines with different data types."""
+    return inventory.type_conflicts(catalogue(spark, folder))
+
+
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.filter_options(catalogue(spark, folder))
 
@@ -250,6 +263,25 @@ from data_inventory group by company, domain
 
 FIELDS_BY_COMPANY_SQL = "select company, count(field_name) as total_fields from data_inventory group by company"
 
+TABLES_BY_COMPANY_DOMAIN_SQL = """
+select company, domain, count(distinct table_name) as tables from data_inventory group by company, domain
+"""
+
+TYPES_BY_COMPANY_DOMAIN_SQL = """
+select company, domain, count(distinct data_type) as data_types from data_inventory group by company, domain
+"""
+
+INVENTORY_TYPE_CONFLICTS_SQL = """
+with typed as (
+  select field_name, lower(trim(data_type)) as data_type, company, table_name from data_inventory
+  where field_name is not null and data_type is not null
+)
+select field_name, data_type, count(*) as fields, count(distinct company) as companies,
+       count(distinct {'c': company, 't': table_name}) as tables
+from typed where field_name in (select field_name from typed group by 1 having count(distinct data_type) > 1)
+group by field_name, data_type
+"""
+
 FILTER_OPTIONS_SQL = """
 select distinct 'company' as column_name, company as value from data_inventory where company is not null
 union select distinct 'domain', domain from data_inventory where domain is not null

@@ -40,6 +40,7 @@ PAIRS = [
     (identity.national_id_validity_report, identity.NATIONAL_ID_VALIDITY_REPORT_SQL),
     (identity.id_column_matching, identity.ID_COLUMN_MATCHING_SQL),
     (identity.within_table_bvn_duplicates, identity.WITHIN_TABLE_BVN_DUPLICATES_SQL),
+    (identity.identity_conflicts, identity.IDENTITY_CONFLICTS_SQL),
     (identity.quality_null_counts, identity.QUALITY_NULL_COUNTS_SQL),
     (identity.hash_sensitive_columns, identity.HASH_SENSITIVE_COLUMNS_SQL),
     (identity.registrar_holder_type_breakdown, identity.REGISTRAR_HOLDER_TYPE_BREAKDOWN_SQL),
@@ -56,7 +57,8 @@ PAIRS = [
         "data_type_counts", "domain_counts", "relationship_presence", "inventory_stats_company_domain",
         "structure_by_entity_domain", "datatype_crosstab", "relationship_density", "nullable_melt",
         "fields_by_company", "filter_options", "relationship_edges_simple", "graph_nodes", "graph_edges",
-        "graph_metrics", "relationship_details", "target_field_lookup"]
+        "graph_metrics", "relationship_details", "target_field_lookup", "tables_by_company_domain",
+        "types_by_company_domain", "inventory_type_conflicts"]
 ] + [
     (getattr(profile, n), getattr(profile, n.upper() + "_SQL")) for n in [
         "profile_overview", "profile_variable_types", "profile_missing", "profile_distinct",
