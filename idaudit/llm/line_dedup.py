@@ -1,17 +1,16 @@
-"""Removing lines that repeat an earlier run of lines, found by winnowing.
-
-A window slides over the line hashes of each text and covers as many whole
-lines as it takes to reach ``WINDOW_CHARS`` characters.  The smallest hash of
-each window is a fingerprint, so any two runs of equal lines that are at
-least a window long share one: a long line is a window of its own, and
-short lines count only together.  Each fingerprint is matched with its first
-occurrence in the corpus, the match is extended over the short lines around
-it, and the later run is deleted.
+"""Removing lines that repeat an earlier run of lines.
+
+A run is as many whole lines in a row as it takes to reach ``WINDOW_CHARS``
+characters: a long line is a run of its own, and short lines count only
+together.  One run begins at each line and one ends at each, so that any
+longer stretch of lines is covered by the runs inside it.  Each run is
+matched as a whole with its first occurrence in the corpus, and the later one
+is deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idaudit.session import reliable_checkpoint
@@ -21,54 +20,52 @@ WINDOW_CHARS = 20
 
 
 def text_lines(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
-    """Lines that aren't blank, as hashes: ``id, version, at`` (place in the text), ``n`` (among these lines), ``code, chars``.
+    """Lines that aren't blank, as hashes: ``id, version, at`` (place in the text), ``code, chars``.
 
     ``version`` is a hash of the whole text, which tells rows with the same id apart.
     """
-    lines = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
-                         F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
-             .withColumn("line", F.trim("line")).filter("line <> ''")
-             .select("id", "version", "at", F.struct(F.xxhash64("line").alias("high"), F.hash("line").alias("low")).alias("code"),
-                     F.char_length("line").alias("chars")))
-    return lines.withColumn("n", F.row_number().over(Window.partitionBy("id", "version").orderBy("at")))
-
-
-def fingerprints(lines: DataFrame, window_chars: int) -> DataFrame:
-    """The smallest hash of every window, with the short lines before and after it, nearest first."""
-    text = Window.partitionBy("id", "version").orderBy("n")
-    short = F.when(F.col("chars") < window_chars, F.struct("n", "at", "code"))
-    # A line that reaches the window's size alone is always a fingerprint, so only short lines are left to extend over.
-    placed = (lines.withColumn("begin", F.sum("chars").over(text) - F.col("chars"))
-              .withColumn("total", F.sum("chars").over(Window.partitionBy("id", "version")))
-              .withColumn("before", F.reverse(F.collect_list(short).over(text.rowsBetween(-window_chars, -1))))
-              .withColumn("after", F.collect_list(short).over(text.rowsBetween(1, window_chars))))
-    window = Window.partitionBy("id", "version").orderBy("begin").rangeBetween(0, window_chars - 1)
-    least = F.min(F.struct("code", "n", "at", "before", "after")).over(window)
-    return (placed.withColumn("least", least).filter(F.col("total") - F.col("begin") >= window_chars)
-            .select("id", "version", "least.*").dropDuplicates(["id", "version", "n"]))
-
-
-def equal_run(side: str, step: int) -> Column:
-    """How many of the short lines on one side continue the match without a gap."""
-    return F.expr(f"""aggregate(zip_with({side}, first.{side}, (own, other) -> struct(own, other)), 0, (run, pair) -> if(
-        pair.own.code = pair.other.code and pair.own.n = n + {step} * (run + 1)
-        and pair.other.n = first.n + {step} * (run + 1), run + 1, run))""")
+    return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
+                        F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
+            .withColumn("line", F.trim("line")).filter("line <> ''")
+            .select("id", "version", "at", F.struct(F.xxhash64("line").alias("high"), F.hash("line").alias("low")).alias("code"),
+                    F.char_length("line").alias("chars")))
+
+
+def runs(lines: DataFrame, window_chars: int) -> DataFrame:
+    """The shortest runs of ``window_chars`` characters from each line on and up to each line.
+
+    Returns ``id, version, places`` (of the run's lines) and ``code`` (a hash of all of them).
+    """
+    text = Window.partitionBy("id", "version")
+    placed = (lines.withColumn("end", F.sum("chars").over(text.orderBy("at")))
+              .withColumn("begin", F.col("end") - F.col("chars")))
+    from_here = text.orderBy("begin").rangeBetween(0, window_chars - 1)
+    up_to_here = text.orderBy("end").rangeBetween(1 - window_chars, 0)
+    line = F.struct("at", "code")
+    # A run up to a line that would be too short without it also begins somewhere as the shortest, and counts there.
+    found = (placed.withColumns({"after": F.collect_list(line).over(from_here), "size": F.sum("chars").over(from_here)})
+             .withColumns({"before": F.collect_list(line).over(up_to_here), "size_before": F.sum("chars").over(up_to_here)})
+             .select("id", "version", F.explode(F.array(
+                 F.when(F.col("size") >= window_chars, F.col("after")),
+                 F.when(F.col("size_before") - F.col("chars") >= window_chars, F.col("before")))).alias("run"))
+             .filter("run is not null"))
+    return found.select("id", "version", F.col("run.at").alias("places"),
+                        F.struct(F.xxhash64("run.code").alias("high"), F.hash("run.code").alias("low")).alias("code"))
 
 
 def repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
                    window_chars: int = WINDOW_CHARS) -> DataFrame:
     """Places of the lines that repeat an earlier run: ``id, version, gone``, one row per text that has any."""
-    marks = fingerprints(text_lines(docs, text_col, id_col), window_chars)
+    found = runs(text_lines(docs, text_col, id_col), window_chars)
     # Written out so that the join can split a line that very many texts have.
     first = reliable_checkpoint(
-        marks.groupBy("code").agg(F.min(F.struct("id", "version", "n", "before", "after")).alias("first"),
+        found.groupBy("code").agg(F.min(F.struct("id", "version", "places")).alias("first"),
                                   F.count(F.lit(1)).alias("times")).filter("times > 1").drop("times"))
-    later = (marks.join(first, "code")
-             .filter("not (id <=> first.id and version = first.version and n = first.n)"))
-    places = F.concat(F.array("at"), F.expr("slice(before, 1, run_before).at"), F.expr("slice(after, 1, run_after).at"))
-    return (later.withColumns({"run_before": equal_run("before", -1), "run_after": equal_run("after", 1)})
-            .select("id", "version", places.alias("places"))
-            .groupBy("id", "version").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("gone")))
+    # A run that overlaps its first occurrence, as in a line repeated over and over, is no repeat yet.
+    later = (found.join(first, "code")
+             .filter("not (id <=> first.id and version = first.version and places[0] <= element_at(first.places, -1))"))
+    return (later.groupBy("id", "version")
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("gone")))
 
 
 def without_repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",

@@ -133,6 +133,17 @@ def test_repeated_lines_go(spark):
     assert got == {0: (texts[0], 0), 1: ("second\n\nz", 2), 2: ("", 2), 3: ("yes\nno", 0), 4: ("yes\nno", 0), 5: (None, 0)}
 
 
+def test_only_whole_runs_of_lines_are_repeats(spark):
+    short = [f"item {i}" for i in range(8)]
+    texts = [f"Yes.\nthe {i}th long line, which no other text has" for i in range(12)]
+    # Each line of the list occurs alone before the list does.
+    texts += [f"{line}\n{' '.join(words(i, 9))}" for i, line in enumerate(short)]
+    texts += ["\n".join(["menu of one text", *short]), "\n".join(["and of the next", *short, "end"])]
+    texts += ["\n".join(["ha"] * 12), "\n".join(["ho"] * 30)]
+    got = {r.doc_id: r.text for r in without_repeated_lines(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == [*texts[:-3], "and of the next\nend", texts[-2], "\n".join(["ho"] * 10)]
+
+
 def test_passages_are_found_and_clean_texts_left_alone(spark):
     passage = words(50, 70)
     fuzzy = [w if i % 25 else "other" for i, w in enumerate(passage, 1)]
