@@ -24,11 +24,14 @@ def text_lines(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
 
     ``version`` is a hash of the whole text, which tells rows with the same id apart.
     """
-    return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
-                        F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
-            .withColumn("line", F.trim("line")).filter("line <> ''")
-            .select("id", "version", "at", F.struct(F.xxhash64("line").alias("high"), F.hash("line").alias("low")).alias("code"),
-                    F.char_length("line").alias("chars")))
+    lines = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
+                         F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
+             .withColumn("line", F.trim("line")).filter("line <> ''")
+             .select("id", "version", "at", F.struct(F.xxhash64("line").alias("high"), F.hash("line").alias("low")).alias("code"),
+                     F.char_length("line").alias("chars")))
+    # Rows that repeat both id and text are one text, so each place counts once.
+    previous = F.lag("at").over(Window.partitionBy("id", "version").orderBy("at"))
+    return lines.withColumn("previous", previous).filter("not (at <=> previous)").drop("previous")
 
 
 def runs(lines: DataFrame, window_chars: int) -> DataFrame:

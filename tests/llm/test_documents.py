@@ -144,6 +144,12 @@ def test_only_whole_runs_of_lines_are_repeats(spark):
     assert [got[i] for i in range(len(texts))] == [*texts[:-3], "and of the next\nend", texts[-2], "\n".join(["ho"] * 10)]
 
 
+def test_equal_rows_keep_their_lines(spark):
+    texts = ["a line that stands in two equal rows\nand another one of more than 20 characters"] * 3
+    got = without_repeated_lines(documents(spark, texts, [1, 1, 2])).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, texts[0]), (1, texts[0]), (2, "")]
+
+
 def test_passages_are_found_and_clean_texts_left_alone(spark):
     passage = words(50, 70)
     fuzzy = [w if i % 25 else "other" for i, w in enumerate(passage, 1)]
