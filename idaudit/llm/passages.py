@@ -4,9 +4,10 @@ Seeds are six-word stretches.  Of every ``WINDOW`` neighbouring stretches the
 one with the smallest hash is taken, so equal passages have equal seeds.
 Each seed is matched with its first occurrence in the corpus, which gives
 one match for each place however often a passage repeats.  The matches of
-two documents are chained in order, with a cost for gaps, and the words
-around each chain are aligned to find where the passage begins and ends and
-how many of its words agree.
+two documents are chained in order, with a cost for gaps.  A chain may hold
+several passages, so the words around each match that no passage covers yet
+are aligned to find where its passage begins and ends and how many of its
+words agree.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ SEED_GAIN = 12.0
 BLOCK = 128
 # Changed words that an alignment steps over at once, and equal words that it needs to go on.
 MAX_CHANGE, RESUME = 24, 3
+# Marks the matches of a chain among the blocks of its two texts, which are sides 0 and 1.
+CHAIN = 2
 
 
 def text_words(column: pa.Array) -> Iterator[np.ndarray]:
@@ -120,12 +123,12 @@ def _chain_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i, chain in enumerate(chains([(m["at"], m["source_at"]) for m in matches])):
                 if i == 0 or chain[-1][0] + SEED_WORDS - chain[0][0] >= MIN_CHAIN:
                     rows.append(row)
-                    spans.append((*chain[len(chain) // 2], chain[0][0], chain[-1][0], chain[0][1], chain[-1][1]))
-        columns = zip(*spans) if spans else [[]] * 6
+                    spans.append((*chain[0], *chain[-1], np.array(chain, "<i4").tobytes()))
+        columns = zip(*spans) if spans else [[]] * 5
         yield pa.RecordBatch.from_pydict(
             {c: batch.column(c).take(pa.array(rows, pa.int64())) for c in ("id", "source_id")}
-            | {c: pa.array(x, pa.int32()) for c, x in zip(
-                ("at", "source_at", "begin", "end", "source_begin", "source_end"), columns)})
+            | {c: pa.array(x, pa.binary() if c == "chain" else pa.int32()) for c, x in zip(
+                ("at", "source_at", "end", "source_end", "chain"), columns)})
 
 
 def extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
@@ -152,24 +155,39 @@ def extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
         i, j = i + int(di), j + int(dj)
 
 
+def chain_passages(words: np.ndarray, source: np.ndarray, chain: np.ndarray) -> list[tuple[int, int, int, int, float]]:
+    """All passages along a chain: first word and number of words in each text, and the share that agrees."""
+    found: list[tuple[int, int, int, int, float]] = []
+    covered = 0
+    for at, source_at in chain.tolist():
+        if at < covered:
+            continue
+        before, source_before, equal = extend(words[:at][::-1], source[:source_at][::-1])
+        after, source_after, more = extend(words[at:], source[source_at:])
+        covered = at + max(after, 1)
+        length = max(before + after, source_before + source_after)
+        if before + after >= MIN_WORDS and equal + more >= MIN_LIKENESS * length:
+            # Backwards, the alignment may step over a change that stopped it before: then this passage holds the last ones.
+            while found and found[-1][0] >= at - before:
+                found.pop()
+            found.append((at - before, before + after, source_at - source_before, source_before + source_after,
+                          (equal + more) / length))
+    return found
+
+
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, found = [], []
-        for row, (at, source_at, blocks) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("at", "source_at", "blocks")))):
-            sides = []
-            for side, place in ((0, at), (1, source_at)):
+        for row, blocks in enumerate(batch.column("blocks").to_pylist()):
+            sides, first = [], []
+            for side in (0, 1):
                 own = sorted((x["block"], x["words"]) for x in blocks if x["side"] == side)
-                words = np.frombuffer(b"".join(w for _, w in own), "<u2")
-                begin = place - own[0][0] * BLOCK
-                sides.append((words[:begin][::-1], words[begin:]))
-            (left, right), (source_left, source_right) = sides
-            before, source_before, equal = extend(left, source_left)
-            after, source_after, more = extend(right, source_right)
-            length = max(before + after, source_before + source_after)
-            if before + after >= MIN_WORDS and equal + more >= MIN_LIKENESS * length:
+                sides.append(np.frombuffer(b"".join(w for _, w in own), "<u2"))
+                first.append(own[0][0] * BLOCK)
+            chain = np.frombuffer(next(x["words"] for x in blocks if x["side"] == CHAIN), "<i4").reshape(-1, 2)
+            for at, n, source_at, source_n, agree in chain_passages(*sides, chain - first):
                 rows.append(row)
-                found.append((at - before, before + after, source_at - source_before, source_before + source_after,
-                              (equal + more) / length))
+                found.append((at + first[0], n, source_at + first[1], source_n, agree))
         columns = list(zip(*found)) if found else [[]] * 5
         yield pa.RecordBatch.from_pydict(
             {c: batch.column(c).take(pa.array(rows, pa.int64())) for c in ("id", "source_id")}
@@ -201,8 +219,8 @@ def repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str = "do
                     (F.max("at") - F.min("at") + SEED_WORDS).alias("reach"))
                .filter(F.col("reach") >= MIN_CHAIN).drop("reach"))
     found = reliable_checkpoint(
-        matches.mapInArrow(_chain_pairs, f"id {id_type}, source_id {id_type}, at int, source_at int, begin int, "
-                                         "end int, source_begin int, source_end int"))
+        matches.mapInArrow(_chain_pairs, f"id {id_type}, source_id {id_type}, at int, source_at int, end int, "
+                                         "source_end int, chain binary"))
 
     def sides(own: str, begin: str, end: str, side: int) -> DataFrame:
         return found.select("id", "source_id", "at", "source_at", F.lit(side).alias("side"), F.col(own).alias("of"),
@@ -211,8 +229,11 @@ def repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str = "do
 
     blocks = texts.mapInArrow(_blocks, f"id {id_type}, block int, words binary").withColumnRenamed("id", "of")
     aligned = reliable_checkpoint(
-        sides("id", "begin", "end", 0).unionByName(sides("source_id", "source_begin", "source_end", 1))
-        .join(blocks, ["of", "block"]).groupBy("id", "source_id", "at", "source_at")
+        sides("id", "at", "end", 0).unionByName(sides("source_id", "source_at", "source_end", 1))
+        .join(blocks, ["of", "block"]).drop("of")
+        .unionByName(found.select("id", "source_id", "at", "source_at", F.lit(CHAIN).alias("side"), F.lit(0).alias("block"),
+                                  F.col("chain").alias("words")))
+        .groupBy("id", "source_id", "at", "source_at")
         .agg(F.collect_list(F.struct("side", "block", "words")).alias("blocks"))
         .mapInArrow(_align, f"id {id_type}, source_id {id_type}, first_word long, n_words long, source_word long, "
                             "source_words long, likeness double"))

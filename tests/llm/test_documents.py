@@ -161,6 +161,14 @@ def test_passages_are_found_and_clean_texts_left_alone(spark):
     assert repeated_passages(odd_documents(spark)).count() == 0
 
 
+def test_all_passages_of_two_documents_are_found(spark):
+    header, fragment, footer = words(1, 80), words(2, 30), words(3, 120)
+    texts = [" ".join(header + words(10 + i, 60) + fragment + words(20 + i, 70) + footer) for i in range(2)]
+    got = repeated_passages(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words, r.source_id, r.source_word) for r in got) == [
+        (i, at, n, 0, at) for i in range(2) for at, n in ((0, 80), (240, 120))]
+
+
 def test_chains_rise_in_both_texts():
     found = chains([(i, i + 100) for i in range(0, 50, 5)] + [(7, 3), (500, 120)])
     assert found[0] == [(i, i + 100) for i in range(0, 50, 5)] and sum(map(len, found)) == 12
