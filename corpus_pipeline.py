@@ -32,8 +32,8 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    dropped = near_dedup.near_duplicates(docs).filter("not kept").select("doc_id").distinct()
+    """Keep one document of each group of near duplicates, which are linked by a similarity of 0.8 or more."""
+    dropped = near_dedup.near_duplicates(docs, similarity=80).filter("not kept").select("doc_id").distinct()
     return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -101,7 +101,8 @@ def test_mixture_meets_targets(spark):
     assert mixed_rows(docs).count() == sum(r.passes for r in got)
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("similarity", [85, 80])
+def test_near_duplicates_match_brute_force(spark, similarity):
     texts = []
     for group in range(6):
         base = words(group, 200)
@@ -118,14 +119,23 @@ def test_near_duplicates_match_brute_force(spark):
     root = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]):
                 low, high = sorted((root[a], root[b]))
                 root = [low if x == high else x for x in root]
-    got = {r.doc_id: r for r in near_duplicates(documents(spark, texts)).collect()}
+    got = {r.doc_id: r for r in near_duplicates(documents(spark, texts), similarity=similarity).collect()}
     assert [got[i].component_id for i in range(len(texts))] == root
     assert [got[i].n_shingles for i in range(len(texts))] == [len(x) for x in sets]
 
 
+def test_the_least_similarity_can_be_set(spark):
+    base = words(1, 200)
+    # Four changes leave 176 of 196 shingles, so 176 of 216 in all: 0.81.
+    texts = [" ".join(base), " ".join(f"x{i}" if i in (20, 60, 100, 140) else w for i, w in enumerate(base))]
+    docs = documents(spark, texts)
+    assert near_duplicates(docs, similarity=80).filter("kept").count() == 1
+    assert near_duplicates(docs, similarity=85).filter("kept").count() == 2
+
+
 def test_repeated_lines_go(spark):
     line = "a line that many documents have in common"
     texts = [f"first\n{line}\nx\ny", f"second\n\n{line}\nx\nz", f"{line}\n{line}", "yes\nno", "yes\nno", None]
