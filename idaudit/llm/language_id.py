@@ -6,7 +6,9 @@ each text.  Texts are described by their kernel values with a set of
 landmark texts (Nyström's approximation), on which one ridge regression per
 language is fitted.  The kernel is a product of presence vectors, so
 landmarks and regressions fold into one weight matrix, and a batch of texts
-is scored by a single matrix product.
+is scored by a single matrix product.  The sums that the regressions need are
+added up in Spark tasks, so that only one system as large as the number of
+landmarks is solved in one place.
 """
 
 from __future__ import annotations
@@ -20,14 +22,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idaudit.llm.textarrays import text_slices
+from idaudit.session import reliable_checkpoint
 from idaudit.sources.tables import read_table
 
 LONGEST = 4
 DIMENSIONS = 1 << 14
-# Bounds of what the model is fitted on: texts and landmarks per language, and languages.
+# Bounds of what the model is fitted on: texts and landmarks per language, landmarks in all, and languages.
 TEXTS_PER_LANGUAGE = 400
 LANDMARKS_PER_LANGUAGE = 100
+MAX_LANDMARKS = 2000
 MAX_LANGUAGES = 200
+# Tasks that add up the sums; each sends a square matrix of the landmarks' size.
+FIT_TASKS = 8
 RIDGE = 0.01
 UNDETERMINED = "und"
 _ROWS = 128
@@ -69,26 +75,65 @@ def scaled(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt(np.maximum(vectors.sum(axis=1, keepdims=True, dtype=np.float32), 1))
 
 
-def fit_weights(bits: np.ndarray, labels: np.ndarray) -> LanguageModel:
+def unpacked(bits: list[bytes]) -> np.ndarray:
+    """Scaled presence vectors from rows that hold eight places to a byte."""
+    return scaled(np.unpackbits(np.frombuffer(b"".join(bits), np.uint8).reshape(len(bits), -1), axis=1).astype(np.float32))
+
+
+def kernel_sums(rows: DataFrame, landmarks: list[bytes], languages: list[str]) -> np.ndarray:
+    """Sums over all texts (``lang, bits``) of what each landmark's kernel value makes with those of the others and with the languages."""
+    width = len(landmarks) + len(languages)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, number = unpacked(landmarks).T, {x: i for i, x in enumerate(languages)}
+        sums = np.zeros((len(landmarks), width))
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS):
+                part = batch.slice(first, _ROWS)
+                kernel = (unpacked(part.column("bits").to_pylist()) @ marks).astype(np.float64)
+                wanted = np.eye(len(languages))[[number[x] for x in part.column("lang").to_pylist()]]
+                sums += kernel.T @ np.hstack([kernel, wanted])
+        yield from (pa.RecordBatch.from_pydict({"mark": pa.array([i], pa.int32()), "sums": pa.array([row.tobytes()], pa.binary())})
+                    for i, row in enumerate(sums))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for mark, row in zip(batch.column("mark").to_pylist(), batch.column("sums")):
+                merged[mark] = merged.get(mark, 0) + np.frombuffer(row.as_buffer())
+        for mark, row in merged.items():
+            yield pa.RecordBatch.from_pydict({"mark": pa.array([mark], pa.int32()), "sums": pa.array([row.tobytes()], pa.binary())})
+
+    sums = np.zeros((len(landmarks), width))
+    for row in (rows.select("lang", "bits").repartition(FIT_TASKS).mapInArrow(add_up, "mark int, sums binary")
+                .repartition("mark").mapInArrow(merge, "mark int, sums binary").toLocalIterator()):
+        sums[row.mark] = np.frombuffer(row.sums)
+    return sums
+
+
+def fit_weights(rows: DataFrame) -> LanguageModel:
     """Fit one-versus-rest kernel ridge regressions on the first landmarks of each language.
 
-    ``bits`` holds presence vectors, eight places to a byte.  They are widened
-    in blocks, so that only the landmarks are held as numbers.
+    ``rows`` holds ``place, lang`` and ``bits``: presence vectors, eight places to a byte.
     """
-    def vectors(packed: np.ndarray) -> np.ndarray:
-        return scaled(np.unpackbits(packed, axis=1).astype(np.float32))
-
-    languages = sorted(set(labels))
-    marks = np.concatenate([np.flatnonzero(labels == x)[:LANDMARKS_PER_LANGUAGE] for x in languages])
-    landmarks = vectors(bits[marks])
-    kernel = np.concatenate([vectors(bits[i:i + _ROWS]) @ landmarks.T for i in range(0, len(bits), _ROWS)])
-    values, axes = np.linalg.eigh(kernel[marks].astype(np.float64))
+    languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
+    if not languages:
+        return LanguageModel([], np.zeros((DIMENSIONS, 0), np.float32))
+    each = max(1, min(LANDMARKS_PER_LANGUAGE, MAX_LANDMARKS // len(languages)))
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("place", "bits"))
+    marks = [bytes(r.bits) for r in rows.withColumn("first", first).filter(F.col("first") <= each)
+             .orderBy("lang", "first").select("bits").collect()]
+    sums = kernel_sums(rows, marks, languages)
+    blocks = [marks[i:i + _ROWS] for i in range(0, len(marks), _ROWS)]
+    # Widened block by block, so that the landmarks are never all held as numbers here.
+    kernel = np.block([[unpacked(a) @ unpacked(b).T for b in blocks] for a in blocks]).astype(np.float64)
+    values, axes = np.linalg.eigh(kernel)
     solid = values > 1e-6 * values.max()
     root = axes[:, solid] / np.sqrt(values[solid])
-    features = kernel.astype(np.float64) @ root
-    wanted = (labels[:, None] == np.array(languages)).astype(np.float64)
-    fitted = np.linalg.solve(features.T @ features + RIDGE * np.eye(features.shape[1]), features.T @ wanted)
-    return LanguageModel(languages, (landmarks.T @ (root @ fitted)).astype(np.float32))
+    squares = root.T @ sums[:, :len(marks)] @ root
+    fitted = root @ np.linalg.solve(squares + RIDGE * np.eye(len(squares)), root.T @ sums[:, len(marks):])
+    weights = sum(unpacked(b).T @ fitted[i * _ROWS:(i + 1) * _ROWS].astype(np.float32) for i, b in enumerate(blocks))
+    return LanguageModel(languages, weights)
 
 
 def has_letter(text: Column) -> Column:
@@ -120,13 +165,11 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_
             yield pa.RecordBatch.from_pydict({"place": batch.column("place"), "lang": batch.column("lang"),
                                               "bits": pa.array(bits, pa.binary())})
 
-    rows = (chosen.select(F.xxhash64(id_col).alias("place"), F.lower(text_col).alias("text"),
-                          F.col(lang_col).alias("lang"))
-            .mapInArrow(pack, "place long, lang string, bits binary").toPandas().sort_values(["place", "lang"]))
-    if rows.empty:
-        return LanguageModel([], np.zeros((DIMENSIONS, 0), np.float32))
-    bits = np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(len(rows), -1)
-    return fit_weights(bits, rows["lang"].to_numpy(str))
+    rows = reliable_checkpoint(
+        chosen.select(F.xxhash64(id_col).alias("place"), F.lower(text_col).alias("text"),
+                      F.col(lang_col).cast("string").alias("lang"))
+        .mapInArrow(pack, "place long, lang string, bits binary"))
+    return fit_weights(rows)
 
 
 def predicted_language(model: LanguageModel, text: Column) -> Column:

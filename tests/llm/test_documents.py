@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from idaudit.llm import language_id
 from idaudit.llm.components import connected_components
 from idaudit.llm.exact_dedup import exact_duplicates
 from idaudit.llm.fingerprints import edited_fingerprints, fingerprint, likeness
@@ -204,6 +205,17 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert n > 200 and right > 0.97
 
 
+def test_many_languages_share_the_landmarks(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_LANDMARKS", 60)
+    # Made-up languages, each with its own words.
+    rows = [(n, " ".join(random.Random(n).choices(words(n % 30, 40), k=30)), f"l{n % 30}") for n in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sizes, sums = [], language_id.kernel_sums
+    monkeypatch.setattr(language_id, "kernel_sums", lambda *a: sizes.append(len(a[1])) or sums(*a))
+    got = predict_languages(docs).join(docs, "doc_id").filter("held_out")
+    assert got.filter("lang = lang_pred").count() > 0.95 * got.count() > 100 and sizes == [60]
+
+
 def test_parities_never_differ_more_than_the_sets():
     rng = np.random.default_rng(5)
     for shared, own in ((0, 1), (40, 3), (3000, 500), (0, 5000)):
