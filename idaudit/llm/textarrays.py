@@ -63,10 +63,13 @@ _POWERS = _powers(BLOCK_BYTES, int(_BASE))
 _INVERSES = _powers(BLOCK_BYTES, pow(int(_BASE), -1, 2**64))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray,
-               cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Begins and ends of all words in a slice of texts; ``cuts`` marks bytes that begin another word."""
-    word = ~_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None,
+               separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Begins and ends of all words in a slice of texts; ``cuts`` marks bytes that begin another word.
+
+    ``separators`` tells for each of the 256 bytes whether it stands between words.
+    """
+    word = ~separators[data]
     begins = word.copy()
     begins[1:] &= ~word[:-1]
     if cuts is not None:
@@ -94,9 +97,10 @@ def span_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.nd
     return mix64(out)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each text the index of its first word (one more at the end)."""
-    begins, ends = word_spans(data, offsets)
+    begins, ends = word_spans(data, offsets, separators=separators)
     return span_hashes(data, begins, ends), np.searchsorted(begins, offsets)
 
 
@@ -109,6 +113,14 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix64(total)
 
 
+def shingle_hashes_at(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The ``shingle_hashes`` of the stretches that begin at ``starts`` only."""
+    total = np.zeros(len(starts), np.uint64)
+    for k in range(size):
+        total += words[starts + k] * _SHINGLE_POWERS[k]
+    return mix64(total)
+
+
 def shingle_sets(column: pa.Array, size: int = WORDS_PER_SHINGLE) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of its ``size``-word shingles.
 
