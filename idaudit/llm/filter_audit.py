@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from idaudit.llm.textarrays import text_slices, word_spans
-from idaudit.operators.numbering import number_keys
 from idaudit.session import reliable_checkpoint
 from idaudit.sources.tables import read_table
 
@@ -33,12 +32,16 @@ CONDITIONS = {
     "E": "repeated",
 }
 SYMBOLS = "[#$%&*|]"
+# Text in a shard of the matrix.
+SHARD_BYTES = 1 << 24
+# The dictionary numbers its words in so many parts at once.
+PARTS = 1 << 16
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shards of the matrix with their own word numbers, one row each."""
     for batch in batches:
-        for row, data, offsets in text_slices(batch.column("text")):
+        for row, data, offsets in text_slices(batch.column("text"), SHARD_BYTES):
             begins, ends = word_spans(data, offsets)
             ends_packed = np.concatenate([[0], np.cumsum(ends - begins)]).astype(np.int32)
             in_word = np.zeros(len(data) + 1, np.int8)
@@ -53,7 +56,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({
                 "rows": _one_row(batch.column("row").slice(row, len(offsets) - 1)),
                 "starts": _one_row(pa.array(np.searchsorted(cells, np.arange(len(offsets)) * width).astype(np.int32))),
-                "columns": _one_row(pa.array((cells % width).astype(np.int64))),
+                "columns": _one_row(pa.array((cells % width).astype(np.int32))),
                 "counts": _one_row(pa.array(counts.astype(np.int32))),
                 "words": _one_row(encoded.dictionary)})
 
@@ -62,19 +65,15 @@ def _one_row(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _number_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _number_columns(shard: pa.Table, words: pa.Table) -> pa.Table:
     """Put the numbers of the dictionary in place of those of the shard."""
-    for batch in batches:
-        for i in range(len(batch)):
-            shard = batch.slice(i, 1)
-            starts, columns, counts, numbers = (shard.column(c).flatten().to_numpy()
-                                                for c in ("starts", "columns", "counts", "numbers"))
-            columns = numbers[columns] if len(columns) else columns
-            row = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-            order = np.lexsort((columns, row))
-            yield pa.RecordBatch.from_pydict({
-                "rows": shard.column("rows"), "starts": shard.column("starts"),
-                "columns": _one_row(pa.array(columns[order])), "counts": _one_row(pa.array(counts[order]))})
+    starts, columns, counts = (shard.column(c).combine_chunks().flatten().to_numpy() for c in ("starts", "columns", "counts"))
+    numbers = np.zeros(len(words), np.int64)
+    numbers[words.column("at").to_numpy()] = words.column("number").to_numpy()
+    columns = numbers[columns]
+    order = np.lexsort((columns, np.repeat(np.arange(len(starts) - 1), np.diff(starts))))
+    return pa.table({"rows": shard.column("rows"), "starts": shard.column("starts"),
+                     "columns": _one_row(pa.array(columns[order])), "counts": _one_row(pa.array(counts[order]))})
 
 
 def document_term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -84,23 +83,25 @@ def document_term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     one row per shard in compressed sparse row form: ``rows`` (the ``row``
     values of its documents, in order), ``starts`` (where each document begins
     in the next two lists, and their end), ``columns`` (numbers of the words)
-    and ``counts``.  The dictionary has ``word`` (UTF-8) and ``number``, from 0
-    on in order of the words.  Null texts have no words.
+    and ``counts``.  The dictionary has ``word`` (UTF-8) and ``number``, which
+    is the same for the same words.  Null texts have no words.
     """
     rows = StructField("rows", ArrayType(docs.schema["row"].dataType))
-    matrix = StructType([rows, StructField("starts", ArrayType(IntegerType())), StructField("columns", ArrayType(LongType())),
-                         StructField("counts", ArrayType(IntegerType()))])
+    starts, counts = (StructField(c, ArrayType(IntegerType())) for c in ("starts", "counts"))
     shards = reliable_checkpoint(
-        docs.select("row", "text").mapInArrow(_count_words, StructType([*matrix.fields, StructField("words", ArrayType(BinaryType()))]))
+        docs.select("row", "text")
+        .mapInArrow(_count_words, StructType([rows, starts, StructField("columns", ArrayType(IntegerType())), counts,
+                                              StructField("words", ArrayType(BinaryType()))]))
         .withColumn("shard", F.monotonically_increasing_id()))
-    dictionary = number_keys(shards.select(F.explode("words").alias("word")).distinct().withColumn("one", F.lit(1)),
-                             ["word"], "one", "number").select("word", (F.col("number") - 1).alias("number"))
-    numbers = (shards.select("shard", F.posexplode("words").alias("at", "word")).join(dictionary, "word")
-               .groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("at", "number")))["number"].alias("numbers")))
-    numbered = (shards.drop("words").join(numbers, "shard", "left")
-                .withColumn("numbers", F.coalesce("numbers", F.array().cast("array<long>")))
-                .select(*matrix.names, "numbers").mapInArrow(_number_columns, matrix))
-    return numbered, dictionary
+    # A word's number follows from its rank in its part, so it can be worked out again after a failure.
+    words = (shards.select("shard", F.posexplode("words").alias("at", "word"))
+             .withColumn("part", F.pmod(F.xxhash64("word"), F.lit(PARTS)))
+             .withColumn("number", F.col("part") + PARTS * (F.dense_rank().over(
+                 Window.partitionBy("part").orderBy("word")) - 1).cast("long")))
+    matrix = (shards.drop("words").groupBy("shard").cogroup(words.select("shard", "at", "number").groupBy("shard"))
+              .applyInArrow(_number_columns, StructType([
+                  shards.schema["rows"], starts, StructField("columns", ArrayType(LongType())), counts])))
+    return matrix, words.select("word", "number").distinct()
 
 
 def _sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

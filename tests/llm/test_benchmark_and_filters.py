@@ -84,8 +84,9 @@ def test_matrix_holds_every_word_of_every_document(spark):
     texts = ODD + [" ".join(random.Random(i).choices("abcdefgh", k=i)) for i in range(60)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "row int, text string").repartition(5)
     matrix, dictionary = document_term_matrix(docs)
-    word = {r.number: bytes(r.word).decode() for r in dictionary.collect()}
-    assert sorted(word) == list(range(len(word)))
+    rows = dictionary.collect()
+    word = {r.number: bytes(r.word).decode() for r in rows}
+    assert len(word) == len(set(word.values())) == len(rows)
     got = {}
     for shard in matrix.collect():
         for i, row in enumerate(shard.rows):
