@@ -215,3 +215,41 @@ def monotonic(df: DataFrame, names: Sequence[str], order_col: str = "line_no") -
                       ((F.col("_down") == 0) & ~flat).alias("strictly_increasing"),
                       (F.col("_up") == 0).alias("decreasing"),
                       ((F.col("_up") == 0) & ~flat).alias("strictly_decreasing"))
+
+
+def compare(first: DataFrame, second: DataFrame, leave_out: Sequence[str] = ("line_no",)) -> DataFrame:
+    """How far the values of each column that two tables share differ.
+
+    Returns per column: the shares of nulls, the distinct values of each table
+    and those ``common`` to both, and ``distance``, half the sum of the
+    absolute differences between the values' shares of rows (0: the same
+    distribution, 1: nothing in common).  A null counts as one more value
+    there.  Shares of a table without rows are null.
+
+    Both tables are counted together in one pass over ``(column, value)``.
+    """
+    names = [c for c in first.columns if c in second.columns and c not in leave_out]
+    if not names:
+        return first.sparkSession.createDataFrame([], "column string, first_missing double, second_missing double, "
+                                                      "first_distinct bigint, second_distinct bigint, common_values bigint, "
+                                                      "distance double")
+
+    def stacked(df: DataFrame, side: int) -> DataFrame:
+        return (long_form(df, names, lambda c: q(c).cast("string"))
+                .select("column", "value", F.lit(1 - side).alias("in_first"), F.lit(side).alias("in_second")))
+
+    counts = (stacked(first, 0).unionByName(stacked(second, 1)).groupBy("column", "value")
+              .agg(F.sum("in_first").alias("a"), F.sum("in_second").alias("b")))
+    rows_a, rows_b = (df.agg(F.count(F.lit(1)).cast("double")).scalar() for df in (first, second))
+    share_a, share_b = (F.col(c) / F.when(F.col(rows) > 0, F.col(rows)) for c, rows in (("a", "rows_a"), ("b", "rows_b")))
+    present = F.col("value").isNotNull()
+    found = (counts.withColumns({"rows_a": rows_a, "rows_b": rows_b}).groupBy("column")
+             .agg(F.coalesce(F.sum(F.when(~present, share_a)), F.max(share_a * 0)).alias("first_missing"),
+                  F.coalesce(F.sum(F.when(~present, share_b)), F.max(share_b * 0)).alias("second_missing"),
+                  F.count_if(present & (F.col("a") > 0)).alias("first_distinct"),
+                  F.count_if(present & (F.col("b") > 0)).alias("second_distinct"),
+                  F.count_if(present & (F.col("a") > 0) & (F.col("b") > 0)).alias("common_values"),
+                  (F.sum(F.abs(share_a - share_b)) / 2).alias("distance")))
+    named = first.sparkSession.createDataFrame([(c,) for c in names], "column string")
+    return (named.join(found, "column", "left")
+            .na.fill(0, ["first_distinct", "second_distinct", "common_values"]))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idaudit.functions.combos import check_names, explode_submasks, mask_label, mask_size
@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 REPORT_TYPES = {"NIN": "NIN", "PASSPORT": "Passport", "DRIVERS_LICENSE": "Driver License"}
 TRUSTEES_ENTITY = "trustees"
 TRUSTEES_RANK = 2
+# The same parties before they are merged with the traditional trustees.
+DIGITAL_TRUSTEES = "trustees-digital"
 
 
 def typed_records(spark: SparkSession, folder: str, id_types: list[str] | None = None,
@@ -216,6 +218,55 @@ def misfiled_ids(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("id_type", "entity", "valid_as").agg(F.count(F.lit(1)).alias("records")))
 
 
+def nin_repair_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """NINs damaged by a known export fault, with the NINs held elsewhere that fit.
+
+    Faults: ``float_suffix`` (a trailing '.0'), ``lost_digit`` (the first of
+    the eleven digits is gone) and ``scientific`` (rounded to E notation, so
+    every NIN within half a unit of the last shown digit fits).  Returns one
+    row per damaged record: ``entity, customer_id, raw_value, fault,
+    candidates`` (number of held NINs that fit) and ``repaired``: the digits
+    themselves for a suffix, else the only candidate.
+
+    Each held NIN is listed under every key that one of the faults would leave
+    of it, so damaged values find theirs by equality and not by comparing ranges.
+    """
+    documents = (read_table(spark, folder, "trustees_digital", infer_types=False).filter("identification_type = 'NIN'")
+                 .select(F.lit(DIGITAL_TRUSTEES).alias("entity"), F.col("platformuserid").cast("string").alias("customer_id"),
+                         F.col("identification_number").cast("string").alias("raw_value")))
+    records = (typed_records(spark, folder, ["NIN"]).select("entity", "customer_id", F.col("raw").alias("raw_value"))
+               .unionByName(documents).withColumn("value", F.replace("raw_value", F.lit(" "), F.lit(""))))
+    value = F.col("value")
+    fault = (F.when(value.rlike(r"\A[0-9]{11}\.0\z"), "float_suffix").when(value.rlike(r"\A[0-9]{10}(\.0)?\z"), "lost_digit")
+             .when(value.rlike(r"\A[0-9](\.[0-9]+)?[Ee]\+?10\z"), "scientific"))
+    # Digits shown after the point; those beyond the tenth are fractions of a NIN, so one fits only if they are all 0.
+    shown = F.regexp_replace(F.regexp_extract("value", r"\A[0-9]\.?([0-9]*)", 1), r"\A([0-9]{10})0+\z", "$1")
+    damaged = records.withColumn("fault", fault).filter("fault is not null").withColumn(
+        "key", F.when(F.col("fault") == "float_suffix", F.concat(F.lit("= "), F.substring("value", 1, 11)))
+        .when(F.col("fault") == "lost_digit", F.concat(F.lit("- "), F.substring("value", 1, 10)))
+        .otherwise(F.concat(F.char_length(shown).cast("string"), F.lit(" "), F.substring("value", 1, 1), shown)))
+    held = records.filter(value.rlike(r"\A[0-9]{11}\z")).select(value.alias("nin")).distinct()
+
+    def rounded(places: Column) -> Column:
+        """Both ways to round a NIN to so many digits after the first; they differ only if it lies halfway."""
+        unit = F.pow(F.lit(10), 10 - places).cast("long")
+        twice = F.col("nin").cast("long") * 2 + unit
+        up = F.floor(twice / (unit * 2)).cast("long")
+        return F.transform(F.array_distinct(F.array(up, F.when(twice % (unit * 2) == 0, up - 1).otherwise(up))), lambda x: F.concat(
+            places.cast("string"), F.lit(" "), F.lpad(x.cast("string"), F.greatest(places + 1, F.char_length(x.cast("string"))), F.lit("0"))))
+
+    keys = F.concat(F.array(F.concat(F.lit("= "), "nin"), F.concat(F.lit("- "), F.substring("nin", 2, 10))),
+                    F.flatten(F.transform(F.sequence(F.lit(0), F.lit(10)), rounded)))
+    # Only keys that some damaged value has are counted; their number of records tells the join which are frequent.
+    fits = (damaged.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+            .join(held.select("nin", F.explode(keys).alias("key")), "key", "left")
+            .groupBy("key").agg(F.first("records").alias("records"), F.count("nin").alias("candidates"), F.min("nin").alias("only")))
+    return (split_hot_join(damaged, fits, ["key"], "records")
+            .select("entity", "customer_id", "raw_value", "fault", "candidates",
+                    F.when(F.col("fault") == "float_suffix", F.substring("value", 1, 11))
+                    .when(F.col("candidates") == 1, F.col("only")).alias("repaired")))
+
+
 def multi_id_overlap_all_types(spark: SparkSession, folder: str) -> DataFrame:
     """For every ID type in the registry: shared-ID counts of every combination of its
     report entities, zeros kept."""

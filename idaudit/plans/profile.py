@@ -171,6 +171,12 @@ def profile_alerts(spark, folder, name=DEFAULT_TABLE):
     return assemble.alerts(_t(spark, folder, name))
 
 
+def table_profile_comparison(spark: SparkSession, folder: str, first: str = "asset_customers",
+                             second: str = "trustees_traditional") -> DataFrame:
+    """Where the content of two exports of the same layout differs, column by column."""
+    return table.compare(*(read_table(spark, folder, name, infer_types=False) for name in (first, second)))
+
+
 def profile_variables(spark, folder, name=DEFAULT_TABLE):
     """One row per variable joining every per-column statistic."""
     return assemble.variables(_t(spark, folder, name))
@@ -452,3 +458,23 @@ select column_a, column_b, coalesce(n, 0)::bigint as n,
                       / (least(k - power(k - 1, 2) / (n - 1), r - power(r - 1, 2) / (n - 1)) - 1)) end as v
 from pairs where usable
 """
+
+
+_COMPARED = ("cust_aid", "customer_bvn", "id_number", "gender", "occupation", "account_officer")
+
+TABLE_PROFILE_COMPARISON_SQL = "with sizes as (select (select count(*) from asset_customers) as n1, " \
+    "(select count(*) from trustees_traditional) as n2)," + """
+counts as (
+  select "column", value, count(*) filter (where side = 1) as a, count(*) filter (where side = 2) as b from (
+""" + " union all ".join(f"select '{c}' as \"column\", {c} as value, {side} as side from {table}"
+                         for c in _COMPARED for side, table in ((1, "asset_customers"), (2, "trustees_traditional"))) + """
+  ) group by "column", value
+)
+select "column", coalesce(sum(a / n1) filter (where value is null), 0) as first_missing,
+       coalesce(sum(b / n2) filter (where value is null), 0) as second_missing,
+       count(*) filter (where value is not null and a > 0) as first_distinct,
+       count(*) filter (where value is not null and b > 0) as second_distinct,
+       count(*) filter (where value is not null and a > 0 and b > 0) as common_values,
+       sum(abs(a / n1 - b / n2)) / 2 as distance
+from counts, sizes group by "column"
+"""

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from idaudit.plans import cross_entity, hashed, identity, inventory, multi_id, profile
+from idaudit.plans import cross_entity, customers, hashed, identity, inventory, multi_id, profile
 from oracle import assert_same
 
 PAIRS = [
@@ -26,6 +26,8 @@ PAIRS = [
     (cross_entity.missing_ids_per_entity, cross_entity.MISSING_IDS_PER_ENTITY_SQL),
     (cross_entity.bvn_format_issues, cross_entity.BVN_FORMAT_ISSUES_SQL),
     (cross_entity.bvn_repair_candidates, cross_entity.BVN_REPAIR_CANDIDATES_SQL),
+    (customers.missing_bvn_recovery, customers.MISSING_BVN_RECOVERY_SQL),
+    (customers.flagged_customers, customers.FLAGGED_CUSTOMERS_SQL),
     (hashed.hashed_file_quality, hashed.HASHED_FILE_QUALITY_SQL),
     (cross_entity.detail_by_id, cross_entity.DETAIL_BY_ID_SQL),
     (cross_entity.quality_duplicates_in_entity, cross_entity.QUALITY_DUPLICATES_IN_ENTITY_SQL),
@@ -65,7 +67,8 @@ PAIRS = [
         "profile_value_counts", "profile_numeric", "profile_quantiles", "profile_mad", "profile_histogram",
         "profile_interactions", "profile_monotonic", "profile_text", "profile_words", "profile_datetime",
         "profile_boolean", "profile_correlation_pearson", "profile_correlation_spearman", "profile_cramers_v",
-        "profile_missing_patterns", "profile_nullity_correlation", "profile_duplicate_rows", "profile_sample"]
+        "profile_missing_patterns", "profile_nullity_correlation", "profile_duplicate_rows", "profile_sample",
+        "table_profile_comparison"]
 ]
 
 
