@@ -79,3 +79,8 @@ def sha256_hex(c) -> Column:
 
 def sha512_hex(c) -> Column:
     return F.sha2(_col(c).cast("string"), 512)
+
+
+def keyed_hash(c, key: str) -> Column:
+    """A value that is equal for equal IDs but can't be traced back to them without ``key``."""
+    return F.unhex(F.sha2(F.concat(F.lit(key), _col(c)).cast("binary"), 256))

@@ -8,56 +8,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idaudit.functions.combos import bit_of, check_names, mask_label
-from idaudit.operators.numbering import collapse_copies, expand_copies, has_hot_keys, number_keys
+from idaudit.operators.numbering import number_rows
 from idaudit.operators.skew import HOT_KEY_ROWS, split_hot_join
 
 RECORD_ORDER = ("entity_rank", "line_no")
 
 
-def numbered_record_keys(present: DataFrame, order_cols: Sequence[str] = RECORD_ORDER) -> DataFrame:
-    """Distinct present records with ``_copies`` and ``_first`` (first serial of the copies).
-
-    Serial numbers follow ``order_cols``; exact copies get consecutive numbers.
-    """
-    return number_keys(collapse_copies(present, "_copies"), order_cols, "_copies", "_first")
-
-
-def expand_flagged(keys: DataFrame, flagged: DataFrame) -> DataFrame:
-    """``expand_records`` of ``flagged``, split only if ``keys`` holds a hot copy group."""
-    return expand_records(flagged, split_hot=has_hot_keys(keys, "_copies"))
+def numbered_records(present: DataFrame, order_cols: Sequence[str] = RECORD_ORDER) -> DataFrame:
+    """Present records with their ``serial_no``; exact copies get consecutive numbers."""
+    return number_rows(present, order_cols)
 
 
-def per_id_stats(keys: DataFrame, names: Sequence[str] | None = None,
+def per_id_stats(records: DataFrame, names: Sequence[str] | None = None,
                  entity_col: str = "entity") -> DataFrame:
     """Per ID: ``occurrences`` (records, copies included), ``first_serial``, and
     ``mask`` of the entities holding it when ``names`` is given."""
-    aggs = [F.sum("_copies").alias("occurrences"), F.min("_first").alias("first_serial")]
+    aggs = [F.count(F.lit(1)).alias("occurrences"), F.min("serial_no").alias("first_serial")]
     if names is not None:
         aggs.append(F.bit_or(bit_of(entity_col, check_names(names))).alias("mask"))
-    return keys.groupBy("id_value").agg(*aggs)
+    return records.groupBy("id_value").agg(*aggs)
 
 
-def flag_duplicates(keys: DataFrame, names: Sequence[str] | None = None,
-                    entity_col: str = "entity", hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
-    """Attach per-ID statistics (``per_id_stats``) to numbered record keys.
+def with_flags(records: DataFrame, stats: DataFrame, keys: Sequence[str] = ("id_value",),
+               hot_threshold: int = HOT_KEY_ROWS) -> DataFrame:
+    """Attach per-ID statistics, ``duplicated`` and ``duplicated_serial_no`` to numbered records.
 
     IDs on more than ``hot_threshold`` records (placeholders) are joined by
     broadcast, the rest by a shuffle join, so no hot ID sits in one task.
     """
-    stats = per_id_stats(keys, names, entity_col)
-    return split_hot_join(keys, stats, ["id_value"], "occurrences", threshold=hot_threshold)
-
+    return (split_hot_join(records, stats, keys, "occurrences", threshold=hot_threshold)
+            .withColumn("duplicated", F.col("occurrences") > 1)
+            .withColumn("duplicated_serial_no", F.when(F.col("occurrences") > 1, F.col("first_serial"))))
 
-def expand_records(flagged: DataFrame, split_hot: bool = True) -> DataFrame:
-    """One row per record with ``serial_no``, ``duplicated``, ``duplicated_serial_no``.
 
-    ``split_hot=False`` (no key with more copies than a chunk) keeps the
-    expansion to a single branch.
-    """
-    return (expand_copies(flagged, "_copies", "_first", "serial_no", split_hot=split_hot)
-            .withColumn("duplicated", F.col("occurrences") > 1)
-            .withColumn("duplicated_serial_no",
-                        F.when(F.col("occurrences") > 1, F.col("first_serial")).cast("bigint")))
+def flag_duplicates(records: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """Numbered records with what their ID's other records say about them (see ``with_flags``)."""
+    return with_flags(records, per_id_stats(records, names))
 
 
 def entity_columns(names: Sequence[str], only_first: bool = False) -> list:

@@ -1,16 +1,10 @@
 """Global 1-based serial numbers in a given order, without a single-task window.
 
 ``row_number() over (order by ...)`` with no partition moves every row into
-one task.  Here numbering is done in three distributed steps:
-
-1. exact copies are collapsed to one key row with a multiplicity, so a group
-   of repeated rows (re-delivered lines) is one row however large it is;
-2. the key rows are range-partitioned by the order, written to the reliable
-   checkpoint folder, and summed per partition; a running sum inside each
-   partition plus the (tiny, broadcast) sum of all earlier partitions gives
-   each key its first serial;
-3. keys are expanded back to one row per copy; a key with more copies than
-   ``chunk`` is cut into chunks that are spread over tasks before expansion.
+one task.  ``number_rows`` sorts the rows into ranges, writes them to the
+reliable checkpoint folder with their place, and adds what all earlier ranges
+hold.  ``number_keys`` does the same for rows that stand for several copies
+each, which takes a running sum inside every range.
 """
 
 from __future__ import annotations
@@ -22,18 +16,11 @@ from pyspark.sql import functions as F
 
 from idaudit.session import reliable_checkpoint
 
-DEFAULT_CHUNK = 1 << 20
-
 
 def _order_exprs(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def collapse_copies(df: DataFrame, count_col: str = "_copies") -> DataFrame:
-    """One row per distinct row with its number of copies (map-side combined)."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
-
-
 def number_keys(keys: DataFrame, order_cols: Sequence[str], count_col: str,
                 first_col: str = "first_serial", restart_col: str | None = None) -> DataFrame:
     """Add ``first_col``: 1 + total ``count_col`` of all rows before this one.
@@ -69,38 +56,34 @@ def number_keys(keys: DataFrame, order_cols: Sequence[str], count_col: str,
     return out
 
 
-def has_hot_keys(keys: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) -> bool:
-    """True when some key has more than ``chunk`` copies (a scan of the key table only)."""
-    return bool(keys.filter(F.col(count_col) > chunk).select(count_col).limit(1).count())
-
+def number_rows(df: DataFrame, order_cols: Sequence[str], serial_col: str = "serial_no",
+                restart_col: str | None = None) -> DataFrame:
+    """Every row of ``df`` with a serial number 1..N following ``order_cols``.
 
-def expand_copies(df: DataFrame, count_col: str, first_col: str, serial_col: str,
-                  chunk: int = DEFAULT_CHUNK, split_hot: bool = True) -> DataFrame:
-    """One row per copy with ``serial_col = first_col + copy index``.
+    Rows that tie there are ordered by their other columns.  With
+    ``restart_col`` numbering starts again at 1 for each of its values, of
+    which there must be few.
 
-    With ``split_hot`` keys of more than ``chunk`` copies are expanded in
-    chunks spread over tasks; pass ``False`` when ``has_hot_keys`` found
-    none, so the plan has a single branch.
+    One shuffle sorts the rows into ranges, and they are written with their
+    place in it.  The number of rows in all ranges before gives each range its
+    first serial: one row per partition, which is broadcast.
     """
-    n = F.col(count_col)
-    small = df.withColumn("_i", F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1)))
-    if not split_hot:
-        return (small.withColumn(serial_col, (F.col(first_col) + F.col("_i")).cast("bigint")).drop("_i"))
-    small = small.filter(n <= chunk)
-    big = (df.filter(n > chunk)
-           .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / chunk).cast("bigint"))))
-           .repartition(F.col(first_col), F.col("_chunk"))
-           .withColumn("_i", F.explode(F.sequence(F.col("_chunk") * chunk,
-                                                  F.least(n, (F.col("_chunk") + 1) * chunk) - 1)))
-           .drop("_chunk"))
-    return (small.unionByName(big)
-            .withColumn(serial_col, (F.col(first_col) + F.col("_i")).cast("bigint"))
-            .drop("_i"))
-
-
-def number_rows(df: DataFrame, order_cols: Sequence[str], serial_col: str = "serial_no",
-                chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Every row of ``df`` with a serial number 1..N following ``order_cols``."""
-    keys = number_keys(collapse_copies(df, "_copies"), order_cols, "_copies", "_first")
-    return expand_copies(keys, "_copies", "_first", serial_col, chunk,
-                         split_hot=has_hot_keys(keys, "_copies", chunk)).drop("_copies", "_first")
+    lead = [restart_col] if restart_col else []
+    order = _order_exprs(lead + list(order_cols) + [c for c in df.columns if c not in order_cols and c not in lead])
+    # The id comes last, so that a large group of equal rows is dealt over several ranges.
+    placed = (df.withColumn("_row", F.monotonically_increasing_id())
+              .repartitionByRange(*order, F.col("_row")).sortWithinPartitions(*order).drop("_row")
+              .withColumn("_place", F.monotonically_increasing_id()))
+    written = reliable_checkpoint(placed)
+    # The place holds the partition in its upper bits and the row's index in the lower 33.
+    partition, index = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
+    earlier = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (written.groupBy(partition.alias("_partition")).agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_partition", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")))
+    out = (written.withColumn("_partition", partition).join(F.broadcast(offsets), "_partition")
+           .withColumn(serial_col, F.col("_offset") + index + 1).drop("_partition", "_offset", "_place"))
+    if restart_col:
+        starts = out.groupBy(restart_col).agg((F.min(serial_col) - 1).alias("_start"))
+        out = (out.join(F.broadcast(starts), restart_col)
+               .withColumn(serial_col, F.col(serial_col) - F.col("_start")).drop("_start"))
+    return out.select(*df.columns, serial_col)

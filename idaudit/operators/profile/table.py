@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from idaudit.operators.numbering import collapse_copies, number_keys
 from idaudit.operators.profile.base import is_floating, long_form, q, stack_row
 
 TOP_VALUES = 10
@@ -181,40 +182,60 @@ def datetime_stats(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def monotonic(df: DataFrame, names: Sequence[str], order_col: str = "line_no") -> DataFrame:
     """Whether each column rises or falls along ``order_col`` (nulls and NaN skipped).
 
-    Values of each column are numbered 1..n in row order (distributed
-    numbering, copies collapsed), then every value meets its predecessor
-    through an equi-join on (column, serial - 1); no single-task window.
+    Rows are sorted into ranges.  Each range tells for every column its first
+    and last value and whether neighbours rise, fall or stay equal in it; one
+    row per range and column is then enough to compare the edges.
     """
-    def comparable(n):
+    def comparable(n: str) -> Column:
         # Whole numbers and times are compared as such: above 2^53, neighbours are equal as doubles.
-        c = q(n)
         kind = df.schema[n].dataType.typeName()
         if kind in ("date", "timestamp", "timestamp_ntz"):
-            c = F.unix_micros(c.cast("timestamp"))
-        elif kind not in ("byte", "short", "integer", "long"):
-            c = c.cast("double")
-            return F.when(c.isNotNull() & ~F.isnan(c), F.struct(F.lit(0).cast("long").alias("whole"), c.alias("real")))
-        return F.when(c.isNotNull(), F.struct(c.cast("long").alias("whole"), F.lit(0.0).alias("real")))
-
-    long = (long_form(df, names, comparable, keep=[order_col]).filter(F.col("value").isNotNull())
-            .select("column", F.col(order_col).alias("_pos"), "value"))
-    keys = number_keys(collapse_copies(long, "_copies"), ["_pos"], "_copies", "_first", restart_col="column")
-    # Copies of one line carry equal values; the last copy follows the first.
-    items = keys.select("column", "value", F.col("_first").alias("s"),
-                        (F.col("_first") + F.col("_copies") - 1).alias("e"))
-    prev = items.select("column", (F.col("e") + 1).alias("s"), F.col("value").alias("prev"))
-    steps = items.join(prev, ["column", "s"])
-    agg = steps.groupBy("column").agg(
-        F.count_if(F.col("prev") > F.col("value")).alias("_down"), F.count_if(F.col("prev") < F.col("value")).alias("_up"),
-        F.count_if(F.col("prev") == F.col("value")).alias("_flat"))
-    copies = keys.groupBy("column").agg(F.max("_copies").alias("_maxcopies"))
-    base = df.sparkSession.createDataFrame([(n,) for n in names], "column string")
-    out = base.join(agg, "column", "left").join(copies, "column", "left").na.fill(0, ["_down", "_up", "_flat"])
-    flat = (F.col("_flat") > 0) | (F.coalesce(F.col("_maxcopies"), F.lit(1)) > 1)
-    return out.select("column", (F.col("_down") == 0).alias("increasing"),
-                      ((F.col("_down") == 0) & ~flat).alias("strictly_increasing"),
-                      (F.col("_up") == 0).alias("decreasing"),
-                      ((F.col("_up") == 0) & ~flat).alias("strictly_decreasing"))
+            return F.unix_micros(q(n).cast("timestamp"))
+        return q(n).cast("long" if kind in ("byte", "short", "integer", "long") else "double")
+
+    values = df.select(F.col(f"`{order_col}`").alias("_at"), F.monotonically_increasing_id().alias("_row"),
+                       *[comparable(n).alias(f"v{i}") for i, n in enumerate(names)])
+    ranged = (values.repartitionByRange("_at", *[f"v{i}" for i in range(len(names))], "_row")
+              .sortWithinPartitions("_at", *[f"v{i}" for i in range(len(names))]).drop("_at", "_row")
+              .withColumn("_range", F.spark_partition_id()))
+    # Whole and real numbers take a field each, so that neither loses digits.
+    value = "struct<whole: long, real: double>"
+    edges = ranged.mapInArrow(_directions, f"i int, part int, first {value}, last {value}, up boolean, down boolean, flat boolean")
+    last = F.lag("last").over(Window.partitionBy("i").orderBy("part"))
+    agg = (edges.withColumn("before", last).groupBy("i").agg(
+        F.max(F.col("up") | F.coalesce(F.col("before") < F.col("first"), F.lit(False))).alias("up"),
+        F.max(F.col("down") | F.coalesce(F.col("before") > F.col("first"), F.lit(False))).alias("down"),
+        F.max(F.col("flat") | F.coalesce(F.col("before") == F.col("first"), F.lit(False))).alias("flat")))
+    base = df.sparkSession.createDataFrame(list(enumerate(names)), "i int, column string")
+    out = base.join(agg, "i", "left").na.fill(False, ["up", "down", "flat"])
+    return out.select("column", (~F.col("down")).alias("increasing"), (~F.col("down") & ~F.col("flat")).alias("strictly_increasing"),
+                      (~F.col("up")).alias("decreasing"), (~F.col("up") & ~F.col("flat")).alias("strictly_decreasing"))
+
+
+def _directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges and directions of every column of one sorted range, one row each."""
+    found: dict[int, dict] = {}
+    for batch in batches:
+        for i in range(batch.num_columns - 1):
+            values = batch.column(i).drop_null().to_numpy(zero_copy_only=False)
+            values = values[~np.isnan(values)]
+            if len(values):
+                own = found.setdefault(i, {"i": i, "part": batch.column(batch.num_columns - 1)[0], "first": values[:1],
+                                           "last": values[:0], "up": False, "down": False, "flat": False})
+                series = np.concatenate([own["last"], values])
+                own["up"] |= bool((series[:-1] < series[1:]).any())
+                own["down"] |= bool((series[:-1] > series[1:]).any())
+                own["flat"] |= bool((series[:-1] == series[1:]).any())
+                own["last"] = values[-1:]
+
+    def edge(value: np.ndarray) -> dict:
+        return {"whole": 0, "real": value[0]} if value.dtype.kind == "f" else {"whole": value[0], "real": 0.0}
+
+    edges = pa.struct([("whole", pa.int64()), ("real", pa.float64())])
+    yield pa.RecordBatch.from_pylist(
+        [own | {"part": own["part"].as_py(), "first": edge(own["first"]), "last": edge(own["last"])} for own in found.values()],
+        pa.schema([("i", pa.int32()), ("part", pa.int32()), ("first", edges), ("last", edges),
+                   ("up", pa.bool_()), ("down", pa.bool_()), ("flat", pa.bool_())]))
 
 
 def compare(first: DataFrame, second: DataFrame, leave_out: Sequence[str] = ("line_no",)) -> DataFrame:

@@ -13,13 +13,16 @@ from __future__ import annotations
 
 import logging
 import os
+import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idaudit.functions.ids import is_missing_id, normalize_id
+from idaudit.functions.combos import mask_label
+from idaudit.functions.ids import is_missing_id, keyed_hash, normalize_id
 from idaudit.operators import duplicates as dup
 from idaudit.operators import overlap, quality
+from idaudit.session import scratch_tables
 from idaudit.sinks.writers import write_report_bundle, write_table
 from idaudit.sources.registry import (entity_names, id_records, load_registry, missing_records,
                                       present_records)
@@ -37,14 +40,20 @@ def combination_order() -> list:
 
 
 class IdTables:
-    """Lazy inputs of one ID type: registry, records, present records, entity names."""
+    """Lazy inputs of one ID type: registry, records, present records, entity names.
 
-    def __init__(self, spark: SparkSession, folder: str, id_type: str = BVN):
+    In a ``private`` run the ``id_value`` of present records is a hash with a
+    key that exists only for that run, so that no table on the way holds an ID.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, id_type: str = BVN, private: bool = False):
         self.spark = spark
         self.id_type = id_type
         self.registry = load_registry(spark, folder)
         self.records = id_records(spark, folder, id_type, self.registry)
         self.present = present_records(self.records)
+        if private:
+            self.present = self.present.withColumn("id_value", keyed_hash("id_value", secrets.token_hex(32))).drop("raw")
         self.names = entity_names(self.registry, id_type)
         self.merged_names = entity_names(self.registry, id_type, merged=True)
 
@@ -56,24 +65,15 @@ class IdTables:
             return overlap.id_masks(self.present_merged(), self.merged_names)
         return overlap.id_masks(self.present, self.names)
 
-    def keys(self, merged_after: bool = False) -> DataFrame:
-        """Numbered record keys (copies collapsed); entity merged after numbering if asked."""
-        cols = ["entity", "entity_rank", "report_entity", "customer_id", "id_value", "line_no"]
-        keys = dup.numbered_record_keys(self.present.select(*cols))
-        if merged_after:
-            keys = keys.withColumn("entity", F.col("report_entity"))
-        return keys
-
     def numbered(self, merged_after: bool = False) -> DataFrame:
-        """Numbered, duplicate-flagged record keys."""
-        names = self.merged_names if merged_after else self.names
-        return dup.flag_duplicates(self.keys(merged_after), names)
+        """Present records with serial numbers; entity merged after numbering if asked."""
+        numbered = dup.numbered_records(
+            self.present.select("entity", "entity_rank", "report_entity", "customer_id", "id_value", "line_no"))
+        return numbered.withColumn("entity", F.col("report_entity")) if merged_after else numbered
 
-    def records_expanded(self, merged_after: bool = False) -> DataFrame:
+    def flagged(self, merged_after: bool = False) -> DataFrame:
         """One row per present record: numbered, flagged, with the ID's entity mask."""
-        names = self.merged_names if merged_after else self.names
-        keys = self.keys(merged_after)
-        return dup.expand_flagged(keys, dup.flag_duplicates(keys, names))
+        return dup.flag_duplicates(self.numbered(merged_after), self.merged_names if merged_after else self.names)
 
 
 # -- record listings --------------------------------------------------------
@@ -124,7 +124,7 @@ def entity_combinations_capped(spark: SparkSession, folder: str, id_type: str =
     """Per combination of report entities: full shared-ID count, first serials of the
     ``cap`` smallest shared IDs (no raw ID in the output)."""
     t = IdTables(spark, folder, id_type)
-    per_id = dup.per_id_stats(t.keys(merged_after=True), t.merged_names)
+    per_id = dup.per_id_stats(t.numbered(merged_after=True), t.merged_names)
     return overlap.capped_combinations(per_id, t.merged_names, "first_serial", cap=cap, min_size=2)
 
 
@@ -230,14 +230,14 @@ def venn_region_report(spark: SparkSession, folder: str, id_type: str = BVN) ->
 def comparison_table(spark: SparkSession, folder: str, id_type: str = BVN) -> DataFrame:
     """One row per present record with its serial and duplicate flags (raw entity names)."""
     t = IdTables(spark, folder, id_type)
-    return (t.records_expanded()
+    return (t.flagged()
             .select("customer_id", "id_value", "entity", "serial_no", "duplicated", "duplicated_serial_no"))
 
 
 def detail_by_id(spark: SparkSession, folder: str, id_type: str = BVN) -> DataFrame:
     """Comparison rows with the entity count and names of each record's ID."""
     t = IdTables(spark, folder, id_type)
-    return (t.records_expanded()
+    return (t.flagged()
             .select("id_value", "customer_id", "entity", "serial_no", "duplicated", "duplicated_serial_no",
                     *dup.entity_columns(t.names)))
 
@@ -247,12 +247,29 @@ def detail_by_serial(spark: SparkSession, folder: str, id_type: str = BVN) -> Da
 
     Entity count and names appear only on the first record of each ID.
     """
-    t = IdTables(spark, folder, id_type)
-    return (t.records_expanded(merged_after=True)
+    t = IdTables(spark, folder, id_type, private=True)
+    return (t.flagged(merged_after=True)
             .select("serial_no", "customer_id", "entity", "duplicated", "duplicated_serial_no",
                     *dup.entity_columns(t.merged_names, only_first=True)))
 
 
+def serial_summary(per_id: DataFrame, entities: Column, *keys: str) -> DataFrame:
+    """Per ID, known by its first serial: how many and which entities hold it."""
+    return per_id.select(*keys, F.col("first_serial").alias("serial_no"),
+                         F.bit_count("mask").cast("bigint").alias("entity_count"), entities.alias("entities"))
+
+
+def pii_cross_entity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """For every BVN and every NIN, how many and which entities hold it, by first serial instead of the ID."""
+    found = None
+    for id_type in (BVN, NIN):
+        t = IdTables(spark, folder, id_type, private=True)
+        per_id = dup.per_id_stats(t.numbered(merged_after=True), t.merged_names).withColumn("id_type", F.lit(id_type))
+        part = serial_summary(per_id, mask_label("mask", t.merged_names), "id_type")
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 def pii_bvn_detail(spark: SparkSession, folder: str) -> DataFrame:
     return detail_by_serial(spark, folder, BVN)
 
@@ -292,25 +309,26 @@ def write_cross_entity_report(spark: SparkSession, folder: str, out_dir: str, id
     owners; use ``write_private_report`` for anything shared.  The IDs of each
     combination are written one per row, so no row grows with the data.
     """
-    t = IdTables(spark, folder, id_type)
-    expanded = t.records_expanded()
-    comparison = expanded.select("customer_id", "id_value", "entity", "serial_no", "duplicated",
-                                 "duplicated_serial_no")
-    write_table(comparison, os.path.join(out_dir, f"{id_type.lower()}_comparison"))
-    write_table(missing_records(t.records, id_type), os.path.join(out_dir, f"missing_{id_type.lower()}s"))
-    masks = t.masks()
-    tables = {
-        "unique_ids_per_entity": overlap.unique_ids_per_entity(t.present),
-        "cross_entity_summary": overlap.cross_entity_summary(masks, t.names),
-        "entity_combinations": overlap.combination_counts(masks, t.names, min_size=2),
-        "entity_combination_members": overlap.combination_member_rows(masks, t.names, min_size=2),
-        "detail_by_id": expanded.select("id_value", "customer_id", "entity", "serial_no", "duplicated",
-                                        "duplicated_serial_no", *dup.entity_columns(t.names)),
-    }
-    order = {"cross_entity_summary": ["id_value"], "detail_by_id": ["id_value", "entity", "serial_no"],
-             "entity_combinations": combination_order(), "entity_combination_members": ["combination", "id_value"]}
-    return write_report_bundle(spark, tables, os.path.join(out_dir, "report"), large_tables=("detail_by_id",),
-                               order_by=order)
+    with scratch_tables(spark):
+        t = IdTables(spark, folder, id_type)
+        expanded = t.flagged()
+        comparison = expanded.select("customer_id", "id_value", "entity", "serial_no", "duplicated",
+                                     "duplicated_serial_no")
+        write_table(comparison, os.path.join(out_dir, f"{id_type.lower()}_comparison"))
+        write_table(missing_records(t.records, id_type), os.path.join(out_dir, f"missing_{id_type.lower()}s"))
+        masks = t.masks()
+        tables = {
+            "unique_ids_per_entity": overlap.unique_ids_per_entity(t.present),
+            "cross_entity_summary": overlap.cross_entity_summary(masks, t.names),
+            "entity_combinations": overlap.combination_counts(masks, t.names, min_size=2),
+            "entity_combination_members": overlap.combination_member_rows(masks, t.names, min_size=2),
+            "detail_by_id": expanded.select("id_value", "customer_id", "entity", "serial_no", "duplicated",
+                                            "duplicated_serial_no", *dup.entity_columns(t.names)),
+        }
+        order = {"cross_entity_summary": ["id_value"], "detail_by_id": ["id_value", "entity", "serial_no"],
+                 "entity_combinations": combination_order(), "entity_combination_members": ["combination", "id_value"]}
+        return write_report_bundle(spark, tables, os.path.join(out_dir, "report"), large_tables=("detail_by_id",),
+                                   order_by=order)
 
 
 def quality_tables(t: IdTables) -> dict[str, DataFrame]:
@@ -336,23 +354,26 @@ def write_private_report(spark: SparkSession, folder: str, out_dir: str, id_type
     the detail keyed by serial.  A detail table over the sheet limit is also
     exported as its own CSV file.
     """
-    t = IdTables(spark, folder, id_type)
-    for row in quality.merge_audit(t.present, t.names, t.merged_names).collect():
-        log.info("%s %s: %d records, %d distinct IDs, %d entities", id_type, row["stage"],
-                 row["records"], row["distinct_ids"], row["entities"])
-    keys = t.keys(merged_after=True)
-    per_id = dup.per_id_stats(keys, t.merged_names)
-    detail = (dup.expand_flagged(keys, keys.join(per_id, "id_value"))
-              .select("serial_no", "customer_id", "entity", "duplicated", "duplicated_serial_no",
-                      *dup.entity_columns(t.merged_names, only_first=True)))
-    tables = quality_tables(t)
-    tables["missing"] = missing_records(t.records, id_type).drop("id_value")
-    tables["unique_ids_per_entity"] = overlap.unique_ids_per_entity(t.present_merged())
-    tables["entity_combinations"] = overlap.capped_combinations(per_id, t.merged_names, "first_serial",
-                                                                cap=cap, min_size=2)
-    tables["detail"] = detail
-    order = {"detail": ["serial_no", "entity"], "entity_combinations": combination_order()}
-    return write_report_bundle(spark, tables, out_dir, prefix=prefix, large_tables=("detail",), order_by=order)
+    with scratch_tables(spark):
+        t = IdTables(spark, folder, id_type, private=True)
+        for row in quality.merge_audit(t.present, t.names, t.merged_names).collect():
+            log.info("%s %s: %d records, %d distinct IDs, %d entities", id_type, row["stage"],
+                     row["records"], row["distinct_ids"], row["entities"])
+        records = t.numbered(merged_after=True)
+        per_id = dup.per_id_stats(records, t.merged_names)
+        detail = (dup.with_flags(records, per_id)
+                  .select("serial_no", "customer_id", "entity", "duplicated", "duplicated_serial_no",
+                          *dup.entity_columns(t.merged_names, only_first=True)))
+        tables = quality_tables(t)
+        tables["missing"] = missing_records(t.records, id_type).drop("id_value")
+        tables["unique_ids_per_entity"] = overlap.unique_ids_per_entity(t.present_merged())
+        tables["cross_entity_summary"] = serial_summary(per_id, mask_label("mask", t.merged_names))
+        # The first serials of each combination: an ID is known by its serial only.
+        tables["entity_combinations"] = overlap.capped_combinations(
+            per_id.withColumn("id_value", F.col("first_serial")), t.merged_names, "first_serial", cap=cap, min_size=2)
+        tables["detail"] = detail
+        order = {"detail": ["serial_no", "entity"], "entity_combinations": combination_order()}
+        return write_report_bundle(spark, tables, out_dir, prefix=prefix, large_tables=("detail",), order_by=order)
 
 
 # -- reference SQL (DuckDB) over the registry as shipped --------------------------
@@ -440,6 +461,14 @@ from numbered n join per_id p using (id_value)
 PII_BVN_DETAIL_SQL = BVN_RECORDS_SQL + _PII_DETAIL_SQL
 PII_NIN_DETAIL_SQL = NIN_RECORDS_SQL + _PII_DETAIL_SQL
 
+_PII_SUMMARY_SQL = """
+select '{id_type}' as id_type, min(serial_no) as serial_no, count(distinct report_entity) as entity_count,
+       array_to_string(list_sort(list(distinct report_entity)), ', ') as entities
+from numbered group by id_value
+"""
+PII_CROSS_ENTITY_SUMMARY_SQL = " union all ".join(
+    f"select * from ({records} {_PII_SUMMARY_SQL.format(id_type=t)})" for t, records in ((BVN, BVN_RECORDS_SQL), (NIN, NIN_RECORDS_SQL)))
+
 ENTITY_SETS_SQL = """,
 names as (select distinct entity as name from present),
 ranked as (select name, row_number() over (order by name) - 1 as bit from names),

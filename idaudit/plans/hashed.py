@@ -19,6 +19,7 @@ from idaudit.functions.combos import MAX_MASK_NAMES, check_names
 from idaudit.functions.ids import id_tokens, sha512_hex, strip_ws
 from idaudit.operators import duplicates as dup
 from idaudit.operators import overlap
+from idaudit.session import scratch_tables
 from idaudit.sinks.writers import write_report_bundle, write_table
 from idaudit.sources.tables import read_table
 
@@ -177,30 +178,29 @@ def hashed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def hashed_cross_entity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Comparison table of the hashed files: serial, hash, entity, duplicate flags."""
-    keys = dup.numbered_record_keys(hashed_records(spark, folder), ("entity", "line_no"))
-    return (dup.expand_flagged(keys, dup.flag_duplicates(keys))
+    return (dup.flag_duplicates(dup.numbered_records(hashed_records(spark, folder), ("entity", "line_no")))
             .select("serial_no", "id_value", "entity", "duplicated", "duplicated_serial_no"))
 
 
 def write_hashed_cross_entity_report(spark: SparkSession, folder: str, out_dir: str) -> list[dict]:
-    records = hashed_records(spark, folder)
-    names = set_names(records, "entity")
-    keys = dup.numbered_record_keys(records, ("entity", "line_no"))
-    expanded = dup.expand_flagged(keys, dup.flag_duplicates(keys, names))
-    write_table(expanded.select("serial_no", "id_value", "entity", "duplicated", "duplicated_serial_no"),
-                os.path.join(out_dir, "comparison"))
-    empty_missing = spark.createDataFrame([], "id_value string, entity string, reason string")
-    write_table(empty_missing, os.path.join(out_dir, "missing"))
-    masks = overlap.id_masks(records, names)
-    tables = {
-        "unique_ids_per_entity": overlap.unique_ids_per_entity(records),
-        "cross_entity_summary": overlap.cross_entity_summary(masks, names),
-        "entity_combinations": overlap.combination_counts(masks, names, min_size=2),
-        "entity_combination_members": overlap.combination_member_rows(masks, names, min_size=2),
-        "detail_by_id": expanded.select("id_value", "entity", "serial_no", "duplicated", "duplicated_serial_no",
-                                        *dup.entity_columns(names)),
-    }
-    return write_report_bundle(spark, tables, os.path.join(out_dir, "report"), large_tables=("detail_by_id",))
+    with scratch_tables(spark):
+        records = hashed_records(spark, folder)
+        names = set_names(records, "entity")
+        expanded = dup.flag_duplicates(dup.numbered_records(records, ("entity", "line_no")), names)
+        write_table(expanded.select("serial_no", "id_value", "entity", "duplicated", "duplicated_serial_no"),
+                    os.path.join(out_dir, "comparison"))
+        empty_missing = spark.createDataFrame([], "id_value string, entity string, reason string")
+        write_table(empty_missing, os.path.join(out_dir, "missing"))
+        masks = overlap.id_masks(records, names)
+        tables = {
+            "unique_ids_per_entity": overlap.unique_ids_per_entity(records),
+            "cross_entity_summary": overlap.cross_entity_summary(masks, names),
+            "entity_combinations": overlap.combination_counts(masks, names, min_size=2),
+            "entity_combination_members": overlap.combination_member_rows(masks, names, min_size=2),
+            "detail_by_id": expanded.select("id_value", "entity", "serial_no", "duplicated", "duplicated_serial_no",
+                                            *dup.entity_columns(names)),
+        }
+        return write_report_bundle(spark, tables, os.path.join(out_dir, "report"), large_tables=("detail_by_id",))
 
 
 # -- reference SQL (DuckDB) ---------------------------------------------------------------

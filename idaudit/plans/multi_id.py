@@ -9,18 +9,21 @@ different types never meet because every key includes the type.
 from __future__ import annotations
 
 import logging
+import secrets
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idaudit.functions.combos import check_names, explode_submasks, mask_label, mask_size
-from idaudit.functions.ids import is_missing_id, is_valid_id, normalize_id
+from idaudit.functions.ids import is_missing_id, is_valid_id, keyed_hash, normalize_id
 from idaudit.operators import duplicates as dup
 from idaudit.operators import reshape
-from idaudit.operators.numbering import collapse_copies, number_keys
+from idaudit.operators.numbering import number_rows
 from idaudit.operators.skew import split_hot_join
+from idaudit.plans.cross_entity import COMBINATION_SERIAL_CAP, combination_order, serial_summary
 from idaudit.plans.identity import IDENTIFICATION_TYPES
+from idaudit.session import reliable_checkpoint, scratch_tables
 from idaudit.sinks.writers import write_report_bundle
 from idaudit.sources.registry import EntitySource, load_registry, missing_records
 from idaudit.sources.tables import read_table, require_columns, tolerant_union, with_file_position
@@ -100,12 +103,12 @@ def _report_records(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[s
     return records, names
 
 
-def _typed_masks(keys: DataFrame, names: dict[str, list[str]]) -> DataFrame:
+def _typed_stats(records: DataFrame, names: dict[str, list[str]]) -> DataFrame:
     """Per (id_type, id_value): occurrences, first serial and entity mask over that type's names."""
     bits = F.create_map(*[x for t, ns in names.items() for i, n in enumerate(check_names(ns))
                           for x in (F.lit(f"{t}\u0000{n}"), F.lit(1 << i).cast("bigint"))])
-    return keys.groupBy("id_type", "id_value").agg(
-        F.sum("_copies").alias("occurrences"), F.min("_first").alias("first_serial"),
+    return records.groupBy("id_type", "id_value").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.min("serial_no").alias("first_serial"),
         F.bit_or(bits[F.concat_ws("\u0000", "id_type", "entity")]).alias("mask"))
 
 
@@ -118,6 +121,26 @@ def _label(names: dict[str, list[str]], mask_col: str = "mask") -> F.Column:
     return branches
 
 
+def _present(records: DataFrame) -> DataFrame:
+    """Records with an ID, merged by report entity; ``id_value`` is a hash with a key of this run only."""
+    return (records.filter(~is_missing_id("raw"))
+            .select("id_type", F.col("report_entity").alias("entity"), "entity_rank", "customer_id",
+                    keyed_hash(normalize_id("raw"), secrets.token_hex(32)).alias("id_value"), "line_no"))
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Present records with serials that restart at 1 for each ID type."""
+    return number_rows(_present(records), ["entity_rank", "line_no", "customer_id"], restart_col="id_type")
+
+
+def _detail(numbered: DataFrame, per_id: DataFrame, names: dict[str, list[str]]) -> DataFrame:
+    first = F.col("serial_no") == F.col("first_serial")
+    return (dup.with_flags(numbered, per_id, ["id_type", "id_value"])
+            .select("id_type", "serial_no", "customer_id", "entity", "duplicated", "duplicated_serial_no",
+                    F.when(first, F.bit_count("mask").cast("bigint")).alias("entity_count"),
+                    F.when(first, _label(names)).alias("entities")))
+
+
 def multi_id_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Per ID type, privacy-aware duplicate detail keyed by (type, serial).
 
@@ -125,35 +148,87 @@ def multi_id_detail(spark: SparkSession, folder: str) -> DataFrame:
     first documents of that type; serials restart at 1 for each type.
     """
     records, names = _report_records(spark, folder)
-    present = (records.withColumn("id_value", normalize_id("raw")).filter(~is_missing_id("raw"))
-               .withColumn("entity", F.col("report_entity"))
-               .select("id_type", "entity", "entity_rank", "customer_id", "id_value", "line_no"))
-    keys = number_keys(collapse_copies(present, "_copies"), ["entity_rank", "line_no", "customer_id"],
-                           "_copies", "_first", restart_col="id_type")
-    per_id = _typed_masks(keys, names)
-    flagged = split_hot_join(keys, per_id, ["id_type", "id_value"], "occurrences")
-    first = F.col("serial_no") == F.col("first_serial")
-    return (dup.expand_flagged(keys, flagged)
-            .select("id_type", "serial_no", "customer_id", "entity", "duplicated", "duplicated_serial_no",
-                    F.when(first, F.bit_count("mask").cast("bigint")).alias("entity_count"),
-                    F.when(first, _label(names)).alias("entities")))
+    numbered = _numbered(records)
+    return _detail(numbered, _typed_stats(numbered, names), names)
+
+
+def multi_id_cross_entity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ID type and ID, how many and which entities hold it, by first serial instead of the ID."""
+    records, names = _report_records(spark, folder)
+    return serial_summary(_typed_stats(_numbered(records), names), _label(names), "id_type")
+
+
+def _shared(per_id: DataFrame, names: dict[str, list[str]]) -> DataFrame:
+    """One row per ID and combination of two or more entities that all hold it: ``id_type, combo_mask, size, serial_no``."""
+    return (explode_submasks(per_id.filter(F.bit_count("mask") > 1), "mask", max(map(len, names.values())))
+            .select("id_type", "combo_mask", mask_size("combo_mask").alias("size"), F.col("first_serial").alias("serial_no"))
+            .filter("size > 1"))
+
+
+def multi_id_entity_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ID type and combination of two or more entities, every ID that all of them hold, by first serial."""
+    records, names = _report_records(spark, folder)
+    return (_shared(_typed_stats(_numbered(records), names), names)
+            .select("id_type", _label(names, "combo_mask").alias("combination"), "size", "serial_no"))
+
+
+def _first_shared(per_id: DataFrame, names: dict[str, list[str]], cap: int = COMBINATION_SERIAL_CAP) -> DataFrame:
+    """Per combination the number of shared IDs and the first ``cap`` serials of them."""
+    shared = _shared(per_id, names)
+    combination = Window.partitionBy("id_type", "combo_mask").orderBy("serial_no")
+    listed = (shared.withColumn("place", F.row_number().over(combination)).filter(F.col("place") <= cap)
+              .groupBy("id_type", "combo_mask").agg(F.sort_array(F.collect_list("serial_no")).alias("serials")))
+    return (shared.groupBy("id_type", "combo_mask", "size").agg(F.count(F.lit(1)).alias("id_count"))
+            .join(listed, ["id_type", "combo_mask"])
+            .select("id_type", _label(names, "combo_mask").alias("combination"), "size", "id_count", "serials"))
+
+
+def _quality(present: DataFrame) -> DataFrame:
+    """Records, distinct and repeated IDs per ID type and entity, and over all entities of a type."""
+    held = present.groupBy("id_type", "entity", "id_value").agg(F.count(F.lit(1)).alias("records"))
+    counts = (F.sum("records").alias("records"), F.count(F.lit(1)).alias("distinct_ids"))
+    each = held.groupBy("id_type", "entity").agg(*counts)
+    every = (held.groupBy("id_type", "id_value").agg(F.sum("records").alias("records"))
+             .groupBy("id_type").agg(*counts).withColumn("entity", F.lit("all")))
+    return (each.unionByName(every).select("id_type", "entity", "records", "distinct_ids",
+                                           (F.col("records") - F.col("distinct_ids")).alias("duplicate_records")))
+
+
+def multi_id_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, distinct IDs and repeated IDs per ID type and entity, with totals under the entity ``all``."""
+    return _quality(_present(_report_records(spark, folder)[0]))
 
 
 def write_multi_id_report(spark: SparkSession, folder: str, out_dir: str) -> list[dict]:
-    """Per ID type: comparison (no raw ID) and missing tables, in one bundle with type prefixes."""
-    records, _ = _report_records(spark, folder)
-    detail = multi_id_detail(spark, folder)
+    """Per ID type: comparison, missing, summary, combination and quality tables, in one bundle with type prefixes.
+
+    No table carries a raw ID.  Records are numbered once for all types, and
+    the tables on the way are deleted at the end.
+    """
     manifest = []
-    for t in REPORT_TYPES:
+    with scratch_tables(spark):
+        records, names = _report_records(spark, folder)
+        for row in records.groupBy("id_type").agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in ("customer_id", "raw")]).collect():
+            log.info("%s: %d records without customer id, %d without ID", row.id_type, row.customer_id, row.raw)
+        numbered = _numbered(records)
+        per_id = reliable_checkpoint(_typed_stats(numbered, names))
+        checks = _quality(numbered)
         tables = {
-            "comparison": detail.filter(F.col("id_type") == t).drop("id_type"),
-            "missing": missing_records(records.filter(F.col("id_type") == t), t).drop("id_value"),
+            "comparison": _detail(numbered, per_id, names),
+            "missing": records.filter(is_missing_id("raw")),
+            "cross_entity_summary": serial_summary(per_id, _label(names), "id_type"),
+            "entity_combinations": _first_shared(per_id, names),
+            "quality_checks": checks,
+            "unique_ids_per_entity": checks.filter("entity <> 'all'").select("id_type", "entity", F.col("distinct_ids").alias("unique_ids")),
         }
-        written = write_report_bundle(spark, tables, out_dir, prefix=f"{t.lower()}_",
-                                      large_tables=("comparison",))
-        if written[0]["rows"] == 0:
-            log.warning("ID type %s has no present records", t)
-        manifest += written
+        for t in REPORT_TYPES:
+            own = {name: df.filter(F.col("id_type") == t).drop("id_type") for name, df in tables.items()}
+            own["missing"] = missing_records(own["missing"], t).drop("id_value")
+            written = write_report_bundle(spark, own, out_dir, prefix=f"{t.lower()}_", large_tables=("comparison",),
+                                          order_by={"entity_combinations": combination_order()})
+            if written[0]["rows"] == 0:
+                log.warning("ID type %s has no present records", t)
+            manifest += written
     return manifest
 
 
@@ -296,7 +371,7 @@ def multi_id_overlap_all_types(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- reference SQL (DuckDB) over the registry as shipped --------------------------------
 
-MULTI_ID_DETAIL_SQL = """
+_NUMBERED_IDS_SQL = """
 with src as (
   select 'NIN' as id_type, 'asset-management' as entity, 1 as entity_rank, cust_aid as customer_id,
          id_number as raw, line_no from asset_customers
@@ -328,6 +403,9 @@ per_id as (
          count(distinct entity) as entity_count, array_to_string(list_sort(list(distinct entity)), ', ') as entities
   from numbered group by id_type, id_value
 )
+"""
+
+MULTI_ID_DETAIL_SQL = _NUMBERED_IDS_SQL + """
 select n.id_type, n.serial_no, n.customer_id, n.entity, p.occurrences > 1 as duplicated,
        case when p.occurrences > 1 then p.first_serial end as duplicated_serial_no,
        case when n.serial_no = p.first_serial then p.entity_count end as entity_count,
@@ -335,6 +413,27 @@ select n.id_type, n.serial_no, n.customer_id, n.entity, p.occurrences > 1 as dup
 from numbered n join per_id p using (id_type, id_value)
 """
 
+MULTI_ID_CROSS_ENTITY_SUMMARY_SQL = _NUMBERED_IDS_SQL + """
+select id_type, first_serial as serial_no, entity_count, entities from per_id
+"""
+
+MULTI_ID_ENTITY_COMBINATIONS_SQL = _NUMBERED_IDS_SQL + """,
+holders as (select id_type, id_value, min(serial_no) as serial_no, list_sort(list(distinct entity)) as names
+            from numbered group by id_type, id_value),
+places as (select *, unnest(range(1, (1 << len(names))::bigint)) as mask from holders),
+chosen as (
+  select id_type, serial_no, list_filter(names, lambda name, i: (mask >> (i - 1)) & 1 = 1) as names from places
+)
+select id_type, array_to_string(names, ', ') as combination, len(names)::int as size, serial_no
+from chosen where len(names) > 1
+"""
+
+MULTI_ID_QUALITY_CHECKS_SQL = _NUMBERED_IDS_SQL + """
+select id_type, coalesce(entity, 'all') as entity, count(*) as records, count(distinct id_value) as distinct_ids,
+       count(*) - count(distinct id_value) as duplicate_records
+from numbered group by grouping sets ((id_type, entity), (id_type))
+"""
+
 MULTI_ID_OVERLAP_ALL_TYPES_SQL = """
 with records as (
   select 'BVN' as id_type, 'asset-management' as entity, customer_bvn as raw from asset_customers

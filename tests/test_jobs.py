@@ -1,10 +1,13 @@
 """Full runs write every table they promise, and private reports never carry the raw ID."""
 
 import os
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from idaudit.operators import numbering
 from idaudit.plans import cross_entity, hashed, identity, inventory, multi_id, profile
+from idaudit.session import reliable_checkpoint
 from idaudit.sinks.writers import read_manifest
 
 
@@ -36,12 +39,41 @@ def test_private_report_has_no_raw_ids(spark, small, scratch):
     assert capped.select(F.max(F.size("serials"))).first()[0] <= 1000
 
 
+def test_private_jobs_keep_raw_ids_out_of_intermediate_tables(spark, small, monkeypatch):
+    """Every table that these jobs write on the way is read again and searched for IDs."""
+    written = []
+
+    def watched(df, *args):
+        written.append(reliable_checkpoint(df, *args))
+        return written[-1]
+
+    monkeypatch.setattr(numbering, "reliable_checkpoint", watched)
+    raw = set()
+    for id_type in ("BVN", "NIN"):
+        raw |= {r.id_value for r in cross_entity.IdTables(spark, small, id_type).present.select("id_value").distinct().collect()
+                if len(r.id_value) > 5}
+    for job in (cross_entity.pii_bvn_detail, cross_entity.pii_nin_detail, cross_entity.pii_cross_entity_summary, multi_id.multi_id_detail):
+        assert job(spark, small).count() > 0
+    assert len(written) >= 5
+    for df in written:
+        for c, t in df.dtypes:
+            found = {r[0] for r in df.select(F.col(c).cast("string")).distinct().collect()}
+            assert not found & raw, c
+
+
 def test_multi_id_bundle_per_type(spark, small, scratch):
     manifest = multi_id.write_multi_id_report(spark, small, scratch)
     tables = [m["table"] for m in manifest]
     for t in ("nin", "passport", "drivers_license"):
+        assert tables[:6] == [f"nin_{name}" for name in ("comparison", "missing", "cross_entity_summary", "entity_combinations",
+                                                         "quality_checks", "unique_ids_per_entity")]
         assert f"{t}_comparison" in tables and f"{t}_missing" in tables
     assert read_manifest(spark, scratch, "nin_")
+    combos = {r.combination: r for r in spark.read.parquet(os.path.join(scratch, "nin_entity_combinations")).collect()}
+    serials = defaultdict(list)
+    for r in multi_id.multi_id_entity_combinations(spark, small).filter("id_type = 'NIN'").collect():
+        serials[r.combination].append(r.serial_no)
+    assert {c: (r.id_count, r.serials) for c, r in combos.items()} == {c: (len(s), sorted(s)[:1000]) for c, s in serials.items()}
 
 
 def test_validity_entry_point_flags_columns(spark, small, scratch):

@@ -34,6 +34,10 @@ PAIRS = [
     (cross_entity.quality_records_per_entity, cross_entity.QUALITY_RECORDS_PER_ENTITY_SQL),
     (cross_entity.quality_totals, cross_entity.QUALITY_TOTALS_SQL),
     (multi_id.multi_id_detail, multi_id.MULTI_ID_DETAIL_SQL),
+    (cross_entity.pii_cross_entity_summary, cross_entity.PII_CROSS_ENTITY_SUMMARY_SQL),
+    (multi_id.multi_id_cross_entity_summary, multi_id.MULTI_ID_CROSS_ENTITY_SUMMARY_SQL),
+    (multi_id.multi_id_entity_combinations, multi_id.MULTI_ID_ENTITY_COMBINATIONS_SQL),
+    (multi_id.multi_id_quality_checks, multi_id.MULTI_ID_QUALITY_CHECKS_SQL),
     (multi_id.multi_id_overlap_all_types, multi_id.MULTI_ID_OVERLAP_ALL_TYPES_SQL),
     (multi_id.id_format_issues, multi_id.ID_FORMAT_ISSUES_SQL),
     (multi_id.misfiled_ids, multi_id.MISFILED_IDS_SQL),

@@ -13,12 +13,12 @@ ROWS = st.lists(st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(0,
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-@given(rows=ROWS, chunk=st.sampled_from([2, 5, 1 << 20]))
-def test_number_rows_is_a_stable_sort(spark, rows, chunk):
+@given(rows=ROWS)
+def test_number_rows_is_a_stable_sort(spark, rows):
     # A third of the rows repeat one line, as a hot group of copies would.
     rows = rows + [(1, 7, "hot")] * (len(rows) // 3)
     df = spark.createDataFrame(rows, "g int, pos int, v string")
-    got = number_rows(df, ["g", "pos"], chunk=chunk).toPandas()
+    got = number_rows(df, ["g", "pos"]).toPandas()
     assert sorted(got.serial_no) == list(range(1, len(rows) + 1))
     key = lambda r: (r[0], r[1] is not None, r[1] if r[1] is not None else 0, r[2] is not None, r[2] or "")
     ordered = sorted(rows, key=key)

@@ -15,7 +15,7 @@ from idaudit.functions.combos import combinations_frame, submasks_sql
 from idaudit.functions.schema_match import match_id_columns, normalize_column_name, pick_column, sensitive_columns
 from idaudit.operators import graph, overlap, reshape
 from idaudit.operators.duplicates import within_table_duplicates
-from idaudit.operators.numbering import expand_copies, has_hot_keys, number_keys, number_rows, collapse_copies
+from idaudit.operators.numbering import number_keys, number_rows
 from idaudit.operators.profile import correlation, numeric, table
 from idaudit.plans import hashed
 from idaudit.sinks.writers import read_manifest, write_report_bundle
@@ -142,12 +142,12 @@ def test_combinations_frame_sizes(spark):
 
 # -- numbering ------------------------------------------------------------------------------
 
-def test_number_rows_with_copies_and_split_hot_groups(spark):
+def test_number_rows_with_a_large_group_of_copies(spark):
     rnd = random.Random(11)
     rows = [(rnd.randint(1, 3), rnd.randint(1, 30), f"c{rnd.randint(0, 5)}") for _ in range(120)]
     rows += [(2, 99, "hot")] * 25  # a large group of exact copies
     df = spark.createDataFrame(rows, "rank int, line_no bigint, cust string").repartition(5)
-    got = number_rows(df, ["rank", "line_no"], chunk=4).toPandas()
+    got = number_rows(df, ["rank", "line_no"]).toPandas()
     assert sorted(got.serial_no) == list(range(1, len(rows) + 1))
     ordered = sorted(rows)
     got = got.sort_values("serial_no")
@@ -160,11 +160,18 @@ def test_number_keys_restart_per_group(spark):
     assert got == [("A", 1, 1, 1), ("A", 3, 2, 2), ("B", 2, 1, 1), ("B", 5, 4, 2)]
 
 
-def test_expand_copies_single_branch_when_not_hot(spark):
-    keys = number_keys(collapse_copies(spark.createDataFrame([(1,), (1,), (2,)], "v int"), "_c"), ["v"], "_c", "_f")
-    assert not has_hot_keys(keys, "_c", chunk=4)
-    out = expand_copies(keys, "_c", "_f", "s", chunk=4, split_hot=False)
-    assert sorted((r.v, r.s) for r in out.collect()) == [(1, 1), (1, 2), (2, 3)]
+def test_number_rows_restart_per_group(spark):
+    rows = [("A", 3), ("A", 1), ("B", 2), ("B", 5), ("B", None), ("C", 1)]
+    got = sorted(tuple(r) for r in number_rows(spark.createDataFrame(rows, "g string, pos int"), ["pos"], "n", "g").collect()
+                 if r.pos is not None)
+    assert got == [("A", 1, 1), ("A", 3, 2), ("B", 2, 2), ("B", 5, 3), ("C", 1, 1)]
+
+
+def test_number_rows_shuffles_once(spark):
+    df = spark.range(1000).selectExpr("id % 7 as v", "id as w")
+    plan = number_rows(df, ["v"])._jdf.queryExecution().executedPlan().toString()
+    # What is left after the sorted rows are written: one count per range, which is merged and broadcast.
+    assert "rangepartitioning" not in plan and "SortMergeJoin" not in plan
 
 
 # -- tables, pivots, graph ---------------------------------------------------------------------
