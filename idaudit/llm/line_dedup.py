@@ -1,11 +1,14 @@
-"""Removing lines that repeat an earlier run of lines.
-
-A run is as many whole lines in a row as it takes to reach ``WINDOW_CHARS``
-characters: a long line is a run of its own, and short lines count only
-together.  One run begins at each line and one ends at each, so that any
-longer stretch of lines is covered by the runs inside it.  Each run is
-matched as a whole with its first occurrence in the corpus, and the later one
-is deleted.
+"""Removing lines that repeat an earlier run of lines, by winnowing.
+
+A window is as many whole lines in a row as it takes to reach
+``WINDOW_CHARS`` characters: a long line is a window of its own, and short
+lines count only together.  One window begins at each line and one ends at
+each, so that any longer stretch of lines is covered by the windows inside it.
+
+The smallest line hash of a window is its fingerprint.  Windows that are equal
+have equal fingerprints, so only those whose fingerprint stands at several
+places of the corpus go on.  From there the match is extended both ways to the
+whole window, and the lines of every later occurrence are deleted.
 """
 
 from __future__ import annotations
@@ -37,7 +40,8 @@ def text_lines(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
 def runs(lines: DataFrame, window_chars: int) -> DataFrame:
     """The shortest runs of ``window_chars`` characters from each line on and up to each line.
 
-    Returns ``id, version, places`` (of the run's lines) and ``code`` (a hash of all of them).
+    Returns ``id, version, places`` (of the run's lines), ``code`` (a hash of all
+    of them) and ``print`` (``code, at``: the smallest line hash of the run and its place).
     """
     text = Window.partitionBy("id", "version")
     placed = (lines.withColumn("end", F.sum("chars").over(text.orderBy("at")))
@@ -53,14 +57,20 @@ def runs(lines: DataFrame, window_chars: int) -> DataFrame:
                  F.when(F.col("size_before") - F.col("chars") >= window_chars, F.col("before")))).alias("run"))
              .filter("run is not null"))
     return found.select("id", "version", F.col("run.at").alias("places"),
-                        F.struct(F.xxhash64("run.code").alias("high"), F.hash("run.code").alias("low")).alias("code"))
+                        F.struct(F.xxhash64("run.code").alias("high"), F.hash("run.code").alias("low")).alias("code"),
+                        F.array_min(F.transform("run", lambda line: F.struct(line["code"], line["at"]))).alias("print"))
 
 
 def repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
                    window_chars: int = WINDOW_CHARS) -> DataFrame:
     """Places of the lines that repeat an earlier run: ``id, version, gone``, one row per text that has any."""
-    found = runs(text_lines(docs, text_col, id_col), window_chars)
-    # Written out so that the join can split a line that very many texts have.
+    windows = runs(text_lines(docs, text_col, id_col), window_chars)
+    # Tables are written out before joins so that these can split a line that very many texts have.
+    place = F.struct("id", "version", "print.at")
+    shared = reliable_checkpoint(
+        windows.groupBy("print.code").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .filter("not (first <=> last)").select(F.col("code").alias("shared")))
+    found = reliable_checkpoint(windows.join(shared, F.col("print.code") == F.col("shared"), "left_semi").drop("print"))
     first = reliable_checkpoint(
         found.groupBy("code").agg(F.min(F.struct("id", "version", "places")).alias("first"),
                                   F.count(F.lit(1)).alias("times")).filter("times > 1").drop("times"))

@@ -3,7 +3,10 @@
 Seeds are six-word stretches.  Of every ``WINDOW`` neighbouring stretches the
 one with the smallest hash is taken, so equal passages have equal seeds.
 Each seed is matched with its first occurrence in the corpus, which gives
-one match for each place however often a passage repeats.  The matches of
+one match for each place however often a passage repeats.  The seeds of a
+passage may first occur apart from each other, in texts that share only parts
+of it; so stretches of ``MIN_WORDS`` words are taken and matched in the same way,
+whose first occurrence holds a whole passage.  The matches of
 two documents are chained in order, with a cost for gaps.  A chain may hold
 several passages, so the words around each match that no passage covers yet
 are aligned to find where its passage begins and ends and how many of its
@@ -46,24 +49,30 @@ def text_words(column: pa.Array) -> Iterator[np.ndarray]:
             yield words[a:b]
 
 
-def seed_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of a text's seeds; a text too short for a passage has none."""
-    if len(words) < MIN_WORDS:
+def seed_places(words: np.ndarray, size: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of a text's seeds of ``size`` words; a text too short for a passage has none.
+
+    Two texts that share ``size + WINDOW - 1`` words in a row have a seed there in common.
+    """
+    if len(words) < max(MIN_WORDS, size):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = shingle_hashes(words, SEED_WORDS)
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)
+    hashes = shingle_hashes(words, size)
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, min(WINDOW, len(hashes)))
     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     return at, hashes[at].view(np.int64)
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [seed_places(words) for words in text_words(batch.column("text"))]
-        rows = np.repeat(np.arange(len(found)), [len(at) for at, _ in found])
-        yield pa.RecordBatch.from_pydict({
-            "id": batch.column("id").take(pa.array(rows)),
-            "at": pa.array(np.concatenate([np.zeros(0, np.int64), *(at for at, _ in found)]).astype(np.int32)),
-            "seed": pa.array(np.concatenate([np.zeros(0, np.int64), *(code for _, code in found)]))})
+        texts = list(text_words(batch.column("text")))
+        for size in (SEED_WORDS, MIN_WORDS):
+            found = [seed_places(words, size) for words in texts]
+            rows = np.repeat(np.arange(len(found)), [len(at) for at, _ in found])
+            yield pa.RecordBatch.from_pydict({
+                "id": batch.column("id").take(pa.array(rows)),
+                "at": pa.array(np.concatenate([np.zeros(0, np.int64), *(at for at, _ in found)]).astype(np.int32)),
+                "seed": pa.array(np.concatenate([np.zeros(0, np.int64), *(code for _, code in found)])),
+                "whole": pa.array(np.full(len(rows), size == MIN_WORDS))})
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,20 +212,26 @@ def repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str = "do
     and its place there, and the share of words that agree.  A document that
     has a passage first has a row for it too, with itself as source.
     Documents without such a passage don't appear, nor do texts of fewer than
-    ``MIN_WORDS`` words or null.  Rows without an id can't be named in the
+    ``MIN_WORDS`` words or null.  Every exact repeat of ``MIN_WORDS + WINDOW - 1``
+    words is found; shorter and changed ones are unless all their seeds first
+    occur in other texts, each with too little of the passage.  Rows without an id can't be named in the
     result and are left out; rows that repeat an id count as one document.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
-    seeds = texts.mapInArrow(_seeds, f"id {id_type}, at int, seed long")
+    seeds = texts.mapInArrow(_seeds, f"id {id_type}, at int, seed long, whole boolean")
     # Written out so that the join can split a seed that very many texts have.
     first = reliable_checkpoint(
         seeds.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("source"), F.max("id").alias("last"))
         .filter("last <> source.id").drop("last"))
+    # A stretch as long as a passage counts as two seeds in it, which is enough for a chain.
+    inside = F.explode(F.when(F.col("whole"), F.array(F.lit(0), F.lit(MIN_WORDS // 2))).otherwise(F.array(F.lit(0))))
     matches = (seeds.join(first, "seed").filter("id <> source.id")
-               .groupBy("id", F.col("source.id").alias("source_id"))
-               .agg(F.collect_list(F.struct("at", F.col("source.at").alias("source_at"))).alias("matches"),
-                    (F.max("at") - F.min("at") + SEED_WORDS).alias("reach"))
+               .select("id", F.col("source.id").alias("source_id"), "at", F.col("source.at").alias("source_at"), inside.alias("inside"))
+               .groupBy("id", "source_id")
+               .agg(F.collect_set(F.struct((F.col("at") + F.col("inside")).alias("at"),
+                                           (F.col("source_at") + F.col("inside")).alias("source_at"))).alias("matches"),
+                    (F.max(F.col("at") + F.col("inside")) - F.min("at") + SEED_WORDS).alias("reach"))
                .filter(F.col("reach") >= MIN_CHAIN).drop("reach"))
     found = reliable_checkpoint(
         matches.mapInArrow(_chain_pairs, f"id {id_type}, source_id {id_type}, at int, source_at int, end int, "

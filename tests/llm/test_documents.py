@@ -155,6 +155,25 @@ def test_only_whole_runs_of_lines_are_repeats(spark):
     assert [got[i] for i in range(len(texts))] == [*texts[:-3], "and of the next\nend", texts[-2], "\n".join(["ho"] * 10)]
 
 
+def test_repeated_lines_match_brute_force(spark):
+    rng = random.Random(8)
+    lines = ["a", "bb", "cc c", "seven c", "eleven char", "line of 19 characte", "this line has over 20 characters", "and so has this other line"]
+    texts = ["\n".join(rng.choices(lines[:3] if i % 5 else lines, k=rng.randrange(12)) + [f"own {i}"] + rng.choices(lines, k=3))
+             for i in range(60)]
+    seen, want = set(), []
+    for text in texts:
+        own = text.split("\n")
+        # All stretches of lines that reach 20 characters, by their end: what ended before a stretch begins can repeat in it.
+        stretches = [(b, a, tuple(own[a:b])) for a in range(len(own)) for b in range(a + 1, len(own) + 1)
+                     if sum(map(len, own[a:b])) >= 20]
+        gone = {i for b, a, lines_ in stretches for i in range(a, b)
+                if lines_ in seen or any(e <= a and lines_ == other for e, _, other in stretches)}
+        seen |= {lines_ for _, _, lines_ in stretches}
+        want.append("\n".join(line for i, line in enumerate(own) if i not in gone))
+    got = {r.doc_id: r.text for r in without_repeated_lines(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == want and want != texts
+
+
 def test_equal_rows_keep_their_lines(spark):
     texts = ["a line that stands in two equal rows\nand another one of more than 20 characters"] * 3
     got = without_repeated_lines(documents(spark, texts, [1, 1, 2])).collect()
@@ -180,6 +199,36 @@ def test_all_passages_of_two_documents_are_found(spark):
         (i, at, n, 0, at) for i in range(2) for at, n in ((0, 80), (240, 120))]
 
 
+def test_passages_whose_parts_occur_earlier(spark):
+    passage = words(1, 100)
+    texts = [" ".join(words(10 + i, 60) + passage[30 * i:30 * i + 40] + words(20 + i, 60)) for i in range(3)]
+    texts += [" ".join(words(30 + i, 70) + passage + words(40 + i, 50)) for i in range(2)]
+    got = repeated_passages(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words, r.source_id) for r in got) == [(3, 70, 100, 3), (4, 70, 100, 3)]
+
+
+def test_every_exact_repeat_is_found_and_most_changed_ones(spark):
+    rng = random.Random(6)
+    source = [words(100 + i, 400) for i in range(20)]
+    texts, exact, changed = [" ".join(t) for t in source], [], []
+    for i in range(160):
+        # Copies of overlapping parts, so that the seeds of one passage first occur in several texts.
+        text, n = source[i % 20], rng.randrange(61, 120)
+        at = rng.randrange(400 - n)
+        part = list(text[at:at + n])
+        if i % 2:
+            for k in rng.sample(range(n), n // 12):
+                part[k] = f"x{rng.random()}"
+        (changed if i % 2 else exact).append(len(texts))
+        texts.append(" ".join(words(1000 + i, 30) + part + words(2000 + i, 30)))
+    clean = [len(texts) + i for i in range(20)]
+    texts += [" ".join(words(3000 + i, 200)) for i in range(20)]
+    order = rng.sample(range(len(texts)), len(texts))
+    got = {r.doc_id for r in repeated_passages(documents(spark, [texts[i] for i in order], order)).collect()}
+    assert got >= set(exact) and not got & set(clean)
+    assert len(got & set(changed)) >= 0.9 * len(changed)
+
+
 def test_chains_rise_in_both_texts():
     found = chains([(i, i + 100) for i in range(0, 50, 5)] + [(7, 3), (500, 120)])
     assert found[0] == [(i, i + 100) for i in range(0, 50, 5)] and sum(map(len, found)) == 12
