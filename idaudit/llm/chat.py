@@ -19,7 +19,8 @@ from idaudit.session import reliable_checkpoint
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # Strings that chat templates in common use reserve for themselves.
-CONTROL = r"<(?=\|[A-Za-z_]+\|>|/?s>|</?SYS>>|/?SYS>>)|\[(?=/?INST\])"
+CONTROL = (r"<(?=\|[A-Za-z0-9_]+\|>|/?s>|</?SYS>>|/?SYS>>|(start|end)_of_turn>|(bos|eos|pad|unk)>)"
+           r"|\[(?=/?(INST|SYSTEM_PROMPT|AVAILABLE_TOOLS|TOOL_CALLS|TOOL_RESULTS)\])")
 LEARNED_ROLE = "assistant"
 
 
@@ -39,7 +40,8 @@ def reply_branches(messages: DataFrame, best: int = 1) -> DataFrame:
     ``messages`` has ``message`` (never null, no value twice), ``parent``
     (null at a root), ``score``, and any other columns.  Returns these with
     ``branch`` (the leaf's message), ``rank`` and ``depth`` (0 at the root),
-    one row for each message of each chosen branch.  A null score counts as
+    which take the place of columns of these names, one row for each message
+    of each chosen branch.  A null score counts as
     0, ties go to the smaller leaf, and a reply whose parent is missing
     begins a tree of its own.
 
@@ -84,7 +86,7 @@ def reply_branches(messages: DataFrame, best: int = 1) -> DataFrame:
             "branch", "rank", F.col("to").alias("message"), (F.col("depth") - 2**i).alias("depth"))
         # Each step uses the path twice, so it is written to keep the plan small.
         path = reliable_checkpoint(path.unionByName(higher))
-    return messages.join(path.hint("merge"), "message")
+    return messages.drop("branch", "rank", "depth").join(path.hint("merge"), "message")
 
 
 def format_turns(turns: DataFrame, key: str) -> DataFrame:

@@ -31,8 +31,11 @@ NEIGHBOURS = 2000
 MAX_GROUPS = 100_000
 
 
-def closed_syncmers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and 32-bit hashes of the closed syncmers of a byte array of at least ``K`` bytes."""
+def closed_syncmers(data: np.ndarray, kind: type = np.uint32) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the closed syncmers of a byte array of at least ``K`` bytes.
+
+    The hashes have 64 bits, or their upper 32 if ``kind`` is that short.
+    """
     wide = data.astype(np.uint64)
     for step in (1, 2, 4):  # afterwards each element holds S = 8 bytes
         wide = wide[:-step] | (wide[step:] << np.uint64(8 * step))
@@ -44,7 +47,31 @@ def closed_syncmers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     least = np.minimum(least[:len(least) - (span - 8)], least[span - 8:])
     at = np.flatnonzero((order[:len(least)] == least) | (order[span - 1:] == least))
     code = mix64(order[at] + order[at + S] * np.uint64(3) + order[at + K - S] * np.uint64(5))
-    return at, (code >> np.uint64(32)).astype(np.uint32)
+    return at, code if kind is np.uint64 else (code >> np.uint64(32)).astype(kind)
+
+
+def anchors(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """All anchors of every text with their places, to find passages that texts have in common.
+
+    Returns ``id_col, at`` (the byte where the anchor begins in the UTF-8
+    text) and ``code`` (64 bits), one row per anchor.  Texts that share ``K``
+    or more bytes select the same anchors inside them.  Null texts and texts of
+    fewer than ``K`` bytes have none; rows that repeat an id are all listed.
+    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_slices(batch.column("text")):
+                found = [closed_syncmers(data[a:b], np.uint64) if b - a >= K else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+                         for a, b in zip(offsets[:-1], offsets[1:])]
+                rows = np.repeat(np.arange(row, row + len(found)), [len(at) for at, _ in found])
+                yield pa.RecordBatch.from_pydict({
+                    "id": batch.column("id").take(pa.array(rows, pa.int64())),
+                    "at": pa.array(np.concatenate([at for at, _ in found]).astype(np.int64)),
+                    "code": pa.array(np.concatenate([code for _, code in found]).view(np.int64))})
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            .mapInArrow(find, f"id {id_type}, at long, code long").withColumnRenamed("id", id_col))
 
 
 def fingerprint(data: np.ndarray) -> str:

@@ -27,11 +27,12 @@ from idaudit.sources.tables import read_table
 
 LONGEST = 4
 DIMENSIONS = 1 << 14
-# Bounds of what the model is fitted on: texts and landmarks per language, landmarks in all, and languages.
+# Bounds of what the model is fitted on: texts and landmarks per language, and in all.  Many languages share the latter,
+# and each has at least one text.
 TEXTS_PER_LANGUAGE = 400
+MAX_TEXTS = 80_000
 LANDMARKS_PER_LANGUAGE = 100
 MAX_LANDMARKS = 2000
-MAX_LANGUAGES = 200
 # Tasks that add up the sums; each sends a square matrix of the landmarks' size.
 FIT_TASKS = 8
 RIDGE = 0.01
@@ -144,18 +145,20 @@ def has_letter(text: Column) -> Column:
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> LanguageModel:
     """Learn the languages of ``labelled``.
 
-    Uses at most ``TEXTS_PER_LANGUAGE`` whole texts of each of the
-    ``MAX_LANGUAGES`` most frequent languages, picked by a hash of
-    ``id_col``.  Rows without a language or without a letter are not used.
+    Uses at most ``TEXTS_PER_LANGUAGE`` whole texts of each language and
+    about ``MAX_TEXTS`` in all, picked by a hash of ``id_col``.  Rows without
+    a language or without a letter are not used.
     """
     usable = labelled.filter(F.col(lang_col).isNotNull() & has_letter(F.col(text_col)))
-    common = usable.groupBy(lang_col).count().orderBy(F.desc("count"), lang_col).limit(MAX_LANGUAGES).select(lang_col)
-    picked = (usable.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"))
-              .join(common.withColumnRenamed(lang_col, "_lang"), "_lang", "left_semi")
-              .withColumn("_place", F.row_number().over(
-                  Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id")))
-              .filter(F.col("_place") <= TEXTS_PER_LANGUAGE))
-    # At most TEXTS_PER_LANGUAGE * MAX_LANGUAGES rows.
+    counts = reliable_checkpoint(usable.groupBy(F.col(lang_col).alias("_lang")).agg(F.count(F.lit(1)).alias("_texts")))
+    share = min(TEXTS_PER_LANGUAGE, max(1, MAX_TEXTS // max(1, counts.count())))
+    place = F.xxhash64("_id")
+    # A hash lets about four times as many pass as are needed, so that no task sorts a whole language.
+    picked = (usable.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang")).join(counts, "_lang")
+              .filter(place / 2.0**64 + 0.5 <= 4.0 * share / F.col("_texts"))
+              .withColumn("_place", F.row_number().over(Window.partitionBy("_lang").orderBy(place, "_id")))
+              .filter(F.col("_place") <= share))
+    # At most MAX_TEXTS rows, or one per language.
     chosen = usable.join(F.broadcast(picked.select(F.col("_id").alias(id_col), F.col("_lang").alias(lang_col))),
                          [id_col, lang_col], "left_semi")
 

@@ -85,6 +85,8 @@ def without_repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str
                            window_chars: int = WINDOW_CHARS) -> DataFrame:
     """``docs`` with later repeats of lines deleted from ``text_col``, and their number in ``lines_removed``.
 
+    That column takes the place of one of the same name.
+
     The first occurrence, by id and then by place in the text, stays; so a
     text that is an exact copy of an earlier one becomes empty.  Lines are
     compared without spaces at their ends; blank lines are never compared and
@@ -100,11 +102,12 @@ def without_repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str
     # The row travels as one column, so that its column names can't clash.
     whole = docs.select(F.struct("*").alias("doc"), F.xxhash64(text_col).alias("text_version"))
     text = F.col("doc")[text_col]
+    others = [c for c in docs.columns if c != "lines_removed"]
     kept = F.array_join(F.filter(F.split(text, "\n"),
                                  lambda line, i: ~F.coalesce(F.get(F.col("flags"), i), F.lit(False))), "\n")
     return (whole.join(gone, F.col("doc")[id_col].eqNullSafe(F.col("id")) & (F.col("text_version") == F.col("version")), "left")
             .select(*[F.when(F.col("flags").isNull(), text).otherwise(kept).alias(c) if c == text_col
-                      else F.col("doc")[c].alias(c) for c in docs.columns],
+                      else F.col("doc")[c].alias(c) for c in others],
                     F.coalesce("removed", F.lit(0)).alias("lines_removed")))
 
 

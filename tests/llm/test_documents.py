@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from idaudit.llm import language_id
 from idaudit.operators.components import connected_components
 from idaudit.llm.exact_dedup import exact_duplicates
-from idaudit.llm.fingerprints import edited_fingerprints, fingerprint, likeness
+from idaudit.llm.fingerprints import anchors, edited_fingerprints, fingerprint, likeness
 from idaudit.llm.language_id import predict_languages
 from idaudit.llm.line_dedup import without_repeated_lines
 from idaudit.llm.mixing import mixed_rows, mixture
@@ -247,6 +247,19 @@ def test_fingerprints(spark):
     assert likeness("", "") == 1 and likeness("", got[3].fingerprint) == 0
 
 
+def test_anchors_of_a_shared_passage(spark):
+    shared = " ".join(words(1, 60))
+    texts = ["é " + " ".join(words(2, 500)) + shared, shared + " ".join(words(3, 20)), None, "short", ""]
+    found = defaultdict(dict)
+    for r in anchors(documents(spark, texts)).collect():
+        found[r.doc_id][r.code] = r.at
+    common = found[0].keys() & found[1].keys()
+    begin = texts[0].encode().index(shared.encode())
+    assert {found[0][c] - found[1][c] for c in common} == {begin} and set(found) == {0, 1}
+    assert common == {c for c, at in found[1].items() if at + 20 <= len(shared)}
+    assert anchors(documents(spark, texts).limit(0)).count() == 0
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     got = predict_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").filter("held_out and lang is not null")
@@ -265,6 +278,14 @@ def test_many_languages_share_the_landmarks(spark, monkeypatch):
     assert got.filter("lang = lang_pred").count() > 0.95 * got.count() > 100 and sizes == [60]
 
 
+def test_no_language_is_left_out(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_TEXTS", 400)
+    # Made-up languages with ten texts each, more of them than the model once held.
+    rows = [(n, " ".join(random.Random(n).choices(words(n % 250, 12), k=30)), f"l{n % 250}") for n in range(2500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert predict_languages(docs).select("lang_pred").distinct().count() == 250
+
+
 def test_parities_never_differ_more_than_the_sets():
     rng = np.random.default_rng(5)
     for shared, own in ((0, 1), (40, 3), (3000, 500), (0, 5000)):

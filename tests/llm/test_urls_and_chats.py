@@ -27,7 +27,9 @@ def test_rules_match_brute_force(spark):
 
 def test_best_branch_of_a_tree(spark):
     rows = [(1, None, 0.0), (2, 1, 1.0), (3, 1, 5.0), (4, 3, 1.0), (5, 3, 2.0), (6, 5, None), (9, 77, 1.0)]
-    got = reply_branches(spark.createDataFrame(rows, "message long, parent long, score double"), best=2).collect()
+    # Two extra columns have names that the result uses itself.
+    messages = spark.createDataFrame([(*r, 0, 0) for r in rows], "message long, parent long, score double, rank int, depth int")
+    got = reply_branches(messages, best=2).collect()
     paths = {}
     for r in sorted(got, key=lambda r: r.depth):
         paths.setdefault((r.rank, r.branch), []).append(r.message)
@@ -41,7 +43,7 @@ def test_deep_trees_and_circles_of_replies(spark):
 
 
 # Made-up texts full of pieces of control strings.
-PIECES = st.lists(st.sampled_from(["<|", "|>", "turn", "text", "end", "</s>", "<s>", "[INST]", "[/INST]", "\\", "$1", "\n",
+PIECES = st.lists(st.sampled_from(["<|", "|>", "turn", "text", "end", "</s>", "<s>", "[INST]", "[/INST]", "<|x_1|>", "<eos>", "<start_of_turn>", "[TOOL_CALLS]", "\\", "$1", "\n",
                                    "<", "[", "é", " "]), max_size=12).map("".join)
 
 
@@ -53,7 +55,8 @@ def test_turns_read_back(spark):
         written = format_turns(spark.createDataFrame(rows, "chat int, depth int, role string, text string"), "chat")
         row = written.select(read_turns(written.formatted).alias("turns"), "formatted").first()
         assert [(t.role, t.text) for t in row.turns] == turns
-        assert row.formatted.count("<|turn|>") == len(turns) and "</s>" not in row.formatted
+        assert row.formatted.count("<|turn|>") == len(turns)
+        assert not any(mark in row.formatted for mark in ("</s>", "<|x_1|>", "<eos>", "<start_of_turn>", "[TOOL_CALLS]"))
 
     check()
 
