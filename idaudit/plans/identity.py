@@ -65,15 +65,15 @@ CLEAN_OUTPUT = {"nin": "nin_clean", "passport_number": "passport_clean", "driver
 
 def clean_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical text of the insurance customers' NIN, passport and licence numbers."""
-    df = read_table(spark, folder, "insurance_individual")
-    return df.select("customer_id", "line_no",
+    df = read_table(spark, folder, "insurance_individual", infer_types=False)
+    return df.select("customer_id", F.col("line_no").cast("long").alias("line_no"),
                      *[ids.clean_id(c, INSURANCE_ID_COLUMNS[c]).alias(out) for c, out in CLEAN_OUTPUT.items()])
 
 
 def id_validity_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Per insurance row: is each of its NIN, passport and licence well formed."""
-    df = read_table(spark, folder, "insurance_individual")
-    return df.select("customer_id", "line_no",
+    df = read_table(spark, folder, "insurance_individual", infer_types=False)
+    return df.select("customer_id", F.col("line_no").cast("long").alias("line_no"),
                      *[ids.is_valid_id(c, t).alias(f"{c}_valid") for c, t in INSURANCE_ID_COLUMNS.items()])
 
 
@@ -107,7 +107,7 @@ def validity_summary(df: DataFrame, file_label: str) -> DataFrame:
 
 def national_id_validity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Validity counts for every ID-like column of every entity table."""
-    frames = [validity_summary(read_table(spark, folder, t), t) for t in entity_tables(spark, folder)]
+    frames = [validity_summary(read_table(spark, folder, t, infer_types=False), t) for t in entity_tables(spark, folder)]
     return _union_all(frames, "file string, column string, valid_entries bigint, invalid_entries bigint, "
                               "validity_percent double", spark)
 

@@ -9,6 +9,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from idaudit.functions.schema_match import match_id_columns, sensitive_columns
 
 log = logging.getLogger(__name__)
 
@@ -36,13 +39,19 @@ def table_path(folder: str, name: str, spark: SparkSession | None = None) -> str
 def read_table(spark: SparkSession, folder: str, name: str, infer_types: bool = True) -> DataFrame:
     """Read one table lazily.
 
-    CSV files are read with a header; empty fields are null.  With
-    ``infer_types=False`` every CSV column stays text, which ID columns need:
-    inference would turn '22012345678' into a number and drop leading zeros.
+    CSV files are read with a header; empty fields are null.  Columns named
+    like a national ID stay text, since inference would turn '02212345678'
+    into a number without its first zero; with ``infer_types=False`` every CSV
+    column does.
     """
     path = table_path(folder, name, spark)
     if path.endswith(".csv"):
-        return spark.read.csv(path, header=True, inferSchema=infer_types, nullValue="")
+        df = spark.read.csv(path, header=True, inferSchema=infer_types, nullValue="")
+        ids = {*sensitive_columns(df.columns), *(c for c, _ in match_id_columns(df.columns))} if infer_types else ()
+        if not ids:
+            return df
+        as_text = StructType([StructField(f.name, StringType() if f.name in ids else f.dataType) for f in df.schema.fields])
+        return spark.read.csv(path, header=True, schema=as_text, nullValue="")
     return spark.read.parquet(path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from idaudit.operators import numbering
 from idaudit.plans import cross_entity, hashed, identity, inventory, multi_id, profile
 from idaudit.session import reliable_checkpoint
-from idaudit.sinks.writers import read_manifest
+from idaudit.sinks.writers import read_manifest, write_table
 
 
 def test_cross_entity_report_bundle(spark, small, scratch):
@@ -199,3 +199,21 @@ def test_unreadable_sources_are_skipped(spark, small, scratch):
     pq.write_table(pa.Table.from_pandas(only_bad, preserve_index=False), os.path.join(other, "entity_sources.parquet"))
     with pytest.raises(ValueError):
         id_records(spark, other, "BVN")
+
+
+def test_csv_and_parquet_give_the_same_ids(spark, scratch):
+    """Invented customers with leading zeros and empty cells."""
+    rows = [("01234567890", "02212345678", "A12345678", None, 1), ("00000000007", None, None, "abc12345de1", 2),
+            ("12345678901", "12345678901.0", "a 12345678", "-", 3)]
+    df = spark.createDataFrame(rows, "customer_id string, nin string, passport_number string, driver_licence string, line_no long")
+    registry = spark.createDataFrame(
+        [("insurance", 6, "insurance_individual", "NIN", "customer_id", "nin", "insurance")],
+        "entity string, entity_rank int, source_table string, id_type string, customer_id_column string, id_value_column string, report_entity string")
+    for kind in ("csv", "parquet"):
+        for name, table in (("insurance_individual", df), ("entity_sources", registry)):
+            write_table(table.coalesce(1), f"{scratch}/{kind}/{name}.{kind}", kind)
+    jobs = [identity.clean_ids, identity.id_validity_flags, identity.national_id_validity_report,
+            lambda s, folder: identity.hash_sensitive_columns(s, folder, "insurance_individual").drop("customer_id")]
+    for job in jobs:
+        found = [sorted(map(str, job(spark, f"{scratch}/{kind}").collect())) for kind in ("csv", "parquet")]
+        assert found[0] == found[1] and found[0]
