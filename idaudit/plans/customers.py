@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idaudit.functions.ids import sha512_hex, strip_ws
 from idaudit.operators.components import connected_components
 from idaudit.operators.skew import split_hot_join
 from idaudit.sources.registry import load_registry
@@ -113,6 +114,22 @@ def flagged_customers(spark: SparkSession, folder: str) -> DataFrame:
     return own.unionByName(shared).groupBy("entity", "customer_id", "flag").agg(F.max("own_record").alias("own_record"))
 
 
+def customers_shared_with_parties(spark: SparkSession, folder: str, table: str = "asset_customers",
+                                  own_party: str = "asset-management") -> DataFrame:
+    """After a hashed exchange: which of a party's own customers each other party also holds.
+
+    BVNs are hashed before they are compared, and only hashes are shuffled.
+    Returns ``customer_id, party``; customers that nobody shares are absent.
+    """
+    bvn = F.regexp_replace(F.replace("customer_bvn", F.lit(" "), F.lit("")), r"\.0\z", "")
+    own = (read_table(spark, folder, table, infer_types=False).filter(bvn.rlike(r"\A(?!(.)\1*\z)[0-9]{11}\z"))
+           .select(F.col("cust_aid").cast("string").alias("customer_id"), sha512_hex(bvn).alias("hash")).distinct())
+    party = F.substring_index("file_name", ".", 1)
+    delivered = (read_table(spark, folder, "hashed_id_files").filter(party != own_party)
+                 .select(party.alias("party"), F.lower(strip_ws("line")).alias("hash")).distinct())
+    return own.join(delivered, "hash").select("customer_id", "party").distinct()
+
+
 # -- reference SQL (DuckDB) over the registry as shipped --------------------------------
 
 MISSING_BVN_RECOVERY_SQL = r"""

@@ -1,11 +1,13 @@
 """Customers across entities, damaged NINs and table comparison on small invented tables."""
 
+import hashlib
 import os
 import random
 
 import pytest
 
-from idaudit.plans.customers import customer_identity_groups, flagged_customers, missing_bvn_recovery
+from idaudit.plans.customers import (customer_identity_groups, customers_shared_with_parties, flagged_customers,
+                                     missing_bvn_recovery)
 from idaudit.plans.multi_id import nin_repair_candidates
 from idaudit.operators.profile.table import compare
 
@@ -68,6 +70,18 @@ def test_flags_follow_the_bvn(spark, folder):
                    ("registrars", "r3", "deceased", True), ("registrars", "r4", "deceased", False)]
 
 
+def test_customers_shared_with_parties(spark, folder):
+    def line(value):
+        return hashlib.sha512(value.encode()).hexdigest()
+
+    # Invented deliveries: an upper-case hash, one with white space, a placeholder's, a blank line and the party's own file.
+    rows = [("b.cleaned.hashed", line(bvn(800)).upper()), ("b.cleaned.hashed", line(bvn(800))), ("c.hashed", f" {line(bvn(800))}\r"),
+            ("c.hashed", line("2" * 11)), ("c.hashed", ""), ("asset-management.hashed", line(bvn(801))), ("b.x", line("22000099999"))]
+    spark.createDataFrame(rows, "file_name string, line string").write.parquet(os.path.join(folder, "hashed_id_files.parquet"))
+    got = sorted(tuple(r) for r in customers_shared_with_parties(spark, folder).collect())
+    assert got == [("p4", "b"), ("p6", "b"), ("p6", "c")]
+
+
 def test_nin_repairs_match_brute_force(spark, scratch):
     rng = random.Random(4)
     held = sorted({nin(rng.randrange(10**11)) for _ in range(200)} | {"12345678905", "12345678915", "12345678910", "09999999999",
