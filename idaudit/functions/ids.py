@@ -20,6 +20,14 @@ VALID_ID_PATTERNS = {
     "driverslicense": r"[A-Z]{3}\d{5}[A-Z]{2}\d{1,2}",
 }
 
+# Whole tokens that are IDs, wherever they stand; a token has the first type that fits.
+ID_TYPES_OF_TOKENS = {
+    "bvn": "22[0-9]{9}",
+    "nin": "[0-9]{11}",
+    "passport": "[A-Z][0-9]{8}",
+    "driverslicense": "[A-Z]{3}[0-9]{5}[A-Z]{2}[0-9]{1,2}",
+}
+
 # ID types whose cleaning also drops every character outside A-Z and 0-9.
 ALPHANUMERIC_ID_TYPES = ("passport", "driverslicense")
 

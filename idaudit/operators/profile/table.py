@@ -16,7 +16,7 @@ TOP_VALUES = 10
 SAMPLE_ROWS = 10
 
 
-def _text_value(df: DataFrame, name: str):
+def text_value(df: DataFrame, name: str):
     """Exact text of a value for distinct counting.
 
     A float zero is written one way; a timestamp as its epoch microseconds, so
@@ -45,7 +45,7 @@ def missing(df: DataFrame) -> DataFrame:
 def value_counts(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Long value counts ``(column, value, count)`` of non-null values, one shuffle for all columns."""
     names = list(df.columns if names is None else names)
-    long = long_form(df, names, lambda n: _text_value(df, n)).filter(F.col("value").isNotNull())
+    long = long_form(df, names, lambda n: text_value(df, n)).filter(F.col("value").isNotNull())
     return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -72,7 +72,7 @@ def distinct_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     The columns are stacked first, so each column keeps one sketch in an
     ordinary grouped aggregation rather than one very wide row of sketches.
     """
-    long = long_form(df, df.columns, lambda n: _text_value(df, n))
+    long = long_form(df, df.columns, lambda n: text_value(df, n))
     est = long.groupBy("column").agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("distinct_estimate"))
     base = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column string")
     return (base.join(est, "column", "left")

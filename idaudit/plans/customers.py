@@ -23,10 +23,14 @@ REAL_BVN = r"\A(?!(.)\1*\z)22[0-9]{9}\z"
 REAL_DOCUMENT = r"\A(?!(.)\1*\z)([0-9]{11}|[A-Z][0-9]{8}|[A-Z]{3}[0-9]{5}[A-Z]{2}[0-9]{1,2})\z"
 
 
+def plain_id(column: str) -> Column:
+    """The value without spaces, hyphens and a trailing '.0', in upper case."""
+    return F.regexp_replace(F.upper(F.regexp_replace(F.col(column).cast("string"), "[ -]", "")), r"\.0\z", "")
+
+
 def real_id(column: str, pattern: str) -> Column:
-    """The value without spaces, hyphens and a trailing '.0', in upper case; null unless it fits ``pattern``."""
-    plain = F.regexp_replace(F.upper(F.regexp_replace(F.col(column).cast("string"), "[ -]", "")), r"\.0\z", "")
-    return F.when(plain.rlike(pattern), plain)
+    """``plain_id``, or null unless it fits ``pattern``."""
+    return F.when(plain_id(column).rlike(pattern), plain_id(column))
 
 
 def customer_records(spark: SparkSession, folder: str, id_type: str | None = None) -> DataFrame:

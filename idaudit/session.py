@@ -96,6 +96,15 @@ def reliable_checkpoint(df: DataFrame, files: int | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder name on the shared checkpoint storage, deleted when the application ends."""
+    path = os.path.join(ensure_checkpoint_dir(spark), "idaudit-tables", uuid.uuid4().hex)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return path
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[None]:
     """Delete the checkpoint tables written inside the block when it ends.

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from idaudit.plans import cross_entity, customers, hashed, identity, inventory, multi_id, profile
+from idaudit.plans import cross_entity, customers, discovery, hashed, identity, inventory, multi_id, profile
+from idaudit.streaming import document_screening
 from oracle import assert_same
 
 PAIRS = [
@@ -28,6 +29,11 @@ PAIRS = [
     (cross_entity.bvn_repair_candidates, cross_entity.BVN_REPAIR_CANDIDATES_SQL),
     (customers.missing_bvn_recovery, customers.MISSING_BVN_RECOVERY_SQL),
     (customers.flagged_customers, customers.FLAGGED_CUSTOMERS_SQL),
+    (discovery.column_dependencies, discovery.COLUMN_DEPENDENCIES_SQL),
+    (discovery.column_inclusions, discovery.COLUMN_INCLUSIONS_SQL),
+    (discovery.unhashed_id_columns, discovery.UNHASHED_ID_COLUMNS_SQL),
+    (discovery.reidentification_risk, discovery.REIDENTIFICATION_RISK_SQL),
+    (document_screening.streaming_document_screening, document_screening.STREAMING_DOCUMENT_SCREENING_SQL),
     (hashed.hashed_file_quality, hashed.HASHED_FILE_QUALITY_SQL),
     (cross_entity.detail_by_id, cross_entity.DETAIL_BY_ID_SQL),
     (cross_entity.quality_duplicates_in_entity, cross_entity.QUALITY_DUPLICATES_IN_ENTITY_SQL),
