@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idaudit.functions.combos import bit_of, check_names, mask_label
+from idaudit.functions.combos import bit_of, check_names, mask_label, mask_size, mask_union
 from idaudit.operators.numbering import number_rows
 from idaudit.operators.skew import HOT_KEY_ROWS, split_hot_join
 
@@ -25,7 +25,7 @@ def per_id_stats(records: DataFrame, names: Sequence[str] | None = None,
     ``mask`` of the entities holding it when ``names`` is given."""
     aggs = [F.count(F.lit(1)).alias("occurrences"), F.min("serial_no").alias("first_serial")]
     if names is not None:
-        aggs.append(F.bit_or(bit_of(entity_col, check_names(names))).alias("mask"))
+        aggs.append(mask_union(bit_of(entity_col, check_names(names)), len(names)).alias("mask"))
     return records.groupBy("id_value").agg(*aggs)
 
 
@@ -48,7 +48,7 @@ def flag_duplicates(records: DataFrame, names: Sequence[str] | None = None) -> D
 
 def entity_columns(names: Sequence[str], only_first: bool = False) -> list:
     """``entity_count`` and ``entities`` from ``mask``; on the first record only if asked."""
-    count = F.bit_count("mask").cast("bigint")
+    count = mask_size("mask", len(names)).cast("bigint")
     label = mask_label("mask", names)
     if only_first:
         first = F.col("serial_no") == F.col("first_serial")

@@ -14,8 +14,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idaudit.functions.combos import (bit_of, check_names, combinations_frame, explode_submasks,
-                                      mask_label, mask_size)
+from idaudit.functions.combos import (bit_of, check_names, combinations_frame, explode_submasks, mask_common,
+                                      mask_label, mask_of, mask_size, mask_union)
 
 
 def id_masks(present: DataFrame, names: Sequence[str], entity_col: str = "entity",
@@ -23,7 +23,7 @@ def id_masks(present: DataFrame, names: Sequence[str], entity_col: str = "entity
     """One row per distinct ID: ``id_value``, ``mask`` of the entities holding it."""
     names = check_names(names)
     return (present.groupBy(F.col(id_col).alias("id_value"))
-            .agg(F.bit_or(bit_of(entity_col, names)).alias("mask"), *extra_aggs))
+            .agg(mask_union(bit_of(entity_col, names), len(names)).alias("mask"), *extra_aggs))
 
 
 def mask_counts(masks: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def mask_counts(masks: DataFrame) -> DataFrame:
 def cross_entity_summary(masks: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per ID: number of distinct entities holding it and their names."""
     return masks.select("id_value",
-                        F.bit_count("mask").cast("bigint").alias("entity_count"),
+                        mask_size("mask", len(names)).cast("bigint").alias("entity_count"),
                         mask_label("mask", names).alias("entities"))
 
 
@@ -71,7 +71,7 @@ def overlap_all_combinations(spark: SparkSession, masks: DataFrame, names: Seque
 def venn_regions(masks: DataFrame, names: Sequence[str]) -> DataFrame:
     """IDs per exact set of holders: ``entities``, ``size``, ``id_count``."""
     return (mask_counts(masks)
-            .select(mask_label("mask", names).alias("entities"), mask_size("mask").alias("size"),
+            .select(mask_label("mask", names).alias("entities"), mask_size("mask", len(names)).alias("size"),
                     F.col("ids").cast("bigint").alias("id_count")))
 
 
@@ -83,14 +83,14 @@ def group_regions(masks: DataFrame, names: Sequence[str], sizes: Sequence[int] =
     exact-set row, so no join is needed.
     """
     names = check_names(names)
-    groups = [sum(1 << i for i in group) for size in sizes for group in combinations(range(len(names)), size)]
+    groups = [mask_of(group, len(names)) for size in sizes for group in combinations(range(len(names)), size)]
     counts = mask_counts(masks)
-    return (counts.withColumn("group_mask", F.explode(F.array(*[F.lit(g).cast("bigint") for g in groups])))
-            .withColumn("region_mask", F.col("mask").bitwiseAND(F.col("group_mask")))
-            .filter(F.col("region_mask") != 0)
+    return (counts.withColumn("group_mask", F.explode(F.array(*groups)))
+            .withColumn("region_mask", mask_common("mask", "group_mask", len(names)))
+            .filter(mask_size("region_mask", len(names)) > 0)
             .groupBy("group_mask", "region_mask").agg(F.sum("ids").cast("bigint").alias("id_count"))
             .select(mask_label("group_mask", names).alias("group_entities"),
-                    mask_size("group_mask").alias("group_size"),
+                    mask_size("group_mask", len(names)).alias("group_size"),
                     mask_label("region_mask", names).alias("region_entities"), "id_count"))
 
 
@@ -104,7 +104,7 @@ def combination_members(masks: DataFrame, names: Sequence[str], min_size: int =
     n = len(check_names(names))
     max_size = n if max_size is None else max_size
     return (explode_submasks(masks, "mask", n, max_size=max_size)
-            .withColumn("size", mask_size("combo_mask"))
+            .withColumn("size", mask_size("combo_mask", n))
             .filter((F.col("size") >= min_size) & (F.col("size") <= max_size)))
 
 
@@ -114,7 +114,7 @@ def combination_counts(masks: DataFrame, names: Sequence[str], min_size: int = 2
     n = len(check_names(names))
     max_size = n if max_size is None else max_size
     return (superset_counts(mask_counts(masks), n, max_size)
-            .withColumn("size", mask_size("combo_mask"))
+            .withColumn("size", mask_size("combo_mask", n))
             .filter((F.col("size") >= min_size) & (F.col("size") <= max_size) & (F.col("ids") > 0))
             .select(mask_label("combo_mask", names).alias("combination"), "size",
                     F.col("ids").cast("bigint").alias("id_count")))
@@ -154,7 +154,7 @@ def capped_combinations(masks: DataFrame, names: Sequence[str], value_col: str,
     n = len(check_names(names))
     max_size = n if max_size is None else max_size
     counts = (superset_counts(mask_counts(masks), n, max_size)
-              .withColumn("size", mask_size("combo_mask"))
+              .withColumn("size", mask_size("combo_mask", n))
               .filter((F.col("size") >= min_size) & (F.col("size") <= max_size) & (F.col("ids") > 0)))
     by_id = Window.partitionBy("mask").orderBy("id_value")
     head = (masks.select("id_value", "mask", value_col)
@@ -173,11 +173,10 @@ def capped_combinations(masks: DataFrame, names: Sequence[str], value_col: str,
 def ids_in_all(members: DataFrame, set_col: str, names: Sequence[str], id_col: str = "id_value") -> DataFrame:
     """Distinct values present in every one of the named sets (a semi-join chain as one aggregate)."""
     names = check_names(names)
-    full = (1 << len(names)) - 1
     return (members.filter(F.col(set_col).isin(*names))
             .groupBy(F.col(id_col).alias("id_value"))
-            .agg(F.bit_or(bit_of(set_col, names)).alias("_m"))
-            .filter(F.col("_m") == full).select("id_value"))
+            .agg(mask_union(bit_of(set_col, names), len(names)).alias("_m"))
+            .filter(mask_size("_m", len(names)) == len(names)).select("id_value"))
 
 
 def sorted_combinations(df: DataFrame, count_col: str = "id_count", label_col: str = "combination",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idaudit.functions.combos import bit_of
+from idaudit.functions.combos import bit_of, mask_size, mask_union
 
 
 def null_counts(df: DataFrame, only_with_nulls: bool = True) -> DataFrame:
@@ -51,12 +51,12 @@ def merge_audit(present: DataFrame, names_before, names_after) -> DataFrame:
     """
     per_id = present.groupBy("id_value").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.bit_or(bit_of("entity", names_before)).alias("_mb"),
-        F.bit_or(bit_of("report_entity", names_after)).alias("_ma"))
+        mask_union(bit_of("entity", names_before), len(names_before)).alias("_mb"),
+        mask_union(bit_of("report_entity", names_after), len(names_after)).alias("_ma"))
     tot = per_id.agg(F.count(F.lit(1)).cast("bigint").alias("distinct_ids"),
                      F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("records"),
-                     F.coalesce(F.bit_count(F.bit_or("_mb")), F.lit(0)).cast("bigint").alias("before"),
-                     F.coalesce(F.bit_count(F.bit_or("_ma")), F.lit(0)).cast("bigint").alias("after"))
+                     F.coalesce(mask_size(mask_union("_mb", len(names_before)), len(names_before)), F.lit(0)).cast("bigint").alias("before"),
+                     F.coalesce(mask_size(mask_union("_ma", len(names_after)), len(names_after)), F.lit(0)).cast("bigint").alias("after"))
     return tot.select(F.explode(F.array(
         F.struct(F.lit("before").alias("stage"), "records", "distinct_ids", F.col("before").alias("entities")),
         F.struct(F.lit("after").alias("stage"), "records", "distinct_ids", F.col("after").alias("entities")),

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idaudit.functions.combos import MAX_MASK_NAMES, check_names
+from idaudit.functions.combos import check_names
 from idaudit.functions.ids import id_tokens, sha512_hex, strip_ws
 from idaudit.operators import duplicates as dup
 from idaudit.operators import overlap
@@ -32,8 +32,8 @@ HASHED_SUFFIX = "cleaned.hashed"
 
 
 def set_names(members: DataFrame, set_col: str = "file_name") -> list[str]:
-    """Distinct set names, ascending (as many as a mask can tell apart)."""
-    return check_names(sorted(r[0] for r in members.select(set_col).distinct().limit(MAX_MASK_NAMES + 1).collect()))
+    """Distinct set names, ascending."""
+    return sorted(r[0] for r in members.select(set_col).distinct().collect())
 
 
 def set_overlaps(spark: SparkSession, members: DataFrame, names: list[str] | None = None,
@@ -182,7 +182,13 @@ def hashed_cross_entity_report(spark: SparkSession, folder: str) -> DataFrame:
             .select("serial_no", "id_value", "entity", "duplicated", "duplicated_serial_no"))
 
 
-def write_hashed_cross_entity_report(spark: SparkSession, folder: str, out_dir: str) -> list[dict]:
+def write_hashed_cross_entity_report(spark: SparkSession, folder: str, out_dir: str,
+                                     max_size: int | None = None) -> list[dict]:
+    """Write the comparison table and the report over all delivered files.
+
+    With many parties, ``max_size`` keeps the combination tables to
+    combinations of that many, since a hash that n of them hold is in 2^n.
+    """
     with scratch_tables(spark):
         records = hashed_records(spark, folder)
         names = set_names(records, "entity")
@@ -195,8 +201,8 @@ def write_hashed_cross_entity_report(spark: SparkSession, folder: str, out_dir:
         tables = {
             "unique_ids_per_entity": overlap.unique_ids_per_entity(records),
             "cross_entity_summary": overlap.cross_entity_summary(masks, names),
-            "entity_combinations": overlap.combination_counts(masks, names, min_size=2),
-            "entity_combination_members": overlap.combination_member_rows(masks, names, min_size=2),
+            "entity_combinations": overlap.combination_counts(masks, names, 2, max_size),
+            "entity_combination_members": overlap.combination_member_rows(masks, names, 2, max_size),
             "detail_by_id": expanded.select("id_value", "entity", "serial_no", "duplicated", "duplicated_serial_no",
                                             *dup.entity_columns(names)),
         }

@@ -15,7 +15,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idaudit.functions.combos import check_names, explode_submasks, mask_label, mask_size
+from idaudit.functions.combos import check_one_word, explode_submasks, mask_label, mask_size
 from idaudit.functions.ids import is_missing_id, is_valid_id, keyed_hash, normalize_id
 from idaudit.operators import duplicates as dup
 from idaudit.operators import reshape
@@ -105,7 +105,7 @@ def _report_records(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[s
 
 def _typed_stats(records: DataFrame, names: dict[str, list[str]]) -> DataFrame:
     """Per (id_type, id_value): occurrences, first serial and entity mask over that type's names."""
-    bits = F.create_map(*[x for t, ns in names.items() for i, n in enumerate(check_names(ns))
+    bits = F.create_map(*[x for t, ns in names.items() for i, n in enumerate(check_one_word(ns))
                           for x in (F.lit(f"{t}\u0000{n}"), F.lit(1 << i).cast("bigint"))])
     return records.groupBy("id_type", "id_value").agg(
         F.count(F.lit(1)).alias("occurrences"), F.min("serial_no").alias("first_serial"),
@@ -351,7 +351,7 @@ def multi_id_overlap_all_types(spark: SparkSession, folder: str) -> DataFrame:
     records = typed_records(spark, folder, types, registry)
     present = (records.filter(~is_missing_id("raw"))
                .select("id_type", F.col("report_entity").alias("entity"), normalize_id("raw").alias("id_value")))
-    bits = F.create_map(*[x for t, ns in names.items() for i, n in enumerate(check_names(ns))
+    bits = F.create_map(*[x for t, ns in names.items() for i, n in enumerate(check_one_word(ns))
                           for x in (F.lit(f"{t}\u0000{n}"), F.lit(1 << i).cast("bigint"))])
     masks = present.groupBy("id_type", "id_value").agg(
         F.bit_or(bits[F.concat_ws("\u0000", "id_type", "entity")]).alias("mask"))

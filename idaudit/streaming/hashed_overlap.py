@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from idaudit.functions.combos import MAX_MASK_NAMES, check_names, combinations_frame
+from idaudit.functions.combos import combinations_frame, mask_of_array
 from idaudit.operators.overlap import superset_counts
 from idaudit.sinks.writers import write_table
 
@@ -104,15 +104,10 @@ def overlap_from_regions(regions: DataFrame, max_size: int | None = None) -> Dat
     """Every combination of up to ``max_size`` files seen so far with the lines all of them hold."""
     spark = regions.sparkSession
     names = sorted(r.n for r in regions.select(F.explode(F.split("file_set", SET_SEP)).alias("n"))
-                   .distinct().limit(MAX_MASK_NAMES + 1).collect())
-    names = check_names(names)
+                   .distinct().collect())
     if not names:
         return spark.createDataFrame([], "entities string, quantity int, intersections bigint")
-    bits = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(1 << i).cast("bigint"))])
-    masks = regions.select(
-        F.aggregate(F.transform(F.split("file_set", SET_SEP), lambda x: bits[x]), F.lit(0).cast("bigint"),
-                    lambda acc, b: acc.bitwiseOR(b)).alias("mask"),
-        F.col("lines").alias("ids"))
+    masks = regions.select(mask_of_array(F.split("file_set", SET_SEP), names).alias("mask"), F.col("lines").alias("ids"))
     sup = superset_counts(masks, len(names), max_size)
     return (combinations_frame(spark, names, max_size=max_size).join(sup, "combo_mask", "left")
             .select(F.col("label").alias("entities"), F.col("size").alias("quantity"),

@@ -60,12 +60,12 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     assert got == {"a": 2, "b": 3, "a, b": 1}
 
 
-def test_more_than_twenty_files(spark, scratch):
+def test_seventy_files(spark, scratch):
     t0 = datetime.datetime(2024, 1, 1)
     source = os.path.join(scratch, "source")
     os.makedirs(source)
-    # Made-up delivered lines: one that all 25 parties hold.
-    _deliver(spark, source, "part1", [(f"f{i:02}.hashed", 1, "h1", t0) for i in range(25)])
+    # Made-up delivered lines: one that all 70 parties hold.
+    _deliver(spark, source, "part1", [(f"f{i:02}.hashed", 1, "h1", t0) for i in range(70)])
     state = os.path.join(scratch, "state")
     run_overlap_stream(spark, os.path.join(source, "*"), state, os.path.join(scratch, "checkpoint"), max_size=2)
-    assert [r.intersections for r in current_overlap(spark, state).collect()] == [1] * 325
+    assert [r.intersections for r in current_overlap(spark, state).collect()] == [1] * 2485

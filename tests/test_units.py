@@ -140,6 +140,33 @@ def test_combinations_frame_sizes(spark):
     assert sorted((r.label, r.size) for r in rows) == [("p, q", 2), ("p, q, r", 3), ("p, r", 2), ("q, r", 2)]
 
 
+def test_more_files_than_bits_in_a_word(spark):
+    # Invented files: every third value is in all files, the others in a few.
+    names = [f"f{i:03}" for i in range(100)]
+    rnd = random.Random(3)
+    rows = [(n, f"v{v}") for v in range(12) for n in (names if v % 3 == 0 else rnd.sample(names, 4))]
+    masks = overlap.id_masks(spark.createDataFrame(rows, "entity string, id_value string"), names)
+    sets = _brute_sets(rows)
+    pairs = {f"{a}, {b}": len(sets[a] & sets[b]) for a, b in itertools.combinations(names, 2)}
+    got = overlap.overlap_all_combinations(spark, masks, names, max_size=2).collect()
+    assert {r.entities: r.intersections for r in got if r.quantity == 2} == pairs
+    assert {r.entities: r.intersections for r in got if r.quantity == 1} == {n: len(sets[n]) for n in names}
+    assert {r.combination: r.id_count for r in overlap.combination_counts(masks, names, 2, 2).collect()} == pairs
+    assert {r.id_value: r.entity_count for r in overlap.cross_entity_summary(masks, names).collect()} == {
+        f"v{v}": 100 if v % 3 == 0 else 4 for v in range(12)}
+    few = spark.createDataFrame(rows, "entity string, id_value string")
+    assert {r[0] for r in overlap.ids_in_all(few, "entity", names).collect()} == {"v0", "v3", "v6", "v9"}
+    with pytest.raises(ValueError):
+        combinations_frame(spark, names)
+
+
+def test_combinations_of_many_names_are_dealt_to_tasks(spark):
+    names = [f"n{i:02}" for i in range(13)]
+    rows = combinations_frame(spark, names).collect()
+    assert sorted(r.label for r in rows) == sorted(", ".join(c) for k in range(1, 14) for c in itertools.combinations(names, k))
+    assert combinations_frame(spark, names).rdd.getNumPartitions() > 1
+
+
 # -- numbering ------------------------------------------------------------------------------
 
 def test_number_rows_with_a_large_group_of_copies(spark):
