@@ -37,7 +37,7 @@ def source_queue(source: Column) -> Column:
 
 def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET,
                    max_passes: int = MAX_PASSES) -> DataFrame:
-    """Words to take from each source: ``queue, source_size, target``.
+    """Words to take from each source: ``queue, source_size, target, until``.
 
     Sources in order of ``queue`` get ``weights``, repeating, and share
     ``budget`` times all words.  No target exceeds ``max_passes`` times its
@@ -45,8 +45,15 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, budget:
     one level of words per unit of weight for all sources under their
     limit.  Sorted by limit per weight, the level is the largest of what
     remains at each source if all before it are at their limits.
+
+    ``until`` is a time by which the budget is surely spent, equal for all
+    sources.  Those at their limit are through at time 1, and each other one
+    is behind its target by less than the documents between two points of its
+    order, for which its largest ``stretch`` stands: rows that repeat an id are
+    taken together, but never leave their stretch.
     """
-    sources = sized.groupBy("queue").agg(F.sum("size").alias("source_size"))
+    sources = (sized.groupBy("queue", "stretch").agg(F.sum("size").alias("size"))
+               .groupBy("queue").agg(F.sum("size").alias("source_size"), F.max("size").alias("largest")))
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]),
                           (F.row_number().over(Window.orderBy("queue")) - 1) % len(weights) + 1)
     total = Window.partitionBy()
@@ -57,8 +64,12 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, budget:
                                   - F.coalesce(F.sum("limit").over(by_limit.rowsBetween(Window.unboundedPreceding, -1)),
                                                F.lit(0.0)))
                         / F.sum("weight").over(by_limit.rowsBetween(0, Window.unboundedFollowing)))
-            .select("queue", "source_size",
-                    F.least("limit", F.max("level").over(total) * F.col("weight")).alias("target")))
+            .withColumn("target", F.least("limit", F.max("level").over(total) * F.col("weight")))
+            .withColumn("open", F.col("target") < F.col("limit"))
+            .select("queue", "source_size", "target", F.coalesce(
+                F.sum(F.when(F.col("open"), F.col("largest"))).over(total)
+                / F.nullif(F.sum(F.when(F.col("open"), F.col("target"))).over(total), F.lit(0.0)), F.lit(0.0)).alias("behind"))
+            .select("queue", "source_size", "target", (F.col("behind") * 1.001 + 1.001).alias("until")))
 
 
 def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET,
@@ -78,8 +89,9 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float =
         F.col(id_col).alias("id"), source_queue(F.col(source_col)).alias("queue"),
         word_count(F.col(text_col)).alias("size"),
         F.xxhash64(F.col(id_col), F.lit(seed)).alias("place")))
-    targets = source_targets(sized, weights, budget, max_passes)
-    queued = running_total(sized.withColumn("stretch", shuffled_stretch(F.col("place"))), "size", "stretch",
+    placed = sized.withColumn("stretch", shuffled_stretch(F.col("place")))
+    targets = source_targets(placed, weights, budget, max_passes)
+    queued = running_total(placed, "size", "stretch",
                            ["place"], within=["queue"], name="queued").drop("stretch")
     queued = reliable_checkpoint(queued.join(targets, "queue"))
 
@@ -87,10 +99,10 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float =
         return F.when(F.col("target") > 0, (done * F.col("source_size") + F.col("queued")) / F.col("target"))
 
     passes = F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1)))
-    served = (queued.select("queue", "place", "size", "source_size", "target", "queued", passes.alias("done"))
-              .select("queue", "place", "size", finish(F.col("done")).alias("finish"))
-              .filter("finish is not null"))
-    served = running_total(served.withColumn("stretch", stretch_of(F.col("finish") / (4 * max_passes))),
+    served = (queued.select("queue", "place", "size", "source_size", "target", "until", "queued", passes.alias("done"))
+              .select("queue", "place", "size", "until", finish(F.col("done")).alias("finish"))
+              .filter("finish <= until"))
+    served = running_total(served.withColumn("stretch", stretch_of(F.col("finish") / F.col("until"))),
                            "size", "stretch", ["finish"], name="mixed")
     # The latest finish time inside the budget: one row.
     last = (served.filter(F.col("mixed") <= F.lit(budget) * sized.agg(F.sum("size")).scalar())

@@ -102,6 +102,31 @@ def test_mixture_meets_targets(spark):
     assert mixed_rows(docs).count() == sum(r.passes for r in got)
 
 
+@pytest.mark.parametrize("budget", [0.02, 0.3, 1.5])
+def test_mixture_cuts_the_order_at_the_budget(spark, budget):
+    # Made-up sources: one with a very long text, one whose rows mostly repeat an id.
+    rows = [(i, "w " * (1 + i % 5), "ab"[i % 2]) for i in range(400)] + [(900, "w " * 700, "a")] + [(901, "w w", "c")] * 150
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixture(docs, budget=budget).collect()
+    place = dict(docs.select("doc_id", F.xxhash64("doc_id", F.lit(7))).distinct().collect())
+    source, words = {r[0]: r[2] for r in rows}, defaultdict(int)
+    for r in got:
+        words[r.doc_id] += r.size
+    facts = {source[r.doc_id]: (r.source_size, r.target) for r in got}
+    finish, queued = {}, defaultdict(int)
+    for i in sorted(words, key=place.get):
+        queued[source[i]] += words[i]
+        size, target = facts[source[i]]
+        finish |= {(i, n): (n * size + queued[source[i]]) / target for n in range(2)}
+    mixed, want = 0, defaultdict(int)
+    for i, n in sorted(finish, key=finish.get):
+        mixed += words[i]
+        if mixed > budget * sum(words.values()):
+            break
+        want[i] += 1
+    assert {r.doc_id: r.passes for r in got} == {i: want[i] for i in words}
+
+
 @pytest.mark.parametrize("similarity", [85, 80])
 def test_near_duplicates_match_brute_force(spark, similarity):
     texts = []
