@@ -2,7 +2,8 @@
 
 Deficit round-robin: in each round every source queue is granted a share of
 one window, and sends whole documents as long as its grants cover them; what
-is left is carried on.  Document number i of a queue thus leaves in the first
+is left is carried on.  Grants follow target weights, or else the sizes of the
+sources.  Document number i of a queue thus leaves in the first
 round whose grants reach the queue's tokens up to and including i, which a
 running total gives without going through the rounds.  All documents in the
 order of their rounds form one stream, which is cut into windows.
@@ -13,7 +14,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -143,25 +144,44 @@ def tokenised(docs: DataFrame, vocabulary: str, text_col: str = "text", source_c
                                .withColumn("place", F.xxhash64("id", F.lit(seed))))
 
 
-def stream_offsets(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Where each document begins in the packed stream: ``row, start_at``."""
-    queues = tokens.groupBy("queue").agg(F.sum("tokens").alias("queue_tokens"))
-    rounds = F.lit(tokens.agg(F.sum("tokens")).first()[0] or 1) / window
+# Share of each window for sources without a target weight, if those with one claim all of it.
+LEAST_SHARE = 1e-6
+
+
+def stream_offsets(tokens: DataFrame, window: int = WINDOW, weights: Mapping[str | None, float] | None = None) -> DataFrame:
+    """Where each document begins in the packed stream: ``row, start_at`` (see ``pack`` for ``weights``)."""
+    shares = {"1" if source is None else f"0{source}": share for source, share in (weights or {}).items()}
+    if any(share <= 0 for share in shares.values()) or sum(shares.values()) > 1 + 1e-9:
+        raise ValueError("target weights must be above 0 and add up to 1 at most")
+    # Sources without a weight are one group: they share what is left by size, and so end in the same round.
+    group = F.when(F.col("queue").isin(*shares), F.col("queue")).otherwise(F.lit("")) if shares else F.lit("")
+    shares[""] = max(1 - sum(shares.values()), LEAST_SHARE)
+    queues = tokens.groupBy("queue").agg(F.sum("tokens").alias("queue_tokens")).withColumn("group", group)
+    # One row for each weight, and one for all other sources.
+    sizes = {name: size for name, size in queues.groupBy("group").agg(F.sum("queue_tokens")).collect()} or {"": 1}
+    rounds = F.create_map(*[x for name, size in sizes.items() for x in (F.lit(name), F.lit(size / (shares[name] * window)))])
+    # The share of all tokens that is sent before a round.
+    before = sum((F.least((F.col("round") - 1) * (shares[name] * window), F.lit(float(size))) for name, size in sizes.items()),
+                 F.lit(0.0)) / sum(sizes.values())
     sent = (running_total(tokens.select("row", "queue", "place", "tokens")
                           .withColumn("stretch", shuffled_stretch(F.col("place"))),
                           "tokens", "stretch", ["place", "row"], within=["queue"], name="sent").drop("stretch")
             .join(queues, "queue")
-            # A round grants each queue its share of a window, so all queues end in the last round.
-            .withColumn("round", F.ceil(F.col("sent") * rounds / F.col("queue_tokens"))))
-    stream = running_total(sent.withColumn("stretch", stretch_of((F.col("round") - 1) / rounds)), "tokens", "stretch",
+            .withColumn("round", F.ceil(F.col("sent") * rounds[F.col("group")] / F.col("queue_tokens"))))
+    stream = running_total(sent.withColumn("stretch", stretch_of(before)), "tokens", "stretch",
                            ["round", "queue", "place", "row"], name="end_at")
     return stream.select("row", (F.col("end_at") - F.col("tokens")).alias("start_at"))
 
 
 def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW, text_col: str = "text",
-         source_col: str = "source", id_col: str = "doc_id", with_ids: bool = True) -> DataFrame:
+         source_col: str = "source", id_col: str = "doc_id", with_ids: bool = True,
+         weights: Mapping[str | None, float] | None = None) -> DataFrame:
     """Pack all documents into windows of ``window`` tokens.
 
+    ``weights`` gives sources their share of the tokens of every window, as
+    long as they last (None is the null source).  The other sources share the
+    rest by size, which is also the rule without weights.
+
     Returns one row per piece of a document: ``id_col, start`` (its
     document's tokens before it), ``length, ids`` (token ids, unless
     ``with_ids`` is false), ``ids_crc32`` (checksum of the ids as
@@ -200,7 +220,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW, text_col: str =
                 "offset": pa.array((at[row] + starts) % window)})
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return (stream_offsets(tokens, window).join(tokens.select("row", "id", "ids"), "row")
+    return (stream_offsets(tokens, window, weights).join(tokens.select("row", "id", "ids"), "row")
             .select("id", "start_at", "ids")
             .mapInArrow(cut, f"id {id_type}, start long, length long, {'ids array<int>, ' if with_ids else ''}"
                              "ids_crc32 long, doc_tokens long, sequence_id long, offset long")

@@ -51,5 +51,23 @@ def test_windows_hold_sources_in_proportion(spark, vocabulary):
     assert all(0.15 < b / (a + b) < 0.35 for a, b in shares.values())
 
 
+def test_windows_follow_target_weights(spark, vocabulary):
+    sources = ["large", "large", "large", "small", None]
+    rows = [(i, "one two three " * 3, sources[i % 5], 0) for i in range(600)]
+    got = pack(spark.createDataFrame(rows, SCHEMA), vocabulary, window=200, weights={"small": 0.5, None: 0.25}).collect()
+    assert sum(p.length for p in got) == 600 * got[0].doc_tokens
+    # The small source ends after 120 of its documents, which fill half of the windows up to there.
+    last = 120 * got[0].doc_tokens * 2 // 200
+    shares = defaultdict(lambda: defaultdict(int))
+    for piece in got:
+        shares[piece.sequence_id // 4][sources[piece.doc_id % 5]] += piece.length
+    for part in range(last // 4):
+        whole = sum(shares[part].values())
+        assert abs(shares[part]["small"] / whole - 0.5) < 0.1 and abs(shares[part][None] / whole - 0.25) < 0.1
+    assert shares[max(shares)]["small"] == 0
+    with pytest.raises(ValueError):
+        pack(spark.createDataFrame(rows, SCHEMA), vocabulary, weights={"small": 1.5})
+
+
 def test_empty_table(spark, vocabulary):
     assert pack(spark.createDataFrame([], SCHEMA), vocabulary).count() == 0
