@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from idaudit.functions.ids import sha512_hex, strip_ws
 from idaudit.operators.components import connected_components
 from idaudit.operators.skew import split_hot_join
+from idaudit.session import reliable_checkpoint
 from idaudit.sources.registry import load_registry
 from idaudit.sources.tables import read_table, tolerant_union
 
@@ -64,15 +65,17 @@ def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     Each ID ties its customers to the smallest of them instead of to each
     other, so the links grow with the IDs however many customers share one.
     """
-    records = customer_records(spark, folder).withColumn("customer", F.concat_ws(":", "entity", "customer_id"))
     # The kind stands before the value, so that a BVN never equals a document.
-    held = records.select("customer", F.explode(F.concat(
-        F.transform("bvns", lambda x: F.concat(F.lit("bvn "), x)),
-        F.transform("documents", lambda x: F.concat(F.lit("document "), x)))).alias("id")).distinct()
-    first = held.groupBy("id").agg(F.min("customer").alias("first"), F.count(F.lit(1)).alias("holders")).filter("holders > 1")
-    links = split_hot_join(held, first, ["id"], "holders").select(F.col("customer").alias("a"), F.col("first").alias("b"))
+    records = reliable_checkpoint(customer_records(spark, folder).select("entity", "customer_id", F.concat(
+        F.transform("bvns", lambda x: F.concat(F.lit("b"), x)),
+        F.transform("documents", lambda x: F.concat(F.lit("d"), x))).alias("ids")))
+    records = records.withColumn("customer", F.concat_ws(":", "entity", "customer_id"))
+    held = records.select("customer", F.explode("ids").alias("id"))
+    first = held.groupBy("id").agg(F.min("customer").alias("first"), F.count(F.lit(1)).alias("records")).filter("records > 1")
+    links = split_hot_join(held, first, ["id"], "records").select(F.col("customer").alias("a"), F.col("first").alias("b"))
     people = connected_components(links).toDF("customer", "person")
-    return (records.select("entity", "customer_id", "customer").distinct().join(people, "customer", "left")
+    # Dealt by customer at once, which serves the join too.
+    return (records.select("entity", "customer_id", "customer").repartition("customer").distinct().join(people, "customer", "left")
             .select("entity", "customer_id", F.coalesce("person", "customer").alias("person")))
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from idaudit.llm import language_id
+from idaudit.operators import components
 from idaudit.operators.components import connected_components
 from idaudit.llm.exact_dedup import exact_duplicates
 from idaudit.llm.fingerprints import anchors, edited_fingerprints, fingerprint, likeness
@@ -16,6 +17,7 @@ from idaudit.llm.line_dedup import without_repeated_lines
 from idaudit.llm.mixing import mixed_rows, mixture
 from idaudit.llm.near_dedup import near_duplicates, parity
 from idaudit.llm.passages import chains, repeated_passages
+from idaudit.session import reliable_checkpoint
 
 # Extra columns take names that the operators use themselves.
 SCHEMA = "doc_id long, text string, lang string, source string, node int, size int, _id int"
@@ -67,6 +69,21 @@ def test_connected_components(spark):
     assert {r.node: r.root for r in got} == {x: find(x) for x in root} and len(got) == len(root)
 
 
+def test_finished_groups_leave_the_rounds(spark, monkeypatch):
+    written = []
+
+    def counted(df, files=None):
+        written.append(reliable_checkpoint(df, files))
+        return written[-1]
+
+    monkeypatch.setattr(components, "reliable_checkpoint", counted)
+    # Many groups of three, and a chain that takes several rounds.
+    links = [(3 * i, 3 * i + j) for i in range(1000) for j in (1, 2)] + [(i, i + 1) for i in range(5000, 5040)]
+    got = components.connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert {r.node: r.root for r in got.collect()} == {**{i: i // 3 * 3 for i in range(3000)}, **{i: 5000 for i in range(5000, 5041)}}
+    assert sum(df.count() for df in written) < 4 * len(links)
+
+
 def test_exact_duplicates(spark):
     texts = ["hot"] * 500 + [f"t{i % 90}" for i in range(200)] + [None, ""]
     groups = defaultdict(list)
