@@ -16,6 +16,9 @@ from idaudit.operators.profile.base import STRING, columns_of, long_form, q
 from idaudit.operators.profile.table import text_value
 from idaudit.operators.skew import split_hot_join
 
+# Rows of one task where each row takes part in every set of attributes.
+TASK_ROWS = 1 << 14
+
 
 def dependencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """How far each column determines each other one: ``determinant, dependent, records, distinct_values, violations``.
@@ -117,7 +120,11 @@ def reidentification(df: DataFrame, person: str, attributes: Sequence[str]) -> D
     Somebody whose rows all agree is in one group of every set, so such people
     are counted per combination of attributes before they are spread over the
     sets.  Only the others have to be told apart within each set.
+
+    A row takes part in every set, so the work is dealt to tasks of a fixed
+    number of rows, and more rows make more tasks.
     """
+    tasks = df.count() // TASK_ROWS + 1
     plain = [F.lower(F.trim(F.regexp_replace(F.coalesce(q(a).cast("string"), F.lit("")), r"\s+", " "))).alias(f"a{i}")
              for i, a in enumerate(attributes)]
     keys = [f"a{i}" for i in range(len(attributes))]
@@ -125,12 +132,20 @@ def reidentification(df: DataFrame, person: str, attributes: Sequence[str]) -> D
     people = rows.groupBy("person").agg(F.count(F.lit(1)).alias("rows"), F.min(F.struct(*keys)).alias("only"))
     constant = people.filter("rows = 1").select("only.*").groupBy(*keys).agg(F.count(F.lit(1)).alias("people"))
     varied = split_hot_join(rows, people.filter("rows > 1").select("person", "rows"), ["person"], "rows", "left_semi")
-    sets = [[k for i, k in enumerate(keys) if chosen >> i & 1] for chosen in range(1, 1 << len(keys))]
-    # Attributes outside a set are null in its groups, and no value is.
-    told_apart = (varied.groupingSets([[*s, "person"] for s in sets], *keys, "person").agg(F.count(F.lit(1)).alias("rows"))
-                  .groupBy(*keys).agg(F.count(F.lit(1)).alias("people")))
-    groups = (constant.groupingSets(sets, *keys).agg(F.sum("people").alias("people")).unionByName(told_apart)
-              .groupBy(*keys).agg(F.sum("people").alias("people")))
+
+    def spread(table: DataFrame, *others: str) -> DataFrame:
+        # Attributes outside a set are null in its groups, and no value is.
+        return (table.withColumn("set", F.explode(F.sequence(F.lit(1), F.lit((1 << len(keys)) - 1))))
+                .select(*[F.when(F.col("set").bitwiseAND(1 << i) != 0, F.col(k)).alias(k) for i, k in enumerate(keys)], *others))
+
+    # Groups are counted in parts first, so that a large one is a few rows when it comes together.
+    parts = F.lit(4 * tasks)
+    in_parts = (spread(constant.withColumn("part", F.pmod(F.xxhash64(*keys), parts)).repartition(tasks, "part"), "part", "people")
+                .groupBy("part", *keys).agg(F.sum("people").alias("people")))
+    told_apart = (spread(varied.withColumn("part", F.pmod(F.xxhash64("person"), parts)), "part", "person")
+                  .repartition(tasks, "part", *keys).distinct()
+                  .groupBy("part", *keys).agg(F.count(F.lit(1)).alias("people")))
+    groups = in_parts.unionByName(told_apart).repartition(tasks, *keys).groupBy(*keys).agg(F.sum("people").alias("people"))
     chosen = [F.when(F.col(k).isNotNull(), F.lit(a)) for k, a in zip(keys, attributes)]
     return (groups.groupBy(F.concat_ws(", ", *chosen).alias("attributes"),
                            F.size(F.array_compact(F.array(*chosen))).alias("size"))

@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+from idaudit.operators import discovery
 from idaudit.operators.discovery import dependencies, id_tokens_by_column, inclusions, reidentification
 from idaudit.plans.customers import plain_id
 from idaudit.streaming.document_screening import known_documents, run_screening
@@ -63,6 +64,15 @@ def test_reidentification(spark):
     assert reidentification(df.limit(0), "person", names).count() == 0
 
 
+def test_reidentification_deals_more_rows_to_more_tasks(spark, monkeypatch):
+    df = spark.range(300).selectExpr("cast(id % 200 as string) as person", "cast(id % 2 as string) as sex", "cast(id % 7 as string) as city")
+    want = sorted(reidentification(df, "person", ["sex", "city"]).collect())
+    monkeypatch.setattr(discovery, "TASK_ROWS", 10)
+    got = reidentification(df, "person", ["sex", "city"])
+    assert sorted(got.collect()) == want
+    assert got._jdf.queryExecution().executedPlan().toString().count(", 31), REPARTITION_BY_NUM") >= 3
+
+
 def test_screening_goes_on_after_a_stop(spark, scratch):
     def save(name, rows, schema):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(scratch, name))
