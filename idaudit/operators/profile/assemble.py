@@ -9,6 +9,7 @@ from idaudit.functions.schema_match import SENSITIVE_DESCRIPTION
 from idaudit.operators.profile import correlation, numeric, table, text
 from idaudit.operators.profile.base import (BOOLEAN, CATEGORICAL_MAX_DISTINCT, DATETIME, NUMERIC, STRING,
                                             columns_of, kind_of)
+from idaudit.session import reliable_checkpoint
 
 # Alert thresholds.
 HIGH_CARDINALITY_DISTINCT = 50
@@ -97,8 +98,9 @@ def variables(df: DataFrame) -> DataFrame:
     carries that description.
     """
     spark = df.sparkSession
-    counts = table.value_counts(df)
-    d = table.distinct(df, counts)
+    # Written out, since several statistics start from them.
+    counts = reliable_checkpoint(table.value_counts(df))
+    d = reliable_checkpoint(table.distinct(df, counts), 1)
     descr = spark.createDataFrame(
         [(f.name, f.dataType.simpleString(), (f.metadata or {}).get("description")) for f in df.schema.fields],
         "column string, data_type string, description string")

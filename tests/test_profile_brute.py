@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from idaudit.operators.profile.text import text_stats
 from idaudit.plans import profile
 
 NUMERIC = ["units_held", "holding_value", "spec_tax_rate", "line_no"]
@@ -72,3 +73,13 @@ def test_variables_agree_with_parts(spark, small):
         assert (v[c].distinct, v[c].unique) == (r.distinct, r.unique)
     report = {r.column: r.description for r in profile.table_profile_report(spark, small).collect()}
     assert report["bvn"] == "Sensitive Data (Hashed)" and report["units_held"] is None
+
+
+def test_text_statistics_count_characters_once_per_value(spark):
+    texts = ["Ab 1", "", None, "É\u2003ß٣", "😀😀", "\n\t x", "Ab 1"]
+    df = spark.createDataFrame([(t, None, "") for t in texts], "`a.b` string, none string, empty string")
+    stats = text_stats(df, df.columns)
+    got = {r[0]: tuple(r)[1:] for r in stats.collect()}
+    assert got == {"a.b": (0, 4, 3.0, 4.0, 18, 12, 3, 4, 3, 6), "none": (None,) * 10, "empty": (0, 0, 0.0, 0.0, 0, 0, 0, 0, 0, 0)}
+    # Values don't go through a regular expression for each class of characters.
+    assert "regexp_" not in stats._jdf.queryExecution().executedPlan().toString()
