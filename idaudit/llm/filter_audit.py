@@ -15,6 +15,7 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
@@ -34,12 +35,15 @@ CONDITIONS = {
 SYMBOLS = "[#$%&*|]"
 # Text in a shard of the matrix.
 SHARD_BYTES = 1 << 24
+# A row of the matrix begins a new block after so many cells, and a list of words ends there.
+BLOCK_CELLS = 1 << 10
 # The dictionary numbers its words in so many parts at once.
 PARTS = 1 << 16
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards of the matrix with their own word numbers, one row each."""
+    """Shards of the matrix with their own word numbers, in blocks, and their words, in lists."""
+    shard = TaskContext.get().partitionId() << 33
     for batch in batches:
         for row, data, offsets in text_slices(batch.column("text"), SHARD_BYTES):
             begins, ends = word_spans(data, offsets)
@@ -53,52 +57,84 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(begins, offsets)))
             width = max(len(encoded.dictionary), 1)
             cells, counts = np.unique(text_of * width + encoded.indices.to_numpy(), return_counts=True)
-            yield pa.RecordBatch.from_pydict({
-                "rows": _one_row(batch.column("row").slice(row, len(offsets) - 1)),
-                "starts": _one_row(pa.array(np.searchsorted(cells, np.arange(len(offsets)) * width).astype(np.int32))),
-                "columns": _one_row(pa.array((cells % width).astype(np.int32))),
-                "counts": _one_row(pa.array(counts.astype(np.int32))),
-                "words": _one_row(encoded.dictionary)})
-
-
-def _one_row(values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-
-def _number_columns(shard: pa.Table, words: pa.Table) -> pa.Table:
+            starts = np.searchsorted(cells, np.arange(len(offsets)) * width)
+            # Documents that begin in the same stretch of cells share a block.
+            firsts = np.append(np.unique(starts[:-1] // BLOCK_CELLS, return_index=True)[1], len(starts) - 1)
+            # Each block has the end of its last document too.
+            sizes = np.diff(firsts) + 1
+            edges = np.concatenate([[0], np.cumsum(sizes)])
+            block = np.repeat(np.arange(len(sizes)), sizes)
+            yield _rows(len(sizes), shard=np.full(len(sizes), shard),
+                        rows=_lists(firsts, batch.column("row").slice(row, len(offsets) - 1)),
+                        starts=_lists(edges, (starts[np.arange(len(block)) - block] - starts[firsts[block]]).astype(np.int32)),
+                        columns=_lists(starts[firsts], (cells % width).astype(np.int32)),
+                        counts=_lists(starts[firsts], counts.astype(np.int32)))
+            at = np.arange(0, len(encoded.dictionary), BLOCK_CELLS)
+            yield _rows(len(at), shard=np.full(len(at), shard), at=at.astype(np.int32),
+                        words=_lists(np.append(at, len(encoded.dictionary)), encoded.dictionary),
+                        rows=pa.nulls(len(at), pa.list_(batch.column("row").type)))
+            shard += 1
+
+
+def _lists(edges: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
+    """``values`` cut at ``edges``."""
+    return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), values if isinstance(values, pa.Array) else pa.array(values))
+
+
+def _rows(n: int, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    """A batch of blocks or of words; what it doesn't have is null."""
+    kinds = {"starts": pa.list_(pa.int32()), "columns": pa.list_(pa.int32()), "counts": pa.list_(pa.int32()),
+             "at": pa.int32(), "words": pa.list_(pa.binary())}
+    names = ("shard", "rows", *kinds)
+    return pa.RecordBatch.from_arrays([pa.array(columns[c]) if c in columns else pa.nulls(n, kinds[c]) for c in names], names)
+
+
+def _widths(starts: pa.ListArray) -> np.ndarray:
+    """Numbers of different words of all documents in some blocks."""
+    widths = np.diff(starts.flatten().to_numpy())
+    return np.delete(widths, np.cumsum(starts.value_lengths().to_numpy())[:-1] - 1)
+
+
+def _number_columns(blocks: pa.Table, words: pa.Table) -> pa.Table:
     """Put the numbers of the dictionary in place of those of the shard."""
-    starts, columns, counts = (shard.column(c).combine_chunks().flatten().to_numpy() for c in ("starts", "columns", "counts"))
+    starts, columns, counts = (blocks.column(c).combine_chunks() for c in ("starts", "columns", "counts"))
     numbers = np.zeros(len(words), np.int64)
     numbers[words.column("at").to_numpy()] = words.column("number").to_numpy()
-    columns = numbers[columns]
-    order = np.lexsort((columns, np.repeat(np.arange(len(starts) - 1), np.diff(starts))))
-    return pa.table({"rows": shard.column("rows"), "starts": shard.column("starts"),
-                     "columns": _one_row(pa.array(columns[order])), "counts": _one_row(pa.array(counts[order]))})
+    numbered = numbers[columns.flatten().to_numpy()]
+    widths = _widths(starts)
+    order = np.lexsort((numbered, np.repeat(np.arange(len(widths)), widths)))
+    edges = np.concatenate([[0], np.cumsum(columns.value_lengths().to_numpy())])
+    return pa.table({"rows": blocks.column("rows"), "starts": starts, "columns": _lists(edges, numbered[order]),
+                     "counts": _lists(edges, counts.flatten().to_numpy()[order])})
 
 
 def document_term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sparse matrix of ``docs`` (``row, text``) and its dictionary.
 
     Words stand between ASCII white space, and case matters.  The matrix has
-    one row per shard in compressed sparse row form: ``rows`` (the ``row``
-    values of its documents, in order), ``starts`` (where each document begins
-    in the next two lists, and their end), ``columns`` (numbers of the words)
-    and ``counts``.  The dictionary has ``word`` (UTF-8) and ``number``, which
-    is the same for the same words.  Null texts have no words.
+    one row per block of a few documents in compressed sparse row form:
+    ``rows`` (the ``row`` values of its documents, in order), ``starts`` (where
+    each document begins in the next two lists, and their end), ``columns``
+    (numbers of the words) and ``counts``.  The dictionary has ``word`` (UTF-8)
+    and ``number``, which is the same for the same words.  Null texts have no
+    words.
+
+    Spark reads and sends thousands of rows at once, so no row holds much more
+    than one document.
     """
     rows = StructField("rows", ArrayType(docs.schema["row"].dataType))
-    starts, counts = (StructField(c, ArrayType(IntegerType())) for c in ("starts", "counts"))
-    shards = reliable_checkpoint(
-        docs.select("row", "text")
-        .mapInArrow(_count_words, StructType([rows, starts, StructField("columns", ArrayType(IntegerType())), counts,
-                                              StructField("words", ArrayType(BinaryType()))]))
-        .withColumn("shard", F.monotonically_increasing_id()))
+    starts, columns, counts = (StructField(c, ArrayType(IntegerType())) for c in ("starts", "columns", "counts"))
+    shards = reliable_checkpoint(docs.select("row", "text").mapInArrow(_count_words, StructType([
+        StructField("shard", LongType()), rows, starts, columns, counts, StructField("at", IntegerType()),
+        StructField("words", ArrayType(BinaryType()))])))
     # A word's number follows from its rank in its part, so it can be worked out again after a failure.
-    words = (shards.select("shard", F.posexplode("words").alias("at", "word"))
+    words = (shards.filter("at is not null").select("shard", "at", F.posexplode("words").alias("place", "word"))
+             .select("shard", (F.col("at") + F.col("place")).alias("at"), "word")
              .withColumn("part", F.pmod(F.xxhash64("word"), F.lit(PARTS)))
              .withColumn("number", F.col("part") + PARTS * (F.dense_rank().over(
                  Window.partitionBy("part").orderBy("word")) - 1).cast("long")))
-    matrix = (shards.drop("words").groupBy("shard").cogroup(words.select("shard", "at", "number").groupBy("shard"))
+    matrix = (shards.filter("at is null").select("shard", "rows", "starts", "columns", "counts").groupBy("shard")
+              .cogroup(words.select("shard", "at", "number").groupBy("shard"))
               .applyInArrow(_number_columns, StructType([
                   shards.schema["rows"], starts, StructField("columns", ArrayType(LongType())), counts])))
     return matrix, words.select("word", "number").distinct()
@@ -106,19 +142,18 @@ def document_term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for i in range(len(batch)):
-            shard = batch.slice(i, 1)
-            starts, counts = (shard.column(c).flatten().to_numpy() for c in ("starts", "counts"))
-            upto = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-            yield pa.RecordBatch.from_pydict({
-                "row": shard.column("rows").flatten(), "n_words": pa.array(np.diff(upto[starts])),
-                "n_different": pa.array(np.diff(starts).astype(np.int64))})
+        widths = _widths(batch.column("starts"))
+        upto = np.concatenate([[0], np.cumsum(batch.column("counts").flatten().to_numpy(), dtype=np.int64)])
+        yield pa.RecordBatch.from_pydict({
+            "row": batch.column("rows").flatten(), "n_words": pa.array(np.diff(upto[np.concatenate([[0], np.cumsum(widths)])])),
+            "n_different": pa.array(widths.astype(np.int64))})
 
 
 def word_totals(matrix: DataFrame) -> DataFrame:
     """Row sums and nonzero counts of a matrix: ``row, n_words, n_different``."""
     row = matrix.schema["rows"].dataType.elementType
-    return matrix.mapInArrow(_sum_rows, StructType([StructField("row", row)]).add("n_words", "long").add("n_different", "long"))
+    return matrix.select("rows", "starts", "counts").mapInArrow(
+        _sum_rows, StructType([StructField("row", row)]).add("n_words", "long").add("n_different", "long"))
 
 
 def failed_filters(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", part_col: str = "lang") -> DataFrame:

@@ -98,6 +98,13 @@ def test_matrix_holds_every_word_of_every_document(spark):
         assert got[i] == {w: found.count(w) for w in set(found)}
 
 
+def test_no_row_of_the_matrix_holds_many_documents(spark):
+    docs = spark.range(3000).selectExpr("id as row", "concat_ws(' ', transform(sequence(1, 50), i -> id * i)) as text").coalesce(1)
+    matrix, _ = document_term_matrix(docs)
+    sizes = [r.n for r in matrix.select(F.size("columns").alias("n")).collect()]
+    assert max(sizes) <= 1100 and sum(sizes) > 100_000
+
+
 @pytest.mark.parametrize("repeat_ids", [False, True])
 def test_filter_interactions_match_brute_force(spark, repeat_ids):
     texts = ODD * 3 + ["Zebra " * 150, "SHOUT " + "word " * 99]
