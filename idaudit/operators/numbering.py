@@ -74,14 +74,14 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], serial_col: str = "ser
     placed = (df.withColumn("_row", F.monotonically_increasing_id())
               .repartitionByRange(*order, F.col("_row")).sortWithinPartitions(*order).drop("_row")
               .withColumn("_place", F.monotonically_increasing_id()))
-    written = reliable_checkpoint(placed)
     # The place holds the partition in its upper bits and the row's index in the lower 33.
-    partition, index = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
-    earlier = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (written.groupBy(partition.alias("_partition")).agg(F.count(F.lit(1)).alias("_rows"))
-               .select("_partition", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")))
-    out = (written.withColumn("_partition", partition).join(F.broadcast(offsets), "_partition")
-           .withColumn(serial_col, F.col("_offset") + index + 1).drop("_partition", "_offset", "_place"))
+    written = reliable_checkpoint(placed.select("*", F.shiftright("_place", 33).alias("_pid"))
+                                  .withColumn("_place", F.col("_place").bitwiseAND((1 << 33) - 1)))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (written.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_pid", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")))
+    out = (written.join(F.broadcast(offsets), "_pid")
+           .withColumn(serial_col, F.col("_offset") + F.col("_place") + 1).drop("_pid", "_offset", "_place"))
     if restart_col:
         starts = out.groupBy(restart_col).agg((F.min(serial_col) - 1).alias("_start"))
         out = (out.join(F.broadcast(starts), restart_col)
