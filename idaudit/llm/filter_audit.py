@@ -15,12 +15,13 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from idaudit.llm.textarrays import text_slices, word_spans
+from idaudit.llm.textarrays import span_hashes, text_slices, word_spans
 from idaudit.session import reliable_checkpoint
 from idaudit.sources.tables import read_table
 
@@ -35,14 +36,14 @@ CONDITIONS = {
 SYMBOLS = "[#$%&*|]"
 # Text in a shard of the matrix.
 SHARD_BYTES = 1 << 24
-# A row of the matrix begins a new block after so many cells, and a list of words ends there.
+# A row of the matrix begins a new block after so many cells.
 BLOCK_CELLS = 1 << 10
-# The dictionary numbers its words in so many parts at once.
-PARTS = 1 << 16
+# The dictionary numbers its words in so many parts, each on its own.
+PARTS = 1 << 12
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards of the matrix with their own word numbers, in blocks, and their words, in lists."""
+    """Shards of the matrix with their own word numbers, in blocks, and their words, joined for each part."""
     shard = TaskContext.get().partitionId() << 33
     for batch in batches:
         for row, data, offsets in text_slices(batch.column("text"), SHARD_BYTES):
@@ -54,9 +55,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             packed = data[np.cumsum(in_word[:-1], dtype=np.int8) > 0]
             words = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(ends_packed), pa.py_buffer(packed)])
             encoded = words.dictionary_encode()
+            parts, order = _parts(encoded.dictionary)
+            number = np.empty(len(order), np.int64)
+            number[order] = np.arange(len(order))
             text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(begins, offsets)))
             width = max(len(encoded.dictionary), 1)
-            cells, counts = np.unique(text_of * width + encoded.indices.to_numpy(), return_counts=True)
+            cells, counts = np.unique(text_of * width + number[encoded.indices.to_numpy()], return_counts=True)
             starts = np.searchsorted(cells, np.arange(len(offsets)) * width)
             # Documents that begin in the same stretch of cells share a block.
             firsts = np.append(np.unique(starts[:-1] // BLOCK_CELLS, return_index=True)[1], len(starts) - 1)
@@ -69,13 +73,21 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         starts=_lists(edges, (starts[np.arange(len(block)) - block] - starts[firsts[block]]).astype(np.int32)),
                         columns=_lists(starts[firsts], (cells % width).astype(np.int32)),
                         counts=_lists(starts[firsts], counts.astype(np.int32)))
-            at = np.arange(0, len(encoded.dictionary), BLOCK_CELLS)
-            yield _rows(len(at), shard=np.full(len(at), shard), at=at.astype(np.int32),
-                        words=_lists(np.append(at, len(encoded.dictionary)), encoded.dictionary),
-                        rows=pa.nulls(len(at), pa.list_(batch.column("row").type)))
+            part, at = np.unique(parts[order], return_index=True)
+            joined = pc.binary_join(_lists(np.append(at, len(order)), encoded.dictionary.take(pa.array(order))), b" ")
+            yield _rows(len(at), shard=np.full(len(at), shard), part=part.astype(np.int32), at=at.astype(np.int32),
+                        words=joined, rows=pa.nulls(len(at), pa.list_(batch.column("row").type)))
             shard += 1
 
 
+def _parts(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The part of the dictionary that each word belongs to, and the order of the words by part."""
+    ends = np.cumsum(pc.binary_length(words).to_numpy(), dtype=np.int64)
+    data = np.frombuffer(words.buffers()[2], np.uint8) if len(words) else np.zeros(0, np.uint8)
+    parts = (span_hashes(data, np.append(0, ends)[:-1], ends) % np.uint64(PARTS)).astype(np.int64)
+    return parts, np.argsort(parts, kind="stable")
+
+
 def _lists(edges: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     """``values`` cut at ``edges``."""
     return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), values if isinstance(values, pa.Array) else pa.array(values))
@@ -84,7 +96,7 @@ def _lists(edges: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
 def _rows(n: int, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
     """A batch of blocks or of words; what it doesn't have is null."""
     kinds = {"starts": pa.list_(pa.int32()), "columns": pa.list_(pa.int32()), "counts": pa.list_(pa.int32()),
-             "at": pa.int32(), "words": pa.list_(pa.binary())}
+             "part": pa.int32(), "at": pa.int32(), "words": pa.binary()}
     names = ("shard", "rows", *kinds)
     return pa.RecordBatch.from_arrays([pa.array(columns[c]) if c in columns else pa.nulls(n, kinds[c]) for c in names], names)
 
@@ -95,11 +107,24 @@ def _widths(starts: pa.ListArray) -> np.ndarray:
     return np.delete(widths, np.cumsum(starts.value_lengths().to_numpy())[:-1] - 1)
 
 
+def _rank_words(joined: pa.Table) -> pa.Table:
+    """Ranks of the words within a part of the dictionary, in the order in which they are joined."""
+    words = pc.split_pattern(joined.column("words").combine_chunks(), b" ")
+    encoded = words.flatten().dictionary_encode()
+    # Ranks follow from the words alone, so they can be worked out again after a failure.
+    ranks = pc.rank(encoded.dictionary, tiebreaker="dense").to_numpy().astype(np.int32) - 1
+    edges = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])
+    return pa.table({"shard": joined.column("shard"), "part": joined.column("part"), "at": joined.column("at"),
+                     "words": words, "ranks": _lists(edges, ranks[encoded.indices.to_numpy()])})
+
+
 def _number_columns(blocks: pa.Table, words: pa.Table) -> pa.Table:
     """Put the numbers of the dictionary in place of those of the shard."""
     starts, columns, counts = (blocks.column(c).combine_chunks() for c in ("starts", "columns", "counts"))
-    numbers = np.zeros(len(words), np.int64)
-    numbers[words.column("at").to_numpy()] = words.column("number").to_numpy()
+    words = words.sort_by("at")
+    ranks = words.column("ranks").combine_chunks()
+    parts = np.repeat(words.column("part").to_numpy().astype(np.int64), ranks.value_lengths().to_numpy())
+    numbers = parts + PARTS * ranks.flatten().to_numpy()
     numbered = numbers[columns.flatten().to_numpy()]
     widths = _widths(starts)
     order = np.lexsort((numbered, np.repeat(np.arange(len(widths)), widths)))
@@ -125,19 +150,20 @@ def document_term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = StructField("rows", ArrayType(docs.schema["row"].dataType))
     starts, columns, counts = (StructField(c, ArrayType(IntegerType())) for c in ("starts", "columns", "counts"))
     shards = reliable_checkpoint(docs.select("row", "text").mapInArrow(_count_words, StructType([
-        StructField("shard", LongType()), rows, starts, columns, counts, StructField("at", IntegerType()),
-        StructField("words", ArrayType(BinaryType()))])))
-    # A word's number follows from its rank in its part, so it can be worked out again after a failure.
-    words = (shards.filter("at is not null").select("shard", "at", F.posexplode("words").alias("place", "word"))
-             .select("shard", (F.col("at") + F.col("place")).alias("at"), "word")
-             .withColumn("part", F.pmod(F.xxhash64("word"), F.lit(PARTS)))
-             .withColumn("number", F.col("part") + PARTS * (F.dense_rank().over(
-                 Window.partitionBy("part").orderBy("word")) - 1).cast("long")))
+        StructField("shard", LongType()), rows, starts, columns, counts, StructField("part", IntegerType()),
+        StructField("at", IntegerType()), StructField("words", BinaryType())])))
+    # Words travel joined, and their ranks in lists: a row for each would take several times the space.
+    ranked = shards.filter("at is not null").select("shard", "part", "at", "words").groupBy("part").applyInArrow(
+        _rank_words, StructType([*(shards.schema[c] for c in ("shard", "part", "at")),
+                                 StructField("words", ArrayType(BinaryType())), StructField("ranks", ArrayType(IntegerType()))]))
     matrix = (shards.filter("at is null").select("shard", "rows", "starts", "columns", "counts").groupBy("shard")
-              .cogroup(words.select("shard", "at", "number").groupBy("shard"))
+              .cogroup(ranked.select("shard", "part", "at", "ranks").groupBy("shard"))
               .applyInArrow(_number_columns, StructType([
                   shards.schema["rows"], starts, StructField("columns", ArrayType(LongType())), counts])))
-    return matrix, words.select("word", "number").distinct()
+    dictionary = (ranked.select("part", F.explode(F.arrays_zip("words", "ranks")).alias("entry"))
+                  .select(F.col("entry.words").alias("word"),
+                          (F.col("part") + PARTS * F.col("entry.ranks").cast("long")).alias("number")))
+    return matrix, dictionary.distinct()
 
 
 def _sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

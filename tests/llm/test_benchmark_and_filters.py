@@ -105,6 +105,27 @@ def test_no_row_of_the_matrix_holds_many_documents(spark):
     assert max(sizes) <= 1100 and sum(sizes) > 100_000
 
 
+def _shuffled_bytes(node) -> int:
+    """Bytes that the shuffles of an executed plan wrote."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffled_bytes(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _shuffled_bytes(node.plan())
+    own = node.metrics().apply("shuffleBytesWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(_shuffled_bytes(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def test_matrix_shuffles_less_than_twice_its_text(spark):
+    """Words that hardly repeat are the most that can travel."""
+    text = F.expr("concat_ws(' ', transform(sequence(1, 200), i -> substr(md5(concat(id, ':', i % 150)), 1, 6)))")
+    docs = spark.range(2000).select(F.col("id").alias("row"), text.alias("text")).coalesce(1)
+    matrix, _ = document_term_matrix(docs)
+    matrix.collect()
+    shuffled = _shuffled_bytes(matrix._jdf.queryExecution().executedPlan())
+    assert 0 < shuffled < 2 * docs.agg(F.sum(F.length("text"))).first()[0]
+
+
 @pytest.mark.parametrize("repeat_ids", [False, True])
 def test_filter_interactions_match_brute_force(spark, repeat_ids):
     texts = ODD * 3 + ["Zebra " * 150, "SHOUT " + "word " * 99]
