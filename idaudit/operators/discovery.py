column_dependencies: count value pairs in tasks of bounded size

Symptom: column_dependencies spills heavily once its table has a few million rows, because each row becomes one row per pair of columns inside whatever task read it.
Evidence: On 2.3 million rows with 3 GB of heap, tasks spilled 34702 MB from memory (2675 MB on disk) and used 770 CPU seconds; on 0.01 GB it shuffled 476 MB for 2031 JVM CPU seconds a GB, with no spill yet.
Fix: Rows are dealt to tasks by the number of value pairs they make, so more rows make more tasks. Pairs that occur once are dropped after counting, since a value always keeps one row anyway; columns counted alone give the totals.
Effect: at 1 GB of input CPU 935 -> 654 s, shuffle 3.46 -> 3.35 GB, spill 0.63 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 56 -> 5 s, peak JVM execution memory of a task 940 -> 386 MB; at 6 GB of input CPU 4888 -> 2836 s, shuffle 16.63 -> 20.87 GB, spill 5.14 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 193 -> 6 s, peak JVM execution memory of a task 3020 -> 419 MB; with hot keys, at 1 GB of input CPU 898 -> 647 s, shuffle 3.34 -> 3.30 GB, spill 0.61 -> 0.00 GB, read 0.05 -> 0.06 GB, longest task 54 -> 6 s, peak JVM execution memory of a task 940 -> 386 MB.

@@ -18,6 +18,8 @@ from idaudit.operators.skew import split_hot_join
 
 # Rows of one task where each row takes part in every set of attributes.
 TASK_ROWS = 1 << 14
+# Pairs of values that one task counts.
+TASK_CELLS = 1 << 19
 
 
 def dependencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -27,24 +29,46 @@ def dependencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
     value of the determinant has one dependent value.  Rows without a
     determinant are left out; a null dependent is a value of its own.
 
-    Each pair of columns is counted once for both directions.
+    Each pair of columns is counted once for both directions, and each column
+    alone.  Pairs of values that occur once are dropped then: a value keeps at
+    least one row with any dependent column, so only repeated ones can add to it.
+
+    A row takes part in every pair, so the work is dealt to tasks by the number
+    of pairs of values, and more rows make more tasks.
     """
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    if not pairs:
+    if len(names) < 2:
         return df.sparkSession.createDataFrame([], "determinant string, dependent string, records bigint, "
                                                    "distinct_values bigint, violations bigint")
-    cells = (df.select(F.explode(F.array(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), text_value(df, a).alias("x"), text_value(df, b).alias("y"))
-        for a, b in pairs])).alias("c")).select("c.*")
-        .groupBy("a", "b", "x", "y").agg(F.count(F.lit(1)).alias("n")))
-    both = cells.select("n", F.explode(F.array(
+    texts = [F.col(f"v{i}") for i in range(len(names))]
+    cells = [F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), texts[i].alias("x"), (texts[j] if i < j else F.lit(None)).alias("y"))
+             for i in range(len(names)) for j in range(i, len(names))]
+    tasks = df.count() * len(cells) // TASK_CELLS + 1
+    # Neighbouring rows often share values, so a part is a stretch of rows.
+    stretch = TASK_CELLS // (4 * len(cells)) + 1
+    rows = (df.select(*[text_value(df, c).alias(f"v{i}") for i, c in enumerate(names)],
+                      F.floor(F.monotonically_increasing_id() / stretch).alias("part"))
+            .repartition(tasks, "part"))
+    # Cells are counted in parts first, so that a frequent one is a few rows when it comes together.
+    counted = (rows.select("part", F.explode(F.array(*cells)).alias("c")).select("part", "c.*")
+               .filter("x is not null or y is not null")
+               .groupBy("part", "a", "b", "x", "y").agg(F.count(F.lit(1)).alias("n"))
+               .repartition(tasks, "a", "b", "x", "y").groupBy("a", "b", "x", "y").agg(F.sum("n").alias("n"))
+               .filter("n > 1 or a = b"))
+    most = (counted.select("n", F.explode(F.array(
         F.struct(F.col("a").alias("determinant"), F.col("b").alias("dependent"), F.col("x").alias("value")),
         F.struct(F.col("b").alias("determinant"), F.col("a").alias("dependent"), F.col("y").alias("value")))).alias("d"))
-    return (both.select("d.*", "n").filter("value is not null")
-            .groupBy("determinant", "dependent", "value").agg(F.sum("n").alias("rows"), F.max("n").alias("most"))
-            .groupBy("determinant", "dependent")
-            .agg(F.sum("rows").alias("records"), F.count(F.lit(1)).alias("distinct_values"),
-                 F.sum(F.col("rows") - F.col("most")).alias("violations")))
+        .select("d.*", "n").filter("value is not null")
+        .groupBy("determinant", "dependent", "value").agg(F.max("n").alias("most"))
+        .groupBy("determinant", "dependent").agg(F.sum("most").alias("rows"), F.count(F.lit(1)).alias("values")))
+    # One row per column; its own entry has all its rows and values.
+    found = most.groupBy("determinant").agg(F.map_from_entries(F.collect_list(
+        F.struct("dependent", F.struct("rows", "values")))).alias("by"))
+    own, other = F.col("by")[F.col("determinant")], F.col("by")[F.col("dependent")]
+    name = F.array(*[F.lit(c) for c in names])
+    return (found.withColumn("dependent", F.explode(F.sequence(F.lit(0), F.lit(len(names) - 1)))).filter("determinant <> dependent")
+            .select(name[F.col("determinant")].alias("determinant"), name[F.col("dependent")].alias("dependent"),
+                    own["rows"].alias("records"), own["values"].alias("distinct_values"),
+                    (own["rows"] - own["values"] - F.coalesce(other["rows"] - other["values"], F.lit(0))).alias("violations")))
 
 
 def inclusions(tables: Mapping[str, DataFrame]) -> DataFrame:

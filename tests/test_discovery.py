@@ -28,6 +28,21 @@ def test_dependencies(spark):
     assert dependencies(df.limit(0), df.columns).count() == dependencies(df, ["a"]).count() == 0
 
 
+def test_dependencies_deal_more_rows_to_more_tasks(spark, monkeypatch):
+    # A key without repeats, a column of nulls, a frequent value and rows that occur twice.
+    rows = [(f"k{i}", None, "hot" if i % 5 else f"g{i}", str(i % 7)) for i in range(200)]
+    rows += rows[:40] + [(None, None, None, None)] * 3
+    df = spark.createDataFrame(rows, "key string, empty string, kind string, day string")
+    want = sorted(dependencies(df, df.columns).collect())
+    found = {(r.determinant, r.dependent): (r.records, r.distinct_values, r.violations) for r in want}
+    assert len(found) == 9 and found["key", "day"] == found["key", "empty"] == (240, 200, 0)
+    assert found["kind", "empty"] == (240, 41, 0) and found["kind", "key"] == (240, 41, 190)
+    monkeypatch.setattr(discovery, "TASK_CELLS", 100)
+    got = dependencies(df, df.columns)
+    assert sorted(got.collect()) == want
+    assert got._jdf.queryExecution().executedPlan().toString().count(", 25), REPARTITION_BY_NUM") >= 2
+
+
 def test_inclusions(spark):
     one = spark.createDataFrame([("k1", "K1", 1), ("k2", " ", 2), ("k2", None, 3), ("", "k3", 4)], "a string, b string, n int")
     two = spark.createDataFrame([("k1",), ("k2",), ("k3",), ("k4",), (" ",)], "key string")
