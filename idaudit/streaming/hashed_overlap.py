streaming_hashed_overlap: keep each line's files with built-in operators

Symptom: The overlap stream spends nearly all its CPU in Python, although each line only needs its set of files updated.
Evidence: On 0.01 GB, tasks took 11636 CPU seconds a GB: 10374 in Python, 722 in the JVM and 30 in GC. The state step called Python once per line and micro-batch, and built several one-row data frames each time.
Fix: Known files of a line are dropped by streaming deduplication, and a streaming aggregation keeps the set. The time of the micro-batch marks which files are new. Lines are kept as SHA-256 digests.
Effect: at 1 GB of input CPU 2099 -> 1023 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 1864 -> 1864 MB; at 6 GB of input CPU 8150 -> 1334 s, shuffle 0.80 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.75 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 1864 -> 1864 MB; with hot keys, at 1 GB of input CPU 2244 -> 1184 s, shuffle 0.14 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 1864 -> 1864 MB.

@@ -4,10 +4,10 @@ Delivered lines ``(file_name, line_no, line, delivered_at)`` land as Parquet
 files in a source folder and are read as a stream.  Two stateful steps keep
 every micro-batch's work proportional to the batch, not to the history:
 
-1. ``applyInPandasWithState`` keyed by line keeps, in the state store, the
-   set of files each line has been seen in.  A batch touching a line emits
-   one change ``(old_set, new_set)`` only when the set grows; repeated or
-   late lines change nothing, so they count once.
+1. Built-in aggregation keyed by line keeps, in the state store, the files
+   each line has been seen in.  Files that a line is already known to be in are
+   dropped before, so a batch emits one change ``(old_set, new_set)`` only
+   for lines whose set grows; repeated or late lines count once.
 2. ``foreachBatch`` folds the changes into a table of lines per exact file
    set (at most 2^n rows for n files), written as a new version under the
    batch id, and rewrites the overlap table from it.  A replayed batch
@@ -24,7 +24,6 @@ from __future__ import annotations
 import logging
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,26 +36,12 @@ log = logging.getLogger(__name__)
 
 DELIVERY_SCHEMA = "file_name string, line_no bigint, line string, delivered_at timestamp"
 CHANGE_SCHEMA = "old_set string, new_set string"
-STATE_SCHEMA = "files string"
 REGIONS = "regions"
 OVERLAP = "overlap"
 # Separates file names inside a set value (file names never contain it).
 SET_SEP = "\u0000"
 
 
-def track_file_sets(key, batches, state):
-    """Per line: add this batch's files to the stored set; emit the change if it grew."""
-    old = state.get[0] if state.exists else ""
-    files = set(old.split(SET_SEP)) if old else set()
-    size = len(files)
-    for pdf in batches:
-        files.update(pdf["file_name"].dropna().tolist())
-    if len(files) != size:
-        new = SET_SEP.join(sorted(files))
-        state.update((new,))
-        yield pd.DataFrame({"old_set": [old or None], "new_set": [new]})
-
-
 def _versions(spark: SparkSession, state_dir: str) -> list[int]:
     """Batch ids that have a written regions version."""
     jvm = spark.sparkContext._jvm
@@ -122,9 +107,19 @@ def process_changes(changes: DataFrame, batch_id: int, state_dir: str, max_size:
 
 
 def file_set_changes(stream: DataFrame) -> DataFrame:
-    """The stateful step: per line, changes of the set of files holding it."""
-    return (stream.select("line", "file_name").groupBy("line")
-            .applyInPandasWithState(track_file_sets, CHANGE_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"))
+    """The stateful steps: per line, changes of the set of files holding it.
+
+    Lines are kept as digests, whatever their length.  Each file of a line
+    carries the time of the micro-batch that brought it, which is one value for
+    the whole batch and the same when it is replayed, and tells new files from old.
+    """
+    arrived = (stream.select(F.unhex(F.sha2("line", 256)).alias("line"), "file_name").filter("file_name is not null")
+               .dropDuplicates(["line", "file_name"]).withColumn("since", F.current_timestamp()))
+    held = arrived.groupBy("line").agg(F.collect_list(F.struct("file_name", "since")).alias("files"))
+    files = F.array_sort("files")
+    earlier = F.filter(files, lambda f: f["since"] != F.current_timestamp())
+    return held.select(F.when(F.size(earlier) > 0, F.array_join(earlier["file_name"], SET_SEP)).alias("old_set"),
+                       F.array_join(files["file_name"], SET_SEP).alias("new_set"))
 
 
 def run_overlap_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
@@ -140,7 +135,7 @@ def run_overlap_stream(spark: SparkSession, source_dir: str, state_dir: str, che
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     changes = file_set_changes(reader.parquet(source_dir))
-    query = (changes.writeStream
+    query = (changes.writeStream.outputMode("update")
              .foreachBatch(lambda df, batch_id: process_changes(df, batch_id, state_dir, max_size))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)

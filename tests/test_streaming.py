@@ -5,7 +5,7 @@ import itertools
 import os
 
 from idaudit.streaming.hashed_overlap import (CHANGE_SCHEMA, DELIVERY_SCHEMA, SET_SEP, current_overlap,
-                                              fold_changes, overlap_from_regions, run_overlap_stream)
+                                              file_set_changes, fold_changes, overlap_from_regions, run_overlap_stream)
 
 
 def _deliver(spark, folder, name, rows):
@@ -48,6 +48,26 @@ def test_stream_restart_and_late_lines(spark, scratch):
 
 
 
+def test_odd_lines_and_repeats(spark, scratch):
+    t0 = datetime.datetime(2024, 1, 1)
+    # Made-up deliveries: null and blank lines, a line without a file, copies within a batch and across batches.
+    batches = [[("b", 1, None, t0), ("b", 2, "h1", t0), ("b", 2, "h1", t0), (None, 3, "h2", t0)],
+               [("b", 1, None, t0), ("a", 1, None, t0), ("c", 1, "h1", t0), ("a", 2, "h1", t0), ("b", 2, "h1", t0)],
+               [("c", 2, "", t0), ("a", 2, "h1", t0), (None, 1, "h1", t0), ("a", 3, " ", t0), ("c", 3, "H1", t0)]]
+    source, state = os.path.join(scratch, "source"), os.path.join(scratch, "state")
+    os.makedirs(source)
+    for i, rows in enumerate(batches):
+        _deliver(spark, source, f"part{i}", rows)
+        run_overlap_stream(spark, os.path.join(source, "*"), state, os.path.join(scratch, "checkpoint"))
+        got = {r.entities: (r.quantity, r.intersections) for r in current_overlap(spark, state).collect()}
+        assert got == _brute([r for b in batches[:i + 1] for r in b if r[0]])
+
+
+def test_file_sets_are_kept_without_python(spark, scratch):
+    stream = spark.readStream.schema(DELIVERY_SCHEMA).parquet(scratch)
+    assert "Pandas" not in file_set_changes(stream)._jdf.queryExecution().analyzed().toString()
+
+
 def test_replayed_batch_is_not_counted_twice(spark, scratch):
     ab = SET_SEP.join(["a", "b"])
     first = spark.createDataFrame([(None, "a"), (None, "a"), (None, "b")], CHANGE_SCHEMA)
